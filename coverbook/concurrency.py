@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps in threads that share the caller's job group, and give their results in order.
+@contextmanager
+def alongside(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+    """Run steps in threads of the caller's job group while a block runs.
 
-    All steps run to their end before the first failure is raised, so none is left writing.
+    Everything runs to its end before a failure is raised, so nothing is left writing.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        yield
+    for step in running:
+        step.result()
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run steps at the same time, and wait for all of them."""
+    with alongside(spark, *steps[1:]):
+        steps[0]()

@@ -11,11 +11,16 @@ from importlib.resources import files
 _PACKAGES = ("coverbook.jobs", "coverbook.streaming")
 
 
+def with_cleaned_tables(query: str) -> str:
+    """Complete a query over the cleaned tables into a statement over the landed ones."""
+    common = (files("coverbook.jobs") / "sql" / "_cleaned_tables.sql").read_text("utf-8")
+    return f"{common}SELECT * FROM (\n{query}\n)"
+
+
 def statements() -> dict[str, str]:
     """Map job names to complete statements."""
-    common = (files("coverbook.jobs") / "sql" / "_cleaned_tables.sql").read_text("utf-8")
     return {
-        path.name.removesuffix(".sql"): f"{common}SELECT * FROM (\n{path.read_text('utf-8')})"
+        path.name.removesuffix(".sql"): with_cleaned_tables(path.read_text("utf-8"))
         for package in _PACKAGES
         for path in sorted((files(package) / "sql").iterdir(), key=str)
         if not path.name.startswith("_")

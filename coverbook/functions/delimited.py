@@ -14,33 +14,31 @@ from coverbook.functions.text import as_column, trimmed
 
 SEPARATOR = ";"
 
-# A separator and the field after it. The quantifiers are possessive, so that matching takes
-# linear time and constant stack however long a field is.
-_FIELD = r';((?:"[^"]*+"?+)*+[^;]*+)'
+# A separator and the text of the field after it: what stands between its quotes, or else all up
+# to the next separator. Possessive quantifiers keep the stack flat however long a field is.
+_BETWEEN_QUOTES = r'(?<=")[^"]*+(?:""[^"]*+)*+(?="?(?:;|\z))'
+_FIELD = rf';"?({_BETWEEN_QUOTES}|(?<=;)[^;]*+)'
 
 
 def split_fields(line: Column | str) -> Column:
-    """Split a line at the separators outside quotes. The fields keep their quotes."""
+    """Split a line at the separators outside quotes. Quotes inside a field are still doubled."""
     line = as_column(line)
     with_quotes = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), line), F.lit(_FIELD))
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, SEPARATOR))
 
 
-def unquoted(raw_field: Column) -> Column:
-    """Remove a field's enclosing quotes, and halve the doubled quotes inside them."""
-    inner = F.substring(raw_field, 2, F.length(raw_field) - 2)
-    unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
-    return F.when(raw_field.like('"%"'), unescaped).otherwise(raw_field)
+def _unescaped(raw_field: Column) -> Column:
+    return F.replace(raw_field, F.lit('""'), F.lit('"'))
 
 
 def field_value(raw_field: Column) -> Column:
     """Give a field's text; an empty field is null, quoted or not."""
-    return F.when(~raw_field.isin("", '""'), unquoted(raw_field))
+    return F.nullif(_unescaped(raw_field), F.lit(""))
 
 
 def written_headings(header: Column | str) -> Column:
     """Give the names in a header line exactly as they were typed."""
-    return F.transform(split_fields(header), unquoted)
+    return F.transform(split_fields(header), _unescaped)
 
 
 def repaired_headings(header: Column | str, upper_case: bool = True) -> Column:

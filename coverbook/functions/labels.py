@@ -8,15 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from coverbook import rules
-from coverbook.functions.periods import month_argument, month_number
 from coverbook.functions.text import as_column, look_up
 
-OLDEST_PLAUSIBLE_AGE = 110
-
-# Premiums are priced in ten age bands: one up to 18, five-year steps, and one from 59.
-ADULT_FROM = 19
-OLDER_FROM = 59
-_BAND_YEARS = 5
+AGE_GROUPS = ("young", "adult", "older")
 
 
 def segment(modality: Column | str, otherwise: str | None = None) -> Column:
@@ -50,26 +44,19 @@ def match_ignoring_case(text: Column | str, labels: Sequence[str]) -> Column:
     return look_up(F.lower(text), {label.lower(): label for label in labels})
 
 
-def months_until(earlier: Column | str, month: str) -> Column:
-    """Count the months from a ``YYYY-MM`` text to ``month``; null if it is invalid or later."""
-    months = month_argument(month) - month_number(earlier)
-    return F.when(as_column(earlier) <= month, months)
-
-
-def age_in(birth_month: Column | str, month: str) -> Column:
-    """Give a member's whole years in ``month``; null if the birth month is not plausible."""
-    too_early = f"{int(month[:4]) - OLDEST_PLAUSIBLE_AGE - 1:04d}{month[4:]}"
-    years = F.floor(months_until(birth_month, month) / 12).cast("int")
-    return F.when(as_column(birth_month) > too_early, years)
+def age_band(age: Column) -> Column:
+    """Name the pricing band of an age, such as ``24-28``."""
+    first_age = age - (age - rules.ADULT_FROM) % rules.AGE_BAND_YEARS
+    return (
+        F.when(age < rules.ADULT_FROM, f"00-{rules.ADULT_FROM - 1}")
+        .when(age >= rules.OLDER_FROM, f"{rules.OLDER_FROM}+")
+        .otherwise(F.concat_ws("-", first_age, first_age + (rules.AGE_BAND_YEARS - 1)))
+    )
 
 
-def age_band(age: Column | str) -> Column:
-    """Name the pricing band of an age, such as ``24-28``."""
-    age = as_column(age)
-    first_age = age - (age - ADULT_FROM) % _BAND_YEARS
+def age_group(age: Column) -> Column:
+    """Place an age in the first pricing band, in one of the middle ones, or in the last."""
+    young, adult, older = AGE_GROUPS
     return (
-        F.when(age.isNull(), "unknown")
-        .when(age < ADULT_FROM, f"00-{ADULT_FROM - 1}")
-        .when(age >= OLDER_FROM, f"{OLDER_FROM}+")
-        .otherwise(F.concat_ws("-", first_age, first_age + (_BAND_YEARS - 1)))
+        F.when(age < rules.ADULT_FROM, young).when(age < rules.OLDER_FROM, adult).otherwise(older)
     )

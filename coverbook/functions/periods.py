@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.text import as_column
 
+MONTHS_PER_YEAR = 12
+QUARTERS_PER_YEAR = 4
+
 _MONTH = r"[0-9]{4}-(?:0[1-9]|1[0-2])"
 _QUARTER_START = r"[0-9]{4}-(?:01|04|07|10)-01"
 

@@ -40,7 +40,8 @@ def clean_text(text: Column | str) -> Column:
     several times cheaper than trimming, and this runs on every row of the largest tables.
     """
     text = as_column(text)
-    is_tidy = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_tidy = text.between("!", "~") & last_byte.between("!", "~")
     return F.when(is_tidy, text).otherwise(F.nullif(trimmed(text), F.lit("")))
 
 

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.plans import deliveries, discovery
 from coverbook.sources.tables import read_table, read_tables
 
-log = logging.getLogger(__name__)
-
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the links on every fetched index page, with the address and file name of each.
@@ -26,11 +22,20 @@ def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     Fails if the index pages name no ledger year, or no archive of either data set.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest, counts = discovery.archive_manifest(pages, discovery.ENROLMENT, discovery.LEDGER)
-    log.info("archives listed: %s", counts)
+    manifest = discovery.archive_manifest(pages, discovery.ENROLMENT, discovery.LEDGER)
     return discovery.with_download_size(manifest, files)
 
 
+def stale_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List downloaded archives that no index page links to, such as withdrawn previews.
+
+    A refresh passes them over, but the backfill and the yearly reports go by file name and would
+    count their money a second time.
+    """
+    pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
+    return discovery.unlinked_archives(pages, files)
+
+
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what each downloaded ZIP archive holds; a broken or empty one shows as member 0."""
     return deliveries.archive_inventory(read_table(spark, data_dir, "source_files"))

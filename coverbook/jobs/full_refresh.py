@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import partial
 
@@ -19,8 +18,6 @@ from coverbook.rules import ENROLMENT_MONTH
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import fingerprint, read_tables
 
-log = logging.getLogger(__name__)
-
 _INPUTS = ("listing_pages", "source_files", "history_base", "history_accumulated")
 
 
@@ -50,9 +47,9 @@ def market_full_refresh(
     """
     month_argument(month)
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest, counts = discovery.archive_manifest(pages, discovery.ENROLMENT, discovery.LEDGER)
-    log.info("archives listed: %s", counts)
-    listed = {dataset: manifest.where(F.col("dataset") == dataset) for dataset in counts}
+    datasets = (discovery.ENROLMENT, discovery.LEDGER)
+    manifest = discovery.archive_manifest(pages, *datasets)
+    listed = {dataset: manifest.where(F.col("dataset") == dataset) for dataset in datasets}
     run = f"refresh month={month} strict={strict} input={fingerprint(spark, data_dir, *_INPUTS)}"
     out = Workspace(spark, out_dir, tag=run)
 

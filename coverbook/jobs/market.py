@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.plans import enrolment, ledger, market, registry
@@ -63,9 +65,9 @@ def _reported_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.movements(read_table(spark, data_dir, "ledger_raw"), QUARTERLY_ACCOUNTS.codes)
 
 
-def _screen_amounts(out: Workspace, data_dir: str, strict: bool) -> None:
+def _screening_amounts(out: Workspace, data_dir: str, strict: bool) -> AbstractContextManager:
     unreadable = ledger.unreadable_rows(read_table(out.spark, data_dir, "ledger_raw"))
-    out.quarantine("ledger_amounts", unreadable, strict)
+    return out.quarantining("ledger_amounts", unreadable, strict)
 
 
 def insurer_financials(
@@ -77,8 +79,8 @@ def insurer_financials(
     quarantined or, if ``strict``, stop the job.
     """
     out = Workspace(spark, out_dir)
-    _screen_amounts(out, data_dir, strict)
-    return publish_financials(out, _reported_movements(spark, data_dir))
+    with _screening_amounts(out, data_dir, strict):
+        return publish_financials(out, _reported_movements(spark, data_dir))
 
 
 def ledger_audit(
@@ -90,9 +92,9 @@ def ledger_audit(
     are quarantined or, if ``strict``, stop the job.
     """
     out = Workspace(spark, out_dir)
-    _screen_amounts(out, data_dir, strict)
     active = registry.active_registry(read_table(spark, data_dir, "registry_raw"))
-    return publish_audit(out, _reported_movements(spark, data_dir), active)
+    with _screening_amounts(out, data_dir, strict):
+        return publish_audit(out, _reported_movements(spark, data_dir), active)
 
 
 def market_dashboard(
@@ -109,9 +111,10 @@ def market_dashboard(
     quarantined or, if ``strict``, stop the job before anything is published.
     """
     out = Workspace(spark, out_dir)
-    _screen_amounts(out, data_dir, strict)
     labels = landed_labels(spark, data_dir, bounds)
-    return publish_dashboard(out, market.dashboard(_reported_movements(spark, data_dir), labels))
+    totals = market.dashboard(_reported_movements(spark, data_dir), labels)
+    with _screening_amounts(out, data_dir, strict):
+        return publish_dashboard(out, totals)
 
 
 def dashboard_subtotals(

@@ -21,9 +21,9 @@ def _balances(out: Workspace) -> Table:
 
 def store_ledger(out: Workspace, ledger_raw: DataFrame) -> None:
     """Merge the whole landed ledger into the keyed one, keeping the corrections applied so far."""
-    out.quarantine("ledger_rows", corrections.unusable_lines(ledger_raw))
     lines = corrections.balance_lines(corrections.marked(ledger_raw, False))
-    _balances(out).merge(corrections.current_balances(lines), corrections.merge_balances)
+    with out.quarantining("ledger_rows", corrections.unusable_lines(ledger_raw)):
+        _balances(out).merge(corrections.current_balances(lines), corrections.merge_balances)
 
 
 def apply_corrections(out: Workspace, corrections_raw: DataFrame) -> None:
@@ -32,13 +32,13 @@ def apply_corrections(out: Workspace, corrections_raw: DataFrame) -> None:
     A journal remembers every distinct correction, so one that is sent again is not counted again.
     If the job stops between the journal and the ledger, applying the batch again completes it.
     """
-    out.quarantine("correction_rows", corrections.unusable_lines(corrections_raw))
     lines = materialize(corrections.balance_lines(corrections.marked(corrections_raw, True)))
     journal = out.table("correction_journal")
     known = journal.read(or_empty=lines.schema)
     journal.append(lines.distinct().join(known.select("row_id"), "row_id", "left_anti"))
     affected = journal.read().join(lines.select(*BALANCE_KEY), list(BALANCE_KEY), "left_semi")
-    _balances(out).merge(corrections.current_balances(affected), corrections.merge_balances)
+    with out.quarantining("correction_rows", corrections.unusable_lines(corrections_raw)):
+        _balances(out).merge(corrections.current_balances(affected), corrections.merge_few_balances)
 
 
 def current_ledger(out: Workspace) -> DataFrame:

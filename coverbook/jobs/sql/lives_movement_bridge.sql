@@ -1,4 +1,6 @@
-WITH earlier AS (SELECT reg_ans, (month + INTERVAL 1 MONTH)::DATE AS month, lives AS had FROM counts)
+WITH earlier AS (
+    SELECT reg_ans, (month + INTERVAL 1 MONTH)::DATE AS month, lives AS had FROM counts
+)
 SELECT strftime(month, '%Y-%m') AS data_ref,
     coalesce(sum(had), 0)::BIGINT AS opening_lives,
     sum(if(had IS NULL, lives, 0))::BIGINT AS appeared,

@@ -37,9 +37,10 @@ def stage_sizes(
 ) -> DataFrame:
     """Replace the staged sizes from the enrolment archives of a manifest."""
     counts = materialize(deliveries.lives_in_archives(discovery.listed_files(files, manifest)))
-    out.quarantine("enrolment_archives", discovery.failed_archives(manifest, files, counts), strict)
     insurers = counts.where(F.col("error").isNull()).select("reg_ans", "total_vidas")
-    return out.table(SIZES).replace(enrolment.with_size_band(insurers, bounds))
+    failed = discovery.failed_archives(manifest, files, counts)
+    with out.quarantining("enrolment_archives", failed, strict):
+        return out.table(SIZES).replace(enrolment.with_size_band(insurers, bounds))
 
 
 def _replace_ledger(out: Workspace, movements: DataFrame) -> DataFrame:
@@ -55,10 +56,13 @@ def stage_ledger(
     needed = read.where((F.col("surplus") == 0) | F.col("error").isNotNull()).select(
         "url", "member_name", "line_no", *ledger.BALANCE_KEY, *ledger.RAW_BALANCES, "error"
     )
-    with cached(needed):
-        lines = needed.where(deliveries.is_line()).drop("error")
-        out.quarantine("ledger_archives", discovery.failed_archives(manifest, files, needed), strict)
-        out.quarantine("ledger_amounts", ledger.unreadable_rows(lines), strict)
+    lines = needed.where(deliveries.is_line()).drop("error")
+    failed = discovery.failed_archives(manifest, files, needed)
+    with (
+        cached(needed),
+        out.quarantining("ledger_archives", failed, strict),
+        out.quarantining("ledger_amounts", ledger.unreadable_rows(lines), strict),
+    ):
         return _replace_ledger(out, ledger.movements(lines).select(*_MOVEMENT))
 
 
@@ -83,7 +87,7 @@ def insurer_sizes_refresh(
     A listed archive that is absent or broken is quarantined or, if ``strict``, stops the job.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest, _ = discovery.archive_manifest(pages, discovery.ENROLMENT)
+    manifest = discovery.archive_manifest(pages, discovery.ENROLMENT)
     return stage_sizes(Workspace(spark, out_dir), files, manifest, strict, bounds)
 
 
@@ -96,7 +100,7 @@ def ledger_refresh(
     job before the staged ledger changes.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest, _ = discovery.archive_manifest(pages, discovery.LEDGER)
+    manifest = discovery.archive_manifest(pages, discovery.LEDGER)
     return stage_ledger(Workspace(spark, out_dir), files, manifest, strict)
 
 
@@ -126,5 +130,5 @@ def ledger_movements(
     Each input row ends up either staged or quarantined; if ``strict``, the latter stops the job.
     """
     out, raw = Workspace(spark, out_dir), read_table(spark, data_dir, "ledger_raw")
-    out.quarantine("ledger_amounts", ledger.unreadable_rows(raw), strict)
-    return _replace_ledger(out, ledger.movements(raw).select("row_id", *_MOVEMENT))
+    with out.quarantining("ledger_amounts", ledger.unreadable_rows(raw), strict):
+        return _replace_ledger(out, ledger.movements(raw).select("row_id", *_MOVEMENT))

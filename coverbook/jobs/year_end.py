@@ -122,6 +122,14 @@ def medical_yearly(
     return publish_medical_years(Workspace(spark, out_dir), files, accounts, unit)
 
 
+def year_end_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the archives, and the first line in each, that keep a year out of the yearly reports.
+
+    This tells an operator what to download again when a year goes missing.
+    """
+    return year_end.archive_damage(read_table(spark, data_dir, "source_files"))
+
+
 def insurer_report_documents(
     spark: SparkSession,
     data_dir: str,

@@ -25,15 +25,14 @@ def cluster_insurers(
     totals = totals.agg(*revenue_and_claims()).where((F.col("revenue") > 0) & (F.col("claims") > 0))
     insurers = materialize(lives.join(totals, "reg_ans"))
 
-    features = [F.log("lives"), F.log(share_of("revenue", "lives")), F.log(share_of("claims", "revenue"))]
-    count, *moments = insurers.agg(
-        F.count("*"), *(F.array(F.avg(feature), F.stddev_pop(feature)) for feature in features)
-    ).first()
-    if count == 0:
+    measures = F.col("lives"), share_of("revenue", "lives"), share_of("claims", "revenue")
+    features = [F.log(measure) for measure in measures]
+    moments = insurers.agg(*(F.array(F.avg(x), F.stddev_pop(x)) for x in features)).first()
+    if not any(spread for _, spread in moments):
         return insurers.withColumn("peer_group", F.lit(0))
-    scaled = [(feature - mean) / (spread or 1) for feature, (mean, spread) in zip(features, moments)]
+    scaled = [(x - mean) / (spread or 1) for x, (mean, spread) in zip(features, moments)]
     points = insurers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    learners = (KMeans(k=groups, seed=seed, predictionCol="peer_group") for seed in range(attempts))
-    best = min((learner.fit(points) for learner in learners), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points).drop("features")
+    learner = KMeans(k=groups, predictionCol="peer_group")
+    fits = [learner.fit(points, {learner.seed: seed}) for seed in range(attempts)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

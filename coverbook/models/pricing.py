@@ -8,13 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import or_zero, share_of
-from coverbook.functions.labels import ADULT_FROM, OLDER_FROM, age_in
+from coverbook.functions.labels import AGE_GROUPS
 from coverbook.operators.clipping import clipped_means
-from coverbook.operators.reuse import with_columns_once
-from coverbook.plans.enrolment import tally
+from coverbook.plans.enrolment import tally, with_age_labels
 from coverbook.plans.registry import with_modality
 
-_AGE_GROUPS = ("young", "adult", "older")
 _FEWEST_INSURERS = 10
 
 # Normal equations whose scaled determinant is below this are singular but for rounding errors.
@@ -39,15 +37,13 @@ def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
 
 
 def _age_mixes(enrolment_raw: DataFrame, month: str) -> DataFrame:
-    births = tally(enrolment_raw, "dt_nascimento")
-    aged = with_columns_once(births, age=age_in("dt_nascimento", month)).dropna(subset="age")
-    age = F.col("age")
-    groups = (age < ADULT_FROM, age.between(ADULT_FROM, OLDER_FROM - 1), age >= OLDER_FROM)
+    aged = tally(with_age_labels(enrolment_raw, month), "age_group").dropna()
+    lives = F.col("lives").cast("double")
     return aged.groupBy("reg_ans").agg(
-        F.sum("lives").alias("lives"),
+        F.sum(lives).alias("lives"),
         *(
-            or_zero(F.sum(F.when(in_group, F.col("lives")))).cast("double").alias(name)
-            for name, in_group in zip(_AGE_GROUPS, groups)
+            or_zero(F.sum(F.when(F.col("age_group") == group, lives))).alias(group)
+            for group in AGE_GROUPS
         ),
     )
 
@@ -62,19 +58,19 @@ def cost_by_age(filings: DataFrame, enrolment_raw: DataFrame, month: str) -> Dat
         F.count("*").alias("insurers"),
         *(
             F.sum(F.col(group) * F.col(other) / F.col("lives")).alias(f"{group}_{other}")
-            for group in _AGE_GROUPS
-            for other in (*_AGE_GROUPS, "claims")
+            for group in AGE_GROUPS
+            for other in (*AGE_GROUPS, "claims")
         ),
     )
 
     def determinant(claims_for: str | None = None) -> Column:
-        others = ["claims" if other == claims_for else other for other in _AGE_GROUPS]
-        return _determinant([[F.col(f"{group}_{o}") for o in others] for group in _AGE_GROUPS])
+        others = ["claims" if other == claims_for else other for other in AGE_GROUPS]
+        return _determinant([[F.col(f"{group}_{o}") for o in others] for group in AGE_GROUPS])
 
     scale = F.col("young_young") * F.col("adult_adult") * F.col("older_older")
     is_solvable = (F.col("insurers") >= _FEWEST_INSURERS) & (determinant() > scale * _SINGULAR)
     costs = (
         F.when(is_solvable, determinant(group) / determinant()).alias(f"cost_{group}")
-        for group in _AGE_GROUPS
+        for group in AGE_GROUPS
     )
     return sums.select("data_trimestre", "insurers", *costs)

@@ -22,7 +22,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return top_per_group(rows, keys, newest_first, 1, place="_place").drop("_place")
 
 
-def upsert_by_priority(sources: Sequence[DataFrame], keys: Sequence[str], order: str) -> DataFrame:
+def upsert_by_priority(sources: Sequence[DataFrame], keys: Sequence[str], *order: str) -> DataFrame:
     """Merge tables by key: a later table beats an earlier one, then a higher ``order`` wins."""
     ranked = [source.withColumn("_priority", F.lit(rank)) for rank, source in enumerate(sources)]
-    return keep_last(stack(*ranked), keys, ["_priority", order]).drop("_priority")
+    return keep_last(stack(*ranked), keys, ["_priority", *order]).drop("_priority")

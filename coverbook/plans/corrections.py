@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from coverbook.functions.amounts import MONEY, or_zero
 from coverbook.functions.periods import days_after_quarter, is_quarter_start
 from coverbook.functions.text import clean_text
+from coverbook.operators.joins import broadcast_if_small
+from coverbook.operators.reuse import materialize
 from coverbook.plans.ledger import (
     BALANCE_KEY,
     account_rows,
@@ -81,16 +83,20 @@ def merge_balances(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge two tables of :func:`current_balances`.
 
     ``changes`` must count all known lines of its kind for the balances that it holds. The merge
-    then only takes maxima, so it may be repeated or reordered freely. Stored balances that do
-    not change skip the aggregation.
+    then only takes maxima, so it may be repeated or reordered freely.
     """
-    changed_keys = changes.select(*BALANCE_KEY)
-    contested = stored.join(changed_keys, list(BALANCE_KEY), "left_semi").unionByName(changes)
-    settled = contested.groupBy(*BALANCE_KEY).agg(
-        winning_line().alias("winner"), *(F.max(count).alias(count) for count in _COUNTS)
-    )
+    both = stored.unionByName(changes).groupBy(*BALANCE_KEY)
+    merged = both.agg(winning_line().alias("winner"), *(F.max(n).alias(n) for n in _COUNTS))
+    return merged.select(*BALANCE_KEY, "winner.*", *_COUNTS)
+
+
+def merge_few_balances(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Like :func:`merge_balances`, but the many stored balances that stay skip the aggregation."""
+    changes = materialize(changes)
+    changed_keys = broadcast_if_small(changes.select(*BALANCE_KEY))
     untouched = stored.join(changed_keys, list(BALANCE_KEY), "left_anti")
-    return untouched.unionByName(settled.select(*BALANCE_KEY, "winner.*", *_COUNTS))
+    contested = stored.join(changed_keys, list(BALANCE_KEY), "left_semi")
+    return untouched.unionByName(merge_balances(contested, changes))
 
 
 def revision_triangle(raw_lines: DataFrame, ages: Sequence[int] = REVISION_AGES) -> DataFrame:

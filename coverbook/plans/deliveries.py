@@ -41,10 +41,14 @@ def _label_from_url(pattern: str) -> Column:
     return F.coalesce(F.nullif(F.regexp_extract("url", pattern, 1), F.lit("")), F.lit("other"))
 
 
+def zip_archives(files: DataFrame) -> DataFrame:
+    """Keep the ZIP archives of any data set, whatever the case of their extension."""
+    return files.where(F.col("url").rlike(r"(?i)\.zip\z"))
+
+
 def archive_inventory(files: DataFrame) -> DataFrame:
-    """Describe every member of every ZIP archive, whatever the case of its extension."""
-    archives = files.where(F.col("url").rlike(r"(?i)\.zip\z"))
-    return list_members(archives, WINDOWS_1252).drop("header")
+    """Describe every member of every ZIP archive."""
+    return list_members(zip_archives(files), WINDOWS_1252).drop("header")
 
 
 def registry_entries(files: DataFrame) -> DataFrame:
@@ -109,6 +113,7 @@ def ledger_lines(
     ``closing_text`` is the closing balance under whichever heading the layout has, and
     ``surplus`` the number of fields beyond the header's. See :func:`is_line` for the other rows.
     """
+    headings = ("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", OPENING_HEADING, *CLOSING_HEADINGS)
     return read_archives(archives, encoding, first_member_only).select(
         "url",
         "member_name",
@@ -117,8 +122,7 @@ def ledger_lines(
         "line",
         surplus_fields().alias("surplus"),
         field("DATA").alias("data_trimestre"),
-        *(field(name).alias(name.lower()) for name in ("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO")),
-        *(field(name).alias(name.lower()) for name in (OPENING_HEADING, *CLOSING_HEADINGS)),
+        *(field(heading).alias(heading.lower()) for heading in headings),
         field(*CLOSING_HEADINGS).alias("closing_text"),
     )
 
@@ -140,7 +144,7 @@ def typed_balances() -> list[Column]:
 
 
 def line_verdicts(lines: DataFrame) -> DataFrame:
-    """Check ledger lines, giving a row per ``rejected`` line and per archive a count of the rest."""
+    """Give a row per ``rejected`` ledger line, and one per archive that counts the others."""
     amounts_are_readable = (
         is_amount_or_blank("vl_saldo_inicial")
         & is_amount_or_blank("vl_saldo_final")

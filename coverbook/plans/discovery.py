@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,21 @@ from coverbook.functions.anchors import anchor_targets, unescaped
 from coverbook.functions.text import file_name
 from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.reuse import materialize
-from coverbook.plans.deliveries import ENROLMENT_FOLDER, ENROLMENT_PREFIX, LEDGER_FOLDER
+from coverbook.plans.deliveries import (
+    ENROLMENT_FOLDER,
+    ENROLMENT_PREFIX,
+    LEDGER_FOLDER,
+    zip_archives,
+)
+
+log = logging.getLogger(__name__)
 
 ENROLMENT = "enrolment"
 LEDGER = "ledger"
+_YEARS = "ledger years"
 
 _YEAR_FOLDER = r"\A([0-9]{4})/?\z"
+_YEAR_PAGE = rf"{LEDGER_FOLDER}([0-9]{{4}})/\z"
 
 
 def page_links(pages: DataFrame) -> DataFrame:
@@ -35,44 +46,66 @@ def page_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _latest_ledger_year(links: DataFrame) -> int:
-    year_links = links.where(F.col("page_url").endswith(LEDGER_FOLDER))
-    year = year_links.agg(F.max("folder_year")).first()[0]
-    if year is None:
-        raise NothingListedError(f"no year is listed on the pages of {LEDGER_FOLDER}")
-    return year
-
-
-def archive_manifest(pages: DataFrame, *datasets: str) -> tuple[DataFrame, dict[str, int]]:
-    """List the current archives of the given data sets, and count them per data set.
-
-    Enrolment is every state's file of active members; the ledger is the latest year's quarters.
-    Raises :class:`NothingListedError` if a data set has no archive.
-    """
-    links = materialize(page_links(pages).drop("page_id", "link_no").distinct())
-    year = _latest_ledger_year(links) if LEDGER in datasets else 0
+def _data_links(pages: DataFrame) -> DataFrame:
+    """Keep each distinct link to an archive or to a ledger year, with its ``dataset``."""
     page_url, href = F.col("page_url"), F.col("href")
+    is_archive = href.endswith(".zip")
+    page_year = F.regexp_extract(page_url, _YEAR_PAGE, 1).try_cast("int")
     is_enrolment = page_url.endswith(ENROLMENT_FOLDER) & href.startswith(ENROLMENT_PREFIX)
-    is_ledger = page_url.endswith(f"{LEDGER_FOLDER}{year:04d}/")
-    archives = links.where(href.endswith(".zip")).select(
+    dataset = (
+        F.when(is_archive & is_enrolment, ENROLMENT)
+        .when(is_archive & page_year.isNotNull(), LEDGER)
+        .when(page_url.endswith(LEDGER_FOLDER) & F.col("folder_year").isNotNull(), _YEARS)
+    )
+    links = page_links(pages).select(
         F.col("link_url").alias("url"),
-        F.when(is_enrolment, ENROLMENT).when(is_ledger, LEDGER).alias("dataset"),
+        dataset.alias("dataset"),
         "file_name",
-        F.when(is_ledger, year).alias("folder_year"),
+        F.coalesce(page_year, "folder_year").alias("folder_year"),
     )
-    manifest = archives.where(F.col("dataset").isin(*datasets)).distinct()
-    counts = dict(manifest.groupBy("dataset").count().collect())
-    if missing := [dataset for dataset in datasets if dataset not in counts]:
-        raise NothingListedError(f"no archive is listed for: {', '.join(missing)}")
-    return manifest, counts
+    return links.where(F.col("dataset").isNotNull()).distinct()
 
 
-def with_download_size(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``size_bytes``, which is null for an archive that has not been downloaded."""
+def archive_manifest(pages: DataFrame, *datasets: str) -> DataFrame:
+    """List the current archives of the given data sets, and log how many each has.
+
+    Enrolment is every state's file of active members; the ledger is the latest year's quarters.
+    Raises :class:`NothingListedError` if no year, or no archive of a data set, is listed.
+    """
+    links = materialize(_data_links(pages))
+    per_year = links.groupBy("dataset", "folder_year").count().collect()
+    counts = {(dataset, year): count for dataset, year, count in per_year}
+    latest_year = max((year for dataset, year in counts if dataset == _YEARS), default=None)
+    if LEDGER in datasets and latest_year is None:
+        raise NothingListedError(f"no year is listed on the pages of {LEDGER_FOLDER}")
+    for dataset in datasets:
+        count = counts.get((dataset, latest_year if dataset == LEDGER else None))
+        if not count:
+            raise NothingListedError(f"no {dataset} archive is listed")
+        log.info("%d %s archives are listed", count, dataset)
+    is_current = F.col("folder_year").isNull() | (F.col("folder_year") == latest_year)
+    return links.where(F.col("dataset").isin(*datasets) & is_current)
+
+
+def _without_content(files: DataFrame) -> DataFrame:
     size = F.length("file_bytes").cast("bigint")
     if "size_bytes" in files.columns:
         size = F.coalesce(size, "size_bytes")
-    return manifest.join(files.select("url", size.alias("size_bytes")), "url", "left")
+    return files.select("url", size.alias("size_bytes"))
+
+
+def with_download_size(manifest: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``size_bytes``, which is null for an archive that has not been downloaded."""
+    return manifest.join(_without_content(files), "url", "left")
+
+
+def unlinked_archives(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Give the downloaded ZIP archives that no fetch of any page links to."""
+    archives = _without_content(zip_archives(files))
+    linked = page_links(pages).select(F.col("link_url").alias("url")).distinct()
+    return archives.join(linked, "url", "left_anti").select(
+        "url", file_name("url").alias("file_name"), "size_bytes"
+    )
 
 
 def listed_files(files: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.functions.labels import size_band
+from coverbook.functions.labels import age_band, age_group, size_band
+from coverbook.functions.periods import MONTHS_PER_YEAR, month_argument, month_text
 from coverbook.functions.text import clean_text
 from coverbook.operators.reuse import with_columns_once
-from coverbook.rules import SIZE_BOUNDS, SizeBounds
+from coverbook.rules import OLDEST_PLAUSIBLE_AGE, SIZE_BOUNDS, SizeBounds
 
 
 def tally(enrolment_raw: DataFrame, *columns: str) -> DataFrame:
-    """Count ``lives`` per insurer and the given columns, and only then clean those values.
+    """Count ``lives`` per insurer and the given text columns, and only then clean those values.
 
     Enrolment is by far the largest table and its values repeat endlessly, so it is much cheaper
-    to trim and parse the counted groups than the rows. Two spellings of one value remain two
-    rows: callers add up ``lives`` once more, by whatever they derive from the values.
+    to clean the counted groups than the rows. Two spellings of one value remain two rows: callers
+    add up ``lives`` once more, by whatever they derive from the values.
     """
     counted = enrolment_raw.groupBy("registro_operadora", *columns).agg(F.count("*").alias("lives"))
     cleaned = {name: clean_text(name) for name in ("registro_operadora", *columns)}
@@ -40,3 +41,33 @@ def insurer_sizes(enrolment_raw: DataFrame, bounds: SizeBounds = SIZE_BOUNDS) ->
     """Give each insurer's ``total_vidas`` and ``porte``; lives without a key form one group."""
     counts = lives_per(enrolment_raw).withColumnRenamed("lives", "total_vidas")
     return with_size_band(counts, bounds)
+
+
+def _past_months(spark: SparkSession, month: str) -> DataFrame:
+    """List every ``YYYY-MM`` up to ``month`` as ``past_month``, with the ``months`` since then."""
+    now = month_argument(month)
+    months = spark.range(now + 1, numPartitions=1).select(F.col("id").cast("int").alias("months"))
+    return months.withColumn("past_month", month_text(now - F.col("months")))
+
+
+def _look_up_month(members: DataFrame, column: str, calendar: DataFrame) -> DataFrame:
+    """Join a calendar, which checks and reads a month in a tenth of the time that parsing takes.
+
+    Years have four digits, so the broadcast calendar has at most 120,000 rows.
+    """
+    same_month = clean_text(column) == F.col("past_month")
+    return members.join(F.broadcast(calendar), same_month, "left").drop("past_month")
+
+
+def with_tenure(enrolment_raw: DataFrame, month: str) -> DataFrame:
+    """Add the ``months`` from joining to ``month``; null if the former is invalid or later."""
+    calendar = _past_months(enrolment_raw.sparkSession, month)
+    return _look_up_month(enrolment_raw, "dt_contratacao", calendar)
+
+
+def with_age_labels(enrolment_raw: DataFrame, month: str) -> DataFrame:
+    """Add ``age_band`` and ``age_group`` as of ``month``; null if the birth is not plausible."""
+    age = F.floor(F.col("months") / MONTHS_PER_YEAR)
+    births = _past_months(enrolment_raw.sparkSession, month).where(age <= OLDEST_PLAUSIBLE_AGE)
+    labels = age_band(age).alias("age_band"), age_group(age).alias("age_group")
+    return _look_up_month(enrolment_raw, "dt_nascimento", births.select("past_month", *labels))

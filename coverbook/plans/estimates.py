@@ -11,6 +11,7 @@ from coverbook.functions.amounts import MONEY, or_zero
 from coverbook.functions.text import clean_text
 from coverbook.operators.latest import stack
 from coverbook.operators.ranking import running_totals
+from coverbook.operators.reuse import with_columns_once
 from coverbook.plans.enrolment import lives_per, tally
 from coverbook.plans.ledger import BALANCE_KEY, account_rows, usable_rows
 from coverbook.plans.registry import insurer_directory
@@ -83,11 +84,11 @@ def dominant_insurers(enrolment_raw: DataFrame, min_share: float = 0.015) -> Dat
     Each file keeps a frequent-items sketch of fixed size. Its error is small enough that, by
     default, every insurer with 2% is found and none with less than 1%.
     """
-    insurer = clean_text("registro_operadora")
+    members = with_columns_once(enrolment_raw, insurer=clean_text("registro_operadora"))
     candidates = F.lit(int(2 / min_share))
-    sketch = F.call_function("approx_top_k", insurer, candidates, F.lit(_TRACKED_INSURERS))
+    sketch = F.call_function("approx_top_k", "insurer", candidates, F.lit(_TRACKED_INSURERS))
     files = (
-        enrolment_raw.where(insurer.isNotNull())
+        members.where(F.col("insurer").isNotNull())
         .groupBy("source_file")
         .agg(F.count("*").alias("file_lives"), sketch.alias("largest"))
     )

@@ -34,7 +34,8 @@ def names_a_filing() -> Column:
 
 def with_clean_keys(ledger_raw: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Trim the insurer and the account, and keep only the accounts ``codes``, if given."""
-    rows = ledger_raw.withColumns({key: clean_text(key) for key in ("reg_ans", "cd_conta_contabil")})
+    keys = ("reg_ans", "cd_conta_contabil")
+    rows = ledger_raw.withColumns({key: clean_text(key) for key in keys})
     return rows if codes is None else rows.where(F.col("cd_conta_contabil").isin(*codes))
 
 

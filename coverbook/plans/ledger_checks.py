@@ -68,21 +68,22 @@ def continuity_breaks(ledger_raw: DataFrame) -> DataFrame:
 def tree_mismatches(ledger_raw: DataFrame) -> DataFrame:
     """Find parent accounts that are missing, or whose closing is not the sum of their children's.
 
-    Each account is counted under its own code and under its parent's, which replaces a self-join.
+    Each row is counted under its own code and under its parent's, which replaces a self-join.
+    Children differ in one last character, so the set of them is no larger than the alphabet.
     """
-    accounts = account_rows(ledger_raw).groupBy(*BALANCE_KEY)
-    accounts = accounts.agg(money_sum("closing").alias("balance"))
-    code, is_child, balance = F.col("cd_conta_contabil"), F.col("is_child"), F.col("balance")
+    code, is_child = F.col("cd_conta_contabil"), F.col("is_child")
     parent_code = F.substring(code, 1, F.length(code) - 1)
     families = (
-        accounts.withColumn("is_child", F.explode(F.lit([False, True])))
+        account_rows(ledger_raw)
+        .select(*BALANCE_KEY, "closing", F.explode(F.lit([False, True])).alias("is_child"))
+        .withColumn("child", F.when(is_child, F.substring(code, -1, 1)))
         .withColumn("cd_conta_contabil", F.when(is_child, parent_code).otherwise(code))
         .where(code != "")
         .groupBy("reg_ans", "data_trimestre", code)
         .agg(
-            F.count_if(is_child).cast("int").alias("children"),
-            F.sum(F.when(~is_child, balance)).cast(MONEY).alias("closing"),
-            money_sum(balance, is_child).alias("children_closing"),
+            F.array_size(F.collect_set("child")).alias("children"),
+            F.sum(F.when(~is_child, F.col("closing"))).cast(MONEY).alias("closing"),
+            money_sum("closing", is_child).alias("children_closing"),
         )
     )
     adds_up = F.col("closing").eqNullSafe(F.col("children_closing"))

@@ -60,10 +60,10 @@ def own_outliers(
     """
     insurer = Window.partitionBy("reg_ans")
     distance = F.abs(F.col("loss_ratio") - F.col("usual_ratio"))
-    usual = {"usual_ratio": F.median("loss_ratio").over(insurer), "filed": F.count("*").over(insurer)}
     return (
         _rated(filings)
-        .withColumns(usual)
+        .withColumn("filed", F.count("*").over(insurer))
+        .withColumn("usual_ratio", F.median("loss_ratio").over(insurer))
         .where(F.col("filed") >= min_filings)
         .withColumn("spread", F.median(distance).over(insurer))
         .where((distance > F.col("spread") * spreads) & (distance > min_points))

@@ -22,7 +22,7 @@ from coverbook.plans.registry_history import modality_per_period
 DASHBOARD_KEY = ("data_trimestre", "visao", "modalidade", "porte")
 
 _LABELS = DASHBOARD_KEY[1:]
-_SUBTOTAL_LEVELS = ((), ("porte",), ("visao",), ("visao", "porte"), ("visao", "modalidade"), _LABELS)
+_LEVELS = ((), ("porte",), ("visao",), ("visao", "porte"), ("visao", "modalidade"), _LABELS)
 
 
 def _on_reported_accounts(ledger: DataFrame) -> DataFrame:
@@ -82,10 +82,12 @@ def dashboard(ledger: DataFrame, labels: DataFrame) -> DataFrame:
 def dashboard_subtotals(ledger: DataFrame, labels: DataFrame) -> DataFrame:
     """Give the dashboard at six levels of detail, with insurer counts and loss ratios."""
     labelled = quarter_totals(ledger).join(labels, "reg_ans")
-    levels = [("data_trimestre", *level) for level in _SUBTOTAL_LEVELS]
+    levels = [("data_trimestre", *level) for level in _LEVELS]
     kept_labels = F.concat_ws("_", *(F.when(F.grouping(name) == 0, name) for name in _LABELS))
     totals = labelled.groupingSets(levels, *DASHBOARD_KEY).agg(
-        kept_labels.alias("level"), F.count_distinct("reg_ans").alias("insurers"), *_dashboard_money()
+        kept_labels.alias("level"),
+        F.count_distinct("reg_ans").alias("insurers"),
+        *_dashboard_money(),
     )
     return totals.select(
         "data_trimestre",
@@ -124,7 +126,9 @@ def dashboard_bridge(ledger: DataFrame, registry_raw: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_as_of(filings: DataFrame, snapshots: DataFrame, monthly_lives: DataFrame) -> DataFrame:
+def dashboard_as_of(
+    filings: DataFrame, snapshots: DataFrame, monthly_lives: DataFrame
+) -> DataFrame:
     """Sum filings under the modality and size last known by the end of their own quarter."""
     download_quarter = quarter_of_month(month_of_date("snapshot_date")).alias("quarter")
     lives = (

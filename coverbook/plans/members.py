@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from coverbook import rules
 from coverbook.functions.amounts import or_zero
-from coverbook.functions.labels import age_band, age_in, match_ignoring_case, months_until, segment
+from coverbook.functions.labels import match_ignoring_case, segment
+from coverbook.functions.periods import MONTHS_PER_YEAR
 from coverbook.operators.ranking import top_per_group
 from coverbook.operators.reuse import materialize
-from coverbook.plans.enrolment import lives_per, tally
-from coverbook.plans.monthly_lives import MONTHS_PER_YEAR
-from coverbook.plans.registry import with_modality
+from coverbook.plans.enrolment import lives_per, tally, with_age_labels, with_tenure
+from coverbook.plans.registry import keyed_entries, with_modality
 
 
 def _lives_where(condition: Column) -> Column:
@@ -50,9 +50,9 @@ def by_age_and_sex(enrolment_raw: DataFrame, month: str) -> DataFrame:
     """Count each insurer's lives per age band in ``month``, split by sex."""
     is_female, is_male = F.col("tp_sexo").isin("F", "f"), F.col("tp_sexo").isin("M", "m")
     bands = (
-        tally(enrolment_raw, "dt_nascimento", "tp_sexo")
-        .withColumn("age", age_in("dt_nascimento", month))
-        .groupBy("reg_ans", age_band("age").alias("age_band"))
+        tally(with_age_labels(enrolment_raw, month), "age_band", "tp_sexo")
+        .fillna({"age_band": "unknown"})
+        .groupBy("reg_ans", "age_band")
         .agg(
             _lives_where(is_female).alias("female"),
             _lives_where(is_male).alias("male"),
@@ -72,10 +72,9 @@ def tenure(enrolment_raw: DataFrame, month: str) -> DataFrame:
     """
     months, lives = F.col("months"), F.col("lives")
     histogram = (
-        tally(enrolment_raw, "dt_contratacao")
-        .where(F.col("reg_ans").isNotNull())
-        .groupBy("reg_ans", months_until("dt_contratacao", month).alias("months"))
-        .agg(F.sum(lives).alias("lives"))
+        with_tenure(keyed_entries(enrolment_raw), month)
+        .groupBy("reg_ans", "months")
+        .agg(F.count("*").alias("lives"))
     )
     insurer, dated = Window.partitionBy("reg_ans"), F.sum(F.when(months.isNotNull(), lives))
     cumulative = histogram.withColumns(

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import or_zero
 from coverbook.functions.labels import size_band
-from coverbook.functions.periods import month_of_date, month_text
+from coverbook.functions.periods import MONTHS_PER_YEAR, month_of_date, month_text
 from coverbook.functions.text import clean_text
 from coverbook.operators.ranking import top_per_group
 from coverbook.operators.timeline import beside_earlier
 from coverbook.rules import NO_INFORMATION
 
-MONTHS_PER_YEAR = 12
-
 # A month is a copy of another when this percentage of their common insurers has equal counts.
 _COPY_PERCENT = 90
 

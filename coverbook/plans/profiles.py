@@ -103,7 +103,9 @@ def source_coverage(registry_raw: DataFrame, sizes: DataFrame, ledger_raw: DataF
     registered = (
         keyed_entries(registry_raw)
         .groupBy("reg_ans")
-        .agg(F.count("*").alias("registry_rows"), F.count_distinct("modalidade").alias("modalities"))
+        .agg(
+            F.count("*").alias("registry_rows"), F.count_distinct("modalidade").alias("modalities")
+        )
     )
     enrolled = sizes.select("reg_ans", F.col("total_vidas").alias("lives"))
     quarter = valid_quarter("data_trimestre")

@@ -43,7 +43,8 @@ def _join_adjacent(spans: DataFrame) -> DataFrame:
     flagged = spans.withColumn("is_new", F.when(touches & unchanged, 0).otherwise(1))
     numbered = flagged.withColumn("version_no", F.sum("is_new").over(in_time).cast("int"))
     return numbered.groupBy("reg_ans", "version_no", "modalidade").agg(
-        F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to")
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("valid_to", "valid_from").alias("valid_to"),
     )
 
 

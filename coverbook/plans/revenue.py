@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import MONEY, money_sum, or_zero, percent_of, share_of
-from coverbook.functions.periods import quarter_of_month, quarter_text, year_text
+from coverbook.functions.periods import QUARTERS_PER_YEAR, quarter_of_month, quarter_text, year_text
 from coverbook.operators.joins import join_null_safe
 from coverbook.operators.ranking import running_totals, top_per_group
 from coverbook.operators.reuse import materialize
@@ -20,7 +20,7 @@ def yearly_growth(filings: DataFrame, registry_raw: DataFrame) -> DataFrame:
     """Compare each modality's quarter with the same quarter a year before."""
     now, before = F.col("now"), F.col("before")
     in_both = now.isNotNull() & before.isNotNull()
-    paired = beside_earlier(filings, ["reg_ans"], "quarter", 4, "revenue")
+    paired = beside_earlier(filings, ["reg_ans"], "quarter", QUARTERS_PER_YEAR, "revenue")
     totals = (
         with_modality(paired, registry_raw)
         .groupBy("quarter", "modalidade")
@@ -43,7 +43,7 @@ def yearly_growth(filings: DataFrame, registry_raw: DataFrame) -> DataFrame:
 
 
 def leaders(filings: DataFrame, registry_raw: DataFrame, count: int = 10) -> DataFrame:
-    """Rank the largest earners of each quarter and modality, with their share of all its revenue."""
+    """Rank the largest earners of each quarter and modality, with their share of its revenue."""
     group = ["data_trimestre", "modalidade"]
     earners = filings.where(F.col("revenue") > 0)
     named = materialize(earners.join(insurer_directory(registry_raw), "reg_ans", "left"))
@@ -83,7 +83,8 @@ def concentration_curve(ledger_raw: DataFrame) -> DataFrame:
 def per_member_month(filings: DataFrame, monthly_counts: DataFrame) -> DataFrame:
     """Divide each filing by its member months; counted months stand in for missing ones."""
     exposure = monthly_counts.groupBy("reg_ans", quarter_of_month("month").alias("quarter")).agg(
-        F.count("*").cast("int").alias("months_counted"), (F.avg("lives") * 3).alias("member_months")
+        F.count("*").cast("int").alias("months_counted"),
+        (F.avg("lives") * 3).alias("member_months"),
     )
     member_months = F.when(F.col("member_months") > 0, F.col("member_months"))
     return filings.join(exposure, ["reg_ans", "quarter"], "left").select(
@@ -97,7 +98,7 @@ def per_member_month(filings: DataFrame, monthly_counts: DataFrame) -> DataFrame
 
 
 def spread_over_states(filings: DataFrame, state_lives: DataFrame) -> DataFrame:
-    """Split filings by their insurer's ``lives`` per ``sg_uf``; without lives, the state is null."""
+    """Split filings by their insurer's ``lives`` per ``sg_uf``; with none, the state is null."""
     all_states = F.sum("lives").over(Window.partitionBy("reg_ans"))
     shares = state_lives.withColumn("share", F.col("lives") / all_states)
     return (

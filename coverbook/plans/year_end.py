@@ -21,7 +21,8 @@ from coverbook.functions.amounts import (
     published_loss_ratio,
 )
 from coverbook.functions.periods import is_fourth_quarter, year_text
-from coverbook.functions.text import file_name
+from coverbook.functions.text import clean_text, file_name
+from coverbook.operators.reuse import with_columns_once
 from coverbook.plans.deliveries import ledger_lines
 from coverbook.plans.ledger import with_clean_keys
 from coverbook.plans.registry import with_modality
@@ -31,6 +32,7 @@ from coverbook.sources.downloads import files_named
 DAMAGE_COUNTS = ("unreadable_archives", "overlong_lines")
 
 _ARCHIVE_PREFIX = "4T"
+_ARCHIVE_NAME = rf"\A{_ARCHIVE_PREFIX}[0-9]{{4}}"
 
 _PRODUCT_LINES = {
     "medical_revenue": rules.MEDICAL_ACCOUNTS.revenue,
@@ -46,19 +48,48 @@ def is_whole_year() -> Column:
     return sum(map(F.col, DAMAGE_COUNTS)) == 0
 
 
+def archive_lines(files: DataFrame) -> DataFrame:
+    """Read the first CSV member of each fourth-quarter archive, with the ``ano`` in its name."""
+    name = file_name("url")
+    archives = files_named(files, _ARCHIVE_PREFIX, ".zip").where(name.rlike(_ARCHIVE_NAME))
+    lines = ledger_lines(archives, LATIN_1, first_member_only=True)
+    return lines.withColumn("ano", F.substring(name, len(_ARCHIVE_PREFIX) + 1, 4))
+
+
 def _archive_totals(files: DataFrame, accounts: rules.Accounts, *keys: Column) -> DataFrame:
     """Sum the year-end archives per ``ano`` and ``keys``, counting their damage on the way."""
-    year = F.regexp_extract(file_name("url"), rf"\A{_ARCHIVE_PREFIX}([0-9]{{4}})", 1)
-    archives = files_named(files, _ARCHIVE_PREFIX, ".zip").where(year != "")
-    lines = with_clean_keys(ledger_lines(archives, LATIN_1, first_member_only=True))
+    account = clean_text("cd_conta_contabil")
+    lines = with_columns_once(archive_lines(files), cd_conta_contabil=account)
     amount = parse_amount("closing_text")
-    ano = F.substring(file_name("url"), len(_ARCHIVE_PREFIX) + 1, 4).alias("ano")
-    return lines.groupBy(ano, *keys).agg(
+    return lines.groupBy("ano", *keys).agg(
         account_sum(amount, accounts.revenue).alias("revenue"),
         account_sum(amount, accounts.expense).alias("expense"),
         F.count_if(F.col("cd_conta_contabil").isin(*accounts.revenue)).alias("revenue_lines"),
-        F.count("error").alias("unreadable_archives"),
-        F.count_if(F.col("surplus") > 0).alias("overlong_lines"),
+        *_damage(),
+    )
+
+
+def _damage() -> list[Column]:
+    counts = F.count("error"), F.count_if(F.col("surplus") > 0)
+    return [count.alias(name) for count, name in zip(counts, DAMAGE_COUNTS)]
+
+
+def archive_damage(files: DataFrame) -> DataFrame:
+    """Give each year-end archive's lines and damage, and whether it keeps its year unpublished."""
+    first_overlong = F.min(F.when(F.col("surplus") > 0, F.col("line_no")))
+    archives = (
+        archive_lines(files)
+        .groupBy("ano", "url")
+        .agg(F.count("line_no").alias("data_lines"), *_damage(), first_overlong.alias("first"))
+    )
+    return archives.select(
+        "ano",
+        "url",
+        "data_lines",
+        (F.col("unreadable_archives") > 0).alias("is_unreadable"),
+        "overlong_lines",
+        F.col("first").alias("first_overlong_line"),
+        (~is_whole_year()).alias("blocks_year"),
     )
 
 
@@ -84,7 +115,7 @@ def dental_books(
     files: DataFrame, dental_insurers: DataFrame, accounts: rules.Accounts = rules.DENTAL_ACCOUNTS
 ) -> DataFrame:
     """Sum the dental accounts per year and insurer, and mark the dental-only insurers."""
-    insurer = F.when(F.col("cd_conta_contabil").isin(*accounts.codes), F.col("reg_ans"))
+    insurer = F.when(F.col("cd_conta_contabil").isin(*accounts.codes), clean_text("reg_ans"))
     totals = _archive_totals(files, accounts, insurer.alias("reg_ans"))
     return totals.join(dental_insurers.withColumn("is_dental", F.lit(True)), "reg_ans", "left")
 

@@ -42,6 +42,12 @@ INACTIVE = "INATIVA"
 # How a plan was bought: through an employer, in person, or through an association.
 CONTRACT_TYPES = ("Empresarial", "Individual", "Adesão")
 
+# Premiums are priced in ten age bands: one up to 18, five-year steps, and one from 59.
+ADULT_FROM = 19
+AGE_BAND_YEARS = 5
+OLDER_FROM = 59
+OLDEST_PLAUSIBLE_AGE = 110
+
 # The month that the landed enrolment table describes; its rows do not state it.
 ENROLMENT_MONTH = "2026-03"
 

@@ -15,6 +15,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Tuning only: every job gives the same rows on a session without these settings.
 _SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then drops the checkpoints of this run once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The landed tables compress about fifty-fold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coverbook.functions.text import column_named
-from coverbook.operators.reuse import cached
 from coverbook.sinks.versions import Versions
 
 
@@ -83,14 +82,15 @@ class Table:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
-        """Store ``combine(stored, changes)``, rewriting only the partitions that changes touch."""
+        """Store ``combine(stored, changes)``, rewriting only the partitions that changes touch.
+
+        ``changes`` is read once more to find those partitions.
+        """
         if not self.exists():
             self._write(combine(changes.limit(0), changes), kept=[])
-        elif not self._versions.is_written():
-            with cached(changes):
-                if touched := self.partitions_of(changes):
-                    stored = self.read().where(F.col(self._partition_by).isin(*touched))
-                    self.replace_partitions(combine(stored, changes), touched)
+        elif touched := self.partitions_of(changes):
+            stored = self.read().where(F.col(self._partition_by).isin(*touched))
+            self.replace_partitions(combine(stored, changes), touched)
 
     def _folders(self) -> list[str]:
         return (self._versions.current() or {}).get("folders", [])

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.concurrency import alongside
 from coverbook.errors import RejectedInputError
 from coverbook.session import new_shared_subfolder
 from coverbook.sinks.table import Table
@@ -60,6 +62,16 @@ class Workspace:
             log.warning(finding)
         return stored
 
+    @contextmanager
+    def quarantining(self, name: str, rejects: DataFrame, strict: bool = False) -> Iterator[None]:
+        """Quarantine rejects while a block writes the good rows or, if ``strict``, before it."""
+        if strict:
+            self.quarantine(name, rejects, strict=True)
+            yield
+        else:
+            with alongside(self.spark, lambda: self.quarantine(name, rejects)):
+                yield
+
     def publish(
         self, name: str, write: Callable[..., None], rows: DataFrame, **options: Any
     ) -> None:

@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -115,7 +116,7 @@ def archive_members(stream: BinaryIO, encoding: str) -> list[dict]:
 def _open(content: pa.Scalar, path: pa.Scalar) -> BinaryIO:
     if content.is_valid:
         return io.BytesIO(content.as_py())
-    filesystem, location = FileSystem.from_uri(path.as_py())
+    filesystem, location = FileSystem.from_uri(quote(path.as_py(), safe=":/@"))
     return io.BufferedReader(filesystem.open_input_file(location), _BLOCK_BYTES)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import MONEY, loss_ratio, or_zero
+from coverbook.operators.latest import upsert_by_priority
 from coverbook.operators.reuse import cached
 from coverbook.plans import corrections
 from coverbook.plans.ledger import usable_rows
@@ -57,11 +58,9 @@ def _current_filings(raw_lines: DataFrame) -> DataFrame:
 
 def _update_alerts(out: Workspace, changed_filings: DataFrame) -> None:
     table = out.table(ALERTS)
-    stored = table.read(or_empty=_ALERTS_SCHEMA)
-    with cached(changed_filings):
-        raised = changed_filings.where((F.col("revenue") > 0) & (F.col("claims") > F.col("revenue")))
-        raised = raised.withColumn("loss_ratio", loss_ratio("claims", "revenue"))
-        table.replace(stored.join(changed_filings, _FILING, "left_anti").unionByName(raised))
+    current = upsert_by_priority([table.read(or_empty=_ALERTS_SCHEMA), changed_filings], _FILING)
+    alerts = current.where((F.col("revenue") > 0) & (F.col("claims") > F.col("revenue")))
+    table.replace(alerts.withColumn("loss_ratio", loss_ratio("claims", "revenue")))
 
 
 def stream_loss_ratio_alerts(
