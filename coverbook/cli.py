@@ -38,6 +38,7 @@ _FLAGS = {
     "out_dir": {"required": True, "help": "folder for tables, reports and quarantined input"},
     "month": {"required": True, "metavar": "YYYY-MM", "help": "the month of the enrolment"},
     "months": {"nargs": "+", "metavar": "YYYY-MM", "help": "replace only these months"},
+    "years": {"nargs": "+", "metavar": "YYYY", "help": "report only these years"},
     "strict": {"action": "store_true", "help": "fail on input that would be quarantined"},
     "fold_case": {"action": "store_true", "help": "ignore the case of modality labels"},
     "bounds": {"type": size_bounds, "metavar": "MEDIUM,LARGE", "help": "where size bands start"},

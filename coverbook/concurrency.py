@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
 @contextmanager
-def alongside(spark: SparkSession, *steps: Callable[[], object]) -> Iterator[None]:
+def alongside(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[list[Future]]:
     """Run steps in threads of the caller's job group while a block runs.
 
     Everything runs to its end before a failure is raised, so nothing is left writing.
     """
-    with ThreadPoolExecutor(len(steps) or 1) as pool:
+    with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        yield
+        yield running
     for step in running:
         step.result()
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run steps at the same time, and wait for all of them."""
-    with alongside(spark, *steps[1:]):
-        steps[0]()
+def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps at the same time, and give their results in order."""
+    with alongside(spark, *steps) as running:
+        return [step.result() for step in running]

@@ -11,10 +11,14 @@ class Folder:
     """A folder on any Hadoop file system. Nothing here can delete or overwrite a file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_class = self._java("org.apache.hadoop.fs.Path")
         self._root = self._path_class(str(path))
         self._filesystem = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)
+
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
@@ -27,17 +31,24 @@ class Folder:
         if not self.has(subfolder):
             return []
         entries = self._filesystem.listStatus(self._child(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+        # Joined in the JVM, because a call per entry is slow once a stream has many versions.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         with closing(self._filesystem.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file a name that is not yet taken."""
+        target = self._child(new_name)
+        if self.has(new_name) or not self._filesystem.rename(self._child(name), target):
+            raise OSError(f"cannot rename {name} to {target.toString()}")
+
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file, which readers see either whole or not at all."""
-        draft = self._child(f"{name}.draft")
-        with closing(self._filesystem.create(draft, False)) as stream:
+        with closing(self._filesystem.create(self._child(f"{name}.draft"), False)) as stream:
             stream.write(bytearray(text.encode()))
-        if self.has(name) or not self._filesystem.rename(draft, self._child(name)):
-            raise FileExistsError(self._child(name).toString())
+        self.rename(f"{name}.draft", name)

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from coverbook.functions import entities
 
 # Quoted attribute values may hold ">" and even whole tags, so they are skipped as one piece.
-_TAG_BODY = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+>"""
+_TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 
 # Comments, scripts and other tags are matched too, so that anchors inside them are passed over.
-_MARKUP = "(?is)" + "|".join(
-    [
-        r"<!--.*?(?:-->|\z)",
-        rf"<a([\s/]{_TAG_BODY})",
-        r"<(script|style)(?=[\s/>]).*?(?:</\2|\z)",
-        rf"<[a-z]{_TAG_BODY}",
-    ]
-)
+_COMMENT = r"!--.*?(?:-->|\z)"
+_ANCHOR = rf"a([\s/]{_TAG_BODY})"
+_SCRIPT = r"(script|style)(?=[\s/>]).*?(?:</\2|\z)"
+_MARKUP = rf"(?is)<(?:{_COMMENT}|{_ANCHOR}|{_SCRIPT}|[a-z]{_TAG_BODY})"
+
 _HREF_NAME = r"href(?=[\s/>=])"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _OTHER_ATTRIBUTE = rf"(?!{_HREF_NAME})[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"

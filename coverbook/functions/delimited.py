@@ -52,9 +52,8 @@ def field(*names: str) -> Column:
     The choice depends on the header alone: an empty field never falls back on a later name.
     A heading that the file lacks, or that a short line does not reach, gives null.
     """
-    *preferred, last = (F.array_position("headings", name) for name in names)
-    position = F.coalesce(*(F.nullif(found, F.lit(0)) for found in preferred), last)
-    return field_value(F.get("fields", position.cast("int") - 1))
+    positions = ", ".join(f"nullif(array_position(headings, {name!r}), 0)" for name in names)
+    return field_value(F.expr(f"try_element_at(fields, int(coalesce({positions})))"))
 
 
 def surplus_fields() -> Column:

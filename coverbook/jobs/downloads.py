@@ -13,7 +13,7 @@ def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Anchors inside comments are withdrawn files, and are not links.
     """
-    return discovery.page_links(read_table(spark, data_dir, "listing_pages")).drop("page_url")
+    return discovery.page_links(read_table(spark, data_dir, "listing_pages"))
 
 
 def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

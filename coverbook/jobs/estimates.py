@@ -43,7 +43,7 @@ def audit_sample(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, points: int = 100
 ) -> DataFrame:
     """Export a monetary-unit sample of each quarter: the more a line moved, the likelier it is."""
-    sample = estimates.monetary_unit_sample(read_table(spark, data_dir, "ledger_raw"), points)
-    sample = materialize(sample.orderBy("data_trimestre", "row_id"))
-    Workspace(spark, out_dir).publish("audit_sample", write_csv, sample)
+    out, ledger_raw = Workspace(spark, out_dir), read_table(spark, data_dir, "ledger_raw")
+    sample = materialize(estimates.monetary_unit_sample(ledger_raw, points))
+    out.publish("audit_sample", write_csv, sample, order_by=["data_trimestre", "row_id"])
     return sample

@@ -25,10 +25,10 @@ def _run_stages(out: Workspace, **stages: Callable[[], object]) -> None:
     run_together(out.spark, *(partial(out.run_once, *stage) for stage in stages.items()))
 
 
-def _publish_dental(out: Workspace, files: DataFrame) -> None:
+def _publish_dental(out: Workspace, files: DataFrame, strict: bool) -> None:
     books = year_end.read_dental_books(files)
-    year_end.publish_dental_audit(out, books)
-    year_end.publish_dental_years(out, books)
+    year_end.publish_dental_audit(out, books, strict)
+    year_end.publish_dental_years(out, books, strict)
 
 
 def market_full_refresh(
@@ -69,7 +69,7 @@ def market_full_refresh(
         audit=lambda: market.publish_audit(out, ledger, registry),
         dashboard=lambda: market.publish_dashboard(out, totals),
         history=lambda: history.publish_history(out, data_dir, snapshot(sizes, registry, month)),
-        dental=lambda: _publish_dental(out, files),
-        medical=lambda: year_end.publish_medical_years(out, files),
+        dental=lambda: _publish_dental(out, files, strict),
+        medical=lambda: year_end.publish_medical_years(out, files, strict),
     )
     return out.table(market.DASHBOARD).read()

@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coverbook.plans import enrolment, ledger, market, registry
+from coverbook.plans import ledger, market, registry
 from coverbook.rules import QUARTERLY_ACCOUNTS, SIZE_BOUNDS, SizeBounds
 from coverbook.sinks.formats import write_csv, write_json_array
 from coverbook.sinks.workspace import Workspace
@@ -54,11 +54,9 @@ def publish_dashboard(out: Workspace, totals: DataFrame, name: str = DASHBOARD)
     return stored
 
 
-def landed_labels(spark: SparkSession, folder: str, bounds: SizeBounds = SIZE_BOUNDS) -> DataFrame:
-    """Label the insurers by the landed registry and enrolment."""
-    registry_raw, enrolment_raw = read_tables(spark, folder, "registry_raw", "enrolment_raw")
-    sizes = enrolment.insurer_sizes(enrolment_raw, bounds)
-    return market.insurer_labels(registry.active_registry(registry_raw), sizes)
+def _labels(spark: SparkSession, data_dir: str, bounds: SizeBounds) -> DataFrame:
+    registry_raw, enrolment_raw = read_tables(spark, data_dir, "registry_raw", "enrolment_raw")
+    return market.landed_labels(registry_raw, enrolment_raw, bounds)
 
 
 def _reported_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +109,7 @@ def market_dashboard(
     quarantined or, if ``strict``, stop the job before anything is published.
     """
     out = Workspace(spark, out_dir)
-    labels = landed_labels(spark, data_dir, bounds)
+    labels = _labels(spark, data_dir, bounds)
     totals = market.dashboard(_reported_movements(spark, data_dir), labels)
     with _screening_amounts(out, data_dir, strict):
         return publish_dashboard(out, totals)
@@ -124,7 +122,7 @@ def dashboard_subtotals(
 
     Insurers and ratios cannot be added up from the finest rows, so each level is computed here.
     """
-    labels = landed_labels(spark, data_dir, bounds)
+    labels = _labels(spark, data_dir, bounds)
     return market.dashboard_subtotals(_reported_movements(spark, data_dir), labels)
 
 

@@ -1,16 +1,19 @@
 """Jobs that report whole years of medical and dental business.
 
 The jobs that read archives leave out any year with a broken archive or an overlong line, log it,
-and record it in a quarantine table.
+and record it in a quarantine table; with ``strict`` they fail instead. They read all years, unless
+``years`` names some.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook import rules
+from coverbook.errors import RejectedInputError
 from coverbook.functions.amounts import BILLION
 from coverbook.operators.reuse import materialize
 from coverbook.plans import deliveries, year_end
@@ -29,12 +32,20 @@ _AUDIT_HEADINGS = {"reg_ans": "REG_ANS", "receita": "RECEITA", "despesa": "DESPE
 _UNSCALED = ("receita_total", "despesa_total")
 
 
-def _report_omitted(out: Workspace, name: str, years: DataFrame) -> list[str]:
+def _report_omitted(out: Workspace, name: str, years: DataFrame, strict: bool) -> list[str]:
     damaged = years.where(~year_end.is_whole_year()).select("ano", *year_end.DAMAGE_COUNTS)
     omitted = sorted(out.quarantine_table(name).replace(damaged).collect())
-    for year in omitted:
-        log.warning("%s: %s omitted: %d unreadable archives, %d overlong lines", name, *year)
-    return [year.ano for year in omitted]
+    for year, archives, lines in omitted:
+        finding = f"{name}: {year} omitted, {archives} unreadable archives, {lines} overlong lines"
+        if strict:
+            raise RejectedInputError(finding)
+        log.warning(finding)
+    return [row.ano for row in omitted]
+
+
+def _downloads(spark: SparkSession, data_dir: str, years: Sequence[str]) -> DataFrame:
+    files = read_table(spark, data_dir, "source_files")
+    return year_end.without_other_years(files, years) if years else files
 
 
 def read_dental_books(
@@ -44,9 +55,9 @@ def read_dental_books(
     return materialize(year_end.dental_books(files, deliveries.dental_insurers(files), accounts))
 
 
-def publish_dental_audit(out: Workspace, books: DataFrame) -> DataFrame:
+def publish_dental_audit(out: Workspace, books: DataFrame, strict: bool = False) -> DataFrame:
     """Export the dental insurers' years as Latin-1 text, in one folder per year."""
-    omitted = _report_omitted(out, "dental_years", year_end.dental_years(books))
+    omitted = _report_omitted(out, "dental_years", year_end.dental_years(books), strict)
     audit = year_end.dental_audit(books, omitted)
     headed = audit.withColumnsRenamed(_AUDIT_HEADINGS)
     out.publish("dental_audit", write_csv, headed, folder_per="ano", encoding=LATIN_1)
@@ -55,10 +66,12 @@ def publish_dental_audit(out: Workspace, books: DataFrame) -> DataFrame:
     return audit
 
 
-def publish_dental_years(out: Workspace, books: DataFrame, unit: int = BILLION) -> DataFrame:
+def publish_dental_years(
+    out: Workspace, books: DataFrame, strict: bool = False, unit: int = BILLION
+) -> DataFrame:
     """Publish the dental totals as an indented JSON array."""
     years = materialize(year_end.dental_years(books))
-    _report_omitted(out, "dental_years", years)
+    _report_omitted(out, "dental_years", years, strict)
     report = year_end.dental_report(years, unit)
     out.publish("dental_yearly", write_yearly_json, report.drop(*_UNSCALED))
     return report
@@ -67,12 +80,13 @@ def publish_dental_years(out: Workspace, books: DataFrame, unit: int = BILLION)
 def publish_medical_years(
     out: Workspace,
     files: DataFrame,
-    accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS,
+    strict: bool = False,
     unit: int = BILLION,
+    accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS,
 ) -> DataFrame:
     """Publish the medical totals as an indented JSON document."""
     years = materialize(year_end.medical_years(files, accounts))
-    _report_omitted(out, "medical_years", years)
+    _report_omitted(out, "medical_years", years, strict)
     report = year_end.medical_report(years, unit)
     records = report.drop(*_UNSCALED).withColumnsRenamed(_MEDICAL_KEYS)
     out.publish("medical_yearly", write_yearly_json, records, under=_SERIES_KEY)
@@ -89,11 +103,13 @@ def dental_audit(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    years: Sequence[str] = (),
+    strict: bool = False,
     accounts: rules.Accounts = rules.DENTAL_ACCOUNTS,
 ) -> DataFrame:
     """Export each dental insurer's revenue and expense per year, to check the dental totals."""
-    books = read_dental_books(read_table(spark, data_dir, "source_files"), accounts)
-    return publish_dental_audit(Workspace(spark, out_dir), books)
+    books = read_dental_books(_downloads(spark, data_dir, years), accounts)
+    return publish_dental_audit(Workspace(spark, out_dir), books, strict)
 
 
 def dental_yearly(
@@ -101,12 +117,14 @@ def dental_yearly(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    years: Sequence[str] = (),
+    strict: bool = False,
     accounts: rules.Accounts = rules.DENTAL_ACCOUNTS,
     unit: int = BILLION,
 ) -> DataFrame:
     """Publish what all dental insurers together earned and spent in each year, in billions."""
-    books = read_dental_books(read_table(spark, data_dir, "source_files"), accounts)
-    return publish_dental_years(Workspace(spark, out_dir), books, unit)
+    books = read_dental_books(_downloads(spark, data_dir, years), accounts)
+    return publish_dental_years(Workspace(spark, out_dir), books, strict, unit)
 
 
 def medical_yearly(
@@ -114,12 +132,14 @@ def medical_yearly(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    years: Sequence[str] = (),
+    strict: bool = False,
     accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS,
     unit: int = BILLION,
 ) -> DataFrame:
     """Publish each year's medical revenue and expense in billions, and their loss ratio."""
-    files = read_table(spark, data_dir, "source_files")
-    return publish_medical_years(Workspace(spark, out_dir), files, accounts, unit)
+    files = _downloads(spark, data_dir, years)
+    return publish_medical_years(Workspace(spark, out_dir), files, strict, unit, accounts)
 
 
 def year_end_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:

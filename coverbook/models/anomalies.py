@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import money_sum
 from coverbook.functions.labels import segment
-from coverbook.functions.periods import quarter_of_month, quarter_text
+from coverbook.functions.periods import quarter_number, quarter_of_month
 from coverbook.operators.ranking import binned_quantiles, running_totals
 from coverbook.operators.reuse import materialize
 from coverbook.plans.ledger import BALANCE_KEY, account_rows
-from coverbook.plans.registry import with_modality
+from coverbook.plans.registry import insurer_directory
 from coverbook.rules import OTHER_SEGMENT
 
 _PEERS = ["visao", "data_trimestre", "cd_conta_contabil"]
@@ -23,25 +23,43 @@ _LEAST_SPREAD = 0.05
 _CENTS = 100
 
 
-def _own_deviations(ledger_raw: DataFrame, monthly_counts: DataFrame) -> DataFrame:
-    """Give each account's ``level`` per life and its ``deviation`` from the insurer's usual one.
+def _to_level(money: Column) -> Column:
+    """Take a logarithm that keeps the sign and accepts zero."""
+    return F.signum(money) * F.log1p(F.abs(money) * _CENTS)
 
-    The inverse hyperbolic sine of cents acts as a logarithm that also takes zero and signs.
-    """
-    quarter_lives = (
+
+def _to_money(level: Column) -> Column:
+    return F.signum(level) * F.expm1(F.abs(level)) / _CENTS
+
+
+def _insurer_context(registry_raw: DataFrame, monthly_counts: DataFrame) -> DataFrame:
+    """Give one row per insurer: its modality, its lives by quarter and its usual lives."""
+    lives = (
         monthly_counts.where(F.col("lives") > 0)
-        .groupBy("reg_ans", quarter_text(quarter_of_month("month")).alias("data_trimestre"))
+        .groupBy("reg_ans", quarter_of_month("month").alias("quarter"))
         .agg(F.median("lives").alias("lives"))
+        .groupBy("reg_ans")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("quarter", "lives"))).alias("lives_in"),
+            F.median("lives").alias("usual_lives"),
+        )
     )
+    return lives.join(insurer_directory(registry_raw), "reg_ans", "full")
+
+
+def _own_deviations(ledger_raw: DataFrame, context: DataFrame) -> DataFrame:
+    """Give each account's ``level`` per life and its ``deviation`` from the insurer's usual one."""
     accounts = account_rows(ledger_raw).groupBy(*BALANCE_KEY)
     accounts = accounts.agg(money_sum("saldo_trimestre").alias("movement"))
-    own_history = Window.partitionBy("reg_ans", "cd_conta_contabil")
-    lives = F.coalesce("lives", F.avg("lives").over(own_history), F.lit(1.0))
+    counted = F.try_element_at("lives_in", quarter_number("data_trimestre"))
+    lives = F.coalesce(counted, "usual_lives", F.lit(1.0)).alias("lives")
+    # A value that was filed, not the mean of two, which for opposite signs would be near zero.
+    usual = F.percentile_approx("level", 0.5).over(Window.partitionBy(*BALANCE_KEY[1:]))
     return (
-        accounts.join(quarter_lives, ["reg_ans", "data_trimestre"], "left")
-        .withColumn("lives", lives)
-        .withColumn("level", F.asinh(F.col("movement") / F.col("lives") * _CENTS))
-        .withColumn("deviation", F.col("level") - F.median("level").over(own_history))
+        accounts.join(context, "reg_ans", "left")
+        .select(*accounts.columns, lives, segment("modalidade", OTHER_SEGMENT).alias("visao"))
+        .withColumn("level", _to_level(F.col("movement") / F.col("lives")))
+        .withColumn("deviation", F.col("level") - usual)
     )
 
 
@@ -54,11 +72,8 @@ def score_filings(
     account moved for its segment in that quarter. The miss is measured in the segment's robust
     standard deviations, and ``anomaly_score`` is its root mean square over the filing's accounts.
     """
-    deviations = materialize(
-        with_modality(_own_deviations(ledger_raw, monthly_counts), registry_raw).withColumn(
-            "visao", segment("modalidade", OTHER_SEGMENT)
-        )
-    )
+    context = _insurer_context(registry_raw, monthly_counts)
+    deviations = materialize(_own_deviations(ledger_raw, context))
     # Kept apart from its aggregation, so that a hot peer group can be split in the join below.
     norms = materialize(
         binned_quantiles(deviations, _PEERS, "deviation", 0.01, low=0.25, swing=0.5, high=0.75)
@@ -69,7 +84,7 @@ def score_filings(
         F.abs(miss / spread).alias("oddness"),
         F.col("cd_conta_contabil").alias("odd_account"),
         F.col("movement").alias("filed_movement"),
-        (F.sinh(F.col("level") - miss) * F.col("lives") / _CENTS).alias("expected_movement"),
+        (_to_money(F.col("level") - miss) * F.col("lives")).alias("expected_movement"),
     )
     scores = (
         deviations.join(norms, _PEERS)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.concurrency import run_together
 from coverbook.functions.amounts import share_of
 from coverbook.operators.reuse import materialize
 from coverbook.plans.ledger import revenue_and_claims, usable_rows
@@ -33,6 +36,6 @@ def cluster_insurers(
     scaled = [(x - mean) / (spread or 1) for x, (mean, spread) in zip(features, moments)]
     points = insurers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    learner = KMeans(k=groups, predictionCol="peer_group")
-    fits = [learner.fit(points, {learner.seed: seed}) for seed in range(attempts)]
+    learners = [KMeans(k=groups, seed=seed, predictionCol="peer_group") for seed in range(attempts)]
+    fits = run_together(points.sparkSession, *(partial(one.fit, points) for one in learners))
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

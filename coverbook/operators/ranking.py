@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.operators.joins import join_null_safe
 from coverbook.operators.reuse import materialize
 
 
@@ -32,31 +31,27 @@ def running_totals(
     consecutive slices of the sort order; each slice is summed up on its own and then offset by
     the sums of the slices before it. ``order`` must leave no ties, and measures must not be null.
     """
-    in_order = rows.repartitionByRange(*keys, *order)
+    # The group and the slice as one key, so that the join and the last window share a shuffle.
+    slice_key = F.struct(*keys, F.spark_partition_id().alias("_number"))
     # Range bounds come from a sample, so the slices are pinned before two branches read them.
-    sliced = materialize(in_order.withColumn("_slice", F.spark_partition_id()))
-    slice_sums = sliced.groupBy(*keys, "_slice").agg(
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("_slice", slice_key))
+    slice_sums = sliced.groupBy("_slice").agg(
         *(F.sum(measure).alias(name) for name, measure in measures.items())
     )
-    group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    group = Window.partitionBy(*(f"_slice.{key}" for key in keys))
+    earlier = group.orderBy("_slice._number").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slice_sums.select(
-        *keys,
         "_slice",
         F.struct(*(F.sum(name).over(earlier).alias(name) for name in measures)).alias("_offset"),
         *(F.sum(name).over(group).alias(f"total_{name}") for name in measures),
     )
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    in_slice = Window.partitionBy("_slice").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {
         f"running_{name}": F.coalesce(f"_offset.{name}", F.lit(0)) + F.sum(measure).over(so_far)
         for name, measure in measures.items()
     }
-    with_offsets = join_null_safe(sliced, offsets, [*keys, "_slice"])
-    return with_offsets.withColumns(running).drop("_slice", "_offset")
+    return sliced.join(offsets, "_slice").withColumns(running).drop("_slice", "_offset")
 
 
 def percentile_of_ranked(value: str, place: str, count: str, fraction: float) -> Column:

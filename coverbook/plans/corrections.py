@@ -12,6 +12,7 @@ from coverbook.functions.amounts import MONEY, or_zero
 from coverbook.functions.periods import days_after_quarter, is_quarter_start
 from coverbook.functions.text import clean_text
 from coverbook.operators.joins import broadcast_if_small
+from coverbook.operators.latest import stack
 from coverbook.operators.reuse import materialize
 from coverbook.plans.ledger import (
     BALANCE_KEY,
@@ -111,19 +112,21 @@ def revision_triangle(raw_lines: DataFrame, ages: Sequence[int] = REVISION_AGES)
         )
         for age in ages
     ]
-    totals = (
+    known_insurer = F.when(F.col("saldo_trimestre").isNotNull(), F.col("reg_ans"))
+    totals = materialize(
         lines.groupBy(*BALANCE_KEY)
         .agg(F.array(*winners).alias("winners"))
         .select(*BALANCE_KEY, F.inline("winners"))
-        .where(F.col("saldo_trimestre").isNotNull())
         .groupBy("data_trimestre", "age_days")
-        .agg(F.count_distinct("reg_ans").alias("insurers"), *revenue_and_claims())
-    )
-    quarters = usable_rows(raw_lines).select("data_trimestre").distinct()
-    cells = quarters.withColumn("age_days", F.explode(F.lit(list(ages))))
-    return cells.join(totals, cells.columns, "left").withColumns(
-        {name: or_zero(name) for name in ("insurers", "revenue", "claims")}
+        .agg(F.count_distinct(known_insurer).alias("insurers"), *revenue_and_claims())
     )
+    # A quarter with only other accounts is listed with zeros. Naming the quarters that are covered
+    # already keeps this second look at the ledger from parsing it again.
+    covered = [row[0] for row in totals.select("data_trimestre").distinct().collect()]
+    others = usable_rows(raw_lines.where(~F.col("data_trimestre").isin(*covered)))
+    idle = others.select("data_trimestre", F.explode(F.lit(list(ages))).alias("age_days"))
+    measures = {name: or_zero(name) for name in ("insurers", "revenue", "claims")}
+    return stack(totals, idle.distinct()).withColumns(measures)
 
 
 def restatements(corrections: DataFrame, originals: DataFrame) -> DataFrame:

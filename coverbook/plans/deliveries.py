@@ -16,6 +16,7 @@ from coverbook.functions.delimited import (
 )
 from coverbook.functions.periods import is_quarter_start
 from coverbook.functions.text import clean_text, file_name
+from coverbook.operators.reuse import with_columns_once
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252
 from coverbook.sources.downloads import files_named, list_members, read_archives, read_lines
 from coverbook.sources.tables import MEMBER_COLUMNS
@@ -62,8 +63,9 @@ def registry_entries(files: DataFrame) -> DataFrame:
 def dental_insurers(files: DataFrame) -> DataFrame:
     """List the keys that any line of the second registry gives a dental modality."""
     lines = read_lines(files_named(files, SECOND_REGISTRY_PREFIX, ".csv"), LATIN_1)
-    dental = lines.where(field("MODALIDADE").isin(*rules.DENTAL_MODALITIES))
-    return dental.select(clean_text(field("REGISTRO_ANS")).alias("reg_ans")).dropna().distinct()
+    entries = with_columns_once(lines, key=field("REGISTRO_ANS"), modality=field("MODALIDADE"))
+    dental = entries.where(F.col("modality").isin(*rules.DENTAL_MODALITIES))
+    return dental.select(clean_text("key").alias("reg_ans")).dropna().distinct()
 
 
 def enrolment_archives(files: DataFrame) -> DataFrame:
@@ -91,8 +93,9 @@ def lives_in_archives(archives: DataFrame) -> DataFrame:
     is_broken = F.col("error").isNotNull()
     return (
         lines.where(is_line() | is_broken)
+        .withColumn("key", field("REGISTRO_OPERADORA"))
         .groupBy(
-            clean_text(field("REGISTRO_OPERADORA")).alias("reg_ans"),
+            clean_text("key").alias("reg_ans"),
             F.when(is_broken, F.col("url")).alias("url"),
             "error",
         )

@@ -11,7 +11,7 @@ from coverbook.errors import NothingListedError
 from coverbook.functions.anchors import anchor_targets, unescaped
 from coverbook.functions.text import file_name
 from coverbook.operators.joins import broadcast_if_small
-from coverbook.operators.reuse import materialize
+from coverbook.operators.reuse import materialize, with_columns_once
 from coverbook.plans.deliveries import (
     ENROLMENT_FOLDER,
     ENROLMENT_PREFIX,
@@ -29,23 +29,34 @@ _YEAR_FOLDER = r"\A([0-9]{4})/?\z"
 _YEAR_PAGE = rf"{LEDGER_FOLDER}([0-9]{{4}})/\z"
 
 
-def page_links(pages: DataFrame) -> DataFrame:
-    """Give one row per link of every page, with the page's address as ``page_url``."""
-    anchors = pages.select(
-        "page_id", "url", F.posexplode(anchor_targets("html")).alias("position", "href")
-    )
-    link_url = F.concat("url", "href")
-    return anchors.withColumn("href", unescaped(F.col("href"))).select(
-        "page_id",
-        (F.col("position") + 1).alias("link_no"),
-        "href",
-        link_url.alias("link_url"),
-        file_name(link_url).alias("file_name"),
-        F.regexp_extract("href", _YEAR_FOLDER, 1).try_cast("int").alias("folder_year"),
-        F.col("url").alias("page_url"),
+def _anchors(pages: DataFrame) -> DataFrame:
+    targets = F.posexplode(anchor_targets("html")).alias("position", "href")
+    return pages.select("page_id", F.col("url").alias("page_url"), targets)
+
+
+def _resolved(anchors: DataFrame) -> DataFrame:
+    link_url = F.concat("page_url", "href")
+    return with_columns_once(anchors, href=unescaped(F.col("href"))).withColumns(
+        {
+            "link_url": link_url,
+            "file_name": file_name(link_url),
+            "folder_year": F.regexp_extract("href", _YEAR_FOLDER, 1).try_cast("int"),
+        }
     )
 
 
+def page_links(pages: DataFrame) -> DataFrame:
+    """Give one row per link of every page, numbered in document order."""
+    link_no = (F.col("position") + 1).alias("link_no")
+    links = _resolved(_anchors(pages))
+    return links.select("page_id", link_no, "href", "link_url", "file_name", "folder_year")
+
+
+def _folder_links(pages: DataFrame) -> DataFrame:
+    """Give each folder's links once, however often its pages were fetched."""
+    return _resolved(_anchors(pages).select("page_url", "href").distinct())
+
+
 def _data_links(pages: DataFrame) -> DataFrame:
     """Keep each distinct link to an archive or to a ledger year, with its ``dataset``."""
     page_url, href = F.col("page_url"), F.col("href")
@@ -57,7 +68,7 @@ def _data_links(pages: DataFrame) -> DataFrame:
         .when(is_archive & page_year.isNotNull(), LEDGER)
         .when(page_url.endswith(LEDGER_FOLDER) & F.col("folder_year").isNotNull(), _YEARS)
     )
-    links = page_links(pages).select(
+    links = _folder_links(pages).select(
         F.col("link_url").alias("url"),
         dataset.alias("dataset"),
         "file_name",
@@ -102,7 +113,7 @@ def with_download_size(manifest: DataFrame, files: DataFrame) -> DataFrame:
 def unlinked_archives(pages: DataFrame, files: DataFrame) -> DataFrame:
     """Give the downloaded ZIP archives that no fetch of any page links to."""
     archives = _without_content(zip_archives(files))
-    linked = page_links(pages).select(F.col("link_url").alias("url")).distinct()
+    linked = _folder_links(pages).select(F.col("link_url").alias("url"))
     return archives.join(linked, "url", "left_anti").select(
         "url", file_name("url").alias("file_name"), "size_bytes"
     )

@@ -14,9 +14,10 @@ from coverbook.functions.amounts import loss_ratio, money_sum
 from coverbook.functions.labels import size_band
 from coverbook.functions.periods import month_of_date, quarter_of_month
 from coverbook.operators.timeline import as_of_join
+from coverbook.plans.enrolment import insurer_sizes
 from coverbook.plans.ledger import quarter_totals
 from coverbook.plans.monthly_lives import keyed_counts
-from coverbook.plans.registry import keyed_entries, market_listings
+from coverbook.plans.registry import active_registry, keyed_entries, market_listings
 from coverbook.plans.registry_history import modality_per_period
 
 DASHBOARD_KEY = ("data_trimestre", "visao", "modalidade", "porte")
@@ -66,6 +67,13 @@ def insurer_labels(registry: DataFrame, sizes: DataFrame) -> DataFrame:
     return labels.fillna({"porte": rules.NO_INFORMATION})
 
 
+def landed_labels(
+    registry_raw: DataFrame, enrolment_raw: DataFrame, bounds: rules.SizeBounds = rules.SIZE_BOUNDS
+) -> DataFrame:
+    """Give :func:`insurer_labels` straight from the landed registry and enrolment."""
+    return insurer_labels(active_registry(registry_raw), insurer_sizes(enrolment_raw, bounds))
+
+
 def _dashboard_money() -> list[Column]:
     return [
         money_sum(F.col("revenue") * F.col("listings")).alias("contraprestacoes_efetivas"),

@@ -48,12 +48,21 @@ def is_whole_year() -> Column:
     return sum(map(F.col, DAMAGE_COUNTS)) == 0
 
 
+def _archive_year() -> Column:
+    return F.substring(file_name("url"), len(_ARCHIVE_PREFIX) + 1, 4)
+
+
+def without_other_years(files: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Drop the year-end archives of all but ``years``, so that they are not even unpacked."""
+    return files.where(~file_name("url").rlike(_ARCHIVE_NAME) | _archive_year().isin(*years))
+
+
 def archive_lines(files: DataFrame) -> DataFrame:
     """Read the first CSV member of each fourth-quarter archive, with the ``ano`` in its name."""
-    name = file_name("url")
-    archives = files_named(files, _ARCHIVE_PREFIX, ".zip").where(name.rlike(_ARCHIVE_NAME))
+    names_a_year = file_name("url").rlike(_ARCHIVE_NAME)
+    archives = files_named(files, _ARCHIVE_PREFIX, ".zip").where(names_a_year)
     lines = ledger_lines(archives, LATIN_1, first_member_only=True)
-    return lines.withColumn("ano", F.substring(name, len(_ARCHIVE_PREFIX) + 1, 4))
+    return lines.withColumn("ano", _archive_year())
 
 
 def _archive_totals(files: DataFrame, accounts: rules.Accounts, *keys: Column) -> DataFrame:

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coverbook.filesystem import Folder
 from coverbook.functions.delimited import SEPARATOR
 from coverbook.operators.latest import stack
 
+# The name of the one file in a version of a JSON report.
+JSON_FILE = "report.json"
+
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -22,13 +26,11 @@ def write_csv(
 ) -> None:
     """Write ``;``-separated part files, each with a header and with every value left as it is.
 
-    With ``order_by``, the parts taken in name order are sorted, nulls last. ``folder_per`` moves
-    a column into the name of a subfolder; a value without rows gets no folder.
+    With ``order_by``, the parts taken in name order are sorted, nulls last. Alternatively,
+    ``folder_per`` moves a column into the name of a subfolder; a value without rows gets none.
     """
     if order_by:
-        # The writer needs its folder column first and in default order, or it sorts once more.
-        leading = [folder_per] if folder_per else []
-        rows = rows.orderBy(*leading, *map(F.asc_nulls_last, order_by))
+        rows = rows.orderBy(*map(F.asc_nulls_last, order_by))
     writer = rows.write.partitionBy(folder_per) if folder_per else rows.write
     writer.csv(
         path,
@@ -46,6 +48,13 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
     rows.write.options(**_KEEP_NULLS).json(path)
 
 
+def _write_json_file(single_partition: DataFrame, path: str) -> None:
+    single_partition.write.text(path)
+    folder = Folder(single_partition.sparkSession, path)
+    (part,) = (name for name in folder.names() if name.startswith("part-"))
+    folder.rename(part, JSON_FILE)
+
+
 def write_json_array(summary: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write an aggregated report as one file that holds one JSON array, a record per line.
 
@@ -58,7 +67,7 @@ def write_json_array(summary: DataFrame, path: str, order_by: Sequence[str]) ->
     lines = stack(records, brackets).repartition(1)
     in_order = lines.sortWithinPartitions("_part", *map(F.asc_nulls_last, order_by))
     follows_a_record = (F.monotonically_increasing_id() > 1) & (F.col("_part") == 1)
-    in_order.select(F.concat_ws("", F.when(follows_a_record, ","), "_text")).write.text(path)
+    _write_json_file(in_order.select(F.concat_ws("", F.when(follows_a_record, ","), "_text")), path)
 
 
 def write_yearly_json(years: DataFrame, path: str, under: str | None = None) -> None:
@@ -70,4 +79,4 @@ def write_yearly_json(years: DataFrame, path: str, under: str | None = None) ->
     document = F.sort_array(F.collect_list(record))
     if under:
         document = F.struct(document.alias(under))
-    years.agg(F.to_json(document, {**_KEEP_NULLS, "pretty": "true"})).write.text(path)
+    _write_json_file(years.agg(F.to_json(document, {**_KEEP_NULLS, "pretty": "true"})), path)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coverbook.functions.text import column_named
 from coverbook.sinks.versions import Versions
 
 
@@ -58,8 +57,10 @@ class Table:
         if commit is None or not commit["folders"]:
             return _no_rows(self._spark, schema)
         paths = [f"{self.root}/{folder}" for folder in commit["folders"]]
-        rows = self._spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
-        return rows.select(*map(column_named, schema.names))
+        reader = self._spark.read.schema(schema)
+        if not commit["partition_by"]:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.root).parquet(*paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
         """Replace the whole table and read it back. ``note`` is a small JSON value to keep."""
@@ -105,5 +106,9 @@ class Table:
             names = self._versions.contents(version)
             written = [f"{version}/{n}" for n in names if n.startswith(f"{self._partition_by}=")]
         self._versions.commit(
-            version, folders=[*kept, *written], schema=rows.schema.jsonValue(), note=note
+            version,
+            folders=[*kept, *written],
+            schema=rows.schema.jsonValue(),
+            partition_by=self._partition_by,
+            note=note,
         )

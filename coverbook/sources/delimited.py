@@ -38,9 +38,9 @@ def read_csv(
     """Read a file, a folder or a pattern of files with one common header, every column as text.
 
     ``ragged`` says what becomes of a line with too few or too many fields: ``pad`` fills it with
-    nulls or cuts it, ``drop`` skips it and ``fail`` stops the job. A file with another header
-    stops the job too, rather than have its columns swapped; files of mixed layouts are for
-    :func:`coverbook.sources.downloads.read_lines`.
+    nulls or cuts it, ``fail`` stops the job, and ``drop`` skips it along with any line that is not
+    valid UTF-8. A file with another header stops the job rather than have its columns swapped;
+    files of mixed layouts are for :func:`coverbook.sources.downloads.read_lines`.
     """
     # Spark's reader does not know Windows-1252, so such text is read as Latin-1 and corrected.
     is_windows = encoding == WINDOWS_1252
@@ -49,13 +49,16 @@ def read_csv(
     rows = reader.options(
         header=True, enforceSchema=False, mode=_PARSE_MODES[ragged], columnPruning=ragged == "pad"
     ).csv(path)
-    if not is_windows:
-        return rows
-    return rows.withColumns({name: _as_windows_1252(column_named(name)) for name in rows.columns})
+    values = {name: column_named(name) for name in rows.columns}
+    if is_windows:
+        return rows.withColumns({name: _as_windows_1252(value) for name, value in values.items()})
+    if encoding == UTF_8 and ragged == "drop":
+        return rows.where(~F.concat_ws("", *values.values()).contains("\N{REPLACEMENT CHARACTER}"))
+    return rows
 
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read one UTF-8 sheet as text. Unlike Spark's reader, leave repeated headings as they are."""
     header = _reader(spark, UTF_8).csv(path).first()
-    rows = _reader(spark, UTF_8).csv(path, header=True)
-    return rows.toDF(*(typed or made_up for typed, made_up in zip(header or (), rows.columns)))
+    rows = _reader(spark, UTF_8).csv(path, header=True, multiLine=True)
+    return rows.toDF(*(typed or numbered for typed, numbered in zip(header or (), rows.columns)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import codecs
 import io
+import lzma
 import sys
 import zipfile
 import zlib
@@ -25,9 +26,21 @@ _BLOCK_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 10_000
 
-# What reading a cut-off, corrupt or encrypted archive raises. A storage failure is an OSError,
-# which is not caught: it must fail the task, so that Spark tries it again.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, ValueError, OverflowError)
+# What reading a cut-off, corrupt or encrypted archive raises.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+
+
+def _signs_of_damage(stream: BinaryIO) -> tuple[type[Exception], ...]:
+    """An OSError from storage may pass, so it must fail the task and make Spark try again."""
+    return (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
 
 
 def _is_csv(member: zipfile.ZipInfo) -> bool:
@@ -75,7 +88,7 @@ def archive_blocks(stream: BinaryIO, encoding: str, first_member_only: bool) ->
         for member in archive.infolist():
             with archive.open(member) as content:
                 _read_to_end(content)
-    except _DAMAGE as damage:
+    except _signs_of_damage(stream) as damage:
         yield {"error": repr(damage)}
         return
     yield {}
@@ -108,7 +121,7 @@ def archive_members(stream: BinaryIO, encoding: str) -> list[dict]:
             | _describe(archive, member, encoding)
             for number, member in enumerate(archive.infolist(), start=1)
         ]
-    except _DAMAGE:
+    except _signs_of_damage(stream):
         members = []
     return members or [{"member_no": 0, "is_first_csv": False}]
 

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import MONEY, loss_ratio, or_zero
+from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.latest import upsert_by_priority
-from coverbook.operators.reuse import cached
+from coverbook.operators.reuse import cached, materialize
 from coverbook.plans import corrections
-from coverbook.plans.ledger import usable_rows
+from coverbook.plans.ledger import BALANCE_KEY, usable_rows
 from coverbook.rules import QUARTERLY_ACCOUNTS
+from coverbook.sinks.table import Table
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import stream_table
 from coverbook.streaming.runner import Pace, run_stream
@@ -76,12 +78,20 @@ def stream_loss_ratio_alerts(
     return out.table(ALERTS).read(or_empty=_ALERTS_SCHEMA)
 
 
+def _earlier_lines(seen: Table, lines: DataFrame) -> DataFrame:
+    """Fetch the stored lines of a batch's balances, with one scan of the quarters that it names."""
+    if not seen.exists():
+        return seen.read(or_empty=lines.schema)
+    same_quarters = seen.read().where(F.col("data_trimestre").isin(*seen.partitions_of(lines)))
+    balances = broadcast_if_small(lines.select(*BALANCE_KEY))
+    return materialize(same_quarters.join(balances, list(BALANCE_KEY), "left_semi"))
+
+
 def _extend_trail(out: Workspace, batch: DataFrame) -> None:
     """Append the pairs that a batch completes: those in which at least one line is new."""
     seen = out.table("matched_lines", partition_by="data_trimestre")
     with cached(corrections.balance_lines(batch).drop("saldo_trimestre").distinct()) as lines:
-        same_quarters = F.col("data_trimestre").isin(*seen.partitions_of(lines))
-        earlier = seen.read(or_empty=lines.schema).where(same_quarters)
+        earlier = _earlier_lines(seen, lines)
         fresh = lines.join(earlier.select(*_LINE_ID), _LINE_ID, "left_anti")
         pairs = corrections.restatements(fresh, earlier.unionByName(fresh))
         # The trail is written first: once its lines are stored, a batch has no new ones.

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import money_sum
 from coverbook.functions.periods import days_after_quarter
-from coverbook.jobs.market import landed_labels, publish_dashboard
+from coverbook.jobs.market import publish_dashboard
 from coverbook.operators.reuse import cached, materialize
 from coverbook.plans import ledger, market
 from coverbook.rules import QUARTERLY_ACCOUNTS
 from coverbook.sinks.workspace import Workspace
-from coverbook.sources.tables import stream_table
+from coverbook.sources.tables import read_tables, stream_table
 from coverbook.streaming.runner import Pace, run_stream
 
 DASHBOARD = "live_dashboard"
@@ -49,7 +49,8 @@ def stream_market_dashboard(
     amount are quarantined.
     """
     out = Workspace(spark, out_dir)
-    labels = materialize(landed_labels(spark, data_dir))
+    registry_raw, enrolment_raw = read_tables(spark, data_dir, "registry_raw", "enrolment_raw")
+    labels = materialize(market.landed_labels(registry_raw, enrolment_raw))
     rows = stream_table(spark, data_dir, "ledger_raw", pace.files_per_batch)
     run_stream(rows, out, DASHBOARD, partial(_add_to_dashboard, labels), pace)
     return out.table(DASHBOARD).read(or_empty=_DASHBOARD_SCHEMA)

@@ -135,7 +135,8 @@ def select(folder, query):
 
 
 def report_files(spark, out_dir, name):
-    return sorted(Path(Workspace(spark, out_dir).report_path(name)).rglob("part-*"))
+    folder = Path(Workspace(spark, out_dir).report_path(name))
+    return sorted([*folder.rglob("part-*"), *folder.glob("report.json")])
 
 
 def read_json_report(spark, out_dir, name):

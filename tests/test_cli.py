@@ -46,8 +46,7 @@ def test_from_a_mirror_to_the_published_dashboard(tmp_path, data_dir, out_dir, c
     options = ["--out-dir", out_dir, "--month", "2027-01", "--strict"]
     assert main(["run", "market_full_refresh", data_dir, *options]) == 0
     assert main(["locate", out_dir, "market_dashboard"]) == 0
-    (part,) = Path(capsys.readouterr().out.strip()).glob("part-*")
-    (cell,) = json.loads(part.read_text("utf-8"))
+    (cell,) = json.loads(Path(capsys.readouterr().out.strip(), "report.json").read_text("utf-8"))
     assert list(cell.values())[2:] == ["Autogestão", "Pequeno", 100.5, 0]
 
 

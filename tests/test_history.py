@@ -30,7 +30,7 @@ def three_lives(data_dir):
 
 
 def write_sheet(data_dir, name, *lines):
-    Path(data_dir, f"{name}.csv").write_text("\n".join(lines), "utf-8")
+    Path(data_dir, f"{name}.csv").write_text("\n".join(lines), "utf-8-sig")
 
 
 def lives_by_month(frame):
@@ -61,20 +61,20 @@ def test_snapshot_beats_sheet_and_sheet_beats_accumulated(spark, data_dir):
 
 def test_loose_headings_merge_and_extra_columns_are_published(spark, data_dir, out_dir):
     header = " DATA_REF;Visao;Modalidade;Porte; beneficiarios ativos;BENEFICIARIOS_ATIVOS;Obs. 2"
-    lines = [f"2025-02;{LABELS};;7;ata", f"2025-01;{LABELS};1.000;8;", f";{LABELS};;;"]
+    lines = [f'2025-02;{LABELS};;7;"ata\n2"', f"2025-01;{LABELS};1.000;8;", f";{LABELS};;;"]
     write_sheet(data_dir, "history_base", header, *lines)
     for _ in range(2):
         history.lives_history_update(spark, data_dir, out_dir)
         headings, *published = read_csv_report(spark, out_dir, "lives_history_csv")
-        assert headings == [*HEADER.split(";"), "Obs. 2", "observacao"]
-        assert [(line[0], *line[4:6]) for line in published] == [
+        assert headings == [*HEADER.split(";"), "Obs. 2"]
+        assert [(line[0], *line[4:]) for line in published] == [
             ("2025-01", "1000", ""),
-            ("2025-02", "7", "ata"),
+            ("2025-02", "7", "ata\n2"),
             ("2026-03", "3", ""),
             ("", "0", ""),
         ]
     records = read_json_report(spark, out_dir, "lives_history_json")
-    assert records[1] == dict(zip(headings, ["2025-02", *SERIES, 7, "ata", None]))
+    assert records[1] == dict(zip(headings, ["2025-02", *SERIES, 7, "ata\n2"]))
 
 
 def test_case_splits_a_series_unless_it_is_folded(spark, data_dir):

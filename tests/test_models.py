@@ -241,3 +241,10 @@ def test_every_filing_gets_one_finite_anomaly_score(spark, odd_dir):
         SELECT data_trimestre, reg_ans, count(DISTINCT cd_conta_contabil)
         FROM usable WHERE cd_conta_contabil IS NOT NULL GROUP BY ALL"""
     assert_rows(scores.select("data_trimestre", "reg_ans", "accounts"), select(odd_dir, query))
+
+
+def test_huge_negative_movements_are_scored_like_any_other(spark, data_dir):
+    ledger = [ledger_row("1", "411", -(10**14), quarter) for quarter in QUARTERS[:2]]
+    write_tables(data_dir, ledger_raw=ledger, registry_raw=[], monthly_lives=[])
+    scores = modelling.filing_anomaly_scores(spark, data_dir)
+    assert_rows(scores.select("anomaly_score", "expected_movement"), [(0.0, -1e14)] * 2)

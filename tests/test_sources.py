@@ -1,6 +1,9 @@
 """Readers of delimited files, archives and mirrors. Corrupt content is made up for the tests."""
 
+from io import BytesIO
+from itertools import product
 from types import SimpleNamespace
+from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZIP_STORED
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from coverbook.errors import CoverbookError
 from coverbook.functions.delimited import field
 from coverbook.session import shared_folder
-from coverbook.sources import downloads, mirror
+from coverbook.sources import downloads, mirror, unpack
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252, read_csv, read_sheet
 from tests.support import assert_rows, rows, zipped
 
@@ -43,6 +46,11 @@ def test_quoted_text_in_each_encoding(spark, write, encoding, value):
     assert rows(read_csv(spark, path, encoding)) == [(value, 'x;"y"\\')]
 
 
+def test_dropping_ragged_lines_also_drops_invalid_text(spark, write):
+    path = write("mixed.csv", b"a;b\n1;Sa\xfade\n2;Sa\xc3\xbade\n")
+    assert rows(read_csv(spark, path, ragged="drop")) == [("2", "Saúde")]
+
+
 def test_a_pattern_reads_many_files_but_never_swaps_columns(spark, write, tmp_path):
     write("1.csv", "a;b\n1;2\n")
     write("2.csv", "a;b\n3;4\n")
@@ -66,6 +74,19 @@ def test_a_large_member_is_numbered_across_blocks_and_parsed_by_several_tasks(sp
     assert len(per_task) > 1 and sum(task["count"] for task in per_task) == 250_000
 
 
+@pytest.mark.parametrize("method", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2, ZIP_LZMA])
+def test_no_damaged_byte_fails_a_task_or_lets_a_wrong_line_through(method):
+    sound = zipped({"a.csv": "x\n" + "1;2\n" * 50, "b.csv": "x\n1;2"}, method)
+    for position, mask in product(range(len(sound)), (0x01, 0x80, 0xFF)):
+        damaged = bytearray(sound)
+        damaged[position] ^= mask
+        blocks = list(unpack.archive_blocks(BytesIO(damaged), UTF_8, first_member_only=False))
+        assert {line for block in blocks for line in block.get("lines", [])} <= {b"1;2"}
+        if "error" in blocks[0]:
+            assert len(blocks) == 1
+            assert unpack.archive_members(BytesIO(damaged), UTF_8)[0]["member_no"] == 0
+
+
 def test_mirrored_archives_are_streamed_from_their_paths(spark, write, tmp_path):
     write("my mirror/100% é/good.zip", zipped({"a.csv": "x\n1\n"}))
     write("my mirror/cut.zip", zipped({"a.csv": "x\n1\n"})[:10])

@@ -7,6 +7,7 @@ from dataclasses import replace
 import pytest
 
 from coverbook import rules
+from coverbook.errors import RejectedInputError
 from coverbook.jobs import year_end
 from coverbook.sinks.workspace import Workspace
 from tests.support import (
@@ -57,6 +58,13 @@ def test_medical_document(spark, data_dir, out_dir, caplog):
     assert "2022 omitted" in caplog.text and "2023 omitted" in caplog.text
 
 
+def test_a_strict_run_fails_unless_the_damaged_years_are_not_asked_for(spark, data_dir):
+    for job in (year_end.medical_yearly, year_end.dental_yearly):
+        with pytest.raises(RejectedInputError, match="2022"):
+            job(spark, data_dir, strict=True)
+        assert rows(job(spark, data_dir, strict=True, years=["2025"]).select("ano")) == [("2025",)]
+
+
 def test_the_ninth_medical_expense_account_can_be_added(spark, data_dir):
     expense = rules.MEDICAL_ACCOUNTS.expense + rules.OMITTED_MEDICAL_EXPENSE
     accounts = replace(rules.MEDICAL_ACCOUNTS, expense=expense)
