@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from coverbook.functions.amounts import money_sum
 from coverbook.functions.labels import segment
 from coverbook.functions.periods import quarter_number, quarter_of_month
+from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.ranking import binned_quantiles, running_totals
 from coverbook.operators.reuse import materialize
 from coverbook.plans.ledger import BALANCE_KEY, account_rows
@@ -74,7 +75,6 @@ def score_filings(
     """
     context = _insurer_context(registry_raw, monthly_counts)
     deviations = materialize(_own_deviations(ledger_raw, context))
-    # Kept apart from its aggregation, so that a hot peer group can be split in the join below.
     norms = materialize(
         binned_quantiles(deviations, _PEERS, "deviation", 0.01, low=0.25, swing=0.5, high=0.75)
     )
@@ -87,7 +87,7 @@ def score_filings(
         (_to_money(F.col("level") - miss) * F.col("lives")).alias("expected_movement"),
     )
     scores = (
-        deviations.join(norms, _PEERS)
+        deviations.join(broadcast_if_small(norms), _PEERS)
         .groupBy("reg_ans", "data_trimestre", "visao")
         .agg(
             F.count("*").alias("accounts"),

@@ -20,17 +20,17 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows, which should be cheap to read again, may go to every executor."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_CELL * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit_bytes
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for broadcast if their measured size allows it; otherwise the join shuffles.
 
     Adaptive execution makes the same choice, but only after it has shuffled the other side too.
-    Deciding beforehand pays where that side is very heavy, as downloaded files are.
+    Deciding beforehand pays where that side is heavy, as downloads and single ledger rows are.
     """
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 

@@ -13,6 +13,7 @@ from coverbook import rules
 from coverbook.functions.amounts import loss_ratio, money_sum
 from coverbook.functions.labels import size_band
 from coverbook.functions.periods import month_of_date, quarter_of_month
+from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.timeline import as_of_join
 from coverbook.plans.enrolment import insurer_sizes
 from coverbook.plans.ledger import quarter_totals
@@ -44,13 +45,14 @@ def insurer_financials(ledger: DataFrame) -> DataFrame:
 def audit_rows(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Mark each reported ledger row as active, once per listing of its insurer, or as inactive.
 
-    This is the one join of single ledger rows. Neither side is aggregated on the key beforehand,
-    which leaves adaptive execution free to broadcast a small registry or to split a hot key.
+    Single ledger rows are joined here, so they are not shuffled at all while the registry is
+    small. Beyond that, adaptive execution splits a hot insurer's rows, which it can only do
+    because neither side is aggregated on the key beforehand.
     """
     listed = registry.select("reg_ans", F.lit(rules.ACTIVE).alias("status"))
     return (
         _on_reported_accounts(ledger)
-        .join(listed, "reg_ans", "left")
+        .join(broadcast_if_small(listed), "reg_ans", "left")
         .select(
             "reg_ans",
             "data_trimestre",

@@ -63,7 +63,7 @@ def test_group_aggregates_reach_every_row(table, records, groups):
 
 
 def test_broadcast_depends_on_measured_size(spark, table):
-    assert joins.fits_broadcast(table) and not joins.fits_broadcast(table, limit_bytes=1000)
+    assert joins.fits_broadcast(table) and not joins.fits_broadcast(spark.range(2_000_000))
     few_but_wide = spark.range(40).select(F.repeat(F.lit("x"), 2**20).alias("text"))
     assert joins.broadcast_if_small(few_but_wide) is few_but_wide
 

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.catalog import all_jobs
+from coverbook.operators import joins
 from coverbook.plans import deliveries, enrolment, ledger, market, revenue, year_end
 from coverbook.sources.tables import read_table, read_tables
 from tests.support import plan_of, session_settings
 
 READ_ONLY_JOBS = {
-    name: job
-    for name, job in all_jobs().items()
-    if len(inspect.getfullargspec(job).args) == 2
+    name: job for name, job in all_jobs().items() if len(inspect.getfullargspec(job).args) == 2
 }
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -50,7 +49,8 @@ def test_league_tables_are_cut_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan
 
 
-def test_the_audit_spreads_a_hot_insurer_when_the_registry_is_too_large_to_broadcast(spark):
+def test_the_audit_spreads_a_hot_insurer_when_the_registry_is_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).cast("string")
     movements = spark.range(300_000, numPartitions=12).select(
         key.alias("reg_ans"),
