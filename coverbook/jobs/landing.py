@@ -25,11 +25,15 @@ def missing_from(loaded: Table, *downloads: DataFrame) -> list[DataFrame]:
 def enrolment_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every member line of the enrolment archives, in one folder per state.
 
-    No line is lost: short ones are padded, long ones are cut, and ``shape`` says which.
+    No line is lost: short ones are padded, long ones are cut, and ``shape`` says which. Archives
+    that are broken or empty are named in a quarantine table.
     """
+    out = Workspace(spark, out_dir)
     archives = deliveries.enrolment_archives(read_table(spark, data_dir, "source_files"))
-    table = Workspace(spark, out_dir).table("enrolment_lines", partition_by="state")
-    return table.replace(deliveries.member_lines(archives)).drop("state")
+    unusable = deliveries.archive_inventory(archives).where(F.col("member_no") == 0).select("url")
+    with out.quarantining("landing_archives", unusable):
+        table = out.table("enrolment_lines", partition_by="state")
+        return table.replace(deliveries.member_lines(archives)).drop("state")
 
 
 def ledger_backfill(
@@ -64,12 +68,14 @@ def ledger_rejected_lines(
 ) -> DataFrame:
     """Quarantine each ledger line that breaks a rule, with the first rule that it breaks.
 
-    The table ``ledger_line_counts`` gets every archive's accepted and rejected lines, and the
-    error of each archive that could not be read.
+    The table ``ledger_line_counts`` gets every archive's accepted and rejected lines. Archives
+    that cannot be read are quarantined as a whole.
     """
     out = Workspace(spark, out_dir)
     archives = deliveries.ledger_archives(read_table(spark, data_dir, "source_files"))
     verdicts = materialize(deliveries.line_verdicts(deliveries.ledger_lines(archives)))
-    out.table("ledger_line_counts").replace(deliveries.verdicts_per_archive(verdicts))
+    unreadable = verdicts.where(F.col("error").isNotNull()).select("url", "error")
     rejected = verdicts.where(F.col("rejected").isNotNull()).select("url", "rejected.*")
-    return out.quarantine("ledger_lines", rejected)
+    with out.quarantining("validation_archives", unreadable):
+        out.table("ledger_line_counts").replace(deliveries.verdicts_per_archive(verdicts))
+        return out.quarantine("ledger_lines", rejected)

@@ -10,7 +10,7 @@ from coverbook.plans import corrections, registry_history
 from coverbook.plans.ledger import BALANCE_KEY
 from coverbook.sinks.table import Table
 from coverbook.sinks.workspace import Workspace
-from coverbook.sources.tables import read_table, read_tables
+from coverbook.sources.tables import fingerprint, read_table, read_tables
 
 _VERSIONS = "reg_ans string, version_no int, modalidade string, valid_from date, valid_to date"
 
@@ -27,18 +27,20 @@ def store_ledger(out: Workspace, ledger_raw: DataFrame) -> None:
 
 
 def apply_corrections(out: Workspace, corrections_raw: DataFrame) -> None:
-    """Merge any batch of corrections into the keyed ledger, rewriting only their quarters.
+    """Merge the new ones among any batch of corrections, rewriting only their quarters.
 
-    A journal remembers every distinct correction, so one that is sent again is not counted again.
-    If the job stops between the journal and the ledger, applying the batch again completes it.
+    A journal remembers what has been applied. It is written last, so a batch that was stopped
+    halfway still counts as new, and merging it a second time does no harm.
     """
-    lines = materialize(corrections.balance_lines(corrections.marked(corrections_raw, True)))
     journal = out.table("correction_journal")
-    known = journal.read(or_empty=lines.schema)
-    journal.append(lines.distinct().join(known.select("row_id"), "row_id", "left_anti"))
-    affected = journal.read().join(lines.select(*BALANCE_KEY), list(BALANCE_KEY), "left_semi")
+    lines = corrections.balance_lines(corrections.marked(corrections_raw, True)).distinct()
+    applied = journal.read(or_empty=lines.schema)
     with out.quarantining("correction_rows", corrections.unusable_lines(corrections_raw)):
-        _balances(out).merge(corrections.current_balances(affected), corrections.merge_few_balances)
+        fresh = materialize(lines.join(applied.select("row_id"), "row_id", "left_anti"))
+        earlier = applied.join(fresh.select(*BALANCE_KEY), list(BALANCE_KEY), "left_semi")
+        changes = materialize(corrections.current_balances(earlier.unionByName(fresh)))
+        _balances(out).merge(changes, corrections.merge_few_balances)
+        journal.append(fresh)
 
 
 def current_ledger(out: Workspace) -> DataFrame:
@@ -54,10 +56,13 @@ def ledger_corrections_upsert(
     """Keep a ledger with one balance per quarter, insurer and account: the last one received.
 
     Rows without a key, a proper quarter or readable amounts are quarantined and replace nothing.
+    The landed ledger itself is read again only if its files have changed since the last run.
     """
     out = Workspace(spark, out_dir)
-    store_ledger(out, read_table(spark, data_dir, "ledger_raw"))
-    apply_corrections(out, read_table(spark, data_dir, "ledger_corrections"))
+    ledger_raw, corrections_raw = read_tables(spark, data_dir, "ledger_raw", "ledger_corrections")
+    this_ledger = out.tagged(f"input={fingerprint(spark, data_dir, 'ledger_raw')}")
+    this_ledger.run_once("current_ledger", lambda: store_ledger(out, ledger_raw))
+    apply_corrections(out, corrections_raw)
     return current_ledger(out)
 
 

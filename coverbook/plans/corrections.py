@@ -93,7 +93,6 @@ def merge_balances(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_few_balances(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Like :func:`merge_balances`, but the many stored balances that stay skip the aggregation."""
-    changes = materialize(changes)
     changed_keys = broadcast_if_small(changes.select(*BALANCE_KEY))
     untouched = stored.join(changed_keys, list(BALANCE_KEY), "left_anti")
     contested = stored.join(changed_keys, list(BALANCE_KEY), "left_semi")

@@ -51,7 +51,7 @@ def _past_months(spark: SparkSession, month: str) -> DataFrame:
 
 
 def _look_up_month(members: DataFrame, column: str, calendar: DataFrame) -> DataFrame:
-    """Join a calendar, which checks and reads a month in a tenth of the time that parsing takes.
+    """Join a calendar, which is a cheaper way to check and read a month than parsing it.
 
     Years have four digits, so the broadcast calendar has at most 120,000 rows.
     """
@@ -59,15 +59,15 @@ def _look_up_month(members: DataFrame, column: str, calendar: DataFrame) -> Data
     return members.join(F.broadcast(calendar), same_month, "left").drop("past_month")
 
 
-def with_tenure(enrolment_raw: DataFrame, month: str) -> DataFrame:
+def with_tenure(members: DataFrame, month: str) -> DataFrame:
     """Add the ``months`` from joining to ``month``; null if the former is invalid or later."""
-    calendar = _past_months(enrolment_raw.sparkSession, month)
-    return _look_up_month(enrolment_raw, "dt_contratacao", calendar)
+    calendar = _past_months(members.sparkSession, month)
+    return _look_up_month(members, "dt_contratacao", calendar)
 
 
-def with_age_labels(enrolment_raw: DataFrame, month: str) -> DataFrame:
+def with_age_labels(members: DataFrame, month: str) -> DataFrame:
     """Add ``age_band`` and ``age_group`` as of ``month``; null if the birth is not plausible."""
     age = F.floor(F.col("months") / MONTHS_PER_YEAR)
-    births = _past_months(enrolment_raw.sparkSession, month).where(age <= OLDEST_PLAUSIBLE_AGE)
+    births = _past_months(members.sparkSession, month).where(age <= OLDEST_PLAUSIBLE_AGE)
     labels = age_band(age).alias("age_band"), age_group(age).alias("age_group")
-    return _look_up_month(enrolment_raw, "dt_nascimento", births.select("past_month", *labels))
+    return _look_up_month(members, "dt_nascimento", births.select("past_month", *labels))

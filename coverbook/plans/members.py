@@ -12,7 +12,7 @@ from coverbook.functions.periods import MONTHS_PER_YEAR
 from coverbook.operators.ranking import top_per_group
 from coverbook.operators.reuse import materialize
 from coverbook.plans.enrolment import lives_per, tally, with_age_labels, with_tenure
-from coverbook.plans.registry import keyed_entries, with_modality
+from coverbook.plans.registry import with_modality
 
 
 def _lives_where(condition: Column) -> Column:
@@ -72,9 +72,10 @@ def tenure(enrolment_raw: DataFrame, month: str) -> DataFrame:
     """
     months, lives = F.col("months"), F.col("lives")
     histogram = (
-        with_tenure(keyed_entries(enrolment_raw), month)
+        with_tenure(tally(enrolment_raw, "dt_contratacao"), month)
+        .where(F.col("reg_ans").isNotNull())
         .groupBy("reg_ans", "months")
-        .agg(F.count("*").alias("lives"))
+        .agg(F.sum(lives).alias("lives"))
     )
     insurer, dated = Window.partitionBy("reg_ans"), F.sum(F.when(months.isNotNull(), lives))
     cumulative = histogram.withColumns(

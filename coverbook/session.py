@@ -12,16 +12,22 @@ from coverbook.errors import CoverbookError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Tuning only: every job gives the same rows on a session without these settings.
-_SETTINGS = {
+# Tuning only: every job gives the same rows on a session without any of these settings.
+_AT_START = {
     "spark.ui.enabled": "false",
     # Spark then drops the checkpoints of this run once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The landed tables compress about fifty-fold, so even a small file is worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_UNLESS_SET = {
+    # The landed tables compress very well, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Stream state grows with the insurers, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 
 
 def build_session(
@@ -30,8 +36,11 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or fetch a session; without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _UNLESS_SET.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

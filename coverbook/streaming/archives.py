@@ -55,8 +55,8 @@ def stream_archive_ingest(
 ) -> DataFrame:
     """Append each new ledger archive to the table ``ingested_ledger``, and return the load log.
 
-    Ragged lines and unreadable amounts are quarantined. An archive that is delivered again under
-    the same address is passed over.
+    Ragged lines and unreadable amounts are quarantined. An archive whose address is in the log
+    already is passed over.
     """
     out = Workspace(spark, out_dir)
     files = stream_table(spark, data_dir, "source_files", pace.files_per_batch)

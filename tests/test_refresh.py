@@ -116,6 +116,8 @@ def test_landing_again_adds_no_row_and_keeps_states_apart(spark, odd_dir, out_di
     assert_rows(landed, Expected(odd_dir).enrolment_landing())
     folders = {Path(path).parent.name for path in landed.inputFiles()}
     assert folders == {"state=RJ", "state=SP", "state=other"}
+    unusable = Workspace(spark, out_dir).quarantine_table("landing_archives")
+    assert file_names(unusable) == ["sib_ativo_cut.zip"]
 
 
 def test_validation_accounts_for_every_archive(spark, odd_dir, out_dir):
@@ -125,3 +127,5 @@ def test_validation_accounts_for_every_archive(spark, odd_dir, out_dir):
     assert found["1T2026.zip"] == (False, 8, 7)
     assert found["2T2026.zip"] == (False, 0, 0)
     assert found["3T2026.zip"] == (True, 0, 0)
+    unreadable = Workspace(spark, out_dir).quarantine_table("validation_archives")
+    assert file_names(unreadable) == ["3T2026.zip", "4T2023_2.zip"]

@@ -6,6 +6,7 @@ from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import read_tables
 from tests.support import (
     assert_rows,
+    ledger_row,
     read_records,
     rows,
     run_sql,
@@ -39,6 +40,21 @@ def test_corrections_merge_in_any_order_and_survive_a_stop(spark, odd_dir, out_d
     assert_rows(quarantined.select("row_id"), select(odd_dir, unusable))
 
 
+def test_a_later_run_rewrites_only_the_quarter_that_was_corrected(spark, data_dir, out_dir):
+    def run():
+        return revisions.ledger_corrections_upsert(spark, data_dir, out_dir)
+
+    first, second = "2025-01-01", "2025-04-01"
+    ledger = [ledger_row("1", "311", 1, first), ledger_row("1", "311", 2, second)]
+    write_tables(data_dir, ledger_raw=ledger, ledger_corrections=[ledger_row("1", "311", 3, first)])
+    files = set(run().inputFiles())
+    assert set(run().inputFiles()) == files
+    write_tables(data_dir, ledger_corrections=[ledger_row("1", "311", 4, second)])
+    current = run()
+    assert rows(current.select("saldo_trimestre", "versions")) == [(3, 2), (4, 2)]
+    assert files & set(current.inputFiles()) == {path for path in files if first in path}
+
+
 def test_registry_downloads_merge_one_by_one_in_any_order(spark, odd_dir, out_dir, tmp_path):
     entries = read_records(odd_dir, "registry_snapshots")
     days = sorted({entry["snapshot_date"] for entry in entries})
