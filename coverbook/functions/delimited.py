@@ -1,8 +1,8 @@
 """Fields of ``;``-separated lines whose layout differs from file to file.
 
 Spark's CSV reader binds all files to one column order and hides a line's field count. These
-expressions keep the fields as an array beside the file's own ``headings``, so one scan can read
-every layout and can tell short and long lines from good ones.
+expressions keep the fields as an array beside the file's own headings, so one scan can read every
+layout and can tell short and long lines from good ones.
 """
 
 from __future__ import annotations
@@ -46,16 +46,7 @@ def repaired_headings(header: Column | str, upper_case: bool = True) -> Column:
     return F.transform(written_headings(F.upper(header) if upper_case else header), trimmed)
 
 
-def field(*names: str) -> Column:
-    """Take from ``fields`` the one under the first of ``names`` that ``headings`` contains.
-
-    The choice depends on the header alone: an empty field never falls back on a later name.
-    A heading that the file lacks, or that a short line does not reach, gives null.
-    """
-    positions = ", ".join(f"nullif(array_position(headings, {name!r}), 0)" for name in names)
-    return field_value(F.expr(f"try_element_at(fields, int(coalesce({positions})))"))
-
-
-def surplus_fields() -> Column:
-    """Count a line's fields beyond its header's: negative for a short line, 0 for a good one."""
-    return F.array_size("fields") - F.array_size("headings")
+def heading_position(headings: Column | str, *names: str) -> Column:
+    """Give the position, from 1, of the first of ``names`` that a header has; null if none."""
+    found = (F.nullif(F.array_position(headings, name), F.lit(0)) for name in names)
+    return F.coalesce(*found).cast("int")

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from coverbook import rules
 from coverbook.functions.amounts import MONEY, is_amount_or_blank, parse_amount
-from coverbook.functions.delimited import (
-    SEPARATOR,
-    field,
-    repaired_headings,
-    surplus_fields,
-    written_headings,
-)
+from coverbook.functions.delimited import SEPARATOR, repaired_headings, written_headings
 from coverbook.functions.periods import is_quarter_start
 from coverbook.functions.text import clean_text, file_name
-from coverbook.operators.reuse import with_columns_once
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252
-from coverbook.sources.downloads import files_named, list_members, read_archives, read_lines
+from coverbook.sources.downloads import (
+    files_named,
+    list_members,
+    read_archives,
+    read_lines,
+    same_named,
+)
 from coverbook.sources.tables import MEMBER_COLUMNS
 
 # Where the data sets lie on the regulator's site, and how their file names start.
@@ -32,6 +31,17 @@ SECOND_REGISTRY_PREFIX = "cadastral_"
 OPENING_HEADING = "VL_SALDO_INICIAL"
 CLOSING_HEADINGS = ("VL_SALDO_FINAL", "VALOR")
 
+# The text columns that are read from each kind of file, with their headings.
+_REGISTRY_COLUMNS = same_named("registro_operadora", "nome_fantasia", "modalidade")
+_SECOND_REGISTRY_COLUMNS = same_named("registro_ans", "modalidade")
+_MEMBER_COLUMNS = same_named(*MEMBER_COLUMNS)
+_LEDGER_COLUMNS = {
+    "data_trimestre": ["DATA"],
+    **same_named("reg_ans", "cd_conta_contabil", "descricao"),
+    **same_named("vl_saldo_inicial", "vl_saldo_final", "valor"),
+    "closing_text": CLOSING_HEADINGS,
+}
+
 
 def is_line() -> Column:
     """Tell an archive's lines from the one row that stands for the archive itself."""
@@ -54,18 +64,16 @@ def archive_inventory(files: DataFrame) -> DataFrame:
 
 def registry_entries(files: DataFrame) -> DataFrame:
     """Read the well-formed lines of the registry files, under the landed table's column names."""
-    lines = read_lines(files_named(files, REGISTRY_PREFIX, ".csv"), UTF_8)
-    well_formed = lines.where(F.is_valid_utf8("line") & (surplus_fields() == 0))
-    columns = ("registro_operadora", "nome_fantasia", "modalidade")
-    return well_formed.select(*(field(name.upper()).alias(name) for name in columns))
+    lines = read_lines(files_named(files, REGISTRY_PREFIX, ".csv"), UTF_8, _REGISTRY_COLUMNS)
+    return lines.where(F.is_valid_utf8("line") & (F.col("surplus") == 0)).select(*_REGISTRY_COLUMNS)
 
 
 def dental_insurers(files: DataFrame) -> DataFrame:
     """List the keys that any line of the second registry gives a dental modality."""
-    lines = read_lines(files_named(files, SECOND_REGISTRY_PREFIX, ".csv"), LATIN_1)
-    entries = with_columns_once(lines, key=field("REGISTRO_ANS"), modality=field("MODALIDADE"))
-    dental = entries.where(F.col("modality").isin(*rules.DENTAL_MODALITIES))
-    return dental.select(clean_text("key").alias("reg_ans")).dropna().distinct()
+    registries = files_named(files, SECOND_REGISTRY_PREFIX, ".csv")
+    entries = read_lines(registries, LATIN_1, _SECOND_REGISTRY_COLUMNS)
+    dental = entries.where(F.col("modalidade").isin(*rules.DENTAL_MODALITIES))
+    return dental.select(clean_text("registro_ans").alias("reg_ans")).dropna().distinct()
 
 
 def enrolment_archives(files: DataFrame) -> DataFrame:
@@ -75,13 +83,13 @@ def enrolment_archives(files: DataFrame) -> DataFrame:
 
 def member_lines(archives: DataFrame) -> DataFrame:
     """Read every enrolment line, however ragged, with its ``shape`` and its archive's ``state``."""
-    lines = read_archives(archives, WINDOWS_1252).where(is_line())
-    shape = F.when(surplus_fields() < 0, "short").when(surplus_fields() > 0, "long").otherwise("ok")
-    return lines.select(
+    lines = read_archives(archives, WINDOWS_1252, _MEMBER_COLUMNS, in_file_order=True)
+    shape = F.when(F.col("surplus") < 0, "short").when(F.col("surplus") > 0, "long").otherwise("ok")
+    return lines.where(is_line()).select(
         "url",
         "member_name",
         "line_no",
-        *(field(name.upper()).alias(name) for name in MEMBER_COLUMNS),
+        *MEMBER_COLUMNS,
         shape.alias("shape"),
         _label_from_url(rf"{ENROLMENT_PREFIX}([A-Z]{{2}})[^/A-Z]*\.zip\z").alias("state"),
     )
@@ -89,13 +97,12 @@ def member_lines(archives: DataFrame) -> DataFrame:
 
 def lives_in_archives(archives: DataFrame) -> DataFrame:
     """Count enrolment lines per ``reg_ans``, beside a ``url`` and ``error`` per broken archive."""
-    lines = read_archives(archives, WINDOWS_1252)
+    lines = read_archives(archives, WINDOWS_1252, same_named("registro_operadora"))
     is_broken = F.col("error").isNotNull()
     return (
         lines.where(is_line() | is_broken)
-        .withColumn("key", field("REGISTRO_OPERADORA"))
         .groupBy(
-            clean_text("key").alias("reg_ans"),
+            clean_text("registro_operadora").alias("reg_ans"),
             F.when(is_broken, F.col("url")).alias("url"),
             "error",
         )
@@ -113,21 +120,9 @@ def ledger_lines(
 ) -> DataFrame:
     """Read ledger archives of any layout as text, under the landed table's column names.
 
-    ``closing_text`` is the closing balance under whichever heading the layout has, and
-    ``surplus`` the number of fields beyond the header's. See :func:`is_line` for the other rows.
+    ``closing_text`` is the closing balance under whichever heading the layout has.
     """
-    headings = ("REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO", OPENING_HEADING, *CLOSING_HEADINGS)
-    return read_archives(archives, encoding, first_member_only).select(
-        "url",
-        "member_name",
-        "line_no",
-        "error",
-        "line",
-        surplus_fields().alias("surplus"),
-        field("DATA").alias("data_trimestre"),
-        *(field(heading).alias(heading.lower()) for heading in headings),
-        field(*CLOSING_HEADINGS).alias("closing_text"),
-    )
+    return read_archives(archives, encoding, _LEDGER_COLUMNS, first_member_only)
 
 
 def typed_balances() -> list[Column]:

@@ -6,7 +6,7 @@ which executors can open them. Python only unzips; all parsing happens in Spark
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -14,11 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coverbook.functions.delimited import repaired_headings, split_fields
+from coverbook.functions.delimited import (
+    field_value,
+    heading_position,
+    repaired_headings,
+    split_fields,
+)
 from coverbook.functions.text import file_name
 from coverbook.operators.reuse import with_columns_once
 from coverbook.sources import unpack
 
+Columns = Mapping[str, Sequence[str]]
+
 _BLOCKS = pa.schema(
     {
         "url": pa.string(),
@@ -58,45 +65,72 @@ def _unpacked(files: DataFrame, read: Callable, schema: pa.Schema) -> DataFrame:
     )
 
 
-def _lines(blocks: DataFrame, upper_case: bool) -> DataFrame:
+def _lines(
+    blocks: DataFrame, columns: Columns, upper_case: bool = True, in_file_order: bool = False
+) -> DataFrame:
     # Compressed data can only be unpacked from its start, but parsing is the far greater cost.
     # Dealing the blocks out lets the whole cluster parse even one very large file.
-    spread = blocks.hint("rebalance", "url", "member_name", "first_line_no")
-    headed = spread.withColumn("headings", repaired_headings("header", upper_case))
-    exploded = headed.select("*", F.posexplode_outer("lines").alias("offset", "line"))
-    lines = exploded.select(
+    key = ("url", "member_name", "first_line_no")
+    spread = blocks.repartitionByRange(*key) if in_file_order else blocks.hint("rebalance", *key)
+    headed = spread.withColumn("headings", repaired_headings("header", upper_case)).withColumns(
+        {f"{name}_at": heading_position("headings", *known) for name, known in columns.items()}
+    )
+    exploded = headed.select("*", F.posexplode_outer("lines").alias("offset", "bytes"))
+    lines = exploded.withColumn("line", F.col("bytes").cast("string"))
+    records = lines.where(~F.col("line").eqNullSafe(""))
+    return with_columns_once(records, fields=split_fields("line")).select(
         "url",
         "member_name",
         "error",
-        "headings",
         (F.col("first_line_no") + F.col("offset")).alias("line_no"),
-        F.col("line").cast("string").alias("line"),
+        "line",
+        "headings",
+        "fields",
+        (F.array_size("fields") - F.array_size("headings")).alias("surplus"),
+        *(field_value(F.try_element_at("fields", f"{name}_at")).alias(name) for name in columns),
     )
-    records = lines.where(~F.col("line").eqNullSafe(""))
-    return with_columns_once(records, fields=split_fields("line"))
 
 
-def read_lines(files: DataFrame, encoding: str, upper_case: bool = True) -> DataFrame:
-    """Give the non-empty lines that follow the header of each plain CSV file.
+def same_named(*names: str) -> dict[str, list[str]]:
+    """Declare columns whose heading is their own name."""
+    return {name: [name.upper()] for name in names}
+
+
+def read_lines(
+    files: DataFrame, encoding: str, columns: Columns, upper_case: bool = True
+) -> DataFrame:
+    """Read the non-empty lines that follow the header of each plain CSV file, all as text.
 
-    A row holds its ``url``, its ``line_no`` (the header is line 1), the decoded ``line``, and
-    the ``headings`` and ``fields`` that :func:`coverbook.functions.delimited.field` reads.
-    Headings are trimmed and, unless ``upper_case`` is off, upper-cased. A UTF-8 line keeps any
-    invalid bytes, so ``is_valid_utf8`` can find it.
+    ``columns`` gives each column's possible headings; a file's own are trimmed and, unless
+    ``upper_case`` is off, upper-cased. The first that a file has counts, even where its field is
+    empty. Empty fields, those that a short line lacks and absent columns are null.
+
+    A row also holds its ``url``, its ``line_no`` (the header is line 1), its ``surplus`` of fields
+    over the header's, the raw ``headings`` and ``fields``, and the decoded ``line``. A UTF-8 line
+    keeps any invalid bytes, so ``is_valid_utf8`` can find it.
     """
-    read = partial(unpack.text_blocks, encoding=encoding)
-    return _lines(_unpacked(files, read, _BLOCKS), upper_case).drop("member_name", "error")
+    blocks = _unpacked(files, partial(unpack.text_blocks, encoding=encoding), _BLOCKS)
+    return _lines(blocks, columns, upper_case).drop("member_name", "error")
 
 
-def read_archives(files: DataFrame, encoding: str, first_member_only: bool = False) -> DataFrame:
+def read_archives(
+    files: DataFrame,
+    encoding: str,
+    columns: Columns,
+    first_member_only: bool = False,
+    in_file_order: bool = False,
+) -> DataFrame:
     """Like :func:`read_lines`, for the ``.csv`` members of ZIP archives, with a ``member_name``.
 
     Each archive also gives one row without a ``line_no``, so that a single scan accounts for
     empty and broken archives too. An archive that cannot be read whole gives only that row, with
     the cause in ``error``.
+
+    ``in_file_order`` gives each task neighbouring files, at the price of unzipping once more to
+    find even ranges. It keeps a write into many folders from making a file per task in each.
     """
     read = partial(unpack.archive_blocks, encoding=encoding, first_member_only=first_member_only)
-    return _lines(_unpacked(files, read, _BLOCKS), upper_case=True)
+    return _lines(_unpacked(files, read, _BLOCKS), columns, in_file_order=in_file_order)
 
 
 def list_members(files: DataFrame, encoding: str) -> DataFrame:

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.errors import CoverbookError
-from coverbook.functions.delimited import field
 from coverbook.session import shared_folder
 from coverbook.sources import downloads, mirror, unpack
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252, read_csv, read_sheet
@@ -68,8 +67,8 @@ def test_a_sheet_keeps_repeated_headings(spark, write):
 def test_a_large_member_is_numbered_across_blocks_and_parsed_by_several_tasks(spark):
     text = "N;FILL\r\n" + "".join(f"{n};{hash(str(n)):x}{'é' * 30}\r\n" for n in range(2, 250_002))
     files = spark.createDataFrame([("a.zip", zipped({"a.csv": text}))], ["url", "file_bytes"])
-    lines = downloads.read_archives(files, WINDOWS_1252).dropna(subset="line_no")
-    is_intact = (field("N") == F.col("line_no")) & field("FILL").endswith("é" * 30)
+    lines = downloads.read_archives(files, WINDOWS_1252, downloads.same_named("n", "fill"))
+    is_intact = (F.col("n") == F.col("line_no")) & F.col("fill").endswith("é" * 30)
     per_task = lines.where(is_intact).groupBy(F.spark_partition_id()).count().collect()
     assert len(per_task) > 1 and sum(task["count"] for task in per_task) == 250_000
 
@@ -92,7 +91,7 @@ def test_mirrored_archives_are_streamed_from_their_paths(spark, write, tmp_path)
     write("my mirror/cut.zip", zipped({"a.csv": "x\n1\n"})[:10])
     write("my mirror/index.html", "")
     files = mirror.mirrored_files(spark, f"{tmp_path}/my mirror")
-    lines = downloads.read_archives(files, WINDOWS_1252)
+    lines = downloads.read_archives(files, WINDOWS_1252, {})
     assert_rows(
         lines.select(F.substring_index("url", "/", -1), "line", F.col("error").isNotNull()),
         [("good.zip", None, False), ("good.zip", "1", False), ("cut.zip", None, True)],
@@ -103,7 +102,7 @@ def test_a_file_that_storage_cannot_deliver_fails_the_job(spark, tmp_path):
     lost = [("lost.zip", None, f"file:{tmp_path}/lost.zip")]
     files = spark.createDataFrame(lost, "url string, file_bytes binary, path string")
     with pytest.raises(Exception, match="FileNotFoundError"):
-        downloads.read_archives(files, WINDOWS_1252).collect()
+        downloads.read_archives(files, WINDOWS_1252, {}).collect()
 
 
 def test_unpacked_files_land_under_the_table_s_columns(spark, write):
