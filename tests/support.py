@@ -109,9 +109,10 @@ def _equal(left, right):
     return left == right
 
 
-def assert_rows(frame, expected):
-    """Compare a DataFrame with tuples in any order: floats closely, everything else exactly."""
-    actual = sorted((tuple(row.values()) for row in frame.toArrow().to_pylist()), key=_order)
+def assert_rows(result, expected):
+    """Compare a result with tuples in any order: floats closely, everything else exactly."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    actual = sorted((tuple(row.values()) for row in table.to_pylist()), key=_order)
     expected = sorted(map(tuple, expected), key=_order)
     if len(actual) != len(expected):
         found, wanted = (Counter(str(_order(row)) for row in side) for side in (actual, expected))

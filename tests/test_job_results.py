@@ -1,6 +1,7 @@
 """Every job with one right answer, against an independent statement of that answer."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,7 +9,7 @@ from coverbook import crosscheck
 from coverbook.catalog import all_jobs
 from coverbook.errors import NothingListedError
 from tests.plain_readers import Expected
-from tests.support import TABLE_SCHEMAS, assert_rows, rows, run_sql, write_tables
+from tests.support import TABLE_SCHEMAS, assert_rows, run_sql, write_tables
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
@@ -21,35 +22,53 @@ NEED_A_LISTING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def folders(sample_dir, odd_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """Run the selected tests' jobs a few at a time; one small job leaves most cores idle."""
+
+    def run(name, data):
+        takes_month = "month" in inspect.signature(JOBS[name]).parameters
+        options = {"month": "2026-03"} if takes_month else {}
+        return JOBS[name](spark, folders[data], **options).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_table_job_agrees_with_its_sql(spark, any_dir, name):
-    columns, expected = run_sql(any_dir, STATEMENTS[name])
-    result = JOBS[name](spark, any_dir)
-    assert expected and result.columns == columns
+def test_table_job_agrees_with_its_sql(runs, folders, name, data):
+    columns, expected = run_sql(folders[data], STATEMENTS[name])
+    result = runs[name, data].result()
+    assert expected and result.column_names == columns
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", FILE_JOBS)
-def test_file_job_agrees_with_plain_python(spark, any_dir, name):
-    expected = list(getattr(Expected(any_dir), name)())
+def test_file_job_agrees_with_plain_python(runs, folders, name, data):
+    expected = list(getattr(Expected(folders[data]), name)())
     assert expected
-    assert_rows(JOBS[name](spark, any_dir), expected)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLE_SCHEMAS, []))
+    assert_rows(runs[name, data].result(), expected)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(NEED_A_LISTING)))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    takes_month = "month" in inspect.signature(JOBS[name]).parameters
-    result = JOBS[name](spark, empty_dir, **({"month": "2026-03"} if takes_month else {}))
+def test_job_copes_with_empty_tables(runs, name, data):
     grand_total = [("country", None, None, 0, 0, 0)] if name == "approx_distinct_plans" else []
-    assert rows(result) == grand_total
+    assert_rows(runs[name, data].result(), grand_total)
 
 
+@pytest.mark.parametrize("data", ["empty"])
 @pytest.mark.parametrize("name", NEED_A_LISTING)
-def test_refresh_refuses_to_start_from_nothing(spark, empty_dir, name):
+def test_refresh_refuses_to_start_from_nothing(runs, name, data):
     with pytest.raises(NothingListedError):
-        JOBS[name](spark, empty_dir)
+        runs[name, data].result()
