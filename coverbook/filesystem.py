@@ -22,6 +22,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_class(self._root, name)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same on every machine."""
+        return self._filesystem.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Tell whether a file or folder exists under this one."""
         return self._filesystem.exists(self._child(name))

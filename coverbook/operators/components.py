@@ -51,6 +51,18 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where(F.col("has_lesser") & (F.col("neighbours") > 1)).isEmpty()
 
 
+def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
+    """Give each linked ``node`` the least node that it can reach as ``group_id``.
+
+    The least node of a group has no row, so a left join and a coalesce label any set of nodes.
+    """
+    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = write_and_reread(edges.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(edges):
+        edges = write_and_reread(_small_star(write_and_reread(_large_star(edges))))
+    return edges.toDF("node", "group_id")
+
+
 def linked_groups(traits: DataFrame, node: str, trait: str) -> DataFrame:
     """Group nodes that share a trait, directly or through any chain of other nodes.
 
@@ -59,10 +71,6 @@ def linked_groups(traits: DataFrame, node: str, trait: str) -> DataFrame:
     never to each other, so a very common trait costs one edge per holder.
     """
     holders = _with_least(traits.where(F.col(trait).isNotNull()), trait, node)
-    edges = holders.select(F.col(node).alias("high"), F.col("least").alias("low"))
-    edges = write_and_reread(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = write_and_reread(_small_star(write_and_reread(_large_star(edges))))
-    nodes = traits.select(node).distinct()
-    grouped = nodes.join(edges.withColumnRenamed("high", node), node, "left")
-    return grouped.select(node, F.coalesce("low", node).alias("group_id"))
+    groups = connected_components(holders, node, "least").toDF(node, "group_id")
+    grouped = traits.select(node).distinct().join(groups, node, "left")
+    return grouped.select(node, F.coalesce("group_id", node).alias("group_id"))

@@ -22,7 +22,8 @@ def join_null_safe(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows, which should be cheap to read again, may go to every executor."""
-    row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _BYTES_PER_CELL * len(rows.columns)
+    cells = [F.col(name).cast("string") for name in rows.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *cells)) + _BYTES_PER_CELL * len(cells)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
