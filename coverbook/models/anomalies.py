@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coverbook.functions.amounts import money_sum
+from coverbook.functions.amounts import MONEY, money_sum
 from coverbook.functions.labels import segment
 from coverbook.functions.periods import quarter_number, quarter_of_month
 from coverbook.operators.joins import broadcast_if_small
@@ -15,12 +15,15 @@ from coverbook.plans.ledger import BALANCE_KEY, account_rows
 from coverbook.plans.registry import insurer_directory
 from coverbook.rules import OTHER_SEGMENT
 
-_PEERS = ["visao", "data_trimestre", "cd_conta_contabil"]
+_SEGMENT = ["visao", "data_trimestre"]
+_PEERS = [*_SEGMENT, "cd_conta_contabil"]
+_FILING = ["reg_ans", *_SEGMENT]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# No account is expected to be steadier than this, as a relative standard deviation.
-_LEAST_SPREAD = 0.05
+# The ways of looking at an account, each with the least relative spread that is assumed for it:
+# against the insurer's own past, as an amount per life, and in proportion to the whole filing.
+_VIEWS = {"own_past": 0.05, "per_life": 0.25, "proportion": 0.25}
 _CENTS = 100
 
 
@@ -48,19 +51,90 @@ def _insurer_context(registry_raw: DataFrame, monthly_counts: DataFrame) -> Data
     return lives.join(insurer_directory(registry_raw), "reg_ans", "full")
 
 
-def _own_deviations(ledger_raw: DataFrame, context: DataFrame) -> DataFrame:
-    """Give each account's ``level`` per life and its ``deviation`` from the insurer's usual one."""
+def _account_levels(ledger_raw: DataFrame, context: DataFrame) -> DataFrame:
+    """Give each account's ``level`` per life, with the views that need no other insurer."""
     accounts = account_rows(ledger_raw).groupBy(*BALANCE_KEY)
     accounts = accounts.agg(money_sum("saldo_trimestre").alias("movement"))
     counted = F.try_element_at("lives_in", quarter_number("data_trimestre"))
-    lives = F.coalesce(counted, "usual_lives", F.lit(1.0)).alias("lives")
+    lives = F.coalesce(counted, "usual_lives").alias("lives")
     # A value that was filed, not the mean of two, which for opposite signs would be near zero.
     usual = F.percentile_approx("level", 0.5).over(Window.partitionBy(*BALANCE_KEY[1:]))
     return (
         accounts.join(context, "reg_ans", "left")
         .select(*accounts.columns, lives, segment("modalidade", OTHER_SEGMENT).alias("visao"))
-        .withColumn("level", _to_level(F.col("movement") / F.col("lives")))
-        .withColumn("deviation", F.col("level") - usual)
+        .withColumn("level", _to_level(F.col("movement") / F.coalesce("lives", F.lit(1.0))))
+        .withColumn("own_past", F.col("level") - usual)
+        .withColumn("per_life", F.when(F.col("lives").isNotNull(), F.col("level")))
+    )
+
+
+def _with_proportion(accounts: DataFrame) -> DataFrame:
+    """Compare each account with its peers', less by how much the whole filing is larger."""
+    medians = materialize(binned_quantiles(accounts, _PEERS, "level", 0.01, median=0.5))
+    excess = F.col("level") - F.col("median")
+    size = F.percentile_approx(excess, 0.5).over(Window.partitionBy(*_FILING))
+    compared = accounts.join(broadcast_if_small(medians), _PEERS)
+    return compared.withColumns({"proportion": excess - size, "size": size}).drop("median")
+
+
+def _norms(accounts: DataFrame) -> DataFrame:
+    """Give each account's quartiles per view, and the ``share`` of the peers that file it."""
+    views = accounts.unpivot(_PEERS, ["level", *_VIEWS], "view", "value").dropna(subset="value")
+    quartiles = binned_quantiles(
+        views, [*_PEERS, "view"], "value", 0.01, low=0.25, mid=0.5, high=0.75
+    )
+    usual = F.struct("low", "mid", "high")
+    by_view = quartiles.groupBy(_PEERS).agg(
+        *(
+            F.max(F.when(F.col("view") == view, usual)).alias(f"usual_{view}")
+            for view in ("level", *_VIEWS)
+        )
+    )
+    filings = accounts.groupBy(_SEGMENT).agg(F.count_distinct("reg_ans").alias("filings"))
+    filers = accounts.groupBy(_PEERS).count().join(filings, _SEGMENT)
+    shares = filers.select(*_PEERS, (F.col("count") / F.col("filings")).alias("share"))
+    return by_view.join(shares, _PEERS)
+
+
+def _surprise(chance: Column) -> Column:
+    """Give the standard deviations by which an event of that chance is unexpected."""
+    return F.sqrt((1 - chance) / chance)
+
+
+def _finding(oddness: Column, account: Column, filed: Column, expected_level: Column) -> Column:
+    return F.struct(
+        oddness.alias("oddness"),
+        account.alias("odd_account"),
+        filed.cast(MONEY).alias("filed_movement"),
+        (_to_money(expected_level) * F.coalesce("lives", F.lit(1.0))).alias("expected_movement"),
+    )
+
+
+def _oddest_view() -> Column:
+    """Judge a filed account by its worst view, or by how rarely its peers file it at all."""
+    account, filed = F.col("cd_conta_contabil"), F.col("movement")
+    findings = []
+    for view, least_spread in _VIEWS.items():
+        usual = F.col(f"usual_{view}")
+        spread = F.greatest((usual["high"] - usual["low"]) / _NORMAL_IQR, F.lit(least_spread))
+        miss = F.col(view) - usual["mid"]
+        findings.append(_finding(F.abs(miss) / spread, account, filed, F.col("level") - miss))
+    unusual = _finding(_surprise(F.col("share")), account, filed, F.lit(0.0))
+    return F.greatest(*findings, F.when(F.col("share") < 0.5, unusual))
+
+
+def _absent_accounts() -> Column:
+    """Give a finding for each account that most peers file and this filing lacks."""
+    filed = F.col("findings.odd_account")
+    absent = F.filter("usual_accounts", lambda usual: ~F.array_contains(filed, usual["account"]))
+    return F.transform(
+        absent,
+        lambda usual: _finding(
+            _surprise(1 - usual["share"]),
+            usual["account"],
+            F.lit(None),
+            usual["mid"] + F.col("size"),
+        ),
     )
 
 
@@ -69,31 +143,33 @@ def score_filings(
 ) -> DataFrame:
     """Rank each quarter's filings, oddest first, and name the account that stands out most.
 
-    An account is expected at the insurer's own median amount per life, moved by as much as that
-    account moved for its segment in that quarter. The miss is measured in the segment's robust
-    standard deviations, and ``anomaly_score`` is its root mean square over the filing's accounts.
+    An account is compared with the same account of the segment's other filings of that quarter in
+    three ways: its change from the insurer's own median, its amount per life, and its proportion to
+    the rest of the filing. Its oddness is the worst miss, in robust standard deviations. Filing an
+    account that few peers have, or lacking one that most have, is a miss too, and the latter has no
+    ``filed_movement``. ``anomaly_score`` is the root mean square over the accounts.
     """
     context = _insurer_context(registry_raw, monthly_counts)
-    deviations = materialize(_own_deviations(ledger_raw, context))
-    norms = materialize(
-        binned_quantiles(deviations, _PEERS, "deviation", 0.01, low=0.25, swing=0.5, high=0.75)
+    accounts = materialize(_with_proportion(materialize(_account_levels(ledger_raw, context))))
+    norms = materialize(_norms(accounts))
+    # There are at most twice as many such accounts as the average filing has.
+    usual = F.struct(F.col("cd_conta_contabil").alias("account"), "share", "usual_level.mid")
+    usual_accounts = norms.groupBy(_SEGMENT).agg(
+        F.collect_list(F.when(F.col("share") > 0.5, usual)).alias("usual_accounts")
     )
-    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_IQR, F.lit(_LEAST_SPREAD))
-    miss = F.col("deviation") - F.col("swing")
-    oddest = F.struct(
-        F.abs(miss / spread).alias("oddness"),
-        F.col("cd_conta_contabil").alias("odd_account"),
-        F.col("movement").alias("filed_movement"),
-        (_to_money(F.col("level") - miss) * F.col("lives")).alias("expected_movement"),
+    filings = (
+        accounts.join(broadcast_if_small(norms), _PEERS)
+        .groupBy(*_FILING, "lives", "size")
+        .agg(F.count("*").alias("accounts"), F.collect_list(_oddest_view()).alias("findings"))
+        .join(broadcast_if_small(usual_accounts), _SEGMENT)
+        .withColumn("findings", F.sort_array(F.concat("findings", _absent_accounts()), asc=False))
     )
-    scores = (
-        deviations.join(broadcast_if_small(norms), _PEERS)
-        .groupBy("reg_ans", "data_trimestre", "visao")
-        .agg(
-            F.count("*").alias("accounts"),
-            F.sqrt(F.avg(F.pow(miss / spread, 2))).alias("anomaly_score"),
-            F.max(oddest).dropFields("oddness").alias("oddest"),
-        )
+    squares = F.aggregate("findings.oddness", F.lit(0.0), lambda total, each: total + each * each)
+    scores = filings.select(
+        *_FILING,
+        "accounts",
+        F.sqrt(squares / F.size("findings")).alias("anomaly_score"),
+        F.col("findings")[0].dropFields("oddness").alias("oddest"),
     )
     oddest_first = [F.desc("anomaly_score"), F.asc("reg_ans")]
     return running_totals(scores, ["data_trimestre"], oddest_first, count=F.lit(1)).select(

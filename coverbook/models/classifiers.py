@@ -145,7 +145,7 @@ def exit_ranking_quality(scored: DataFrame) -> DataFrame:
     """Give the chance that a held-out insurer that exited outscores one that stayed (AUC)."""
     held_out = scored.where("held_out").withColumn("label", F.col("exited").cast("double"))
     insurers, exits = held_out.agg(F.count("*"), F.count_if("exited")).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="exit_risk")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="exit_risk", numBins=0)
     area = evaluator.evaluate(held_out) if 0 < exits < insurers else None
     return held_out.agg(
         F.count("*").alias("insurers"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import or_zero
 from coverbook.functions.periods import month_text
-from coverbook.operators.ranking import binned_quantiles
+from coverbook.operators.ranking import binned_quantiles, percentile_of_ranked, running_totals
 from coverbook.operators.reuse import materialize
 
 _SEASONS = 4
@@ -75,17 +75,21 @@ def backtest_claims(filings: DataFrame) -> DataFrame:
 
 
 def backtest_errors(backtest: DataFrame) -> DataFrame:
-    """Give the median relative error of the forecast and of carrying the last quarter forward."""
+    """Give the exact median relative error of the forecast, and of repeating the last quarter."""
     actual = F.col("actual_claims").cast("double")
-
-    def median_error(guess: str) -> Column:
-        return F.percentile_approx(F.abs(F.col(guess) - actual) / actual, 0.5)
-
-    return backtest.agg(
-        F.count("*").alias("insurers"),
-        median_error("predicted_claims").alias("model_error"),
-        median_error("previous_claims").alias("carry_forward_error"),
+    guesses = {"model_error": "predicted_claims", "carry_forward_error": "previous_claims"}
+    errors = backtest.select(
+        "reg_ans", *((F.abs(F.col(g) - actual) / actual).alias(name) for name, g in guesses.items())
+    ).unpivot("reg_ans", list(guesses), "method", "error")
+    ranked = running_totals(errors, ["method"], [F.col("error"), F.col("reg_ans")], count=F.lit(1))
+    by_method = ranked.withColumns(
+        {name: F.when(F.col("method") == name, F.col("error")) for name in guesses}
+    )
+    medians = (
+        percentile_of_ranked(name, "running_count", "total_count", 0.5).alias(name)
+        for name in guesses
     )
+    return by_method.agg(F.count("model_error").alias("insurers"), *medians)
 
 
 def project_lives(
