@@ -29,14 +29,15 @@ def store_ledger(out: Workspace, ledger_raw: DataFrame) -> None:
 def apply_corrections(out: Workspace, corrections_raw: DataFrame) -> None:
     """Merge the new ones among any batch of corrections, rewriting only their quarters.
 
-    A journal remembers what has been applied. It is written last, so a batch that was stopped
-    halfway still counts as new, and merging it a second time does no harm.
+    A journal remembers the whole lines that have been applied, since tables landed apart may use
+    the same ids. It is written last, so a batch that was stopped halfway still counts as new, and
+    merging it a second time does no harm.
     """
     journal = out.table("correction_journal")
     lines = corrections.balance_lines(corrections.marked(corrections_raw, True)).distinct()
     applied = journal.read(or_empty=lines.schema)
     with out.quarantining("correction_rows", corrections.unusable_lines(corrections_raw)):
-        fresh = materialize(lines.join(applied.select("row_id"), "row_id", "left_anti"))
+        fresh = materialize(lines.join(applied, lines.columns, "left_anti"))
         earlier = applied.join(fresh.select(*BALANCE_KEY), list(BALANCE_KEY), "left_semi")
         changes = materialize(corrections.current_balances(earlier.unionByName(fresh)))
         _balances(out).merge(changes, corrections.merge_few_balances)
@@ -61,7 +62,7 @@ def ledger_corrections_upsert(
     out = Workspace(spark, out_dir)
     ledger_raw, corrections_raw = read_tables(spark, data_dir, "ledger_raw", "ledger_corrections")
     this_ledger = out.tagged(f"input={fingerprint(spark, data_dir, 'ledger_raw')}")
-    this_ledger.run_once("current_ledger", lambda: store_ledger(out, ledger_raw))
+    this_ledger.run_once("current_ledger", lambda _: store_ledger(out, ledger_raw))
     apply_corrections(out, corrections_raw)
     return current_ledger(out)
 
@@ -78,13 +79,15 @@ def ledger_revision_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a dated history of when each insurer was listed, and under which modality.
 
-    Only downloads that the stored history lacks are merged, in whatever order they turn up.
+    Downloads may turn up in any order, and in parts. Only the dates whose rows are new, or differ
+    from those seen last time, are merged; a further part adds to what is known of its date.
     """
     snapshots = read_table(spark, data_dir, "registry_snapshots")
     table = Workspace(spark, out_dir).table("registry_versions")
-    stored, merged_dates = table.read(or_empty=_VERSIONS), table.note() or []
-    new_dates = sorted(set(registry_history.download_dates(snapshots)) - set(merged_dates))
-    if not new_dates:
+    stored, merged = table.read(or_empty=_VERSIONS), table.note() or {}
+    digests = registry_history.download_digests(snapshots)
+    changed = [day for day, digest in digests.items() if merged.get(day) != digest]
+    if not changed:
         return stored
-    versions = registry_history.merge_downloads(stored, merged_dates, snapshots, new_dates)
-    return table.replace(versions, note=sorted(merged_dates + new_dates))
+    versions = registry_history.merge_downloads(stored, list(merged), snapshots, changed)
+    return table.replace(versions, note=merged | digests)

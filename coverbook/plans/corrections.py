@@ -129,13 +129,20 @@ def revision_triangle(raw_lines: DataFrame, ages: Sequence[int] = REVISION_AGES)
 
 
 def restatements(corrections: DataFrame, originals: DataFrame) -> DataFrame:
-    """Pair the corrections among some balance lines with the originals that they restate."""
+    """Pair the corrections among some balance lines with the originals that they restate.
 
-    def side(lines: DataFrame, name: str, is_correction: bool) -> DataFrame:
+    Time is cut into periods as long as the window. A correction meets only the originals of its own
+    period and the one before, not every version that its balance ever had.
+    """
+
+    def side(lines: DataFrame, name: str, is_correction: bool, periods: Column) -> DataFrame:
         line = F.struct("row_id", "received_at", "closing").alias(name)
-        return lines.where(F.col("is_correction") == is_correction).select(*BALANCE_KEY, line)
+        own = lines.where(F.col("is_correction") == is_correction)
+        return own.select(*BALANCE_KEY, periods.alias("period"), line)
 
-    pairs = side(corrections, "new", True).join(side(originals, "old", False), list(BALANCE_KEY))
+    period = F.floor(F.unix_date(F.col("received_at").cast("date")) / MATCH_WINDOW.days)
+    new = side(corrections, "new", True, F.explode(F.array(period - 1, period)))
+    pairs = new.join(side(originals, "old", False, period), [*BALANCE_KEY, "period"])
     sent, corrected = F.col("old.received_at"), F.col("new.received_at")
     return pairs.where(corrected.between(sent, sent + F.lit(MATCH_WINDOW))).select(
         F.col("new.row_id").alias("correction_id"),

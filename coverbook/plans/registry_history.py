@@ -25,14 +25,15 @@ def modality_per_period(snapshots: DataFrame, period: Column) -> DataFrame:
     return stated.groupBy("reg_ans", period).agg(modality)
 
 
-def download_dates(snapshots: DataFrame) -> list[str]:
-    """List the days of the downloads as ISO dates; the calendar bounds their number."""
-    days = snapshots.select(F.col("snapshot_date").cast("string")).distinct()
-    return sorted(row[0] for row in days.collect())
+def download_digests(snapshots: DataFrame) -> dict[str, str]:
+    """Give the row count and content hash of each ISO date; the calendar bounds their number."""
+    content = F.sum(F.xxhash64("registro_operadora", "modalidade").cast("decimal(38,0)"))
+    days = snapshots.groupBy(F.col("snapshot_date").cast("string"))
+    return dict(days.agg(F.concat_ws(":", F.count("*"), content)).collect())
 
 
 def _date_array(dates: Sequence[str]) -> Column:
-    return F.split(F.lit(",".join(sorted(dates))), ",").cast("array<date>")
+    return F.split(F.lit(",".join(sorted(set(dates)))), ",").cast("array<date>")
 
 
 def _join_adjacent(spans: DataFrame) -> DataFrame:
@@ -54,9 +55,9 @@ def merge_downloads(
     """Merge the downloads of ``new_dates`` into the versions built from ``merged_dates``.
 
     An insurer's entry in a download is valid until the next download. Stored versions are closed
-    at the first new date, and reopen where the new entries continue them. If that date lies
-    before downloads that were merged already, those are recovered from the stored versions, so a
-    late download needs none of the earlier files.
+    at the first new date, and reopen where the new entries continue them. Downloads of that or
+    later dates that were merged already are recovered from the stored versions, so a late download,
+    or a late part of one, needs none of the earlier files.
     """
     cut = F.lit(min(new_dates)).cast("date")
     closed = versions.where(F.col("valid_from") < cut).select(
@@ -64,41 +65,38 @@ def merge_downloads(
     )
     arrived = snapshots.where(F.col("snapshot_date").isin(*map(date.fromisoformat, new_dates)))
     entries = modality_per_period(arrived, F.col("snapshot_date").alias("valid_from"))
-    if overtaken := [day for day in merged_dates if day > min(new_dates)]:
+    if overtaken := [day for day in merged_dates if day >= min(new_dates)]:
         valid_from, valid_to = F.col("valid_from"), F.col("valid_to")
         covered = F.filter(
             _date_array(overtaken),
             lambda day: (day >= valid_from) & (valid_to.isNull() | (day < valid_to)),
         )
         recovered = versions.select("reg_ans", "modalidade", F.explode(covered).alias("valid_from"))
-        entries = entries.unionByName(recovered)
+        both = entries.unionByName(recovered).groupBy("reg_ans", "valid_from")
+        entries = both.agg(F.min("modalidade").alias("modalidade"))
     calendar = _date_array([*merged_dates, *new_dates])
     next_download = F.get(calendar, F.array_position(calendar, F.col("valid_from")).cast("int"))
     return _join_adjacent(closed.unionByName(entries.withColumn("valid_to", next_download)))
 
 
-def changes_since(feed: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Give the first appearances, renames and changes of modality that a feed does not yet hold.
+def daily_entries(entries: DataFrame) -> DataFrame:
+    """Give the least modality and name per ``reg_ans`` and date. Parts may be reduced again."""
+    least = (F.min(name).alias(name) for name in _TRACKED)
+    return entries.groupBy("reg_ans", "snapshot_date").agg(*least)
 
-    Every difference enters the feed, so an insurer's last row there is its current state.
-    Entries that are no newer than that row have been seen before, and are passed over.
+
+def changes_since(feed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give the first appearances, renames and changes of modality in later :func:`daily_entries`.
+
+    Every difference enters the feed, so an insurer's last row there is its state before them.
     """
     known = keep_last(feed, ["reg_ans"], ["snapshot_date"])
-    entries = (
-        keyed_entries(snapshots)
-        .groupBy("reg_ans", "snapshot_date")
-        .agg(*(F.min(name).alias(name) for name in _TRACKED))
-    )
     timeline = entries.withColumn("is_known", F.lit(False)).unionByName(
         known.select(*entries.columns, F.lit(True).alias("is_known"))
     )
-    insurer, day = Window.partitionBy("reg_ans"), F.col("snapshot_date")
-    known_until = F.max(F.when(F.col("is_known"), day)).over(insurer)
-    is_replayed = ~F.col("is_known") & (day <= known_until).eqNullSafe(True)
-    fresh = timeline.withColumn("is_replayed", is_replayed).where(~F.col("is_replayed"))
-
-    in_time = insurer.orderBy(day)
-    compared = fresh.withColumns(
+    day = F.col("snapshot_date")
+    in_time = Window.partitionBy("reg_ans").orderBy(day)
+    compared = timeline.withColumns(
         {f"old_{name}": F.lag(name).over(in_time) for name in ("snapshot_date", *_TRACKED)}
     )
     reclassified, renamed = (~F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in _TRACKED)

@@ -4,6 +4,7 @@ They are called like the batch jobs. Given the same ``out_dir`` again, a job res
 stopped and neither loses nor repeats a row.
 
 Filings come months late and must still count, so no stream has a watermark. What a job has to
-remember about single rows is therefore kept in stored tables, partitioned by period, instead of
-in stream state that could never be evicted. Stream state holds only per-insurer aggregates.
+remember about single rows is therefore kept in partitioned tables, of which a batch reads only its
+own part, instead of in stream state that could never be evicted. Only the alerts keep stream state,
+six lines per filing.
 """

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.amounts import money_sum
 from coverbook.functions.periods import days_after_quarter
 from coverbook.jobs.market import publish_dashboard
+from coverbook.operators.latest import upsert_by_priority
 from coverbook.operators.reuse import cached, materialize
 from coverbook.plans import ledger, market
 from coverbook.rules import QUARTERLY_ACCOUNTS
@@ -64,25 +65,36 @@ def _daily_progress(lines: DataFrame) -> DataFrame:
     return days.withColumn("is_overdue", delay >= FILING_DEADLINE_DAYS)
 
 
+def _on_days_of(lines: DataFrame) -> Column:
+    """Select the days of some lines; the calendar bounds their number."""
+    days = lines.select("received_month", "received_day").distinct().collect()
+    in_months = F.col("received_month").isin(sorted({month for month, _ in days}))
+    return in_months & F.col("received_day").isin([day for _, day in days])
+
+
 def _update_progress(out: Workspace, batch: DataFrame) -> None:
-    """Note the lines not seen before, then count the days on which the batch's lines arrived.
+    """Find the lines not seen before, and count again only the days on which those arrived.
 
-    A line that is delivered again keeps its time of receipt, so only those days need reading.
-    The stored lines are in order of arrival, and Parquet skips the files of other days.
+    A line that is delivered again keeps its time of receipt, so only the batch's own days are read.
+    They lie in a folder per month, sorted by day, so that Parquet skips the other days.
     """
     placed = ledger.with_clean_keys(batch).where(ledger.names_a_filing())
     day = F.col("received_at").cast("date").alias("received_day")
-    with cached(placed.select(day, "data_trimestre", "reg_ans", "row_id").distinct()) as lines:
-        first_day, last_day = lines.agg(F.min("received_day"), F.max("received_day")).first()
-        if first_day is None:
-            return
-        is_affected = F.col("received_day").between(first_day, last_day)
-        seen = out.table("filing_lines")
-        known = seen.read(or_empty=lines.schema).where(is_affected).select("row_id")
-        seen.append(lines.join(known, "row_id", "left_anti"))
+    month = F.substring(day.cast("string"), 1, 7).alias("received_month")
+    seen = out.table("filing_lines", partition_by="received_month")
+    arrived = placed.select(day, "data_trimestre", "reg_ans", "row_id", month)
+    with cached(arrived.distinct()) as lines:
+        known = seen.read(or_empty=lines.schema)
+        fresh = materialize(lines.join(known.where(_on_days_of(lines)), lines.columns, "left_anti"))
+    if fresh.isEmpty():
+        return
     progress = out.table(PROGRESS)
-    other_days = progress.read(or_empty=_PROGRESS_SCHEMA).where(~is_affected)
-    progress.replace(other_days.unionByName(_daily_progress(seen.read().where(is_affected))))
+    recounted = _daily_progress(known.where(_on_days_of(fresh)).unionByName(fresh))
+    stored = progress.read(or_empty=_PROGRESS_SCHEMA)
+    progress.replace(upsert_by_priority([stored, recounted], ["received_day", "data_trimestre"]))
+    # The lines are stored last: once they are, a replay of the batch finds nothing to do.
+    by_month = fresh.hint("rebalance", "received_month")
+    seen.append(by_month.sortWithinPartitions("received_month", "received_day"))
 
 
 def stream_filing_progress(

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.functions.labels import size_band
 from coverbook.functions.periods import month_of_date, month_text
 from coverbook.functions.text import clean_text
-from coverbook.plans.registry import with_insurer_key
-from coverbook.plans.registry_history import changes_since
+from coverbook.operators.joins import join_null_safe
+from coverbook.operators.latest import stack
+from coverbook.operators.reuse import materialize
+from coverbook.plans.registry import keyed_entries, with_insurer_key
+from coverbook.plans.registry_history import changes_since, daily_entries
 from coverbook.sinks.table import Table
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import stream_table
@@ -19,23 +22,50 @@ SIZES = "live_sizes"
 LIVES = "insurer_lives"
 CHANGE_FEED = "registry_changes"
 
+_BUCKETS = 32
+
 _SIZES_SCHEMA = """
     reg_ans string, total_vidas bigint, porte string, source_file_count bigint,
     last_received date"""
 _LIVES_SCHEMA = "data_ref string, reg_ans string, total_vidas bigint, row_id bigint, counts bigint"
 _FEED_SCHEMA = """
     reg_ans string, snapshot_date date, change_kind string, modalidade string,
-    nome_fantasia string, old_modalidade string, old_nome_fantasia string"""
+    nome_fantasia string, old_modalidade string, old_nome_fantasia string, day string"""
+
+
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(_BUCKETS)).cast("string").alias("bucket")
+
+
+def _add_sizes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    insurers = stack(stored, arrived).groupBy("reg_ans", "bucket")
+    return insurers.agg(
+        F.sum("total_vidas").alias("total_vidas"),
+        size_band(F.sum("total_vidas")).alias("porte"),
+        F.sum("source_file_count").alias("source_file_count"),
+        F.max("last_received").alias("last_received"),
+    ).hint("rebalance", "bucket")
 
 
-def _store_sizes(out: Workspace, per_file: DataFrame) -> None:
-    sizes = per_file.groupBy("reg_ans").agg(
-        F.sum("lives").alias("total_vidas"),
-        size_band(F.sum("lives")).alias("porte"),
-        F.count("*").alias("source_file_count"),
-        F.max("received_at").cast("date").alias("last_received"),
+def _update_sizes(out: Workspace, batch: DataFrame) -> None:
+    """Add a batch's lives, counting a file for an insurer only when they first meet."""
+    per_file = materialize(
+        with_insurer_key(batch)
+        .groupBy("reg_ans", "source_file")
+        .agg(
+            F.count("*").alias("total_vidas"),
+            F.max("received_at").cast("date").alias("last_received"),
+        )
     )
-    out.table(SIZES).replace(sizes)
+    met = out.table("insurer_files", partition_by="bucket")
+    pairs = per_file.select("reg_ans", "source_file", _bucket("source_file"))
+    known = met.read(or_empty=pairs.schema).where(F.col("bucket").isin(*met.partitions_of(pairs)))
+    new_pairs = materialize(join_null_safe(pairs, known, pairs.columns, "left_anti"))
+    arrived = stack(per_file, new_pairs.withColumn("source_file_count", F.lit(1)))
+    sizes = out.table(SIZES, partition_by="bucket")
+    sizes.merge(arrived.withColumn("bucket", _bucket("reg_ans")), _add_sizes)
+    # The pairs are stored last: once they are, a replay of the batch would find none of them new.
+    met.append(new_pairs.hint("rebalance", "bucket"))
 
 
 def stream_insurer_sizes(
@@ -43,15 +73,13 @@ def stream_insurer_sizes(
 ) -> DataFrame:
     """Update every insurer's lives and size band as the states' enrolment rows come in.
 
-    The stream keeps one running count per insurer and file, which also tells the files apart.
+    The table is stored in buckets of insurers, and a batch rewrites only those that it touches.
     """
     out = Workspace(spark, out_dir)
-    members = with_insurer_key(stream_table(spark, data_dir, "enrolment_raw", pace.files_per_batch))
-    per_file = members.groupBy("reg_ans", "source_file").agg(
-        F.count("*").alias("lives"), F.max("received_at").alias("received_at")
-    )
-    run_stream(per_file, out, SIZES, _store_sizes, pace, output_mode="complete")
-    return out.table(SIZES).read(or_empty=_SIZES_SCHEMA)
+    members = stream_table(spark, data_dir, "enrolment_raw", pace.files_per_batch)
+    needed = members.select("registro_operadora", "source_file", "received_at")
+    run_stream(needed, out, SIZES, _update_sizes, pace)
+    return out.table(SIZES).read(or_empty=_SIZES_SCHEMA).drop("bucket")
 
 
 def _latest_counts(rows: DataFrame) -> DataFrame:
@@ -102,9 +130,27 @@ def stream_lives_upsert(
     )
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.col("snapshot_date").cast("string")).hint("rebalance", "day")
+
+
 def _extend_feed(out: Workspace, downloads: DataFrame) -> None:
-    feed = out.table(CHANGE_FEED)
-    feed.append(changes_since(feed.read(or_empty=_FEED_SCHEMA), downloads))
+    """Merge a batch into the entries of its dates, and derive the feed from the first of them on.
+
+    For a new date that only adds to the feed. For a further part of a known date, it also revises
+    what the earlier parts seemed to show.
+    """
+    arrived = materialize(_by_day(daily_entries(keyed_entries(downloads))))
+    first_day = arrived.agg(F.min("day")).first()[0]
+    if first_day is None:
+        return
+    entries = out.table("registry_entries", partition_by="day")
+    entries.merge(arrived, lambda stored, new: _by_day(daily_entries(stored.unionByName(new))))
+    later = entries.read().where(F.col("day") >= first_day)
+    feed = out.table(CHANGE_FEED, partition_by="day")
+    earlier = feed.read(or_empty=_FEED_SCHEMA).where(F.col("day") < first_day)
+    changes = changes_since(earlier, later.drop("day"))
+    feed.replace_partitions(_by_day(changes), entries.partitions_of(later))
 
 
 def stream_registry_changes(
@@ -112,9 +158,9 @@ def stream_registry_changes(
 ) -> DataFrame:
     """Record every insurer that a registry download shows as new, renamed or reclassified.
 
-    Downloads must arrive whole and in date order. One that arrives again adds nothing.
+    A download may arrive in any number of parts, and late. One that arrives again adds nothing.
     """
     out = Workspace(spark, out_dir)
     downloads = stream_table(spark, data_dir, "registry_snapshots", pace.files_per_batch)
     run_stream(downloads, out, CHANGE_FEED, _extend_feed, pace)
-    return out.table(CHANGE_FEED).read(or_empty=_FEED_SCHEMA)
+    return out.table(CHANGE_FEED).read(or_empty=_FEED_SCHEMA).drop("day")

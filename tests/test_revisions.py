@@ -1,5 +1,7 @@
 """Merges whose result must not depend on how often, or in which order, changes are applied."""
 
+import pytest
+
 from coverbook import crosscheck
 from coverbook.jobs import revisions
 from coverbook.sinks.workspace import Workspace
@@ -63,3 +65,12 @@ def test_registry_downloads_merge_one_by_one_in_any_order(spark, odd_dir, out_di
         folder = write_tables(tmp_path / str(step), registry_snapshots=one_download)
         versions = revisions.registry_versions(spark, folder, out_dir)
     assert_rows(versions, run_sql(odd_dir, STATEMENTS["registry_versions"])[1])
+
+
+@pytest.mark.parametrize("second_folder", ["first", "second"])
+def test_a_late_part_of_a_download_is_merged(spark, odd_dir, out_dir, tmp_path, second_folder):
+    entries = read_records(odd_dir, "registry_snapshots")
+    for folder, part in [("first", entries[::2]), (second_folder, entries[1::2])]:
+        data_dir = write_tables(tmp_path / folder, registry_snapshots=part)
+        versions = revisions.registry_versions(spark, data_dir, out_dir)
+    assert_rows(versions, run_sql(odd_dir, STATEMENTS["registry_versions"])[1])

@@ -26,7 +26,7 @@ from tests.support import (
 
 BOTH_LEDGERS = ["ledger_raw", "ledger_corrections"]
 
-# Each stream's input tables, and the output that it writes last in a batch.
+# Each stream's input tables, and an output at whose commit it is stopped.
 STREAMS = {
     "stream_insurer_sizes": (["enrolment_raw"], "tables/live_sizes"),
     "stream_market_dashboard": (["ledger_raw"], "reports/live_dashboard"),
@@ -39,10 +39,8 @@ STREAMS = {
 
 
 def three_deliveries(folder, table):
-    """Split a table at random, except that registry downloads stay whole and in order."""
+    """Split a table at random, so that even one registry download comes in late parts."""
     records = read_records(folder, table)
-    if table == "registry_snapshots":
-        return [[r for r in records if r["snapshot_date"].year <= y] for y in (2023, 2024, 2025)]
     random.Random(0).shuffle(records)
     return [records[start::3] for start in range(3)]
 
@@ -106,3 +104,11 @@ def test_the_dashboard_is_published_again_as_rows_arrive(spark, data_dir, out_di
         (cell,) = read_json_report(spark, out_dir, filings.DASHBOARD)
         assert cell["Contraprestacoes_Efetivas"] == total
     assert Workspace(spark, out_dir).quarantine_table(filings.DASHBOARD).read().count() == 2
+
+
+def test_a_line_delivered_again_makes_no_new_version(spark, data_dir, out_dir):
+    old = ledger_row("1", "311", 1, received_at=NOON - timedelta(days=700))
+    write_tables(data_dir, ledger_raw=[old, ledger_row("1", "311", 1)])
+    before = filings.stream_filing_progress(spark, data_dir, out_dir).inputFiles()
+    write_tables(data_dir, ledger_raw=[old])
+    assert filings.stream_filing_progress(spark, data_dir, out_dir).inputFiles() == before
