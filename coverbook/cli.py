@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.catalog import all_jobs
 from coverbook.errors import CoverbookError
-from coverbook.rules import Accounts, SizeBounds
+from coverbook.jobs.landing import land_csv
+from coverbook.plans.deliveries import LANDED_FORMATS
+from coverbook.rules import Accounts, Layout, SizeBounds
 from coverbook.session import build_session
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources import mirror
@@ -32,8 +34,13 @@ def account_lists(text: str) -> Accounts:
     return Accounts(revenue, expense)
 
 
-# The flag for each parameter that a job may have. A month is never assumed on the command line,
-# because a scheduled run would then overwrite the same month for ever.
+def site_layout(text: str) -> Layout:
+    """Read ``NAME=VALUE,...``; the other names keep their defaults."""
+    return Layout(**dict(entry.split("=") for entry in text.split(",")))
+
+
+# The flag for each parameter that a job may have. A month is never assumed, because a scheduled
+# run would then overwrite the same month for ever.
 _FLAGS = {
     "out_dir": {"required": True, "help": "folder for tables, reports and quarantined input"},
     "month": {"required": True, "metavar": "YYYY-MM", "help": "the month of the enrolment"},
@@ -49,7 +56,9 @@ _FLAGS = {
     "points": {"type": int, "help": "sampling points per quarter"},
     "seed": {"type": int, "help": "another seed draws another sample"},
     "as_of": {"metavar": "YYYY-MM-DD", "help": "the last quarter that the model may see"},
-    "files_per_commit": {"type": int, "help": "files of the downloads table per commit"},
+    "layout": {"type": site_layout, "metavar": "NAME=VALUE,...", "help": f"other than {Layout()}"},
+    "sheets_dir": {"help": "folder of the hand-kept and the accumulated history"},
+    "bytes_per_commit": {"type": int, "help": "bytes of archives per commit"},
     "files_per_batch": {"type": int, "help": "most files in one batch"},
     "poll_every": {"metavar": "INTERVAL", "help": "keep watching, e.g. '5 minutes'"},
 }
@@ -74,8 +83,7 @@ def _land_mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _land_csv(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    rows = mirror.unpacked_table(spark, arguments.files, arguments.table)
-    rows.write.parquet(f"{arguments.data_dir}/{arguments.table}.parquet")
+    land_csv(spark, arguments.files, arguments.table, arguments.data_dir)
 
 
 def _locate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -108,9 +116,9 @@ def build_parser() -> argparse.ArgumentParser:
     land.add_argument("mirror", help="folder that holds a copy of the regulator's site")
     land.add_argument("data_dir", help="folder of the landed tables")
 
-    land = commands.add_parser("land-csv", help="land unpacked CSV files as one table")
+    land = commands.add_parser("land-csv", help="add unpacked CSV files to a landed table")
     land.set_defaults(command=_land_csv)
-    land.add_argument("table", choices=mirror.CSV_FORMATS)
+    land.add_argument("table", choices=LANDED_FORMATS)
     land.add_argument("files", help="a file, a folder or a pattern")
     land.add_argument("data_dir", help="folder of the landed tables")
 

@@ -9,6 +9,14 @@ class NothingListedError(CoverbookError):
     """Discovery found no input, so a refresh would replace good tables with empty ones."""
 
 
+class NotStagedError(CoverbookError):
+    """A report needs a staged table that no staging job has left."""
+
+
+class UnusableStorageError(CoverbookError):
+    """A folder cannot be used as asked, so nothing was written."""
+
+
 class RejectedInputError(CoverbookError):
     """A strict run met input that a normal run would have quarantined."""
 

@@ -41,13 +41,17 @@ class Folder:
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
+    def make(self, name: str) -> None:
+        """Create a folder, unless it is there."""
+        self._filesystem.mkdirs(self._child(name))
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         with closing(self._filesystem.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give a file a name that is not yet taken."""
+        """Give a file or folder a name that is not yet taken."""
         target = self._child(new_name)
         if self.has(new_name) or not self._filesystem.rename(self._child(name), target):
             raise OSError(f"cannot rename {name} to {target.toString()}")

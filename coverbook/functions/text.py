@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Mapping
 from itertools import chain
@@ -50,6 +51,11 @@ def file_name(url: Column | str) -> Column:
     return F.substring_index(url, "/", -1)
 
 
+def matches(name: Column | str, pattern: str) -> Column:
+    """Tell whether a whole name fits a pattern in which ``*`` is any text; case matters."""
+    return as_column(name).like(re.sub(r"[\\%_]", r"\\\g<0>", pattern).replace("*", "%"))
+
+
 def look_up(text: Column | str, mapping: Mapping[str, str]) -> Column:
     """Translate whole values through a short, fixed mapping; other values give null."""
     entries = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coverbook.operators.latest import stack
 from coverbook.plans import deliveries, discovery
+from coverbook.rules import LAYOUT, Layout
 from coverbook.sources.tables import read_table, read_tables
 
 
@@ -16,14 +18,15 @@ def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.page_links(read_table(spark, data_dir, "listing_pages"))
 
 
-def download_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+def download_manifest(spark: SparkSession, data_dir: str, *, layout: Layout = LAYOUT) -> DataFrame:
     """List the archives that the next refresh needs; those without a size are still to fetch.
 
     Fails if the index pages name no ledger year, or no archive of either data set.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest = discovery.archive_manifest(pages, discovery.ENROLMENT, discovery.LEDGER)
-    return discovery.with_download_size(manifest, files)
+    datasets = discovery.ENROLMENT, discovery.LEDGER
+    manifests = discovery.archive_manifests(pages, *datasets, layout=layout)
+    return stack(*(discovery.with_download_size(manifest, files) for manifest in manifests))
 
 
 def stale_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +44,7 @@ def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.archive_inventory(read_table(spark, data_dir, "source_files"))
 
 
-def ledger_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_layouts(spark: SparkSession, data_dir: str, *, layout: Layout = LAYOUT) -> DataFrame:
     """List the headers that each quarter's ledger files use, to spot a change of format early."""
     files = read_table(spark, data_dir, "source_files")
-    return deliveries.ledger_layouts(deliveries.ledger_archives(files))
+    return deliveries.ledger_layouts(deliveries.ledger_archives(files, layout))

@@ -6,70 +6,70 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coverbook.concurrency import run_together
+from coverbook.concurrency import alongside, run_together
 from coverbook.functions.periods import month_argument
 from coverbook.jobs import history, market, staging, year_end
-from coverbook.plans import discovery
+from coverbook.plans import deliveries, discovery
 from coverbook.plans.history import snapshot
 from coverbook.plans.market import dashboard, insurer_labels
-from coverbook.rules import ENROLMENT_MONTH
+from coverbook.rules import LAYOUT, Layout
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import fingerprint, read_tables
 
 _INPUTS = ("listing_pages", "source_files", "history_base", "history_accumulated")
 
 
-def _run_stages(out: Workspace, **stages: Callable[[], object]) -> None:
+def _run_stages(out: Workspace, **stages: Callable[[Workspace], object]) -> None:
     run_together(out.spark, *(partial(out.run_once, *stage) for stage in stages.items()))
 
 
-def _publish_dental(out: Workspace, files: DataFrame, strict: bool) -> None:
-    books = year_end.read_dental_books(files)
-    year_end.publish_dental_audit(out, books, strict)
-    year_end.publish_dental_years(out, books, strict)
-
-
 def market_full_refresh(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     *,
-    month: str = ENROLMENT_MONTH,
+    month: str,
     strict: bool = False,
+    layout: Layout = LAYOUT,
 ) -> DataFrame:
     """Stage the downloads, publish every report for ``month``, and return the dashboard.
 
-    Nothing is written unless the index pages list archives of both data sets. A run is known by
-    its options and the state of its input files: started again, it skips the stages that it has
-    finished, while new downloads or another month make it do them all.
+    Nothing is written unless both registries are there and the index pages list archives of both
+    data sets. A run is known by its options and the state of its input files: started again, it
+    skips the stages whose outputs are still its own, while new downloads or another month make it
+    do them all.
     """
     month_argument(month)
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    datasets = (discovery.ENROLMENT, discovery.LEDGER)
-    manifest = discovery.archive_manifest(pages, *datasets)
-    listed = {dataset: manifest.where(F.col("dataset") == dataset) for dataset in datasets}
-    run = f"refresh month={month} strict={strict} input={fingerprint(spark, data_dir, *_INPUTS)}"
-    out = Workspace(spark, out_dir, tag=run)
-
-    _run_stages(
-        out,
-        registry=lambda: staging.stage_registry(out, files),
-        sizes=lambda: staging.stage_sizes(out, files, listed[discovery.ENROLMENT], strict),
-        ledger=lambda: staging.stage_ledger(out, files, listed[discovery.LEDGER], strict),
+    datasets = discovery.ENROLMENT, discovery.LEDGER
+    (members, ledgers), state, *_ = run_together(
+        spark,
+        lambda: discovery.archive_manifests(pages, *datasets, layout=layout),
+        lambda: fingerprint(spark, data_dir, *_INPUTS),
+        lambda: deliveries.registry_files(files, layout.registry_files),
+        lambda: deliveries.registry_files(files, layout.second_registry_files),
     )
-    registry, sizes, ledger = (
-        out.table(name).read() for name in (staging.REGISTRY, staging.SIZES, staging.LEDGER)
-    )
-    totals = dashboard(ledger, insurer_labels(registry, sizes))
-    _run_stages(
-        out,
-        financials=lambda: market.publish_financials(out, ledger),
-        audit=lambda: market.publish_audit(out, ledger, registry),
-        dashboard=lambda: market.publish_dashboard(out, totals),
-        history=lambda: history.publish_history(out, data_dir, snapshot(sizes, registry, month)),
-        dental=lambda: _publish_dental(out, files, strict),
-        medical=lambda: year_end.publish_medical_years(out, files, strict),
-    )
-    return out.table(market.DASHBOARD).read()
+    run = Workspace(spark, out_dir, tag=f"refresh {month} strict={strict} input={state} {layout}")
+
+    yearly = partial(year_end.publish_yearly_reports, files=files, strict=strict, layout=layout)
+    with alongside(spark, partial(run.run_once, "yearly", yearly)):
+        _run_stages(
+            run,
+            registry=lambda out: staging.stage_registry(out, files, layout),
+            sizes=lambda out: staging.stage_sizes(out, files, members, strict),
+            ledger=lambda out: staging.stage_ledger(out, files, ledgers, strict),
+        )
+        registry, sizes, ledger = staging.read_staged(
+            run, staging.REGISTRY, staging.SIZES, staging.LEDGER
+        )
+        totals = dashboard(ledger, insurer_labels(registry, sizes))
+        lives = snapshot(sizes, registry, month)
+        _run_stages(
+            run,
+            financials=lambda out: market.publish_financials(out, ledger),
+            audit=lambda out: market.publish_audit(out, ledger, registry),
+            dashboard=lambda out: market.publish_dashboard(out, totals),
+            history=lambda out: history.publish_history(out, data_dir, lives),
+        )
+    return run.table(market.DASHBOARD).read()

@@ -1,39 +1,124 @@
-"""Jobs that turn every downloaded archive, listed or not, into rows that remember their line."""
+"""Jobs that turn downloaded files into stored rows."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.concurrency import run_together
 from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.latest import stack
-from coverbook.operators.reuse import cached, materialize
-from coverbook.plans import deliveries
+from coverbook.operators.ranking import running_totals
+from coverbook.operators.reuse import materialize
+from coverbook.plans import deliveries, discovery, profiles
+from coverbook.rules import LAYOUT, Layout
+from coverbook.sinks.landed import LandedTable
 from coverbook.sinks.table import Table
 from coverbook.sinks.workspace import Workspace
-from coverbook.sources.tables import read_table, read_table_in_parts
+from coverbook.sources.downloads import download_size, read_archives, read_unpacked
+from coverbook.sources.mirror import mirrored_files
+from coverbook.sources.tables import read_table, read_tables
+
+log = logging.getLogger(__name__)
 
 
-def missing_from(loaded: Table, *downloads: DataFrame) -> list[DataFrame]:
-    """Keep, of each table of downloads, those whose ``url`` a stored table does not mention."""
+def missing_from(loaded: Table, files: DataFrame) -> DataFrame:
+    """Keep the downloads whose ``url`` a stored table does not mention."""
     if not loaded.exists():
-        return list(downloads)
+        return files
     urls = broadcast_if_small(materialize(loaded.read().select("url").distinct()))
-    return [files.join(urls, "url", "left_anti") for files in downloads]
+    return files.join(urls, "url", "left_anti")
+
+
+def _land(
+    out: Workspace, name: str, files: DataFrame, read: Callable[..., DataFrame], known_by: list[str]
+) -> DataFrame:
+    """Add the files that a landed table lacks as one delivery, and give the whole table."""
+    table = LandedTable(out.spark, out.root, name)
+
+    def loaded() -> DataFrame:
+        return table.notes().where(~deliveries.is_line() & F.col("error").isNull()).select(known_by)
+
+    new = materialize(files.select("url", "received_at").join(loaded(), known_by, "left_anti"))
+    count = new.count()
+    log.info("%s: %d files are new", name, count)
+    if count or not table.exists():
+        new = broadcast_if_small(new)
+        lines = read(files.join(new, "url", "left_semi"), *deliveries.LANDED_FORMATS[name])
+        marks = {"source_file": F.col("member_name"), "is_note": ~deliveries.is_landable(name)}
+        table.add(lines.join(new, "url").withColumns(marks))
+    notes = table.notes()
+    unreadable = notes.where(F.col("error").isNotNull()).join(loaded(), known_by, "left_anti")
+    with out.quarantining(f"{name}_files", unreadable.select("url", "error").distinct()):
+        out.quarantine(f"{name}_lines", notes.where(deliveries.is_line()).drop("error"))
+    return table.read()
+
+
+def land_csv(spark: SparkSession, path: str, name: str, data_dir: str) -> DataFrame:
+    """Add unpacked CSV files, in any column order, to the landed table ``name`` of a data folder.
+
+    A file is passed over if one of the same path and time of change has been landed. Ragged lines
+    of a registry or a ledger are quarantined in the data folder.
+    """
+    files = mirrored_files(spark, path)
+    return _land(Workspace(spark, data_dir), name, files, read_unpacked, ["url", "received_at"])
 
 
-def enrolment_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def raw_tables_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layout: Layout = LAYOUT
+) -> DataFrame:
+    """Land the linked archives as ``enrolment_raw`` and ``ledger_raw``, and give control totals.
+
+    ``out_dir`` thereby becomes a data folder for the other jobs; it may be ``data_dir`` itself.
+    Each run adds the archives that are not loaded yet. Ragged ledger lines, unreadable archives and
+    those that no page links to are quarantined. The totals are per table, source file and insurer.
+    """
+    out = Workspace(spark, out_dir)
+    pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
+    unlinked = out.quarantine("unlinked_archives", discovery.unlinked_urls(pages, files))
+    linked = files.join(broadcast_if_small(unlinked), "url", "left_anti")
+
+    def land(name: str, archives: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
+        return _land(out, name, archives(linked, layout), read_archives, ["url"])
+
+    enrolment_raw, ledger_raw = run_together(
+        spark,
+        lambda: land("enrolment_raw", deliveries.enrolment_archives),
+        lambda: land("ledger_raw", deliveries.ledger_archives),
+    )
+    return profiles.control_totals(enrolment_raw, ledger_raw)
+
+
+def enrolment_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layout: Layout = LAYOUT
+) -> DataFrame:
     """Land every member line of the enrolment archives, in one folder per state.
 
     No line is lost: short ones are padded, long ones are cut, and ``shape`` says which. Archives
-    that are broken or empty are named in a quarantine table.
+    that are broken or hold no CSV file are named in a quarantine table.
     """
     out = Workspace(spark, out_dir)
-    archives = deliveries.enrolment_archives(read_table(spark, data_dir, "source_files"))
-    unusable = deliveries.archive_inventory(archives).where(F.col("member_no") == 0).select("url")
-    with out.quarantining("landing_archives", unusable):
-        table = out.table("enrolment_lines", partition_by="state")
-        return table.replace(deliveries.member_lines(archives)).drop("state")
+    archives = deliveries.enrolment_archives(read_table(spark, data_dir, "source_files"), layout)
+    stored = out.table("enrolment_lines", partition_by="state").replace(
+        deliveries.member_lines(archives, layout),
+        screen=lambda unusable: out.quarantine("landing_archives", unusable),
+    )
+    return stored.drop("state")
+
+
+def _in_parts(files: DataFrame, bytes_per_part: int) -> Iterator[DataFrame]:
+    """Cut downloads into one or more ranges of addresses, each about so large."""
+    sized = materialize(files.select("url", download_size(files).alias("bytes")))
+    if (sized.agg(F.sum("bytes")).first()[0] or 0) <= bytes_per_part:
+        yield files
+        return
+    totals = running_totals(sized, [], [F.col("url")], size=F.zeroifnull("bytes"))
+    parts = totals.groupBy(F.ceil(F.col("running_size") / bytes_per_part))
+    for _, first_url, last_url in sorted(parts.agg(F.min("url"), F.max("url")).collect()):
+        yield files.where(F.col("url").between(first_url, last_url))
 
 
 def ledger_backfill(
@@ -41,30 +126,29 @@ def ledger_backfill(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    files_per_commit: int = 10_000,
+    bytes_per_commit: int = 32 * 2**30,
+    layout: Layout = LAYOUT,
 ) -> DataFrame:
     """Load the well-formed lines of all years' ledger archives, in one folder per year.
 
-    The load commits after every ``files_per_commit`` files of the downloads table. Started again,
-    it reads only the archives that the table lacks, which gives broken ones another try.
+    The load commits after about every ``bytes_per_commit`` of archives. Started again, it reads
+    only the archives that the table lacks, which gives broken ones another try.
     """
     out = Workspace(spark, out_dir)
     table = out.table("ledger_lines", partition_by="ano")
-    parts = read_table_in_parts(spark, data_dir, "source_files", files_per_commit)
+    archives = deliveries.ledger_archives(read_table(spark, data_dir, "source_files"), layout)
+    is_broken = F.col("error").isNotNull()
+    rejected = F.when(is_broken, F.struct("url", "error")).alias("rejected")
     unreadable = []
-    for archives in missing_from(table, *map(deliveries.ledger_archives, parts)):
-        read = deliveries.ledger_lines(archives)
-        is_broken = F.col("error").isNotNull()
-        typed = read.where((F.col("surplus") == 0) | is_broken)
-        with cached(typed.select(*deliveries.typed_balances(), "error")) as rows:
-            table.append(rows.where(~is_broken).drop("error"))
-            unreadable.append(materialize(rows.where(is_broken).select("url", "error")))
+    for part in _in_parts(missing_from(table, archives), bytes_per_commit):
+        lines = deliveries.ledger_lines(part).where((F.col("surplus") == 0) | is_broken)
+        table.load(lines.select(*deliveries.typed_balances(layout), rejected), unreadable.append)
     out.quarantine("backfill_archives", stack(*unreadable))
     return table.read().drop("ano")
 
 
 def ledger_rejected_lines(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layout: Layout = LAYOUT
 ) -> DataFrame:
     """Quarantine each ledger line that breaks a rule, with the first rule that it breaks.
 
@@ -72,7 +156,7 @@ def ledger_rejected_lines(
     that cannot be read are quarantined as a whole.
     """
     out = Workspace(spark, out_dir)
-    archives = deliveries.ledger_archives(read_table(spark, data_dir, "source_files"))
+    archives = deliveries.ledger_archives(read_table(spark, data_dir, "source_files"), layout)
     verdicts = materialize(deliveries.line_verdicts(deliveries.ledger_lines(archives)))
     unreadable = verdicts.where(F.col("error").isNotNull()).select("url", "error")
     rejected = verdicts.where(F.col("rejected").isNotNull()).select("url", "rejected.*")

@@ -5,7 +5,9 @@ from __future__ import annotations
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coverbook.operators.reuse import materialize
 from coverbook.plans import ledger, market, registry
 from coverbook.rules import QUARTERLY_ACCOUNTS, SIZE_BOUNDS, SizeBounds
 from coverbook.sinks.formats import write_csv, write_json_array
@@ -91,8 +93,12 @@ def ledger_audit(
     """
     out = Workspace(spark, out_dir)
     active = registry.active_registry(read_table(spark, data_dir, "registry_raw"))
-    with _screening_amounts(out, data_dir, strict):
-        return publish_audit(out, _reported_movements(spark, data_dir), active)
+    raw = read_table(spark, data_dir, "ledger_raw")
+    rows = ledger.screened_movements(raw, QUARTERLY_ACCOUNTS.codes)
+    rows = materialize(rows.select(*ledger.BALANCE_KEY, "saldo_trimestre", "rejected"))
+    unreadable = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+    with out.quarantining("ledger_amounts", unreadable, strict):
+        return publish_audit(out, rows.where(F.col("rejected").isNull()), active)
 
 
 def market_dashboard(

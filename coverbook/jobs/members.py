@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coverbook.plans import enrolment, members, registry
-from coverbook.rules import ENROLMENT_MONTH
 from coverbook.sources.tables import read_table, read_tables
 
 
@@ -19,14 +18,12 @@ def contract_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.by_contract_type(*read_tables(spark, data_dir, "enrolment_raw", "registry_raw"))
 
 
-def age_sex_pyramid(
-    spark: SparkSession, data_dir: str, *, month: str = ENROLMENT_MONTH
-) -> DataFrame:
+def age_sex_pyramid(spark: SparkSession, data_dir: str, *, month: str) -> DataFrame:
     """Count each insurer's members by sex and by the ten age bands in which plans are priced."""
     return members.by_age_and_sex(read_table(spark, data_dir, "enrolment_raw"), month)
 
 
-def member_tenure(spark: SparkSession, data_dir: str, *, month: str = ENROLMENT_MONTH) -> DataFrame:
+def member_tenure(spark: SparkSession, data_dir: str, *, month: str) -> DataFrame:
     """Measure how loyal each insurer's members are, and how many joined within the last year."""
     return members.tenure(read_table(spark, data_dir, "enrolment_raw"), month)
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from coverbook.models import anomalies, classifiers, forecasts, loss_factors, peer_groups, pricing
 from coverbook.operators.reuse import materialize
 from coverbook.plans import enrolment, ledger, monthly_lives
-from coverbook.rules import ENROLMENT_MONTH
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import read_table, read_tables
 
@@ -41,9 +40,7 @@ def clipped_premium_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.typical_premiums(ledger.filings(ledger_raw), sizes, registry_raw)
 
 
-def age_cost_curve(
-    spark: SparkSession, data_dir: str, *, month: str = ENROLMENT_MONTH
-) -> DataFrame:
+def age_cost_curve(spark: SparkSession, data_dir: str, *, month: str) -> DataFrame:
     """Infer what a young, an adult and an older life costs per quarter; claims carry no ages."""
     ledger_raw, enrolment_raw = read_tables(spark, data_dir, "ledger_raw", "enrolment_raw")
     return pricing.cost_by_age(ledger.filings(ledger_raw), enrolment_raw, month)

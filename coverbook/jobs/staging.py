@@ -7,12 +7,16 @@ others from rows that have been landed already.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coverbook.operators.reuse import cached, materialize
+from coverbook.errors import NotStagedError
+from coverbook.operators.reuse import materialize
 from coverbook.plans import deliveries, discovery, enrolment, ledger, registry
-from coverbook.rules import SIZE_BOUNDS, SizeBounds
+from coverbook.rules import LAYOUT, SIZE_BOUNDS, Layout, SizeBounds
+from coverbook.sinks.table import Screen
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import read_table, read_tables
 
@@ -23,15 +27,23 @@ LEDGER = "ledger"
 _MOVEMENT = (*ledger.BALANCE_KEY, "saldo_trimestre")
 
 
-def stage_registry(out: Workspace, files: DataFrame) -> DataFrame:
+def read_staged(staged: Workspace, *names: str) -> list[DataFrame]:
+    """Read staged tables, in the order named; :class:`NotStagedError` if one is absent."""
+    if absent := [name for name in names if not staged.table(name).exists()]:
+        raise NotStagedError(f"{staged.root} has no staged {' or '.join(absent)}")
+    return [staged.table(name).read() for name in names]
+
+
+def stage_registry(out: Workspace, files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """Replace the staged registry from the registry files."""
-    return out.table(REGISTRY).replace(registry.active_registry(deliveries.registry_entries(files)))
+    entries = deliveries.registry_entries(files, layout)
+    return out.table(REGISTRY).replace(registry.active_registry(entries))
 
 
 def stage_sizes(
     out: Workspace,
     files: DataFrame,
-    manifest: DataFrame,
+    manifest: discovery.Manifest,
     strict: bool = False,
     bounds: SizeBounds = SIZE_BOUNDS,
 ) -> DataFrame:
@@ -43,35 +55,41 @@ def stage_sizes(
         return out.table(SIZES).replace(enrolment.with_size_band(insurers, bounds))
 
 
-def _replace_ledger(out: Workspace, movements: DataFrame) -> DataFrame:
+def _replace_ledger(out: Workspace, movements: DataFrame, screen: Screen) -> DataFrame:
     table = out.table(LEDGER, partition_by="quarter_start")
-    return table.replace(ledger.with_storage_quarter(movements)).drop("quarter_start")
+    stored = table.replace(ledger.with_storage_quarter(movements), screen=screen)
+    return stored.drop("quarter_start")
 
 
 def stage_ledger(
-    out: Workspace, files: DataFrame, manifest: DataFrame, strict: bool = False
+    out: Workspace, files: DataFrame, manifest: discovery.Manifest, strict: bool = False
 ) -> DataFrame:
     """Replace the staged ledger from the ledger archives of a manifest."""
     read = deliveries.ledger_lines(discovery.listed_files(files, manifest))
     needed = read.where((F.col("surplus") == 0) | F.col("error").isNotNull()).select(
         "url", "member_name", "line_no", *ledger.BALANCE_KEY, *ledger.RAW_BALANCES, "error"
     )
-    lines = needed.where(deliveries.is_line()).drop("error")
-    failed = discovery.failed_archives(manifest, files, needed)
-    with (
-        cached(needed),
-        out.quarantining("ledger_archives", failed, strict),
-        out.quarantining("ledger_amounts", ledger.unreadable_rows(lines), strict),
-    ):
-        return _replace_ledger(out, ledger.movements(lines).select(*_MOVEMENT))
+    rows = ledger.screened_movements(needed, is_sound=F.col("error").isNull())
 
+    def quarantine(rejects: DataFrame) -> None:
+        failed = discovery.failed_archives(manifest, files, rejects)
+        with out.quarantining("ledger_archives", failed, strict):
+            lines = rejects.where(deliveries.is_line()).drop("error")
+            out.quarantine("ledger_amounts", lines, strict)
 
-def registry_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _replace_ledger(out, rows.select(*_MOVEMENT, "rejected"), quarantine)
+
+
+def registry_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, layout: Layout = LAYOUT
+) -> DataFrame:
     """Stage the active insurers from the downloaded registry files.
 
     Benefit administrators are left out, as are lines that are ragged or not valid UTF-8.
+    Without any registry file, the job fails and the staged table stays as it is.
     """
-    return stage_registry(Workspace(spark, out_dir), read_table(spark, data_dir, "source_files"))
+    files = read_table(spark, data_dir, "source_files")
+    return stage_registry(Workspace(spark, out_dir), files, layout)
 
 
 def insurer_sizes_refresh(
@@ -81,18 +99,24 @@ def insurer_sizes_refresh(
     *,
     strict: bool = False,
     bounds: SizeBounds = SIZE_BOUNDS,
+    layout: Layout = LAYOUT,
 ) -> DataFrame:
     """Stage each insurer's lives and size band from the enrolment archives that are listed.
 
     A listed archive that is absent or broken is quarantined or, if ``strict``, stops the job.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest = discovery.archive_manifest(pages, discovery.ENROLMENT)
+    (manifest,) = discovery.archive_manifests(pages, discovery.ENROLMENT, layout=layout)
     return stage_sizes(Workspace(spark, out_dir), files, manifest, strict, bounds)
 
 
 def ledger_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    strict: bool = False,
+    layout: Layout = LAYOUT,
 ) -> DataFrame:
     """Stage every account's movement from the ledger archives listed for the latest year.
 
@@ -100,7 +124,7 @@ def ledger_refresh(
     job before the staged ledger changes.
     """
     pages, files = read_tables(spark, data_dir, "listing_pages", "source_files")
-    manifest = discovery.archive_manifest(pages, discovery.LEDGER)
+    (manifest,) = discovery.archive_manifests(pages, discovery.LEDGER, layout=layout)
     return stage_ledger(Workspace(spark, out_dir), files, manifest, strict)
 
 
@@ -130,5 +154,5 @@ def ledger_movements(
     Each input row ends up either staged or quarantined; if ``strict``, the latter stops the job.
     """
     out, raw = Workspace(spark, out_dir), read_table(spark, data_dir, "ledger_raw")
-    with out.quarantining("ledger_amounts", ledger.unreadable_rows(raw), strict):
-        return _replace_ledger(out, ledger.movements(raw).select("row_id", *_MOVEMENT))
+    rows = ledger.screened_movements(raw).select("row_id", *_MOVEMENT, "rejected")
+    return _replace_ledger(out, rows, partial(out.quarantine, "ledger_amounts", strict=strict))

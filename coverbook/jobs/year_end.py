@@ -1,18 +1,20 @@
 """Jobs that report whole years of medical and dental business.
 
-The jobs that read archives leave out any year with a broken archive or an overlong line, log it,
-and record it in a quarantine table; with ``strict`` they fail instead. They read all years, unless
-``years`` names some.
+The jobs that read archives leave out any year with an overlong line, a broken archive or one
+without a CSV file, log it, and record it in a quarantine table; with ``strict`` they fail instead.
+They read all years, unless ``years`` names some.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from coverbook import rules
+from coverbook.concurrency import run_together
 from coverbook.errors import RejectedInputError
 from coverbook.functions.amounts import BILLION
 from coverbook.operators.reuse import materialize
@@ -32,11 +34,16 @@ _AUDIT_HEADINGS = {"reg_ans": "REG_ANS", "receita": "RECEITA", "despesa": "DESPE
 _UNSCALED = ("receita_total", "despesa_total")
 
 
+def _damage_in_words(year: Row) -> str:
+    counts = (f"{year[name]} {name}" for name in year_end.DAMAGE_COUNTS if year[name])
+    return ", ".join(counts).replace("_", " ")
+
+
 def _report_omitted(out: Workspace, name: str, years: DataFrame, strict: bool) -> list[str]:
     damaged = years.where(~year_end.is_whole_year()).select("ano", *year_end.DAMAGE_COUNTS)
     omitted = sorted(out.quarantine_table(name).replace(damaged).collect())
-    for year, archives, lines in omitted:
-        finding = f"{name}: {year} omitted, {archives} unreadable archives, {lines} overlong lines"
+    for year in omitted:
+        finding = f"{name}: {year.ano} omitted, {_damage_in_words(year)}"
         if strict:
             raise RejectedInputError(finding)
         log.warning(finding)
@@ -48,11 +55,13 @@ def _downloads(spark: SparkSession, data_dir: str, years: Sequence[str]) -> Data
     return year_end.without_other_years(files, years) if years else files
 
 
-def read_dental_books(
-    files: DataFrame, accounts: rules.Accounts = rules.DENTAL_ACCOUNTS
-) -> DataFrame:
-    """Read the year-end archives once for both dental reports."""
-    return materialize(year_end.dental_books(files, deliveries.dental_insurers(files), accounts))
+def _dental_books(files: DataFrame, accounts: rules.Accounts, layout: rules.Layout) -> DataFrame:
+    balances, dental = run_together(
+        files.sparkSession,
+        lambda: year_end.closing_balances(files, accounts.codes),
+        lambda: deliveries.dental_insurers(files, layout),
+    )
+    return year_end.dental_books(balances, dental, accounts)
 
 
 def publish_dental_audit(out: Workspace, books: DataFrame, strict: bool = False) -> DataFrame:
@@ -79,13 +88,13 @@ def publish_dental_years(
 
 def publish_medical_years(
     out: Workspace,
-    files: DataFrame,
+    balances: DataFrame,
     strict: bool = False,
     unit: int = BILLION,
     accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS,
 ) -> DataFrame:
     """Publish the medical totals as an indented JSON document."""
-    years = materialize(year_end.medical_years(files, accounts))
+    years = materialize(year_end.medical_years(balances, accounts))
     _report_omitted(out, "medical_years", years, strict)
     report = year_end.medical_report(years, unit)
     records = report.drop(*_UNSCALED).withColumnsRenamed(_MEDICAL_KEYS)
@@ -93,9 +102,30 @@ def publish_medical_years(
     return report
 
 
-def dental_insurers(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_yearly_reports(
+    out: Workspace, files: DataFrame, strict: bool = False, layout: rules.Layout = rules.LAYOUT
+) -> None:
+    """Publish the medical report and both dental ones from one reading of the archives."""
+    codes = (*rules.MEDICAL_ACCOUNTS.codes, *rules.DENTAL_ACCOUNTS.codes)
+    balances, dental = run_together(
+        out.spark,
+        lambda: materialize(year_end.closing_balances(files, codes)),
+        lambda: materialize(deliveries.dental_insurers(files, layout)),
+    )
+
+    def publish_dental() -> None:
+        books = materialize(year_end.dental_books(balances, dental))
+        publish_dental_audit(out, books, strict)
+        publish_dental_years(out, books, strict)
+
+    run_together(out.spark, publish_dental, lambda: publish_medical_years(out, balances, strict))
+
+
+def dental_insurers(
+    spark: SparkSession, data_dir: str, *, layout: rules.Layout = rules.LAYOUT
+) -> DataFrame:
     """List the insurers that sell dental cover only, according to the second registry."""
-    return deliveries.dental_insurers(read_table(spark, data_dir, "source_files"))
+    return deliveries.dental_insurers(read_table(spark, data_dir, "source_files"), layout)
 
 
 def dental_audit(
@@ -106,10 +136,11 @@ def dental_audit(
     years: Sequence[str] = (),
     strict: bool = False,
     accounts: rules.Accounts = rules.DENTAL_ACCOUNTS,
+    layout: rules.Layout = rules.LAYOUT,
 ) -> DataFrame:
     """Export each dental insurer's revenue and expense per year, to check the dental totals."""
-    books = read_dental_books(_downloads(spark, data_dir, years), accounts)
-    return publish_dental_audit(Workspace(spark, out_dir), books, strict)
+    books = _dental_books(_downloads(spark, data_dir, years), accounts, layout)
+    return publish_dental_audit(Workspace(spark, out_dir), materialize(books), strict)
 
 
 def dental_yearly(
@@ -120,10 +151,11 @@ def dental_yearly(
     years: Sequence[str] = (),
     strict: bool = False,
     accounts: rules.Accounts = rules.DENTAL_ACCOUNTS,
+    layout: rules.Layout = rules.LAYOUT,
     unit: int = BILLION,
 ) -> DataFrame:
     """Publish what all dental insurers together earned and spent in each year, in billions."""
-    books = read_dental_books(_downloads(spark, data_dir, years), accounts)
+    books = _dental_books(_downloads(spark, data_dir, years), accounts, layout)
     return publish_dental_years(Workspace(spark, out_dir), books, strict, unit)
 
 
@@ -139,7 +171,8 @@ def medical_yearly(
 ) -> DataFrame:
     """Publish each year's medical revenue and expense in billions, and their loss ratio."""
     files = _downloads(spark, data_dir, years)
-    return publish_medical_years(Workspace(spark, out_dir), files, strict, unit, accounts)
+    balances = year_end.closing_balances(files, accounts.codes, per_insurer=False)
+    return publish_medical_years(Workspace(spark, out_dir), balances, strict, unit, accounts)
 
 
 def year_end_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +183,35 @@ def year_end_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return year_end.archive_damage(read_table(spark, data_dir, "source_files"))
 
 
+def republished_balance_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """List the year-end balances that a republication adds, removes or changes.
+
+    A year is compared only if the first download and the republication both have it whole. The
+    quarantine table ``uncompared_years`` says of every other year which side fails, and why.
+    """
+
+    def read(table: str) -> tuple[DataFrame, dict[str, str]]:
+        balances = materialize(year_end.closing_balances(read_table(spark, data_dir, table)))
+        years = year_end.yearly_damage(balances).collect()
+        return balances, {year.ano: _damage_in_words(year) for year in years}
+
+    tables = ("source_files", "republished_files")
+    (old, old_years), (new, new_years) = run_together(spark, *(partial(read, t) for t in tables))
+    faults = [
+        (year, table, reason)
+        for year in sorted({*old_years, *new_years})
+        for table, damage in zip(tables, (old_years, new_years))
+        if (reason := damage.get(year, "no archive"))
+    ]
+    for fault in faults:
+        log.warning("%s is not compared: %s has %s", *fault)
+    uncompared = spark.createDataFrame(faults, "ano string, table_name string, reason string")
+    Workspace(spark, out_dir).quarantine_table("uncompared_years").replace(uncompared)
+    return year_end.balance_changes(old, new, sorted(set(old_years) - {f[0] for f in faults}))
+
+
 def insurer_report_documents(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 _BYTES_PER_CELL = 16
+_KEYS_IN_A_FILTER = 1000
 
 
 def join_null_safe(
@@ -36,6 +37,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def keep_listed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Semi-join; a few keys become a filter instead, which lets Parquet skip the other rows."""
+    few = [row[0] for row in keys.select(key).take(_KEYS_IN_A_FILTER + 1)]
+    if len(few) <= _KEYS_IN_A_FILTER:
+        return rows.where(F.col(key).isin(few))
+    return rows.join(broadcast_if_small(keys.select(key)), key, "left_semi")
+
+
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import rules
+from coverbook.errors import NothingListedError
 from coverbook.functions.amounts import MONEY, is_amount_or_blank, parse_amount
 from coverbook.functions.delimited import SEPARATOR, repaired_headings, written_headings
 from coverbook.functions.periods import is_quarter_start
 from coverbook.functions.text import clean_text, file_name
+from coverbook.rules import LAYOUT, Layout
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252
 from coverbook.sources.downloads import (
     files_named,
@@ -18,14 +22,7 @@ from coverbook.sources.downloads import (
     read_lines,
     same_named,
 )
-from coverbook.sources.tables import MEMBER_COLUMNS
-
-# Where the data sets lie on the regulator's site, and how their file names start.
-ENROLMENT_FOLDER = "/beneficiarios/"
-LEDGER_FOLDER = "/contabeis/"
-ENROLMENT_PREFIX = "sib_ativo_"
-REGISTRY_PREFIX = "cadop_"
-SECOND_REGISTRY_PREFIX = "cadastral_"
+from coverbook.sources.tables import MEMBER_COLUMNS, REGISTRY_COLUMNS
 
 # Headings of the ledger's amounts. Some layouts call the closing balance VALOR.
 OPENING_HEADING = "VL_SALDO_INICIAL"
@@ -41,6 +38,19 @@ _LEDGER_COLUMNS = {
     **same_named("vl_saldo_inicial", "vl_saldo_final", "valor"),
     "closing_text": CLOSING_HEADINGS,
 }
+_LANDED_LEDGER = {
+    "data_trimestre": ["DATA"],
+    **same_named("reg_ans", "cd_conta_contabil", "descricao", "vl_saldo_inicial"),
+    "vl_saldo_final": CLOSING_HEADINGS,
+}
+
+# The encoding and the columns of the files from which each table can be landed.
+LANDED_FORMATS = {
+    "registry_raw": (UTF_8, same_named(*REGISTRY_COLUMNS)),
+    "enrolment_raw": (WINDOWS_1252, _MEMBER_COLUMNS),
+    "ledger_raw": (WINDOWS_1252, _LANDED_LEDGER),
+    "ledger_corrections": (WINDOWS_1252, _LANDED_LEDGER),
+}
 
 
 def is_line() -> Column:
@@ -62,36 +72,50 @@ def archive_inventory(files: DataFrame) -> DataFrame:
     return list_members(zip_archives(files), WINDOWS_1252).drop("header")
 
 
-def registry_entries(files: DataFrame) -> DataFrame:
+def registry_files(files: DataFrame, pattern: str) -> DataFrame:
+    """Keep a registry's files. Without any, reports would be empty, so that is an error."""
+    found = files_named(files, pattern)
+    if found.isEmpty():
+        raise NothingListedError(f"no registry file {pattern} has been downloaded")
+    return found
+
+
+def registry_entries(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """Read the well-formed lines of the registry files, under the landed table's column names."""
-    lines = read_lines(files_named(files, REGISTRY_PREFIX, ".csv"), UTF_8, _REGISTRY_COLUMNS)
+    lines = read_lines(registry_files(files, layout.registry_files), UTF_8, _REGISTRY_COLUMNS)
     return lines.where(F.is_valid_utf8("line") & (F.col("surplus") == 0)).select(*_REGISTRY_COLUMNS)
 
 
-def dental_insurers(files: DataFrame) -> DataFrame:
+def dental_insurers(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """List the keys that any line of the second registry gives a dental modality."""
-    registries = files_named(files, SECOND_REGISTRY_PREFIX, ".csv")
+    registries = registry_files(files, layout.second_registry_files)
     entries = read_lines(registries, LATIN_1, _SECOND_REGISTRY_COLUMNS)
     dental = entries.where(F.col("modalidade").isin(*rules.DENTAL_MODALITIES))
     return dental.select(clean_text("registro_ans").alias("reg_ans")).dropna().distinct()
 
 
-def enrolment_archives(files: DataFrame) -> DataFrame:
+def enrolment_archives(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """Keep the archives of active members."""
-    return files_named(files, ENROLMENT_PREFIX, ".zip")
+    return files_named(files, layout.enrolment_files)
+
 
+def member_lines(archives: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
+    """Read every enrolment line, however ragged, with its ``shape`` and its archive's ``state``.
 
-def member_lines(archives: DataFrame) -> DataFrame:
-    """Read every enrolment line, however ragged, with its ``shape`` and its archive's ``state``."""
-    lines = read_archives(archives, WINDOWS_1252, _MEMBER_COLUMNS, in_file_order=True)
+    An archive that is broken or has no CSV member gives one row, which is ``rejected``.
+    """
+    lines = read_archives(archives, WINDOWS_1252, _MEMBER_COLUMNS)
     shape = F.when(F.col("surplus") < 0, "short").when(F.col("surplus") > 0, "long").otherwise("ok")
-    return lines.where(is_line()).select(
+    fault = F.coalesce("error", F.when(F.col("lacks_csv"), "no CSV member"))
+    prefix = re.escape(layout.enrolment_files.partition("*")[0])
+    return lines.where(is_line() | fault.isNotNull()).select(
         "url",
         "member_name",
         "line_no",
         *MEMBER_COLUMNS,
         shape.alias("shape"),
-        _label_from_url(rf"{ENROLMENT_PREFIX}([A-Z]{{2}})[^/A-Z]*\.zip\z").alias("state"),
+        _label_from_url(rf"{prefix}([A-Z]{{2}})[^/A-Z]*\z").alias("state"),
+        F.when(~is_line(), F.struct("url", fault.alias("error"))).alias("rejected"),
     )
 
 
@@ -110,9 +134,10 @@ def lives_in_archives(archives: DataFrame) -> DataFrame:
     )
 
 
-def ledger_archives(files: DataFrame) -> DataFrame:
+def ledger_archives(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     """Keep the ledger archives of all years."""
-    return files.where(F.col("url").contains(LEDGER_FOLDER) & F.col("url").endswith(".zip"))
+    in_folder = files.where(F.col("url").contains(f"/{layout.ledger_folder}/"))
+    return files_named(in_folder, layout.ledger_files)
 
 
 def ledger_lines(
@@ -125,7 +150,7 @@ def ledger_lines(
     return read_archives(archives, encoding, _LEDGER_COLUMNS, first_member_only)
 
 
-def typed_balances() -> list[Column]:
+def typed_balances(layout: Layout = LAYOUT) -> list[Column]:
     """Select a ledger line's origin and typed values; an unreadable amount becomes null."""
     return [
         F.col("url"),
@@ -137,10 +162,21 @@ def typed_balances() -> list[Column]:
         F.col("descricao"),
         parse_amount("vl_saldo_inicial").cast(MONEY).alias("saldo_inicial"),
         parse_amount("closing_text").cast(MONEY).alias("saldo_final"),
-        _label_from_url(f"{LEDGER_FOLDER}([0-9]{{4}})/").alias("ano"),
+        _label_from_url(f"/{re.escape(layout.ledger_folder)}/([0-9]{{4}})/").alias("ano"),
     ]
 
 
+def is_landable(table: str) -> Column:
+    """Tell whether a line belongs in a landed table.
+
+    A member line is a life however many fields it has, whereas the fields of a ragged registry or
+    ledger line cannot be trusted.
+    """
+    if table == "enrolment_raw":
+        return is_line()
+    return is_line() & (F.col("surplus") == 0) & F.is_valid_utf8("line")
+
+
 def line_verdicts(lines: DataFrame) -> DataFrame:
     """Give a row per ``rejected`` ledger line, and one per archive that counts the others."""
     amounts_are_readable = (

@@ -3,21 +3,20 @@
 from __future__ import annotations
 
 import logging
+import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.errors import NothingListedError
 from coverbook.functions.anchors import anchor_targets, unescaped
-from coverbook.functions.text import file_name
-from coverbook.operators.joins import broadcast_if_small
+from coverbook.functions.text import file_name, matches
+from coverbook.operators.joins import broadcast_if_small, keep_listed
 from coverbook.operators.reuse import materialize, with_columns_once
-from coverbook.plans.deliveries import (
-    ENROLMENT_FOLDER,
-    ENROLMENT_PREFIX,
-    LEDGER_FOLDER,
-    zip_archives,
-)
+from coverbook.plans.deliveries import zip_archives
+from coverbook.rules import LAYOUT, Layout
+from coverbook.sources.downloads import download_size
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +25,18 @@ LEDGER = "ledger"
 _YEARS = "ledger years"
 
 _YEAR_FOLDER = r"\A([0-9]{4})/?\z"
-_YEAR_PAGE = rf"{LEDGER_FOLDER}([0-9]{{4}})/\z"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The current ``archives`` of one data set.
+
+    ``scope`` is a test on ``url`` that all of them pass and that Parquet can apply, so that the
+    bytes of other data sets and years are skipped unread.
+    """
+
+    archives: DataFrame
+    scope: Column
 
 
 def _anchors(pages: DataFrame) -> DataFrame:
@@ -57,16 +67,17 @@ def _folder_links(pages: DataFrame) -> DataFrame:
     return _resolved(_anchors(pages).select("page_url", "href").distinct())
 
 
-def _data_links(pages: DataFrame) -> DataFrame:
+def _data_links(pages: DataFrame, layout: Layout) -> DataFrame:
     """Keep each distinct link to an archive or to a ledger year, with its ``dataset``."""
     page_url, href = F.col("page_url"), F.col("href")
-    is_archive = href.endswith(".zip")
-    page_year = F.regexp_extract(page_url, _YEAR_PAGE, 1).try_cast("int")
-    is_enrolment = page_url.endswith(ENROLMENT_FOLDER) & href.startswith(ENROLMENT_PREFIX)
+    year_page = rf"/{re.escape(layout.ledger_folder)}/([0-9]{{4}})/\z"
+    page_year = F.regexp_extract(page_url, year_page, 1).try_cast("int")
+    lists_members = page_url.endswith(f"/{layout.enrolment_folder}/")
+    lists_years = page_url.endswith(f"/{layout.ledger_folder}/")
     dataset = (
-        F.when(is_archive & is_enrolment, ENROLMENT)
-        .when(is_archive & page_year.isNotNull(), LEDGER)
-        .when(page_url.endswith(LEDGER_FOLDER) & F.col("folder_year").isNotNull(), _YEARS)
+        F.when(lists_members & matches(href, layout.enrolment_files), ENROLMENT)
+        .when(page_year.isNotNull() & matches(href, layout.ledger_files), LEDGER)
+        .when(lists_years & F.col("folder_year").isNotNull(), _YEARS)
     )
     links = _folder_links(pages).select(
         F.col("link_url").alias("url"),
@@ -77,55 +88,61 @@ def _data_links(pages: DataFrame) -> DataFrame:
     return links.where(F.col("dataset").isNotNull()).distinct()
 
 
-def archive_manifest(pages: DataFrame, *datasets: str) -> DataFrame:
-    """List the current archives of the given data sets, and log how many each has.
+def archive_manifests(pages: DataFrame, *datasets: str, layout: Layout = LAYOUT) -> list[Manifest]:
+    """List the current archives of each of the given data sets, and log how many it has.
 
     Enrolment is every state's file of active members; the ledger is the latest year's quarters.
     Raises :class:`NothingListedError` if no year, or no archive of a data set, is listed.
     """
-    links = materialize(_data_links(pages))
-    per_year = links.groupBy("dataset", "folder_year").count().collect()
-    counts = {(dataset, year): count for dataset, year, count in per_year}
-    latest_year = max((year for dataset, year in counts if dataset == _YEARS), default=None)
+    links = materialize(_data_links(pages, layout))
+    per_year = links.groupBy("dataset", "folder_year").agg(F.count("*"), F.min("url"), F.max("url"))
+    listed = {(dataset, year): facts for dataset, year, *facts in per_year.collect()}
+    latest_year = max((year for dataset, year in listed if dataset == _YEARS), default=None)
     if LEDGER in datasets and latest_year is None:
-        raise NothingListedError(f"no year is listed on the pages of {LEDGER_FOLDER}")
-    for dataset in datasets:
-        count = counts.get((dataset, latest_year if dataset == LEDGER else None))
-        if not count:
+        raise NothingListedError(f"no year is listed on the pages of {layout.ledger_folder}")
+
+    def manifest(dataset: str) -> Manifest:
+        year = latest_year if dataset == LEDGER else None
+        if (dataset, year) not in listed:
             raise NothingListedError(f"no {dataset} archive is listed")
+        count, first_url, last_url = listed[dataset, year]
         log.info("%d %s archives are listed", count, dataset)
-    is_current = F.col("folder_year").isNull() | (F.col("folder_year") == latest_year)
-    return links.where(F.col("dataset").isin(*datasets) & is_current)
+        folder = layout.enrolment_folder if year is None else f"{layout.ledger_folder}/{year:04d}"
+        return Manifest(
+            links.where((F.col("dataset") == dataset) & F.col("folder_year").eqNullSafe(year)),
+            F.col("url").contains(f"/{folder}/") & F.col("url").between(first_url, last_url),
+        )
 
+    return list(map(manifest, datasets))
 
-def _without_content(files: DataFrame) -> DataFrame:
-    size = F.length("file_bytes").cast("bigint")
-    if "size_bytes" in files.columns:
-        size = F.coalesce(size, "size_bytes")
-    return files.select("url", size.alias("size_bytes"))
 
+def listed_files(files: DataFrame, manifest: Manifest) -> DataFrame:
+    """Keep the downloads that the manifest names, so that stale ones are never read."""
+    urls = broadcast_if_small(manifest.archives.select("url"))
+    return files.where(manifest.scope).join(urls, "url", "left_semi")
 
-def with_download_size(manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Add ``size_bytes``, which is null for an archive that has not been downloaded."""
-    return manifest.join(_without_content(files), "url", "left")
 
+def with_download_size(manifest: Manifest, files: DataFrame) -> DataFrame:
+    """Give the archives with ``size_bytes``, which is null for one that is not downloaded."""
+    sizes = files.where(manifest.scope).select("url", download_size(files).alias("size_bytes"))
+    return manifest.archives.join(sizes, "url", "left")
 
-def unlinked_archives(pages: DataFrame, files: DataFrame) -> DataFrame:
-    """Give the downloaded ZIP archives that no fetch of any page links to."""
-    archives = _without_content(zip_archives(files))
+
+def unlinked_urls(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Name the downloaded ZIP archives that no fetch of any page links to, without reading any."""
     linked = _folder_links(pages).select(F.col("link_url").alias("url"))
-    return archives.join(linked, "url", "left_anti").select(
-        "url", file_name("url").alias("file_name"), "size_bytes"
-    )
+    return materialize(zip_archives(files).select("url").join(linked, "url", "left_anti"))
 
 
-def listed_files(files: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Keep the downloads that the manifest names, so that stale ones are never read."""
-    return files.join(broadcast_if_small(manifest.select("url")), "url", "left_semi")
+def unlinked_archives(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """Give the name and size of each of :func:`unlinked_urls`."""
+    return keep_listed(files, unlinked_urls(pages, files), "url").select(
+        "url", file_name("url").alias("file_name"), download_size(files).alias("size_bytes")
+    )
 
 
-def failed_archives(manifest: DataFrame, files: DataFrame, read: DataFrame) -> DataFrame:
+def failed_archives(manifest: Manifest, files: DataFrame, read: DataFrame) -> DataFrame:
     """Give the ``url`` and ``error`` of listed archives that are absent or were unreadable."""
-    absent = manifest.join(files.select("url"), "url", "left_anti")
+    absent = manifest.archives.join(files.where(manifest.scope).select("url"), "url", "left_anti")
     unreadable = read.where(F.col("error").isNotNull()).select("url", "error")
     return unreadable.union(absent.select("url", F.lit("not downloaded")))

@@ -16,6 +16,7 @@ from coverbook.functions.amounts import (
 )
 from coverbook.functions.periods import is_quarter_start, quarter_number
 from coverbook.functions.text import clean_text
+from coverbook.operators.reuse import with_columns_once
 from coverbook.rules import QUARTERLY_ACCOUNTS, Accounts
 
 BALANCE_KEY = ("data_trimestre", "reg_ans", "cd_conta_contabil")
@@ -59,6 +60,24 @@ def movements(ledger_raw: DataFrame, codes: Sequence[str] | None = None) -> Data
     return readable.withColumns(balances).withColumn("saldo_trimestre", movement)
 
 
+def screened_movements(
+    ledger_raw: DataFrame, codes: Sequence[str] | None = None, is_sound: Column | None = None
+) -> DataFrame:
+    """Give :func:`movements` and :func:`unreadable_rows` together, for one scan to store both.
+
+    A row of the latter kind, or one that fails ``is_sound``, lies whole in the struct ``rejected``.
+    """
+    is_good = has_readable_amounts() if is_sound is None else is_sound & has_readable_amounts()
+    rows = with_columns_once(ledger_raw, is_good=is_good)
+    rows = rows.withColumn("rejected", F.when(~F.col("is_good"), F.struct(*ledger_raw.columns)))
+    rows = with_clean_keys(rows)
+    if codes is not None:
+        rows = rows.where(F.col("cd_conta_contabil").isin(*codes) | ~F.col("is_good"))
+    opening, closing = (or_zero(checked_amount(name)) for name in RAW_BALANCES)
+    movement = F.when(F.col("is_good"), (closing - opening).cast(MONEY))
+    return rows.withColumn("saldo_trimestre", movement).drop("is_good")
+
+
 def usable_rows(ledger_raw: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
     """Give the movements that can be placed: those with an insurer and a proper quarter."""
     return movements(ledger_raw, codes).where(names_a_filing())

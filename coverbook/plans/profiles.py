@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coverbook import rules
-from coverbook.functions.amounts import or_zero
+from coverbook.functions.amounts import money_sum, or_zero, parse_amount
 from coverbook.functions.periods import is_quarter_start, quarter_text, valid_quarter
 from coverbook.functions.text import clean_text, fold_label, folded, look_up
-from coverbook.plans.ledger import BALANCE_KEY, has_readable_amounts, with_clean_keys
+from coverbook.operators.latest import stack
+from coverbook.plans.ledger import BALANCE_KEY, RAW_BALANCES, has_readable_amounts, with_clean_keys
 from coverbook.plans.registry import keyed_entries, with_insurer_key
 from coverbook.sources.tables import MEMBER_COLUMNS
 
 
+def control_totals(enrolment_raw: DataFrame, ledger_raw: DataFrame) -> DataFrame:
+    """Count the rows and filled fields, and sum the balances, per landed file and insurer."""
+
+    def totals(name: str, rows: DataFrame, key: str, fields: Sequence[str], *sums: Column):
+        filled = sum(map(F.count, fields)).alias("filled_fields")
+        return rows.groupBy(
+            F.lit(name).alias("table_name"), "source_file", clean_text(key).alias("reg_ans")
+        ).agg(F.count("*").alias("row_count"), filled, *sums)
+
+    opening, closing = (money_sum(parse_amount(name)) for name in RAW_BALANCES)
+    balances = opening.alias("opening_total"), closing.alias("closing_total")
+    ledger_fields = (*BALANCE_KEY, "descricao", *RAW_BALANCES)
+    return stack(
+        totals("enrolment_raw", enrolment_raw, "registro_operadora", MEMBER_COLUMNS),
+        totals("ledger_raw", ledger_raw, "reg_ans", ledger_fields, *balances),
+    )
+
+
 def ledger_files(ledger_raw: DataFrame) -> DataFrame:
     """Count each ledger file's faulty and repeated rows.
 

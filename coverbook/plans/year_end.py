@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from coverbook import rules
 from coverbook.functions.amounts import (
     BILLION,
+    MONEY,
     account_sum,
     in_units,
     money_sum,
+    or_zero,
     parse_amount,
     published_loss_ratio,
 )
@@ -29,7 +31,7 @@ from coverbook.plans.registry import with_modality
 from coverbook.sources.delimited import LATIN_1
 from coverbook.sources.downloads import files_named
 
-DAMAGE_COUNTS = ("unreadable_archives", "overlong_lines")
+DAMAGE_COUNTS = ("unreadable_archives", "overlong_lines", "archives_without_csv")
 
 _ARCHIVE_PREFIX = "4T"
 _ARCHIVE_NAME = rf"\A{_ARCHIVE_PREFIX}[0-9]{{4}}"
@@ -60,26 +62,66 @@ def without_other_years(files: DataFrame, years: Sequence[str]) -> DataFrame:
 def archive_lines(files: DataFrame) -> DataFrame:
     """Read the first CSV member of each fourth-quarter archive, with the ``ano`` in its name."""
     names_a_year = file_name("url").rlike(_ARCHIVE_NAME)
-    archives = files_named(files, _ARCHIVE_PREFIX, ".zip").where(names_a_year)
+    archives = files_named(files, f"{_ARCHIVE_PREFIX}*.zip").where(names_a_year)
     lines = ledger_lines(archives, LATIN_1, first_member_only=True)
     return lines.withColumn("ano", _archive_year())
 
 
-def _archive_totals(files: DataFrame, accounts: rules.Accounts, *keys: Column) -> DataFrame:
-    """Sum the year-end archives per ``ano`` and ``keys``, counting their damage on the way."""
-    account = clean_text("cd_conta_contabil")
-    lines = with_columns_once(archive_lines(files), cd_conta_contabil=account)
-    amount = parse_amount("closing_text")
-    return lines.groupBy("ano", *keys).agg(
-        account_sum(amount, accounts.revenue).alias("revenue"),
-        account_sum(amount, accounts.expense).alias("expense"),
-        F.count_if(F.col("cd_conta_contabil").isin(*accounts.revenue)).alias("revenue_lines"),
-        *_damage(),
+def closing_balances(
+    files: DataFrame, codes: Sequence[str] | None = None, per_insurer: bool = True
+) -> DataFrame:
+    """Sum the year-end archives into a ``balance`` per ``ano``, insurer and account.
+
+    Lines of accounts other than ``codes`` fall into one row per year without either key, so that
+    the damage counts of all rows add up to the year's.
+    """
+    account = F.col("cd_conta_contabil")
+    lines = with_columns_once(archive_lines(files), cd_conta_contabil=clean_text(account))
+    is_wanted = account.isNotNull() if codes is None else account.isin(*codes)
+    return lines.groupBy(
+        "ano",
+        F.when(is_wanted & F.lit(per_insurer), clean_text("reg_ans")).alias("reg_ans"),
+        F.when(is_wanted, account).alias("cd_conta_contabil"),
+    ).agg(money_sum(parse_amount("closing_text"), is_wanted).alias("balance"), *_damage())
+
+
+def _summed_damage() -> list[Column]:
+    return [F.sum(name).alias(name) for name in DAMAGE_COUNTS]
+
+
+def yearly_damage(balances: DataFrame) -> DataFrame:
+    """Give each year of :func:`closing_balances` with its damage counts."""
+    return balances.groupBy("ano").agg(*_summed_damage())
+
+
+def _totals(balances: DataFrame, accounts: rules.Accounts, *keys: str) -> DataFrame:
+    return balances.groupBy("ano", *keys).agg(
+        account_sum("balance", accounts.revenue).alias("revenue"),
+        account_sum("balance", accounts.expense).alias("expense"),
+        F.bool_or(F.col("cd_conta_contabil").isin(*accounts.revenue)).alias("has_revenue"),
+        *_summed_damage(),
+    )
+
+
+def balance_changes(old: DataFrame, new: DataFrame, years: Sequence[str]) -> DataFrame:
+    """Give the balances of ``years`` that differ between two sets of :func:`closing_balances`."""
+    key = ["ano", "reg_ans", "cd_conta_contabil"]
+
+    def side(balances: DataFrame, name: str) -> DataFrame:
+        compared = balances.where(F.col("ano").isin(*years)).dropna(subset=key)
+        return compared.select(*key, F.col("balance").alias(name))
+
+    was, now = F.col("old_balance"), F.col("new_balance")
+    kind = F.when(was.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
+    both = side(old, "old_balance").join(side(new, "new_balance"), key, "full")
+    difference = (or_zero(now) - or_zero(was)).cast(MONEY).alias("difference")
+    return both.where(~was.eqNullSafe(now)).select(
+        *key, kind.alias("change_kind"), was, now, difference
     )
 
 
 def _damage() -> list[Column]:
-    counts = F.count("error"), F.count_if(F.col("surplus") > 0)
+    counts = F.count("error"), F.count_if(F.col("surplus") > 0), F.count_if("lacks_csv")
     return [count.alias(name) for count, name in zip(counts, DAMAGE_COUNTS)]
 
 
@@ -96,15 +138,18 @@ def archive_damage(files: DataFrame) -> DataFrame:
         "url",
         "data_lines",
         (F.col("unreadable_archives") > 0).alias("is_unreadable"),
+        (F.col("archives_without_csv") > 0).alias("lacks_csv"),
         "overlong_lines",
         F.col("first").alias("first_overlong_line"),
         (~is_whole_year()).alias("blocks_year"),
     )
 
 
-def medical_years(files: DataFrame, accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS) -> DataFrame:
+def medical_years(
+    balances: DataFrame, accounts: rules.Accounts = rules.MEDICAL_ACCOUNTS
+) -> DataFrame:
     """Sum the medical accounts per year, whichever kind of insurer booked them."""
-    return _archive_totals(files, accounts)
+    return _totals(balances, accounts)
 
 
 def medical_report(years: DataFrame, unit: int = BILLION) -> DataFrame:
@@ -121,11 +166,12 @@ def medical_report(years: DataFrame, unit: int = BILLION) -> DataFrame:
 
 
 def dental_books(
-    files: DataFrame, dental_insurers: DataFrame, accounts: rules.Accounts = rules.DENTAL_ACCOUNTS
+    balances: DataFrame,
+    dental_insurers: DataFrame,
+    accounts: rules.Accounts = rules.DENTAL_ACCOUNTS,
 ) -> DataFrame:
     """Sum the dental accounts per year and insurer, and mark the dental-only insurers."""
-    insurer = F.when(F.col("cd_conta_contabil").isin(*accounts.codes), clean_text("reg_ans"))
-    totals = _archive_totals(files, accounts, insurer.alias("reg_ans"))
+    totals = _totals(balances, accounts, "reg_ans")
     return totals.join(dental_insurers.withColumn("is_dental", F.lit(True)), "reg_ans", "left")
 
 
@@ -133,7 +179,7 @@ def dental_years(books: DataFrame) -> DataFrame:
     """Sum the dental-only insurers per year; a year without any has zeros."""
     return books.groupBy("ano").agg(
         *(money_sum(name, F.col("is_dental")).alias(name) for name in ("revenue", "expense")),
-        *(F.sum(name).alias(name) for name in DAMAGE_COUNTS),
+        *_summed_damage(),
     )
 
 
@@ -150,7 +196,7 @@ def dental_report(years: DataFrame, unit: int = BILLION) -> DataFrame:
 
 def dental_audit(books: DataFrame, omitted_years: Sequence[str]) -> DataFrame:
     """Give a row per year and dental-only insurer that has a revenue line."""
-    audited = books.where(F.col("is_dental") & (F.col("revenue_lines") > 0))
+    audited = books.where(F.col("is_dental") & F.col("has_revenue"))
     return audited.where(~F.col("ano").isin(*omitted_years)).select(
         "ano", "reg_ans", F.col("revenue").alias("receita"), F.abs("expense").alias("despesa")
     )

@@ -48,8 +48,18 @@ AGE_BAND_YEARS = 5
 OLDER_FROM = 59
 OLDEST_PLAUSIBLE_AGE = 110
 
-# The month that the landed enrolment table describes; its rows do not state it.
-ENROLMENT_MONTH = "2026-03"
+
+@dataclass(frozen=True)
+class Layout:
+    """The names of the publisher's folders, and patterns for its files; ``*`` is any text."""
+
+    enrolment_folder: str = "beneficiarios"
+    ledger_folder: str = "contabeis"
+    enrolment_files: str = "sib_ativo_*.zip"
+    ledger_files: str = "*.zip"
+    registry_files: str = "cadop_*.csv"
+    second_registry_files: str = "cadastral_*.csv"
+    sheet_files: str = "planilha_*.csv"
 
 
 @dataclass(frozen=True)
@@ -80,6 +90,7 @@ class Accounts:
         return (*self.revenue, *self.expense)
 
 
+LAYOUT = Layout()
 SIZE_BOUNDS = SizeBounds()
 
 # Premium revenue and claims of the quarterly reports.

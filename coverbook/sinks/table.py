@@ -12,6 +12,11 @@ from pyspark.sql.types import StructType
 
 from coverbook.sinks.versions import Versions
 
+Screen = Callable[[DataFrame], object]
+
+_REJECTS = "__rejected__"
+_APPENDS_PER_COMPACTION = 16
+
 
 def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -23,6 +28,10 @@ class Table:
 
     ``partition_by`` names a non-null text column with few values, such as a quarter or a state.
     A write whose ``tag`` equals that of the current version is a replay, and does nothing.
+
+    A write to a partitioned table may be given a ``screen``. Its rows then have a struct
+    ``rejected``, null in the good ones. One pass stores those and sets the other structs aside;
+    ``screen`` gets them before the commit, which it can prevent by raising.
     """
 
     def __init__(
@@ -54,22 +63,39 @@ class Table:
         if commit is None and or_empty is None:
             raise FileNotFoundError(f"no table has been stored at {self.root}")
         schema = StructType.fromJson(commit["schema"]) if commit else or_empty
-        if commit is None or not commit["folders"]:
+        if commit is None:
             return _no_rows(self._spark, schema)
-        paths = [f"{self.root}/{folder}" for folder in commit["folders"]]
-        reader = self._spark.read.schema(schema)
-        if not commit["partition_by"]:
-            return reader.parquet(*paths)
-        return reader.option("basePath", self.root).parquet(*paths).select(*schema.names)
+        return self._read(commit["folders"], schema, commit["partition_by"])
 
-    def replace(self, rows: DataFrame, note: Any = None) -> DataFrame:
+    def replace(self, rows: DataFrame, note: Any = None, screen: Screen | None = None) -> DataFrame:
         """Replace the whole table and read it back. ``note`` is a small JSON value to keep."""
-        self._write(rows, kept=[], note=note)
+        self._write(rows, kept=[], screen=screen, note=note)
         return self.read()
 
+    def load(self, rows: DataFrame, screen: Screen | None = None) -> None:
+        """Add a bulk of rows, computing them once and rewriting nothing."""
+        self._write(rows, self._folders(), screen)
+
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting the stored ones."""
-        self._write(rows, kept=self._folders())
+        """Add one of many small batches; an empty one makes no version.
+
+        Every 16th append takes in the 15 before it, every 256th the 15 such results before it, and
+        so on. The folders to read, and the times that a row is rewritten, grow only
+        logarithmically.
+        """
+        commit = self._versions.current()
+        if commit is not None and rows.isEmpty():
+            return
+        folders, appends = self._folders(), (commit or {}).get("appends", 0) + 1
+        absorbed, rest = 0, appends
+        while rest % _APPENDS_PER_COMPACTION == 0:
+            absorbed, rest = absorbed + _APPENDS_PER_COMPACTION - 1, rest // _APPENDS_PER_COMPACTION
+        newest = list(dict.fromkeys(folder.partition("/")[0] for folder in reversed(folders)))
+        small = {folder for folder in folders if folder.partition("/")[0] in newest[:absorbed]}
+        if small:
+            together = self._read(small, rows.schema, self._partition_by).union(rows)
+            rows = together.hint("rebalance", *filter(None, [self._partition_by]))
+        self._write(rows, [folder for folder in folders if folder not in small], appends=appends)
 
     def replace_partitions(self, rows: DataFrame, values: Collection[str]) -> None:
         """Replace the named partitions by the rows that fall in them, even if there are none."""
@@ -96,19 +122,39 @@ class Table:
     def _folders(self) -> list[str]:
         return (self._versions.current() or {}).get("folders", [])
 
-    def _write(self, rows: DataFrame, kept: Sequence[str], note: Any = None) -> None:
-        if self._versions.is_written():
-            return
-        version = self._versions.next_version()
-        rows.write.parquet(f"{self.root}/{version}", partitionBy=self._partition_by)
+    def _read(
+        self, folders: Collection[str], schema: StructType, partition_by: str | None
+    ) -> DataFrame:
+        if not folders:
+            return _no_rows(self._spark, schema)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        reader = self._spark.read.schema(schema)
+        if not partition_by:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.root).parquet(*paths).select(*schema.names)
+
+    def _write(
+        self, rows: DataFrame, kept: Sequence[str], screen: Screen | None = None, **details: Any
+    ) -> None:
+        by, is_replay = self._partition_by, self._versions.is_written()
+        if is_replay:
+            version = self._versions.current()["version"]
+        else:
+            version = self._versions.next_version()
+        if screen:
+            rows = rows.withColumn(by, F.nvl2("rejected", F.lit(_REJECTS), by))
+        if not is_replay:
+            rows.write.parquet(f"{self.root}/{version}", partitionBy=by)
         written = [version]
-        if self._partition_by:
+        if by:
             names = self._versions.contents(version)
-            written = [f"{version}/{n}" for n in names if n.startswith(f"{self._partition_by}=")]
-        self._versions.commit(
-            version,
-            folders=[*kept, *written],
-            schema=rows.schema.jsonValue(),
-            partition_by=self._partition_by,
-            note=note,
-        )
+            written = [f"{version}/{name}" for name in names if name.startswith(f"{by}=")]
+        if screen:
+            rejects = {f"{version}/{by}={_REJECTS}"} & set(written)
+            screen(self._read(rejects, rows.schema, by).select("rejected.*"))
+            rows, written = rows.drop("rejected"), [f for f in written if f not in rejects]
+        if not is_replay:
+            schema = rows.schema.jsonValue()
+            self._versions.commit(
+                version, folders=[*kept, *written], schema=schema, partition_by=by, **details
+            )

@@ -29,27 +29,33 @@ class Workspace:
         self.spark = spark
         self.root = str(root or new_shared_subfolder(spark))
         self._tag = tag
+        self._opened: set[str] = set()
 
     def tagged(self, tag: str) -> Workspace:
         """Give the same folder for one unit of work that may be replayed after a stop."""
         return Workspace(self.spark, self.root, tag)
 
-    def run_once(self, stage: str, work: Callable[[], object]) -> None:
-        """Do a stage of the tagged work, unless an earlier attempt has finished it."""
+    def run_once(self, stage: str, work: Callable[[Workspace], object]) -> None:
+        """Do a stage of the tagged work, unless an earlier attempt has finished it.
+
+        ``work`` gets the workspace to write to. If another job has since replaced any of what it
+        wrote there, the stage no longer counts as finished.
+        """
         marks = Versions(self.spark, f"{self.root}/progress/{stage}", self._tag)
-        if marks.is_written():
+        if marks.is_written() and all(map(self._is_own, marks.current().get("outputs", ()))):
             log.info("stage %s is finished already", stage)
             return
-        work()
-        marks.commit(marks.next_version())
+        own = self.tagged(self._tag)
+        work(own)
+        marks.commit(marks.next_version(), outputs=sorted(filter(self._is_own, own._opened)))
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """Open a stored table, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/tables/{name}", partition_by, self._tag)
+        return Table(self.spark, self._open(f"tables/{name}"), partition_by, self._tag)
 
     def quarantine_table(self, name: str) -> Table:
         """Open a table of rejected input, which need not exist yet."""
-        return Table(self.spark, f"{self.root}/quarantine/{name}", tag=self._tag)
+        return Table(self.spark, self._open(f"quarantine/{name}"), tag=self._tag)
 
     def quarantine(self, name: str, rejects: DataFrame, strict: bool = False) -> DataFrame:
         """Set this run's rejected input aside and read it back; if ``strict``, fail on any."""
@@ -92,4 +98,11 @@ class Workspace:
         return f"{versions.root}/{commit['version']}"
 
     def _report_versions(self, name: str) -> Versions:
-        return Versions(self.spark, f"{self.root}/reports/{name}", self._tag)
+        return Versions(self.spark, self._open(f"reports/{name}"), self._tag)
+
+    def _open(self, output: str) -> str:
+        self._opened.add(output)
+        return f"{self.root}/{output}"
+
+    def _is_own(self, output: str) -> bool:
+        return Versions(self.spark, f"{self.root}/{output}", self._tag).is_written()

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,17 +20,24 @@ from coverbook.functions.delimited import (
     repaired_headings,
     split_fields,
 )
-from coverbook.functions.text import file_name
+from coverbook.functions.text import file_name, matches
 from coverbook.operators.reuse import with_columns_once
 from coverbook.sources import unpack
 
 Columns = Mapping[str, Sequence[str]]
 
+# Bytes of downloads for one task. Archives hold about ten times as much text.
+_LEAST_PER_TASK = 64 * 2**10
+_MOST_PER_TASK = 32 * 2**20
+_WORTH_SPREADING = 2**20
+_LINES_KEPT_TOGETHER = 2**16
+
 _BLOCKS = pa.schema(
     {
         "url": pa.string(),
         "member_name": pa.string(),
         "error": pa.string(),
+        "lacks_csv": pa.bool_(),
         "header": pa.string(),
         "first_line_no": pa.int64(),
         "lines": pa.list_(pa.binary()),
@@ -49,30 +56,57 @@ _MEMBERS = pa.schema(
 )
 
 
-def files_named(files: DataFrame, prefix: str, suffix: str) -> DataFrame:
-    """Keep the files whose name starts and ends as given; case matters."""
-    url = F.col("url")
+def files_named(files: DataFrame, pattern: str) -> DataFrame:
+    """Keep the files whose name matches a pattern, in which ``*`` is any text; case matters."""
+    url, fixed = F.col("url"), pattern.split("*")
     # The first two tests reach the Parquet reader, which can then skip other data sets' bytes.
     return files.where(
-        url.endswith(suffix) & url.contains(prefix) & file_name(url).startswith(prefix)
+        url.endswith(fixed[-1]) & url.contains(fixed[0]) & matches(file_name(url), pattern)
     )
 
 
-def _unpacked(files: DataFrame, read: Callable, schema: pa.Schema) -> DataFrame:
+def download_size(files: DataFrame) -> Column:
+    """Give a file's bytes: as recorded, or else by measuring its content."""
+    measured = F.length("file_bytes").cast("bigint")
+    return F.coalesce("size_bytes", measured) if "size_bytes" in files.columns else measured
+
+
+def _unpacked(files: DataFrame, read: Callable, schema: pa.Schema, *spread_by: Column) -> DataFrame:
+    """Unpack files in as many tasks as their sizes call for, however their table is split.
+
+    Whatever follows runs in the task that unpacked a file, so no text is shuffled. The exception is
+    a file larger than a task's share: it can only be unpacked from its start, but parsing is the
+    far greater cost, so its rows are dealt out to the whole cluster by ``spread_by``.
+    """
+    size = F.zeroifnull(download_size(files))
+    count, total, least, most = files.agg(
+        F.count("*"), *(F.zeroifnull(measure(size)) for measure in (F.sum, F.min, F.max))
+    ).first()
+    per_core = -(-total // files.sparkSession.sparkContext.defaultParallelism)
+    share = min(max(per_core, _LEAST_PER_TASK), _MOST_PER_TASK)
+    tasks = min(count, -(-total // share))
     path = "path" if "path" in files.columns else F.lit(None).cast("string").alias("path")
-    return files.select("url", "file_bytes", path).mapInArrow(
-        partial(unpack.rows_per_file, read, schema), from_arrow_schema(schema)
-    )
+
+    def unpack_files(chosen: DataFrame) -> DataFrame:
+        needed = chosen.select("url", "file_bytes", path)
+        dealt = needed.repartition(tasks) if tasks > 1 else needed
+        work = partial(unpack.rows_per_file, read, schema)
+        return dealt.mapInArrow(work, from_arrow_schema(schema))
+
+    limit = max(share, _WORTH_SPREADING)
+    if most <= limit or not spread_by:
+        return unpack_files(files)
+    large = unpack_files(files.where(size > limit)).withColumn("part", F.xxhash64(*spread_by))
+    spread = large.hint("rebalance", "part").drop("part")
+    return spread if least > limit else spread.union(unpack_files(files.where(size <= limit)))
 
 
 def _lines(
-    blocks: DataFrame, columns: Columns, upper_case: bool = True, in_file_order: bool = False
+    files: DataFrame, read: Callable, columns: Columns, upper_case: bool = True
 ) -> DataFrame:
-    # Compressed data can only be unpacked from its start, but parsing is the far greater cost.
-    # Dealing the blocks out lets the whole cluster parse even one very large file.
-    key = ("url", "member_name", "first_line_no")
-    spread = blocks.repartitionByRange(*key) if in_file_order else blocks.hint("rebalance", *key)
-    headed = spread.withColumn("headings", repaired_headings("header", upper_case)).withColumns(
+    stretch = F.floor(F.col("first_line_no") / _LINES_KEPT_TOGETHER)
+    blocks = _unpacked(files, read, _BLOCKS, F.col("url"), F.col("member_name"), stretch)
+    headed = blocks.withColumn("headings", repaired_headings("header", upper_case)).withColumns(
         {f"{name}_at": heading_position("headings", *known) for name, known in columns.items()}
     )
     exploded = headed.select("*", F.posexplode_outer("lines").alias("offset", "bytes"))
@@ -82,6 +116,7 @@ def _lines(
         "url",
         "member_name",
         "error",
+        "lacks_csv",
         (F.col("first_line_no") + F.col("offset")).alias("line_no"),
         "line",
         "headings",
@@ -109,28 +144,27 @@ def read_lines(
     over the header's, the raw ``headings`` and ``fields``, and the decoded ``line``. A UTF-8 line
     keeps any invalid bytes, so ``is_valid_utf8`` can find it.
     """
-    blocks = _unpacked(files, partial(unpack.text_blocks, encoding=encoding), _BLOCKS)
-    return _lines(blocks, columns, upper_case).drop("member_name", "error")
+    lines = _lines(files, partial(unpack.text_blocks, encoding=encoding), columns, upper_case)
+    return lines.drop("member_name", "error", "lacks_csv")
 
 
 def read_archives(
-    files: DataFrame,
-    encoding: str,
-    columns: Columns,
-    first_member_only: bool = False,
-    in_file_order: bool = False,
+    files: DataFrame, encoding: str, columns: Columns, first_member_only: bool = False
 ) -> DataFrame:
     """Like :func:`read_lines`, for the ``.csv`` members of ZIP archives, with a ``member_name``.
 
-    Each archive also gives one row without a ``line_no``, so that a single scan accounts for
-    empty and broken archives too. An archive that cannot be read whole gives only that row, with
-    the cause in ``error``.
-
-    ``in_file_order`` gives each task neighbouring files, at the price of unzipping once more to
-    find even ranges. It keeps a write into many folders from making a file per task in each.
+    Each archive also gives one row without a ``line_no``, so that a single scan accounts for empty
+    and broken archives too; it says whether the archive ``lacks_csv``. An archive that cannot be
+    read whole gives only that row, with the cause in ``error``.
     """
     read = partial(unpack.archive_blocks, encoding=encoding, first_member_only=first_member_only)
-    return _lines(_unpacked(files, read, _BLOCKS), columns, in_file_order=in_file_order)
+    return _lines(files, read, columns)
+
+
+def read_unpacked(files: DataFrame, encoding: str, columns: Columns) -> DataFrame:
+    """Like :func:`read_archives`, for plain files, each of which is its own only member."""
+    lines = _lines(files, partial(unpack.file_blocks, encoding=encoding), columns)
+    return lines.withColumn("member_name", file_name("url"))
 
 
 def list_members(files: DataFrame, encoding: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Building the landed tables from files as the regulator publishes them.
+"""Listing files as the regulator publishes them.
 
 Fetching is left to a mirroring tool. These readers start from its copy in shared storage.
 """
@@ -7,24 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from coverbook.sources.delimited import UTF_8, WINDOWS_1252, read_csv
-from coverbook.sources.tables import SCHEMAS
+from coverbook.errors import UnusableStorageError
+from coverbook.filesystem import Folder
+from coverbook.task_files import arrow_uri
 
 _INDEX_PAGE = "index.html"
 
-# Each data set's encoding, and what becomes of its ragged lines. A member line is a life however
-# many fields it has, whereas the fields of a ragged registry or ledger line cannot be trusted.
-CSV_FORMATS = {
-    "registry_raw": (UTF_8, "drop"),
-    "enrolment_raw": (WINDOWS_1252, "pad"),
-    "ledger_raw": (WINDOWS_1252, "drop"),
-    "ledger_corrections": (WINDOWS_1252, "drop"),
-}
-
-_RENAMED_ON_LANDING = {"data": "data_trimestre"}
-
 
 def _received_at(modification_time: str) -> Column:
     return F.col(modification_time).cast("timestamp_ntz").alias("received_at")
@@ -39,7 +28,12 @@ def mirrored_files(spark: SparkSession, folder: str) -> DataFrame:
     """List a mirror's downloads as ``source_files``, without reading or copying them.
 
     Tasks later stream each file from its path, so a file may be larger than a row can hold.
+    Raises :class:`UnusableStorageError` for a kind of storage that they cannot open.
     """
+    try:
+        arrow_uri(folder if "://" in folder else Folder(spark, folder).uri)
+    except ValueError as unknown:
+        raise UnusableStorageError(str(unknown)) from unknown
     downloads = _files_under(spark, folder).where(~F.col("path").endswith(f"/{_INDEX_PAGE}"))
     return downloads.select(
         F.col("path").alias("url"),
@@ -58,22 +52,3 @@ def mirrored_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
         _received_at("modificationTime"),
     )
-
-
-def unpacked_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one data set's unpacked CSV files as the landed table ``name``.
-
-    Headings match in any case, and columns that the files lack are null. ``row_id`` follows from
-    a line's place in its file, so it is unique within one load and the same for a retried task.
-    """
-    rows = read_csv(spark, path, *CSV_FORMATS[name])
-    headings = (heading.strip().lower() for heading in rows.columns)
-    columns = {_RENAMED_ON_LANDING.get(h, h): rows[position] for position, h in enumerate(headings)}
-    columns |= {
-        "row_id": F.monotonically_increasing_id(),
-        "source_file": F.col("_metadata.file_name"),
-        "received_at": _received_at("_metadata.file_modification_time"),
-    }
-    missing = F.lit(None).cast("string")
-    names = StructType.fromDDL(SCHEMAS[name]).names
-    return rows.select(*(columns.get(column, missing).alias(column) for column in names))

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.filesystem import Folder
 from coverbook.sources.delimited import read_sheet
 
+# A table that this library has landed has a subfolder "delivery=<n>" for each load.
+DELIVERY = "delivery"
+
+REGISTRY_COLUMNS = (
+    "registro_operadora",
+    "cnpj",
+    "razao_social",
+    "nome_fantasia",
+    "modalidade",
+    "uf",
+    "endereco_eletronico",
+)
 MEMBER_COLUMNS = (
     "registro_operadora",
     "cd_plano",
@@ -28,10 +36,11 @@ _LEDGER = """
     descricao string, vl_saldo_inicial string, vl_saldo_final string,
     source_file string, received_at timestamp_ntz"""
 
+# A file that was left in storage has a path and a size in place of its bytes.
+_FILES = "url string, received_at timestamp_ntz, file_bytes binary, path string, size_bytes bigint"
+
 SCHEMAS = {
-    "registry_raw": """
-        registro_operadora string, cnpj string, razao_social string, nome_fantasia string,
-        modalidade string, uf string, endereco_eletronico string""",
+    "registry_raw": ", ".join(f"{name} string" for name in REGISTRY_COLUMNS),
     "registry_snapshots": """
         snapshot_date date, registro_operadora string, nome_fantasia string, modalidade string""",
     "enrolment_raw": ", ".join(f"{name} string" for name in MEMBER_COLUMNS)
@@ -41,16 +50,15 @@ SCHEMAS = {
         received_at timestamp_ntz""",
     "ledger_raw": _LEDGER,
     "ledger_corrections": _LEDGER,
-    # A file that was left in storage has a path and a size in place of its bytes.
-    "source_files": """
-        url string, received_at timestamp_ntz, file_bytes binary, path string, size_bytes bigint""",
+    "source_files": _FILES,
+    "republished_files": _FILES,
     "listing_pages": "page_id bigint, url string, html string, received_at timestamp_ntz",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a landed table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet").drop(DELIVERY)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -58,24 +66,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_table_in_parts(
-    spark: SparkSession, data_dir: str, name: str, files_per_part: int
-) -> Iterator[DataFrame]:
-    """Read a whole table as parts that share no file, for a load that commits as it goes."""
-    table = read_table(spark, data_dir, name)
-    paths = sorted(table.inputFiles())
-    if len(paths) <= files_per_part:
-        yield table
-        return
-    for part in batched(paths, files_per_part):
-        yield spark.read.schema(table.schema).parquet(*map(unquote, part))
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a landed table as a stream of the files that arrive in it."""
     reader = spark.readStream.schema(SCHEMAS[name])
+    entries = Folder(spark, data_dir).names(f"{name}.parquet")
+    if any(entry.startswith(f"{DELIVERY}=") for entry in entries):
+        reader = reader.option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches one.

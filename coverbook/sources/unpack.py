@@ -1,6 +1,6 @@
 """What tasks do with a downloaded file before Spark takes over: unzip it and cut it into lines.
 
-Members are streamed, so a task holds a few blocks at a time however large an archive is.
+Large members are streamed, so a task holds a bounded amount however large an archive is.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from coverbook.task_files import locate
+
 # Sent along with each task, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_BYTES = 2**20
 _BATCH_BYTES = 8 * 2**20
 _BATCH_ROWS = 10_000
+_HELD_BYTES = 32 * 2**20
 
 # What reading a cut-off, corrupt or encrypted archive raises.
 _DAMAGE = (
@@ -32,15 +33,54 @@ _DAMAGE = (
     zlib.error,
     lzma.LZMAError,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
 )
 
 
-def _signs_of_damage(stream: BinaryIO) -> tuple[type[Exception], ...]:
-    """An OSError from storage may pass, so it must fail the task and make Spark try again."""
-    return (*_DAMAGE, OSError) if isinstance(stream, io.BytesIO) else _DAMAGE
+class StorageError(Exception):
+    """Storage failed to deliver bytes. That may pass, so the task fails and is tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """A file in storage, whose failures cannot be mistaken for damage to what it holds."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + {io.SEEK_CUR: self._position, io.SEEK_END: self._size}.get(whence, 0)
+        if position < 0:
+            raise OSError("position before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as failure:
+            raise StorageError(str(failure)) from failure
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        io.RawIOBase.close(self)
+
+
+def buffered(file: pa.NativeFile) -> BinaryIO:
+    """Read a stored file in large blocks, raising :class:`StorageError` where storage fails."""
+    return io.BufferedReader(_StoredFile(file), _BLOCK_BYTES)
 
 
 def _is_csv(member: zipfile.ZipInfo) -> bool:
@@ -78,25 +118,41 @@ def text_blocks(stream: BinaryIO, encoding: str) -> Iterator[dict]:
         line_no += len(lines)
 
 
+def file_blocks(stream: BinaryIO, encoding: str) -> Iterator[dict]:
+    """Give one row for a plain file itself, then its blocks."""
+    yield {}
+    yield from text_blocks(stream, encoding)
+
+
+def _member_blocks(
+    archive: zipfile.ZipFile, members: list[zipfile.ZipInfo], encoding: str
+) -> Iterator[dict]:
+    for member in members:
+        with archive.open(member) as content:
+            for block in text_blocks(content, encoding):
+                yield {"member_name": member.filename, **block}
+
+
 def archive_blocks(stream: BinaryIO, encoding: str, first_member_only: bool) -> Iterator[dict]:
     """Give one row for the archive itself, then the blocks of its CSV members.
 
-    The archive is checked first, because damage near its end must keep all of its lines out.
+    Damage near an archive's end must keep all of its lines out. So its blocks are held back until
+    it has been read through; only if they are too many to hold is it inflated once more.
     """
     try:
         archive = zipfile.ZipFile(stream)
-        for member in archive.infolist():
+        wanted = list(filter(_is_csv, archive.infolist()))[: 1 if first_member_only else None]
+        blocks, unchecked = _member_blocks(archive, wanted, encoding), set(archive.infolist())
+        if sum(member.file_size for member in wanted) <= _HELD_BYTES:
+            blocks, unchecked = list(blocks), unchecked - set(wanted)
+        for member in unchecked:
             with archive.open(member) as content:
                 _read_to_end(content)
-    except _signs_of_damage(stream) as damage:
+    except _DAMAGE as damage:
         yield {"error": repr(damage)}
         return
-    yield {}
-    members = [member for member in archive.infolist() if _is_csv(member)]
-    for member in members[:1] if first_member_only else members:
-        with archive.open(member) as content:
-            for block in text_blocks(content, encoding):
-                yield {"member_name": member.filename, **block}
+    yield {"lacks_csv": not wanted}
+    yield from blocks
 
 
 def _describe(archive: zipfile.ZipFile, member: zipfile.ZipInfo, encoding: str) -> dict:
@@ -121,7 +177,7 @@ def archive_members(stream: BinaryIO, encoding: str) -> list[dict]:
             | _describe(archive, member, encoding)
             for number, member in enumerate(archive.infolist(), start=1)
         ]
-    except _signs_of_damage(stream):
+    except _DAMAGE:
         members = []
     return members or [{"member_no": 0, "is_first_csv": False}]
 
@@ -129,8 +185,8 @@ def archive_members(stream: BinaryIO, encoding: str) -> list[dict]:
 def _open(content: pa.Scalar, path: pa.Scalar) -> BinaryIO:
     if content.is_valid:
         return io.BytesIO(content.as_py())
-    filesystem, location = FileSystem.from_uri(quote(path.as_py(), safe=":/@"))
-    return io.BufferedReader(filesystem.open_input_file(location), _BLOCK_BYTES)
+    filesystem, location = locate(path.as_py())
+    return buffered(filesystem.open_input_file(location))
 
 
 def rows_per_file(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from coverbook.functions.amounts import is_amount_or_blank, money_sum
 from coverbook.jobs.landing import missing_from
 from coverbook.operators.reuse import cached
 from coverbook.plans import deliveries
+from coverbook.rules import LAYOUT, Layout
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import stream_table
 from coverbook.streaming.runner import Pace, run_stream
@@ -21,20 +24,20 @@ _LOG_SCHEMA = """
     closing_total decimal(20,2)"""
 
 
-def _judged_lines(archives: DataFrame) -> DataFrame:
+def _judged_lines(archives: DataFrame, layout: Layout) -> DataFrame:
     """Type the lines, keeping the ``reason`` and the text of those that cannot be loaded."""
     is_readable = is_amount_or_blank("vl_saldo_inicial") & is_amount_or_blank("closing_text")
     reason = F.when(F.col("surplus") != 0, "field_count").when(~is_readable, "bad_amount")
     raw_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("raw_line")
     judged = deliveries.ledger_lines(archives).withColumn("reason", reason)
-    return judged.select(*deliveries.typed_balances(), "error", "reason", raw_line)
+    return judged.select(*deliveries.typed_balances(layout), "error", "reason", raw_line)
 
 
-def _load(out: Workspace, archives: DataFrame) -> None:
+def _load(layout: Layout, out: Workspace, archives: DataFrame) -> None:
     load_log = out.table(LOAD_LOG)
-    (new_archives,) = missing_from(load_log, archives)
+    new_archives = missing_from(load_log, archives)
     is_loaded = deliveries.is_line() & F.col("reason").isNull()
-    with cached(_judged_lines(new_archives)) as lines:
+    with cached(_judged_lines(new_archives, layout)) as lines:
         loaded = lines.where(is_loaded).drop("error", "reason", "raw_line")
         out.table(LINES, partition_by="ano").append(loaded)
         rejected = lines.select("url", "member_name", "line_no", "reason", "raw_line")
@@ -51,7 +54,12 @@ def _load(out: Workspace, archives: DataFrame) -> None:
 
 
 def stream_archive_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    layout: Layout = LAYOUT,
 ) -> DataFrame:
     """Append each new ledger archive to the table ``ingested_ledger``, and return the load log.
 
@@ -60,5 +68,6 @@ def stream_archive_ingest(
     """
     out = Workspace(spark, out_dir)
     files = stream_table(spark, data_dir, "source_files", pace.files_per_batch)
-    run_stream(deliveries.ledger_archives(files), out, "archive_ingest", _load, pace)
+    archives = deliveries.ledger_archives(files, layout)
+    run_stream(archives, out, "archive_ingest", partial(_load, layout), pace)
     return out.table(LOAD_LOG).read(or_empty=_LOG_SCHEMA)

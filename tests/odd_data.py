@@ -238,6 +238,18 @@ def _downloads():
     return [download(path, content) for path, content in files.items()]
 
 
+def _republished():
+    header = "cd_conta_contabil;REG_ANS;VALOR\n"
+    files = {
+        "2025/4T2025_1.zip": zipped({"a.csv": header + "311;001 ;11.51\n411;001;7\n9;009;0\n;1;5"}),
+        "2025/4T2025_2.zip": zipped({"a.csv": header + "411;001;8\n31171;001;2000,01\n32;002"}),
+        "2024/4T2024.zip": zipped({"a.csv": header + "311;001;1"}),
+        "2022/4T2022.zip": zipped({"A.CSV": header + "311;001;1"}),
+        "2021/4T2021.zip": zipped({"a.csv": header + "311;001;1"}),
+    }
+    return [download(f"republicados/{path}", content) for path, content in files.items()]
+
+
 def _pages():
     enrolment = """<A class='x' HREF = 'sib_ativo_SP_1.zip'>a</A> <a\nhref=sib_ativo_RJ.zip>b</a>
         <!-- <a href="sib_ativo_stale.zip"> --> <a data-href="sib_ativo_stale.zip" name=top>
@@ -268,5 +280,6 @@ def tables(seed=1):
         "monthly_lives": _monthly_lives(draw),
         **_histories(draw),
         "source_files": _downloads(),
+        "republished_files": _republished(),
         "listing_pages": _pages(),
     }

@@ -12,9 +12,19 @@ from html.parser import HTMLParser
 from coverbook.sources.tables import MEMBER_COLUMNS
 from tests.support import read_records
 
-MEDICAL = "Autogestão|Cooperativa Médica|Filantropia|Medicina de Grupo"
-MEDICAL += "|Seguradora Especializada em Saúde"
-DENTAL = "Cooperativa Odontológica|Odontologia de Grupo"
+# The modalities of each segment, and the accounts of each yearly figure.
+MEDICAL = (
+    "Autogestão",
+    "Cooperativa Médica",
+    "Filantropia",
+    "Medicina de Grupo",
+    "Seguradora Especializada em Saúde",
+)
+DENTAL = ("Cooperativa Odontológica", "Odontologia de Grupo")
+MEDICAL_REVENUE = ("31111", "31171", "31191")
+MEDICAL_EXPENSE = ("41111", "41121", "41131", "41141", "41151", "41161", "41171", "41181")
+DENTAL_REVENUE = ("31112", "31172", "31192")
+DENTAL_EXPENSE = ("41112", "41122", "41132", "41142", "41152", "41162", "41172", "41182", "41192")
 
 
 def clean(text):
@@ -82,8 +92,9 @@ class Anchors(HTMLParser):
 class Expected:
     """Each public method gives the rows of the job of the same name."""
 
-    def __init__(self, folder):
-        self._files = {f["url"]: f["file_bytes"] for f in read_records(folder, "source_files")}
+    def __init__(self, folder, table="source_files"):
+        self._folder = folder
+        self._files = {f["url"]: f["file_bytes"] for f in read_records(folder, table)}
         self._pages = read_records(folder, "listing_pages")
 
     def _named(self, pattern):
@@ -178,8 +189,8 @@ class Expected:
 
     def market_full_refresh(self):
         bands = {key: band for key, _, band in self.insurer_sizes_refresh()}
-        segments = dict.fromkeys(MEDICAL.split("|"), "Médico-Hospitalar")
-        segments |= dict.fromkeys(DENTAL.split("|"), "Exclusivamente Odontológico")
+        segments = dict.fromkeys(MEDICAL, "Médico-Hospitalar")
+        segments |= dict.fromkeys(DENTAL, "Exclusivamente Odontológico")
         registry, cells = self.registry_refresh(), defaultdict(lambda: [Decimal("0.00")] * 2)
         for quarter, key, account, moved in self.ledger_refresh():
             if key and account in ("311", "312", "313", "32", "411", "412"):
@@ -200,6 +211,22 @@ class Expected:
                 money = amount(line["VL_SALDO_INICIAL"]), amount(line.closing)
                 yield url, member, line.number, *keys, line["DESCRICAO"], *money
 
+    def raw_tables_load(self):
+        stale = {row[0] for row in self.stale_downloads()}
+        groups = defaultdict(list)
+        for _, member, line in self._archive_lines(set(self._named("sib_ativo_*.zip")) - stale):
+            fields = [line[name.upper()] for name in MEMBER_COLUMNS]
+            groups["enrolment_raw", member, clean(fields[0])].append(fields)
+        for _, member, line in self._archive_lines(set(self._ledgers()) - stale):
+            headings = "REG_ANS", "DATA", "CD_CONTA_CONTABIL", "DESCRICAO", "VL_SALDO_INICIAL"
+            fields = [*(line[heading] for heading in headings), line.closing]
+            if line.surplus == 0:
+                groups["ledger_raw", member, clean(fields[0])].append(fields)
+        for key, lines in groups.items():
+            totals = [sum((amount(x[at]) or 0 for x in lines), Decimal("0.00")) for at in (-2, -1)]
+            filled = sum(field is not None for line in lines for field in line)
+            yield *key, len(lines), filled, *(totals if key[0] == "ledger_raw" else [None, None])
+
     def ledger_rejected_lines(self):
         for url, member, line in self._archive_lines(self._ledgers()):
             amounts = line["VL_SALDO_INICIAL"], line["VL_SALDO_FINAL"], line["VALOR"]
@@ -236,7 +263,7 @@ class Expected:
         return {
             (clean(line["REGISTRO_ANS"]),)
             for _, line in self._text_lines("cadastral_*.csv", "latin-1")
-            if line["MODALIDADE"] in DENTAL.split("|") and clean(line["REGISTRO_ANS"])
+            if line["MODALIDADE"] in DENTAL and clean(line["REGISTRO_ANS"])
         }
 
     def year_end_archive_check(self):
@@ -244,7 +271,8 @@ class Expected:
             lines = [line for *_, line in self._archive_lines([url], "latin-1", members=1)]
             overlong = [line.number for line in lines if line.surplus > 0]
             is_broken = members_of(self._files[url]) is None
-            damage = is_broken, len(overlong), min(overlong, default=None)
+            lacks_csv = not is_broken and not csv_members(self._files[url])
+            damage = is_broken, lacks_csv, len(overlong), min(overlong, default=None)
             yield name_of(url)[2:6], url, len(lines), *damage, any(damage)
 
     def _whole_years(self):
@@ -255,7 +283,7 @@ class Expected:
 
     @staticmethod
     def _on(lines, accounts):
-        return [x for x in lines if re.fullmatch(accounts, clean(x["CD_CONTA_CONTABIL"]) or "")]
+        return [x for x in lines if clean(x["CD_CONTA_CONTABIL"]) in accounts]
 
     def _sum(self, lines, accounts):
         return sum((amount(x.closing) or 0 for x in self._on(lines, accounts)), Decimal("0.00"))
@@ -264,19 +292,39 @@ class Expected:
         for year, lines in self._whole_years():
             for (key,) in self.dental_insurers():
                 own = [line for line in lines if clean(line["REG_ANS"]) == key]
-                if self._on(own, "311[179]2"):
-                    yield year, key, self._sum(own, "311[179]2"), abs(self._sum(own, "411[1-9]2"))
+                if self._on(own, DENTAL_REVENUE):
+                    spent = abs(self._sum(own, DENTAL_EXPENSE))
+                    yield year, key, self._sum(own, DENTAL_REVENUE), spent
 
     def dental_yearly(self):
         dental = self.dental_insurers()
         for year, lines in self._whole_years():
             own = [line for line in lines if (clean(line["REG_ANS"]),) in dental]
-            totals = self._sum(own, "311[179]2"), self._sum(own, "411[1-9]2")
+            totals = self._sum(own, DENTAL_REVENUE), self._sum(own, DENTAL_EXPENSE)
             yield year, *(float(round(total / 10**9, 3)) for total in totals), *totals
 
     def medical_yearly(self):
         for year, lines in self._whole_years():
-            earned, spent = self._sum(lines, "311[179]1"), abs(self._sum(lines, "411[1-8]1"))
+            earned = self._sum(lines, MEDICAL_REVENUE)
+            spent = abs(self._sum(lines, MEDICAL_EXPENSE))
             ratio = float(round(100 * spent / earned, 1)) if earned > 0 else 0.0
             billions = (float(round(total / 10**9, 2)) for total in (earned, spent))
             yield year, *billions, ratio, earned, spent
+
+    def _balances(self):
+        years = {}
+        for year, lines in self._whole_years():
+            years[year] = defaultdict(lambda: Decimal("0.00"))
+            for line in lines:
+                if all(key := (clean(line["REG_ANS"]), clean(line["CD_CONTA_CONTABIL"]))):
+                    years[year][key] += amount(line.closing) or 0
+        return years
+
+    def republished_balance_changes(self):
+        old, new = self._balances(), Expected(self._folder, "republished_files")._balances()
+        for year in old.keys() & new.keys():
+            for key in old[year].keys() | new[year].keys():
+                was, now = old[year].get(key), new[year].get(key)
+                kind = "added" if was is None else "removed" if now is None else "changed"
+                if was != now:
+                    yield year, *key, kind, was, now, Decimal("0.00") + (now or 0) - (was or 0)

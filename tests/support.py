@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import csv
+import inspect
 import io
 import json
 import math
@@ -23,6 +24,7 @@ from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import SCHEMAS
 
 SITE = "https://site.example"
+MONTH = "2026-03"
 NOON = datetime(2026, 4, 1, 12)
 LEDGER_HEADER = "DATA;REG_ANS;CD_CONTA_CONTABIL;VL_SALDO_INICIAL;VL_SALDO_FINAL"
 
@@ -94,6 +96,12 @@ def page(folder, *links, html=None):
     }
 
 
+def run_job(job, spark, *folders):
+    """Run any job, giving the sample data's month to one that needs it."""
+    takes_month = "month" in inspect.signature(job).parameters
+    return job(spark, *folders, **({"month": MONTH} if takes_month else {}))
+
+
 def _order(row):
     return [repr(value) for value in row if not isinstance(value, float)]
 
@@ -121,10 +129,10 @@ def assert_rows(result, expected):
         assert len(found) == len(wanted) and all(map(_equal, found, wanted)), (found, wanted)
 
 
-def run_sql(folder, statement):
+def run_sql(folder, statement, tables=TABLE_SCHEMAS):
     """Run DuckDB SQL over a data folder, giving its column names and rows."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         result = connection.sql(statement)
         return result.columns, result.fetchall()

@@ -35,6 +35,7 @@ def test_help_lists_every_job(capsys):
 def test_from_a_mirror_to_the_published_dashboard(tmp_path, data_dir, out_dir, capsys):
     site = {
         "operadoras/cadop_1.csv": REGISTRY,
+        "operadoras/cadastral_1.csv": "Registro_ANS;Modalidade\n",
         "beneficiarios/index.html": '<a href="sib_ativo_SP.zip">',
         "beneficiarios/sib_ativo_SP.zip": zipped({"sp.csv": MEMBERS}),
         "contabeis/index.html": '<a href="2026/">',

@@ -1,14 +1,17 @@
 """Keeping the history of covered lives from one run to the next."""
 
+import inspect
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from coverbook.catalog import all_jobs
 from coverbook.jobs import history
 from coverbook.rules import MEDICAL
 from coverbook.sinks.workspace import Workspace
 from tests.support import (
+    MONTH,
     member_rows,
     read_csv_report,
     read_json_report,
@@ -38,9 +41,15 @@ def lives_by_month(frame):
 
 
 def test_a_snapshot_needs_a_proper_month(spark, data_dir):
-    assert rows(history.lives_snapshot_for(spark, data_dir, "2027-01")) == [("2027-01", *SERIES, 3)]
+    snapshot = history.lives_snapshot(spark, data_dir, month="2027-01")
+    assert rows(snapshot) == [("2027-01", *SERIES, 3)]
     with pytest.raises(ValueError):
-        history.lives_snapshot_for(spark, data_dir, "01/2027")
+        history.lives_snapshot(spark, data_dir, month="01/2027")
+
+
+def test_no_job_assumes_a_month():
+    months = [inspect.signature(job).parameters.get("month") for job in all_jobs().values()]
+    assert {month.default for month in months if month} == {inspect.Parameter.empty}
 
 
 def test_months_accumulate_from_no_history_at_all(spark, data_dir, out_dir):
@@ -55,7 +64,7 @@ def test_snapshot_beats_sheet_and_sheet_beats_accumulated(spark, data_dir):
     write_sheet(data_dir, "history_accumulated", HEADER, *accumulated)
     sheet = [f"2026-02;{LABELS};99", "46054;ASSISTENCIA MEDICA;Filantropia;Pequeno;2"]
     write_sheet(data_dir, "history_base", HEADER, *sheet, f"03/2026;{LABELS};2")
-    merged = history.lives_history_update(spark, data_dir)
+    merged = history.lives_history_update(spark, data_dir, month=MONTH)
     assert lives_by_month(merged) == {"2026-01": 1, "2026-02": 2, "2026-03": 3}
 
 
@@ -64,7 +73,7 @@ def test_loose_headings_merge_and_extra_columns_are_published(spark, data_dir, o
     lines = [f'2025-02;{LABELS};;7;"ata\n2"', f"2025-01;{LABELS};1.000;8;", f";{LABELS};;;"]
     write_sheet(data_dir, "history_base", header, *lines)
     for _ in range(2):
-        history.lives_history_update(spark, data_dir, out_dir)
+        history.lives_history_update(spark, data_dir, out_dir, month=MONTH)
         headings, *published = read_csv_report(spark, out_dir, "lives_history_csv")
         assert headings == [*HEADER.split(";"), "Obs. 2"]
         assert [(line[0], *line[4:]) for line in published] == [
@@ -79,17 +88,17 @@ def test_loose_headings_merge_and_extra_columns_are_published(spark, data_dir, o
 
 def test_case_splits_a_series_unless_it_is_folded(spark, data_dir):
     write_sheet(data_dir, "history_base", HEADER, f"2026-03;{MEDICAL};FILANTROPIA;Pequeno;9")
-    assert history.lives_history_update(spark, data_dir).count() == 2
-    folded = history.lives_history_update(spark, data_dir, fold_case=True)
+    assert history.lives_history_update(spark, data_dir, month=MONTH).count() == 2
+    folded = history.lives_history_update(spark, data_dir, month=MONTH, fold_case=True)
     assert rows(folded) == [("2026-03", *SERIES, 3, None)]
 
 
 def test_a_stop_and_a_rerun_leave_the_history_as_it_was(spark, odd_dir, out_dir):
-    first = rows(history.lives_history_update(spark, odd_dir, out_dir))
+    first = rows(history.lives_history_update(spark, odd_dir, out_dir, month=MONTH))
     with stopped_at("tables/lives_history"):
         history.lives_history_update(spark, odd_dir, out_dir, month="2030-01")
     assert rows(Workspace(spark, out_dir).table("lives_history").read()) == first
-    assert rows(history.lives_history_update(spark, odd_dir, out_dir)) == first
+    assert rows(history.lives_history_update(spark, odd_dir, out_dir, month=MONTH)) == first
 
 
 def test_a_backfill_of_some_months_leaves_the_others(spark, data_dir, out_dir):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from coverbook.jobs import lives, market, members, performance, staging
 from coverbook.plans.ledger import filings
 from coverbook.sources.tables import read_table
-from tests.support import assert_rows, rows, session_settings
+from tests.support import MONTH, assert_rows, rows, session_settings
 
 
 def total(frame, expression):
@@ -16,7 +16,8 @@ def test_every_life_is_counted_once(spark, odd_dir):
     everyone = read_table(spark, odd_dir, "enrolment_raw").count()
     assert total(staging.insurer_sizes(spark, odd_dir), "total_vidas") == everyone
     assert total(members.lives_by_state(spark, odd_dir), "lives") == everyone
-    assert total(members.age_sex_pyramid(spark, odd_dir), "female + male + unstated") == everyone
+    pyramid = members.age_sex_pyramid(spark, odd_dir, month=MONTH)
+    assert total(pyramid, "female + male + unstated") == everyone
 
 
 def test_the_reconciliation_ends_at_the_dashboard(spark, odd_dir):

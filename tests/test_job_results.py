@@ -1,25 +1,33 @@
 """Every job with one right answer, against an independent statement of that answer."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from coverbook import crosscheck
 from coverbook.catalog import all_jobs
-from coverbook.errors import NothingListedError
+from coverbook.errors import NothingListedError, NotStagedError
 from tests.plain_readers import Expected
-from tests.support import TABLE_SCHEMAS, assert_rows, run_sql, write_tables
+from tests.support import TABLE_SCHEMAS, assert_rows, run_job, run_sql, write_tables
 
 JOBS = all_jobs()
 STATEMENTS = crosscheck.statements()
 FILE_JOBS = [name for name in vars(Expected) if not name.startswith("_")]
-NEED_A_LISTING = [
-    "download_manifest",
-    "insurer_sizes_refresh",
-    "ledger_refresh",
-    "market_full_refresh",
-]
+REFUSALS = {
+    "dental_audit": NothingListedError,
+    "dental_insurers": NothingListedError,
+    "dental_yearly": NothingListedError,
+    "download_manifest": NothingListedError,
+    "insurer_sizes_refresh": NothingListedError,
+    "ledger_refresh": NothingListedError,
+    "market_full_refresh": NothingListedError,
+    "registry_refresh": NothingListedError,
+    "staged_reports": NothingListedError,
+    "staged_audit": NotStagedError,
+    "staged_dashboard": NotStagedError,
+    "staged_financials": NotStagedError,
+    "staged_history": NotStagedError,
+}
 
 
 @pytest.fixture(scope="module")
@@ -33,9 +41,7 @@ def runs(request, spark, folders):
     """Run the selected tests' jobs a few at a time; one small job leaves most cores idle."""
 
     def run(name, data):
-        takes_month = "month" in inspect.signature(JOBS[name]).parameters
-        options = {"month": "2026-03"} if takes_month else {}
-        return JOBS[name](spark, folders[data], **options).toArrow()
+        return run_job(JOBS[name], spark, folders[data]).toArrow()
 
     cases = [test.callspec.params for test in request.session.items if test.path == request.path]
     pool = ThreadPoolExecutor(4)
@@ -61,14 +67,14 @@ def test_file_job_agrees_with_plain_python(runs, folders, name, data):
 
 
 @pytest.mark.parametrize("data", ["empty"])
-@pytest.mark.parametrize("name", sorted(set(JOBS) - set(NEED_A_LISTING)))
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(REFUSALS)))
 def test_job_copes_with_empty_tables(runs, name, data):
     grand_total = [("country", None, None, 0, 0, 0)] if name == "approx_distinct_plans" else []
     assert_rows(runs[name, data].result(), grand_total)
 
 
 @pytest.mark.parametrize("data", ["empty"])
-@pytest.mark.parametrize("name", NEED_A_LISTING)
-def test_refresh_refuses_to_start_from_nothing(runs, name, data):
-    with pytest.raises(NothingListedError):
+@pytest.mark.parametrize("name", REFUSALS)
+def test_job_refuses_to_start_from_nothing(runs, name, data):
+    with pytest.raises(REFUSALS[name]):
         runs[name, data].result()

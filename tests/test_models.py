@@ -14,7 +14,7 @@ from coverbook.plans.ledger import filings
 from coverbook.sinks.workspace import Workspace
 from coverbook.sources.tables import read_table, read_tables
 from tests.odd_data import QUARTERS
-from tests.support import assert_rows, ledger_row, member_rows, rows, select, write_tables
+from tests.support import MONTH, assert_rows, ledger_row, member_rows, rows, select, write_tables
 
 HELD_OUT = r"(?U)[05]\s*$"
 
@@ -90,7 +90,7 @@ def test_age_costs_equal_weighted_least_squares(spark, any_dir):
         root_lives = np.sqrt(ages.sum(axis=1, keepdims=True))
         costs = np.linalg.lstsq(ages / root_lives, claims / root_lives)[0].ravel()
         expected.append((*key, len(insurers), *(costs if len(insurers) >= 10 else [None] * 3)))
-    assert_rows(modelling.age_cost_curve(spark, any_dir), expected)
+    assert_rows(modelling.age_cost_curve(spark, any_dir, month=MONTH), expected)
 
 
 def test_age_costs_are_null_when_all_insurers_have_one_age_mix(spark, data_dir):
@@ -103,7 +103,8 @@ def test_age_costs_are_null_when_all_insurers_have_one_age_mix(spark, data_dir):
     ]
     ledger = [ledger_row(str(insurer), "411", 100 + insurer) for insurer in insurers]
     write_tables(data_dir, enrolment_raw=people, ledger_raw=ledger)
-    assert rows(modelling.age_cost_curve(spark, data_dir)) == [("2026-01-01", 12, None, None, None)]
+    curve = modelling.age_cost_curve(spark, data_dir, month=MONTH)
+    assert rows(curve) == [("2026-01-01", 12, None, None, None)]
 
 
 def test_insurer_groups(spark, any_dir):
@@ -130,7 +131,7 @@ def test_claims_forecast_beats_carrying_forward(spark, sample_dir, out_dir):
     model, naive = (np.median(abs(guess - actual) / actual) for guess in (predicted, previous))
     assert model <= 0.8 * naive
     errors = reported(spark, out_dir, "claims_forecast_errors")
-    assert tuple(errors) == pytest.approx((len(backtest), model, naive), rel=0.05)
+    assert tuple(errors) == pytest.approx((len(backtest), model, naive))
 
 
 def test_claims_forecast_never_sees_the_quarter_it_predicts(spark, odd_dir):
@@ -234,6 +235,49 @@ def test_planted_slips_rank_first_and_a_market_wide_swing_does_not(spark, data_d
     assert sorted(s.expected_movement for s in scores) == pytest.approx([700, 13_300], rel=0.1)
 
 
+def test_filings_that_are_odd_only_beside_their_peers_rank_in_the_top_tenth(spark, data_dir):
+    draw, last = random.Random(0), QUARTERS[3]
+    books = {
+        (str(insurer), quarter): {
+            account: round(usual * insurer * draw.uniform(0.9, 1.1))
+            for account, usual in [("311", 1000), ("411", 700), ("46", 100)]
+        }
+        for insurer in range(1, 61)
+        for quarter in QUARTERS[:4]
+    }
+    books["first filing", last] = {"311": 10, "411": 10**9}
+    books["5", last]["412"] = 10**12
+    for quarter in QUARTERS[:4]:
+        books["6", quarter]["411"] *= 1000
+    del books["7", last]["311"]
+    ledger = [
+        ledger_row(insurer, account, money, quarter)
+        for (insurer, quarter), accounts in books.items()
+        for account, money in accounts.items()
+    ]
+    write_tables(data_dir, ledger_raw=ledger, registry_raw=[], monthly_lives=[])
+    scores = modelling.filing_anomaly_scores(spark, data_dir)
+    top = scores.where((F.col("data_trimestre") == last) & (F.col("place") <= 4))
+    assert dict(top.select("reg_ans", "odd_account").collect()) == {
+        "first filing": "411",
+        "5": "412",
+        "6": "411",
+        "7": "311",
+    }
+
+
+def test_the_area_under_the_curve_is_exact_for_many_different_scores(spark):
+    draw = np.random.default_rng(0)
+    risks = draw.random(10_000)
+    exited = draw.random(10_000) < risks
+    scored = spark.createDataFrame(
+        [(*row, True) for row in zip(risks.tolist(), exited.tolist())],
+        "exit_risk double, exited boolean, held_out boolean",
+    )
+    area = classifiers.exit_ranking_quality(scored).first().auc
+    assert area == pytest.approx((risks[exited, None] > risks[~exited]).mean(), abs=1e-12)
+
+
 def test_every_filing_gets_one_finite_anomaly_score(spark, odd_dir):
     scores = modelling.filing_anomaly_scores(spark, odd_dir)
     assert all(0 <= row.anomaly_score < float("inf") for row in scores.collect())

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.catalog import all_jobs
+from coverbook.jobs import downloads
 from coverbook.operators import joins
-from coverbook.plans import deliveries, enrolment, ledger, market, revenue, year_end
+from coverbook.plans import deliveries, discovery, enrolment, ledger, market, revenue, year_end
 from coverbook.sources.tables import read_table, read_tables
-from tests.support import plan_of, session_settings
+from tests.support import plan_of, run_job, session_settings
 
 READ_ONLY_JOBS = {
     name: job for name, job in all_jobs().items() if len(inspect.getfullargspec(job).args) == 2
@@ -21,7 +22,8 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_product_of_tables_no_single_task_and_no_row_wise_python(spark, odd_dir, name):
     with session_settings(spark, NO_BROADCASTS):
-        plan = plan_of(READ_ONLY_JOBS[name](spark, odd_dir)).partition("===== Subqueries")[0]
+        plan = plan_of(run_job(READ_ONLY_JOBS[name], spark, odd_dir))
+    plan = plan.partition("===== Subqueries")[0]
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|BatchEvalPython", plan)
 
 
@@ -43,6 +45,36 @@ def test_quarter_and_file_filters_reach_the_parquet_reader(spark, odd_dir):
     assert "StringContains(url,cadop_)" in plan_of(deliveries.registry_entries(files))
 
 
+def test_only_the_wanted_downloads_are_read(spark, odd_dir):
+    def filters_on_content(frame):
+        scans = re.findall(r"PushedFilters: (.*)\nReadSchema: .*file_bytes", plan_of(frame))
+        assert len(scans) == len(re.findall("ReadSchema: .*file_bytes", plan_of(frame)))
+        return scans
+
+    pages, files = read_tables(spark, odd_dir, "listing_pages", "source_files")
+    manifests = discovery.archive_manifests(pages, discovery.ENROLMENT, discovery.LEDGER)
+    listed = [filters_on_content(discovery.listed_files(files, each))[0] for each in manifests]
+    sized = filters_on_content(downloads.download_manifest(spark, odd_dir))
+    for members, ledgers in (listed, sized):
+        assert "StringContains(url,/beneficiarios/)" in members and "LessThanOrEqual" in members
+        assert "StringContains(url,/contabeis/2026/)" in ledgers and "LessThanOrEqual" in ledgers
+    (stale,) = filters_on_content(downloads.stale_downloads(spark, odd_dir))
+    assert "In(url" in stale
+
+
+def test_ordinary_archives_are_unzipped_once_and_their_text_is_not_shuffled(spark, sample_dir):
+    archives = deliveries.enrolment_archives(read_table(spark, sample_dir, "source_files"))
+
+    def after_unzipping(frame):
+        steps = re.findall(r"MapInArrow|Exchange|HashAggregate", plan_of(frame).split("\n\n")[0])
+        assert steps.count("MapInArrow") == 1
+        return steps[: steps.index("MapInArrow")]
+
+    assert after_unzipping(deliveries.member_lines(archives)) == []
+    counting = after_unzipping(deliveries.lives_in_archives(archives))
+    assert counting == ["HashAggregate", "Exchange", "HashAggregate"]
+
+
 def test_league_tables_are_cut_before_the_shuffle(spark, odd_dir):
     ledger_raw, registry_raw = read_tables(spark, odd_dir, "ledger_raw", "registry_raw")
     plan = plan_of(revenue.leaders(ledger.filings(ledger_raw), registry_raw))

@@ -1,15 +1,17 @@
 """Loading downloads: what is set aside, and what happens when a run stops or is repeated."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from coverbook.errors import NothingListedError, RejectedInputError
-from coverbook.jobs import landing, staging
-from coverbook.jobs.full_refresh import market_full_refresh
+from coverbook.jobs import from_staging, full_refresh, landing, market, staging
+from coverbook.rules import Layout
 from coverbook.sinks.workspace import Workspace
 from tests.plain_readers import Expected, name_of
 from tests.support import (
+    MONTH,
     assert_rows,
     page,
     read_records,
@@ -19,6 +21,8 @@ from tests.support import (
     write_tables,
 )
 
+market_full_refresh = partial(full_refresh.market_full_refresh, month=MONTH)
+
 REPORTS = [
     "dental_audit",
     "dental_yearly",
@@ -103,13 +107,67 @@ def test_a_stopped_backfill_loads_only_what_is_missing(spark, odd_dir, data_dir,
     write_tables(data_dir, source_files=files[12:])
     with stopped_at("tables/ledger_lines"):
         landing.ledger_backfill(spark, data_dir, out_dir)
-    lines = landing.ledger_backfill(spark, data_dir, out_dir, files_per_commit=1)
+    lines = landing.ledger_backfill(spark, data_dir, out_dir, bytes_per_commit=2000)
     assert_rows(lines, Expected(odd_dir).ledger_backfill())
     assert set(loaded_first) < set(lines.inputFiles())
     assert any("/ano=2025/" in path for path in loaded_first)
     assert file_names(out.quarantine_table("backfill_archives")) == ["3T2026.zip", "4T2023_2.zip"]
 
 
+def test_a_backfill_stopped_halfway_keeps_its_finished_parts(spark, odd_dir, out_dir):
+    expected = list(Expected(odd_dir).ledger_backfill())
+    with stopped_at("tables/ledger_lines", committed=True):
+        landing.ledger_backfill(spark, odd_dir, out_dir, bytes_per_commit=2000)
+    assert 0 < Workspace(spark, out_dir).table("ledger_lines").read().count() < len(expected)
+    assert_rows(landing.ledger_backfill(spark, odd_dir, out_dir), expected)
+
+
+def test_other_jobs_in_the_same_folder_do_not_change_a_refresh(spark, odd_dir, out_dir):
+    expected = Expected(odd_dir).market_full_refresh()
+    with stopped_at("tables/market_dashboard"):
+        market_full_refresh(spark, odd_dir, out_dir)
+    staging.ledger_movements(spark, odd_dir, out_dir)
+    assert_rows(market_full_refresh(spark, odd_dir, out_dir), expected)
+    own_reports = published(spark, out_dir)
+    market.market_dashboard(spark, odd_dir, out_dir)
+    assert_rows(market_full_refresh(spark, odd_dir, out_dir), expected)
+    assert published(spark, out_dir) == own_reports
+
+
+@pytest.mark.parametrize("registry", ["cadop_", "cadastral_"])
+def test_a_refresh_without_a_registry_writes_nothing(spark, odd_dir, data_dir, out_dir, registry):
+    files = [f for f in read_records(odd_dir, "source_files") if registry not in f["url"]]
+    write_tables(data_dir, source_files=files, listing_pages=read_records(odd_dir, "listing_pages"))
+    with pytest.raises(NothingListedError, match=registry):
+        market_full_refresh(spark, data_dir, out_dir)
+    assert versions(out_dir) == []
+
+
+def test_reports_from_staging_under_other_names_equal_a_refresh(spark, odd_dir, out_dir, tmp_path):
+    def renamed(table):
+        def rename(text):
+            for old, new in [("contabeis", "d.c+"), ("beneficiarios", "dados"), ("cadop_", "R%_")]:
+                text = text.replace(old, new)
+            return text
+
+        return [row | {"url": rename(row["url"])} for row in read_records(odd_dir, table)]
+
+    sheets = {name: read_records(odd_dir, name) for name in ("history_base", "history_accumulated")}
+    downloads = {name: renamed(name) for name in ("source_files", "listing_pages")}
+    mirror, staged = write_tables(tmp_path / "mirror", **sheets, **downloads), f"{tmp_path}/staged"
+    layout = Layout(enrolment_folder="dados", ledger_folder="d.c+", registry_files="R%_*.csv")
+    both = from_staging.staged_reports(spark, mirror, staged, month=MONTH, layout=layout)
+    from_staging.staged_financials(spark, staged)
+
+    totals = rows(market_full_refresh(spark, odd_dir, out_dir))
+    lives = rows(Workspace(spark, out_dir).table("lives_history").read())
+    expected = [("dashboard", *row, None) for row in totals]
+    assert_rows(both, expected + [("history", *row[:4], None, None, row[4]) for row in lives])
+    for name in REPORTS[2:-1]:
+        alone, refreshed = (report_files(spark, folder, name) for folder in (staged, out_dir))
+        assert [part.read_bytes() for part in alone] == [part.read_bytes() for part in refreshed]
+
+
 def test_landing_again_adds_no_row_and_keeps_states_apart(spark, odd_dir, out_dir):
     landing.enrolment_landing(spark, odd_dir, out_dir)
     landed = landing.enrolment_landing(spark, odd_dir, out_dir)

@@ -1,6 +1,7 @@
 """Stored tables and published files: replaced whole, never half, and never twice."""
 
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -74,6 +75,20 @@ def test_replayed_work_writes_nothing(out, frame):
     assert rows(out.table("t").read()) == [("batch 1", 1), ("batch 2", 1)]
 
 
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_many_appends_are_compacted_and_empty_ones_leave_no_trace(
+    out, frame, monkeypatch, partition_by
+):
+    monkeypatch.setattr("coverbook.sinks.table._APPENDS_PER_COMPACTION", 3)
+    table = out.table("t", partition_by)
+    for value in range(10):
+        table.append(frame((f"202{value % 2}", value)))
+        table.append(frame())
+    assert sorted(row.value for row in table.read().collect()) == list(range(10))
+    read_from = {re.search(r"version=\d+", path)[0] for path in table.read().inputFiles()}
+    assert read_from == {"version=9", "version=10"}
+
+
 def test_csv_keeps_values_and_sorts_nulls_last(spark, out, out_dir):
     records = [(None, Decimal(1)), ('a;"b"', None), (" é ", Decimal("23200000000.50"))]
     report = spark.createDataFrame(records, "name string, money decimal(20,2)")

@@ -5,13 +5,15 @@ from itertools import product
 from types import SimpleNamespace
 from zipfile import ZIP_BZIP2, ZIP_DEFLATED, ZIP_LZMA, ZIP_STORED
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coverbook.errors import CoverbookError
+from coverbook.errors import CoverbookError, UnusableStorageError
 from coverbook.session import shared_folder
 from coverbook.sources import downloads, mirror, unpack
 from coverbook.sources.delimited import LATIN_1, UTF_8, WINDOWS_1252, read_csv, read_sheet
+from coverbook.task_files import arrow_uri
 from tests.support import assert_rows, rows, zipped
 
 RAGGED = "a;b\n007;1\nshort\nlong;2;3\n"
@@ -73,17 +75,22 @@ def test_a_large_member_is_numbered_across_blocks_and_parsed_by_several_tasks(sp
     assert len(per_task) > 1 and sum(task["count"] for task in per_task) == 250_000
 
 
+def from_storage(content):
+    return unpack.buffered(pa.BufferReader(bytes(content)))
+
+
+@pytest.mark.parametrize("opened", [BytesIO, from_storage])
 @pytest.mark.parametrize("method", [ZIP_STORED, ZIP_DEFLATED, ZIP_BZIP2, ZIP_LZMA])
-def test_no_damaged_byte_fails_a_task_or_lets_a_wrong_line_through(method):
+def test_no_damaged_byte_fails_a_task_or_lets_a_wrong_line_through(method, opened):
     sound = zipped({"a.csv": "x\n" + "1;2\n" * 50, "b.csv": "x\n1;2"}, method)
     for position, mask in product(range(len(sound)), (0x01, 0x80, 0xFF)):
         damaged = bytearray(sound)
         damaged[position] ^= mask
-        blocks = list(unpack.archive_blocks(BytesIO(damaged), UTF_8, first_member_only=False))
+        blocks = list(unpack.archive_blocks(opened(damaged), UTF_8, first_member_only=False))
         assert {line for block in blocks for line in block.get("lines", [])} <= {b"1;2"}
         if "error" in blocks[0]:
             assert len(blocks) == 1
-            assert unpack.archive_members(BytesIO(damaged), UTF_8)[0]["member_no"] == 0
+            assert unpack.archive_members(opened(damaged), UTF_8)[0]["member_no"] == 0
 
 
 def test_mirrored_archives_are_streamed_from_their_paths(spark, write, tmp_path):
@@ -105,14 +112,39 @@ def test_a_file_that_storage_cannot_deliver_fails_the_job(spark, tmp_path):
         downloads.read_archives(files, WINDOWS_1252, {}).collect()
 
 
-def test_unpacked_files_land_under_the_table_s_columns(spark, write):
-    text = 'Data; reg_ans ;DESCRICAO;Extra\n2026-01-01;007;"a – b";x\n2026-01-01;008;;x\nshort\n'
-    landed = mirror.unpacked_table(spark, write("1T.csv", text.encode("cp1252")), "ledger_raw")
-    assert landed.select("row_id").distinct().count() == 2
-    assert rows(landed.drop("row_id", "received_at")) == [
-        ("2026-01-01", "007", None, "a – b", None, None, "1T.csv"),
-        ("2026-01-01", "008", None, None, None, None, "1T.csv"),
-    ]
+def test_a_failure_of_storage_is_not_taken_for_damage():
+    def unreachable(size, position):
+        raise OSError("connection reset")
+
+    file = SimpleNamespace(size=lambda: 100, read_at=unreachable, close=lambda: None)
+    with pytest.raises(unpack.StorageError):
+        unpack.archive_members(unpack.buffered(file), UTF_8)
+
+
+def test_an_archive_too_large_to_hold_gives_the_same_blocks(monkeypatch):
+    content = zipped({"a.csv": "x\n1\n2", "note.txt": "", "b.csv": "y\n3"})
+    held = list(unpack.archive_blocks(BytesIO(content), UTF_8, first_member_only=False))
+    monkeypatch.setattr(unpack, "_HELD_BYTES", 0)
+    assert list(unpack.archive_blocks(BytesIO(content), UTF_8, first_member_only=False)) == held
+
+
+def test_archives_of_one_split_are_dealt_out_by_size_and_none_is_lost(spark):
+    def archive(lines):
+        return zipped({"a.csv": "N\n" + "".join(f"{n:060d}\n" for n in range(lines))}, ZIP_STORED)
+
+    sizes = {f"{number}.zip": 1000 for number in range(40)} | {"large.zip": 150_000}
+    files = spark.createDataFrame(zip(sizes, map(archive, sizes.values())), ["url", "file_bytes"])
+    lines = downloads.read_archives(files.coalesce(1), UTF_8, downloads.same_named("n"))
+    assert dict(lines.groupBy("url").agg(F.count_distinct("n")).collect()) == sizes
+    small = lines.where("url != 'large.zip'")
+    assert small.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_hadoop_schemes_are_translated_and_unknown_ones_refused(spark):
+    assert arrow_uri("s3a://bucket/a b.zip") == "s3://bucket/a%20b.zip"
+    assert arrow_uri("wasbs://box@account/a.zip") == "abfss://box@account/a.zip"
+    with pytest.raises(UnusableStorageError):
+        mirror.mirrored_files(spark, "ftp://host/mirror")
 
 
 def test_a_cluster_must_name_its_shared_folder():

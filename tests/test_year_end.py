@@ -54,7 +54,7 @@ def test_medical_document(spark, data_dir, out_dir, caplog):
         ]
     }
     omitted = Workspace(spark, out_dir).quarantine_table("medical_years").read()
-    assert rows(omitted) == [("2022", 0, 1), ("2023", 1, 0)]
+    assert rows(omitted) == [("2022", 0, 1, 0), ("2023", 1, 0, 0)]
     assert "2022 omitted" in caplog.text and "2023 omitted" in caplog.text
 
 
@@ -65,6 +65,30 @@ def test_a_strict_run_fails_unless_the_damaged_years_are_not_asked_for(spark, da
         assert rows(job(spark, data_dir, strict=True, years=["2025"]).select("ano")) == [("2025",)]
 
 
+def test_a_volume_without_a_csv_file_omits_its_year(spark, data_dir):
+    volume = download("4T2025_2.zip", zipped({"B.CSV": HEADER + BALANCES}))
+    write_tables(data_dir, source_files=[volume])
+    for job in (year_end.medical_yearly, year_end.dental_yearly):
+        assert rows(job(spark, data_dir).select("ano")) == [("2024",)]
+    check = year_end.year_end_archive_check(spark, data_dir).where("lacks_csv")
+    assert rows(check.select("url", "blocks_year")) == [(volume["url"], True)]
+
+
+def test_years_that_are_not_compared_are_reported_with_the_reason(spark, data_dir, out_dir):
+    files = {"4T2025.zip": {"a.csv": HEADER + BALANCES + "1;31111;0.01"}, "4T2024.zip": {}}
+    write_tables(data_dir, republished_files=[download(n, zipped(m)) for n, m in files.items()])
+    changes = year_end.republished_balance_changes(spark, data_dir, out_dir)
+    in_cents = changes.selectExpr("ano", "change_kind", "100 * difference")
+    assert rows(in_cents) == [("2025", "changed", 1)]
+    assert rows(Workspace(spark, out_dir).quarantine_table("uncompared_years").read()) == [
+        ("2022", "republished_files", "no archive"),
+        ("2022", "source_files", "1 overlong lines"),
+        ("2023", "republished_files", "no archive"),
+        ("2023", "source_files", "1 unreadable archives"),
+        ("2024", "republished_files", "1 archives without csv"),
+    ]
+
+
 def test_the_ninth_medical_expense_account_can_be_added(spark, data_dir):
     expense = rules.MEDICAL_ACCOUNTS.expense + rules.OMITTED_MEDICAL_EXPENSE
     accounts = replace(rules.MEDICAL_ACCOUNTS, expense=expense)
