@@ -7,10 +7,12 @@ only where that pattern is sure to split therefore gives exactly the ids of the
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from coverbook.llm.arrays import Ragged, offsets_of
@@ -43,14 +45,14 @@ def _sure_splits(texts: Ragged) -> np.ndarray:
     """Mark the end of every run of ASCII letters, and every space that leads a word."""
     data = texts.values
     before = np.zeros(len(data), bool)
-    before[:-1] = (data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]
+    before[:-1] = (data[:-1] == 0x20) & _STARTS_NO_SPACE.take(data[1:])
     before[texts.offsets[texts.offsets > 0] - 1] = False
-    before[1:] |= _IS_LETTER[data[:-1]] & _IS_OTHER_ASCII[data[1:]]
+    before[1:] |= _IS_LETTER.take(data[:-1]) & _IS_OTHER_ASCII.take(data[1:])
     return before
 
 
 class BytePairEncoder:
-    """One task's tokenizer. The spelling of a special token inside a text is ordinary text."""
+    """A tokenizer that remembers words. A special token's spelling in a text is ordinary text."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -86,3 +88,18 @@ class BytePairEncoder:
         packed = pa.array([self._known[word] for word in spellings], pa.large_binary())
         ids = Ragged.from_binary(packed, np.uint32).take(which)
         return Ragged(ids.values, ids.offsets[word_offsets])
+
+
+def worker_encoder(spark: SparkSession, path: str | Path) -> Callable[[], BytePairEncoder]:
+    """Give tasks a way to get an encoder that lasts, with its words, while a worker runs them.
+
+    Each Python worker holds its own copy of a broadcast value, so the encoder is kept in that.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_definition(path)})
+
+    def encoder() -> BytePairEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BytePairEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import Ragged, offsets_of, ranges
-from coverbook.llm.byte_pairs import BytePairEncoder, read_definition
+from coverbook.llm.byte_pairs import BytePairEncoder, worker_encoder
 from coverbook.llm.frames import annotate, utf8
 
 RULES = ("majority", "first", "last")
@@ -60,9 +60,8 @@ def _allocate(
     return touching - lost, np.bincount(crossing, minlength=len(start))
 
 
-def _counter(definition: str, rule: str) -> Callable[..., list]:
+def _counter(encoder: BytePairEncoder, rule: str) -> Callable[..., list]:
     """Prepare a task. Positions count characters from the start of a slice's first text."""
-    encoder = BytePairEncoder(definition)
 
     def count(column: pa.Array, *bounds: pa.Array) -> list:
         texts = Ragged.from_binary(column)
@@ -112,7 +111,7 @@ def section_token_counts(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
-    definition = read_definition(tokenizer_path)
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path)
     names, bounds = F.lit(None).cast("array<string>"), []
     if sections:
         names = F.transform(sections, lambda span: span["name"].cast("string"))
@@ -124,7 +123,7 @@ def section_token_counts(
         "doc_id", F.coalesce(names, F.array()).alias("section"), utf8(text).alias("text"), *bounds
     )
     counted = annotate(
-        inputs, _COUNTS, lambda: _counter(definition, rule), *map(F.col, inputs.columns[2:])
+        inputs, _COUNTS, lambda: _counter(encoder(), rule), *map(F.col, inputs.columns[2:])
     )
     spans = F.arrays_zip("section", "start", "end", "n_tokens", "n_crossing")
     with_rest = F.when(F.col("unassigned") > 0, F.array_append(spans, F.lit(None))).otherwise(spans)

@@ -9,7 +9,7 @@ repeated task can leave a stray file but never a wrong store.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from pathlib import Path
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from coverbook.filesystem import Folder
 from coverbook.llm.addressable_codes import Shard, encode_shard
 from coverbook.llm.arrays import Ragged
-from coverbook.llm.byte_pairs import BytePairEncoder, read_definition
+from coverbook.llm.byte_pairs import BytePairEncoder, worker_encoder
 from coverbook.llm.frames import salted_lookup, sliced, utf8
 from coverbook.operators.ranking import running_totals
 from coverbook.operators.reuse import write_and_reread
@@ -47,12 +47,15 @@ def _filled_shards(tokenized: Iterable[pa.RecordBatch], limit: int) -> Iterator[
 
 
 def _write_shards(
-    folder: str, definition: str, end_id: int, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+    folder: str,
+    encoder: Callable[[], BytePairEncoder],
+    end_id: int,
+    shard_tokens: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     def tokenized() -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(definition)
         for batch in sliced(batches, max(shard_tokens // 4, 1)):
-            ids = encoder.encode(Ragged.from_binary(batch["text"]))
+            ids = encoder().encode(Ragged.from_binary(batch["text"]))
             ended = Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_binary()})
 
@@ -89,7 +92,8 @@ def write_token_store(
     rows = docs.select(utf8(text).alias("text"), F.col("doc_id").cast("long"))
     # The start of the text spreads an id that very many rows share, and keeps range bounds short.
     ranged = rows.repartitionByRange("doc_id", F.substring("text", 1, 64))
-    write = partial(_write_shards, store.uri, read_definition(tokenizer_path), end_id, shard_tokens)
+    encoder = worker_encoder(docs.sparkSession, tokenizer_path)
+    write = partial(_write_shards, store.uri, encoder, end_id, shard_tokens)
     files = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
         write, "file string, n_tokens long, n_docs long, n_bytes long"
     )
