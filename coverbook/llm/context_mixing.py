@@ -1,10 +1,13 @@
 """Predicting a text bit by bit with logistic context mixing (Mahoney, 2005).
 
-Each context of a byte (its last few bytes, or its word so far) is hashed to a slot for either half
-of the byte. A slot counts the 16 values of that half, which gives a prediction for each of its four
-bits. A mixer adds the predictions as logits, with weights that a gate picks by how far the word has
-come, and an adaptive map refines the sum. Both go on learning while a text is read, after every
-block of bytes, so each bit is predicted from earlier bits alone.
+Each context of a byte (its word so far, the end of that, or its last few bytes) is hashed to a slot
+for either half of the byte. A slot counts the 16 values of that half over the corpus, which gives a
+prediction for each of its four bits. One more predictor recalls what followed the last two words
+earlier in the same text.
+
+A mixer adds the predictions as logits, with weights that a gate picks by how far the word has come,
+and an adaptive map refines the sum. Both go on learning while a text is read, after every block of
+bytes, so each bit is predicted from earlier bits alone.
 """
 
 from __future__ import annotations
@@ -15,22 +18,25 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from coverbook.llm.arrays import Ragged, scramble
+from coverbook.llm.arrays import Ragged, ranges, scramble
 from coverbook.llm.words import Words
 
-ORDERS = (2, 3, 5)
 BLOCK_BYTES = 128
 
-_PREDICTORS = len(ORDERS) + 1
-_GATE_BY_DEPTH = np.array([0, 1, 1, 2, 2, 2, 3], np.uint64)
-_GATES = 4
+# The bytes of context within the word, and across words.
+_WORD_ORDER = 3
+_RUNNING_ORDER = 4
+_PREDICTORS = 4
+_GATE_BY_DEPTH = np.array([0, 1, 1, 1, 1, 2], np.uint8)
+_GATES = 3
+_RECALL_LOGIT = 4
+_PRIOR = 0.04
 _STEPS_PER_LOGIT = 12
 _MAP_BUCKETS = 24
 _TEXTS_AT_ONCE = 32
 _SLOTS_AT_ONCE = 2**14
-_MIXER_RATE = 0.001
+_MIXER_RATE = 0.002
 _MAP_RATE = 0.01
-_LETTER_KEYS = scramble(np.arange(64 * 256))
 
 
 class Mixer(NamedTuple):
@@ -47,43 +53,57 @@ def spell_out(words: Words) -> Ragged:
     return Ragged(np.insert(spaced, offsets[1:], ord("\n")), offsets + np.arange(len(offsets)))
 
 
-def _tokens(texts: Ragged) -> Ragged:
-    return texts.cut(np.roll(texts.values == ord(" "), 1))[0]
+class _Tokens(NamedTuple):
+    """Texts cut after each space. What depends only on a token is worked out once per spelling."""
 
+    in_order: Ragged
+    offsets: np.ndarray
+    different: Ragged
+    which: np.ndarray
 
-def _contexts(texts: Ragged) -> Iterator[np.ndarray]:
-    """Give a 64-bit key per byte for each predictor. No context reaches into an earlier text."""
-    padded = np.concatenate([np.zeros(8, np.uint8), texts.values])
-    last_eight = np.ndarray(len(texts.values), "<u8", padded, strides=1).copy()
-    for place in range(max(ORDERS)):
-        own_bytes = np.uint64(2**64 - 2 ** (64 - 8 * place))
-        last_eight[texts.starts[texts.lengths > place] + place] &= own_bytes
-    for order in ORDERS:
-        yield last_eight >> np.uint64(64 - 8 * order) | np.uint64(order << 56)
 
-    tokens = _tokens(texts)
-    letters = _LETTER_KEYS.take((tokens.places() & 63) << 8 | texts.values)
+def _tokens(texts: Ragged) -> _Tokens:
+    tokens, offsets = texts.cut(np.roll(texts.values == ord(" "), 1))
+    return _Tokens(tokens, offsets, *tokens.distinct())
+
+
+def _last_bytes(rows: Ragged, order: int) -> np.ndarray:
+    """Give a hash per byte of the up to seven bytes before it in its row."""
+    padded = np.pad(rows.values, (8, 0))
+    keys = np.ndarray(len(rows.values), "<u8", padded, strides=1) >> np.uint64(64 - 8 * order)
+    for place in range(order):
+        keys[rows.starts[rows.lengths > place] + place] &= np.uint64(2**64 - 256 ** (order - place))
+    keys += np.uint64(order << 56)
+    keys *= np.uint64(0x9E3779B97F4A7C15)
+    return keys
+
+
+def _word_contexts(tokens: Ragged) -> Iterator[np.ndarray]:
+    """Hash, for every byte, the end of its token so far, and then all of that."""
+    yield _last_bytes(tokens, _WORD_ORDER)
+    letters = scramble(np.arange(64 * 256)).take((tokens.places() & 63) << 8 | tokens.values)
     so_far = letters.cumsum() - letters
     yield so_far - np.repeat(so_far[tokens.starts], tokens.lengths)
 
 
-def _cells(texts: Ragged, slot_bits: int) -> Iterator[np.ndarray]:
-    """Give, for each predictor, the table cell of both halves of every byte."""
+def _cells(hashes: np.ndarray, data: np.ndarray, slots: int) -> np.ndarray:
+    """Turn context hashes, in place, into the table cells of both halves of every byte."""
+    to_slot = np.uint64(65 - slots.bit_length())
     high, low = np.divmod(np.arange(256, dtype=np.uint64), np.uint64(16))
-    second_slot = scramble(high) >> np.uint64(64 - slot_bits)
-    both_halves = (high | (second_slot * 16 + low) << np.uint64(32)).take(texts.values)
-    for cells in _contexts(texts):
-        cells *= np.uint64(0x9E3779B97F4A7C15)
-        cells >>= np.uint64(64 - slot_bits)
-        cells *= np.uint64(16 << 32 | 16)
-        cells ^= both_halves
-        yield cells.view(np.uint32)
+    both_halves = high | ((scramble(high) >> to_slot) * 16 + low) << np.uint64(32)
+    hashes >>= to_slot
+    hashes *= np.uint64(16 << 32 | 16)
+    hashes ^= both_halves.take(data)
+    return hashes.view(np.uint32)
 
 
 def add_counts(counts: np.ndarray, texts: Ragged, amount: int = 1) -> None:
     """Count every byte of the texts in a table of ``[slot, value of a half]``."""
-    for cells in _cells(texts, len(counts).bit_length() - 1):
-        np.add.at(counts.reshape(-1), cells, counts.dtype.type(amount))
+    flat, tokens = counts.reshape(-1), _tokens(texts)
+    np.add.at(flat, _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(counts)), flat.dtype.type(amount))
+    times = np.repeat(amount * np.bincount(tokens.which), 2 * tokens.different.lengths)
+    for hashes in _word_contexts(tokens.different):
+        np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), times.astype(flat.dtype))
 
 
 def bit_logits(counts: np.ndarray) -> np.ndarray:
@@ -95,45 +115,89 @@ def bit_logits(counts: np.ndarray) -> np.ndarray:
         below = counts[slots].clip(0).astype(np.float32)
         for bit in reversed(range(4)):
             zeros, ones = below[:, 0::2], below[:, 1::2]
-            steps = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) * _STEPS_PER_LOGIT)
+            steps = np.rint(np.log((ones + _PRIOR) / (zeros + _PRIOR)) * _STEPS_PER_LOGIT)
             logits[slots, :, bit] = np.repeat(steps.clip(-127, 127).astype(np.int8), 16 >> bit, 1)
             below = zeros + ones
     return logits.view(np.uint32)[..., 0]
 
 
+def _recalled_bytes(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Give the positions at which a byte is expected from earlier in the text, and that byte.
+
+    A token is expected to repeat the last one that followed the same two, until it departs from it.
+    """
+    by_text, data = Ragged(tokens.which.astype(np.uint64), tokens.offsets), tokens.in_order.values
+    at = np.flatnonzero(by_text.places() >= 2)
+    pair = by_text.values[at - 1] << np.uint64(32) | by_text.values[at - 2]
+    keys = scramble(pair) + by_text.owners()[at].astype(np.uint64)
+    # Sorting hashes that end in their own position lines up equal contexts in order of position.
+    low_bits = np.uint64(len(tokens.which).bit_length())
+    lined_up = np.sort(scramble(keys) << low_bits | at.astype(np.uint64))
+    repeats = np.flatnonzero(np.diff(lined_up >> low_bits) == 0)
+    earlier, later = (
+        (lined_up[each] % (1 << int(low_bits))).astype(np.int64) for each in (repeats, repeats + 1)
+    )
+
+    starts, lengths = tokens.in_order.starts, tokens.in_order.lengths
+    lengths = np.minimum(lengths[earlier], lengths[later])
+    positions, expected = ranges(starts[later], lengths), data[ranges(starts[earlier], lengths)]
+    misses = Ragged.from_lengths(np.cumsum(np.r_[False, data[positions] != expected]), lengths)
+    on_track = misses.values[:-1] == np.repeat(misses.values[misses.starts], lengths)
+    return positions[on_track], expected[on_track]
+
+
+def _recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
+    """Vote for each bit of an expected byte, for as long as the bits before it were right."""
+    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
+    votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * _STEPS_PER_LOGIT)
+    until_first_one = -(bits.cumsum(axis=1) == bits).astype(np.int8)
+    return votes.view(np.uint64).take(expected) & until_first_one.view(np.uint64).take(expected ^ actual)
+
+
+def _predictions(table: np.ndarray, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """Give eight logits per predictor and byte, packed in a word, and each byte's gate."""
+    tokens, size = _tokens(texts), len(texts.values)
+    spelling_at = ranges(tokens.different.starts[tokens.which], tokens.in_order.lengths)
+    steps = np.zeros((_PREDICTORS, size + BLOCK_BYTES), np.uint64)
+    *of_words, running, recalled = steps[:, :size]
+    for row, hashes in zip(of_words, _word_contexts(tokens.different)):
+        logits = table.take(_cells(hashes, tokens.different.values, len(table)))
+        logits.view(np.uint64).take(spelling_at, out=row, mode="wrap")
+    cells = _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(table))
+    table.take(cells, out=running.view(np.uint32), mode="wrap")
+    positions, expected = _recalled_bytes(tokens)
+    recalled[positions] = _recall_logits(expected, texts.values[positions])
+    return steps, _GATE_BY_DEPTH.take(tokens.different.places(), mode="clip").take(spelling_at)
+
+
 def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Give the nats that a block of each text costs, then update that text's mixer in place."""
-    logits = np.multiply(steps, np.float32(1 / _STEPS_PER_LOGIT), dtype=np.float32)
-    is_open = (gates[:, None] == np.arange(_GATES, dtype=np.uint8)[:, None]).astype(np.float32)
-    mixed = np.einsum("tgb,tgb->tb", mixer.weights @ logits, is_open)
-    buckets = (mixed + _MAP_BUCKETS // 2).clip(0, _MAP_BUCKETS - 1).astype(np.intp)
-    buckets += np.arange(len(bits))[:, None] * _MAP_BUCKETS
-    real = (gates < _GATES).astype(np.float32)
+    inputs = steps.astype(np.float32).swapaxes(0, 1)
+    is_open = (gates == np.arange(_GATES, dtype=np.uint8)[:, None, None]).astype(np.float32)
+    mixed = np.einsum("tgb,gtb->tb", mixer.weights / _STEPS_PER_LOGIT @ inputs, is_open)
+    middles = np.arange(_MAP_BUCKETS / 2, mixer.corrections.size, _MAP_BUCKETS, np.float32)
+    reach = _MAP_BUCKETS / 2 - 0.5
+    buckets = (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
+    refined = mixed + mixer.corrections.take(buckets)
     signs = (2 * bits.view(np.int8) - 1).astype(np.float32)
-    refined = (mixed + mixer.corrections.take(buckets)).clip(-20, 20)
-    surprise = 1 + np.exp(-signs * refined) * real
+    surprise = 1 + np.exp(-signs * refined) * is_open.sum(axis=0)
 
-    is_open *= (signs - np.tanh(mixed / 2))[:, None]
-    mixer.weights[:] += _MIXER_RATE / 2 * (is_open @ logits.swapaxes(1, 2))
-    errors = np.bincount(buckets.ravel(), (signs - signs / surprise).ravel(), mixer.corrections.size)
-    mixer.corrections[:] += _MAP_RATE * errors.reshape(-1, _MAP_BUCKETS)
+    errors = signs - signs / surprise
+    is_open *= errors
+    slopes = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
+    mixer.weights[:] += _MIXER_RATE / _STEPS_PER_LOGIT * slopes
+    np.add.at(mixer.corrections.reshape(-1), buckets.ravel(), _MAP_RATE * errors.ravel())
     return np.log(surprise).sum(axis=1)
 
 
-def _blocks_from(values: np.ndarray) -> np.ndarray:
-    """View per-byte values so that row ``i`` is the block that starts at byte ``i``."""
-    return sliding_window_view(np.pad(values, (0, BLOCK_BYTES)), BLOCK_BYTES)
-
-
 def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
     """Give the bits that each text costs, and each text's mixer at its end.
 
     Every text starts from the same mixer, so its cost does not depend on the texts around it.
     """
-    cells = _cells(texts, len(table).bit_length() - 1)
-    steps = [_blocks_from(table.take(each).view(np.uint64)) for each in cells]
-    gates = _blocks_from(_GATE_BY_DEPTH.take(_tokens(texts).places(), mode="clip"))
-    data = _blocks_from(texts.values)
+    steps, gates = _predictions(table, texts)
+    gates, data = (np.pad(per_byte, (0, BLOCK_BYTES)) for per_byte in (gates, texts.values))
+    steps, gates, data = (sliding_window_view(each, BLOCK_BYTES, -1) for each in (steps, gates, data))
 
     longest_first = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[longest_first], texts.lengths[longest_first]
@@ -148,7 +212,7 @@ def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.nda
             gate_per_bit = np.where(inside, gates[at], _GATES) * np.uint64(0x0101010101010101)
             nats[rows] += _read_block(
                 Mixer(mixers.weights[rows], mixers.corrections[rows]),
-                np.stack([each[at] for each in steps], axis=1).view(np.int8),
+                steps[:, at].view(np.int8),
                 gate_per_bit.view(np.uint8),
                 np.unpackbits(data[at], axis=1),
             )
