@@ -8,6 +8,7 @@ every pair of a left and a right half as a table's key: ``2 m`` halves give ``m
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 
@@ -24,6 +25,13 @@ def halves_per_side(similarity: float, miss_rate: float) -> int:
     return math.ceil(math.log(miss_rate / 2, half_differs)) if half_differs else 1
 
 
+def least_shared_halves(similarity: float, per_side: int, miss_rate: float) -> int:
+    """Give a number of halves that sets so similar fail to share at most that often."""
+    same, halves = similarity**MINHASHES_PER_HALF, 2 * per_side
+    exactly = (math.comb(halves, n) * same**n * (1 - same) ** (halves - n) for n in range(halves + 1))
+    return next(n for n, at_most in enumerate(accumulate(exactly)) if at_most > miss_rate)
+
+
 def shingle_sets(texts: Ragged, words: int) -> Ragged:
     """Give each text's different word shingles as sorted 64-bit hashes."""
     shingles = ngram_hashes(split_words(texts).hashes(), words)

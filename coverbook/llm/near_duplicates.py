@@ -46,6 +46,16 @@ class Similarity:
         if not (0 < self.percent <= 100 and self.shingle_words > 0 and 0 < self.miss_rate < 1):
             raise ValueError(f"out of range: {self}")
 
+    @property
+    def halves_per_side(self) -> int:
+        """The half keys of either collection, which spend one half of the miss rate."""
+        return minhash.halves_per_side(self.percent / 100, self.miss_rate / 2)
+
+    @property
+    def least_shared_halves(self) -> int:
+        """The half keys that a document must share with any others, which spend the rest."""
+        return minhash.least_shared_halves(self.percent / 100, self.halves_per_side, self.miss_rate / 2)
+
     def reached(self, shared: Column, one_size: Column, other_size: Column) -> Column:
         """Tell, in whole numbers, whether sets of these sizes that share so much are linked."""
         return 100 * shared >= self.percent * (one_size + other_size - shared)
@@ -53,8 +63,7 @@ class Similarity:
 
 def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Number the documents, and give each its set's size, 128-bit digest and half keys."""
-    words = similarity.shingle_words
-    per_side = minhash.halves_per_side(similarity.percent / 100, similarity.miss_rate)
+    words, per_side = similarity.shingle_words, similarity.halves_per_side
 
     def sign(column: pa.Array) -> list:
         sets = minhash.shingle_sets(Ragged.from_binary(column), words)
@@ -66,7 +75,7 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return write_and_reread(signed.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _pivot_pairs(nodes: DataFrame) -> DataFrame:
+def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each ``node`` with the pivot of each of its buckets; ``crowded`` if one held a third."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     # A half that no other node has cannot be part of a shared key, so it is not multiplied out.
@@ -80,6 +89,8 @@ def _pivot_pairs(nodes: DataFrame) -> DataFrame:
             F.collect_list(F.when(~is_left, F.col("half"))).alias("rights"),
         )
         .where((F.size("lefts") > 0) & (F.size("rights") > 0))
+        # Those that share only a line or a passage with others share too few halves.
+        .where(F.size("lefts") + F.size("rights") >= similarity.least_shared_halves)
     )
     # The pivot is the member with the most shared halves, which is the nearest to their original.
     centrality = F.size("lefts") + F.size("rights") + F.xxhash64("node") / 2.0**64
@@ -206,7 +217,7 @@ def _pairs_across_groups(sets: DataFrame, groups: DataFrame, similarity: Similar
 
 
 def _node_groups(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = write_and_reread(_pivot_pairs(nodes))
+    pairs = write_and_reread(_pivot_pairs(nodes, similarity))
     paired = nodes.join(_both_ends(pairs), "node", "left_semi")
     sets = _full_sets(texts, paired, similarity.shingle_words)
     groups = connected_components(_confirmed(pairs, sets, similarity), "node", "other")
