@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from coverbook.llm.frames import salt, unused_name
 from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.reuse import write_and_reread
+from coverbook.operators.timeline import as_of_join
 
 ACTIONS = ("block", "allow", "remove")
 """What an entry can do to its pattern. Of entries made at one instant, the first named here wins."""
@@ -89,14 +90,30 @@ def _covering_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _active_at_fetch(covered: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Join as of the fetch time. A fetch meets only its own day's intervals, under a salt."""
-    cell = ["pattern", "day", "salt"]
+    """Give each fetch, as ``entry``, the interval of each of its patterns that holds its time.
+
+    One as-of join over days finds what was in force when a day began. Another, within the day and
+    under a salt, takes it from there, so no fetch is ever paired with a pattern's whole history.
+    """
     placed = covered.withColumns({"day": F.to_date("fetch.at"), "salt": salt(covered, "fetch")})
-    on_day = F.col("day").between(F.to_date("valid_from"), F.coalesce(F.to_date("valid_to"), "day"))
-    of_cell = placed.select(cell).distinct().join(intervals, "pattern").where(on_day)
-    at = F.col("fetch.at")
-    holds = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
-    return placed.join(of_cell, cell).where(holds)
+    cells = placed.select("pattern", "day", "salt").dropna().distinct()
+    entry = F.struct("labels", "segments", "pattern", "valid_from", "valid_to", "action")
+    starting = intervals.select("pattern", F.to_date("valid_from").alias("day"), entry.alias("entry"))
+    overnight = starting.groupBy("pattern", F.date_add("day", 1).alias("day")).agg(
+        F.max("entry").alias("entry")
+    )
+    carried = as_of_join(cells.drop("salt").distinct(), overnight, key="pattern", period="day")
+    of_day = cells.join(starting.unionByName(carried.dropna()), ["pattern", "day"])
+
+    cell = F.struct("pattern", "day", "salt").alias("cell")
+    latest = as_of_join(
+        placed.select(cell, "fetch.at", "fetch"),
+        of_day.select(cell, F.col("entry.valid_from").alias("at"), "entry"),
+        key="cell",
+        period="at",
+    )
+    has_ended = (F.col("entry.valid_to") <= F.col("at")).eqNullSafe(True)
+    return latest.where(F.col("entry").isNotNull() & ~has_ended)
 
 
 def judge_captures(
@@ -114,13 +131,12 @@ def judge_captures(
     """
     intervals = write_and_reread(validity_intervals(entries))
     fetch = F.struct(F.col(url).alias("url"), F.col(fetched_at).alias("at"))
-    covered = _covering_patterns(captures.select(fetch.alias("fetch")), intervals)
-    entry = F.struct("labels", "segments", "pattern", "action", "valid_from")
+    fetches = captures.select(fetch.alias("fetch")).distinct()
+    covered = write_and_reread(_covering_patterns(fetches, intervals))
     key, rule = unused_name(), unused_name()
-    verdicts = _active_at_fetch(covered, intervals).groupBy("fetch").agg(F.max(entry)).toDF(key, rule)
-    judged = captures.withColumn(key, fetch).join(
-        broadcast_if_small(write_and_reread(verdicts)), key, "left"
-    )
+    deciding = _active_at_fetch(covered, intervals).groupBy("fetch").agg(F.max("entry"))
+    verdicts = broadcast_if_small(write_and_reread(deciding.toDF(key, rule)))
+    judged = captures.withColumn(key, fetch).join(verdicts, key, "left")
     return judged.withColumns(
         {
             "blocked": F.col(rule)["action"].eqNullSafe("block"),
