@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from coverbook.llm.arrays import Ragged, offsets_of
+from coverbook.llm.arrays import Ragged
 
 _ROTATION_STEPS = 20
 _PROBE_ROWS = 200
@@ -70,8 +70,13 @@ def fit_quantizer(sample: np.ndarray, bits: int, k: int, recall: float, seed: in
     return Quantizer(centre, projection, max(int(np.quantile(beyond_kth, recall, method="higher")), 0))
 
 
+def _grouped(keys: np.ndarray, groups: int) -> Ragged:
+    """List the positions of each key."""
+    return Ragged.from_lengths(np.argsort(keys), np.bincount(keys, minlength=groups))
+
+
 class MultiIndex:
-    """One hash table for each substring of some codes, with about one code per bucket.
+    """One hash table for each substring of some codes: of one byte, or of two if they are many.
 
     With ``m`` substrings, a code within ``m * r + a`` bits of a query is within ``r`` bits in one of
     the first ``a + 1`` substrings or within ``r - 1`` in one of the rest. So each further bit of
@@ -81,40 +86,36 @@ class MultiIndex:
     def __init__(self, codes: np.ndarray):
         self._codes = codes
         self._key_type = np.uint16 if len(codes) >= 2**15 else np.uint8
-        substrings = codes.view(self._key_type)
         keys = np.arange(np.iinfo(self._key_type).max + 1)
-        self._tables = [self._grouped(column, len(keys)) for column in substrings.T]
-        self._rings = self._grouped(np.bitwise_count(keys), 0)
-
-    @staticmethod
-    def _grouped(keys: np.ndarray, groups: int) -> Ragged:
-        return Ragged(np.argsort(keys, kind="stable"), offsets_of(np.bincount(keys, minlength=groups)))
+        substrings = codes.view(self._key_type)
+        self._first_bucket = np.arange(substrings.shape[1]) * len(keys)
+        entries = _grouped((substrings + self._first_bucket).ravel(), substrings.shape[1] * len(keys))
+        self._buckets = Ragged(entries.values // substrings.shape[1], entries.offsets)
+        self._rings = _grouped(np.bitwise_count(keys), 0)
 
-    def _probe(self, query: np.ndarray, radius: int) -> np.ndarray:
-        """Give the rows that must be checked at this radius, on top of those of smaller ones."""
-        ring, table = divmod(radius, len(self._tables))
-        buckets = self._rings[ring] ^ query.view(self._key_type)[table]
-        return self._tables[table].take(buckets).values
+    def _probe(self, query: np.ndarray, ring: int, tables: int) -> np.ndarray:
+        """Give the rows that differ in exactly ``ring`` bits of one of the first substrings."""
+        keys = query.view(self._key_type)[:tables, None] ^ self._rings[ring]
+        return self._buckets.take((keys + self._first_bucket[:tables, None]).ravel()).values
 
     def within(self, query: np.ndarray, radius: int) -> np.ndarray:
         """Give every row whose code differs from the query's in at most ``radius`` bits."""
         reached = np.zeros(len(self._codes), bool)
-        for step in range(min(radius, 64 * len(query)) + 1):
-            reached[self._probe(query, step)] = True
+        steps_left = range(min(radius, 64 * len(query)) + 1, 0, -len(self._first_bucket))
+        for ring, tables in enumerate(steps_left):
+            reached[self._probe(query, ring, tables)] = True
         rows = np.flatnonzero(reached)
         return rows[hamming_distances(self._codes[rows], query) <= radius]
 
     def nearest_distances(self, query: np.ndarray, count: int) -> np.ndarray:
-        """Give the ``count`` least Hamming distances, widening the radius until they are certain."""
-        unknown = 64 * len(query) + 1
+        """Give the ``count`` least Hamming distances, probing further until they are certain."""
+        tables, unknown = len(self._first_bucket), np.iinfo(np.int64).max
         apart = np.full(len(self._codes), unknown)
-        for first in range(0, unknown, len(self._tables)):
-            steps = range(first, min(first + len(self._tables), unknown))
+        for ring in range(len(self._rings)):
             reached = np.zeros(len(self._codes), bool)
-            for step in steps:
-                reached[self._probe(query, step)] = True
+            reached[self._probe(query, ring, tables)] = True
             rows = np.flatnonzero(reached & (apart == unknown))
             apart[rows] = hamming_distances(self._codes[rows], query)
-            if np.count_nonzero(apart <= steps[-1]) >= min(count, len(apart)):
+            if np.count_nonzero(apart < tables * (ring + 1)) >= min(count, len(apart)):
                 break
         return np.sort(apart)[:count]

@@ -110,10 +110,12 @@ def _in_cells(
     def dealt(side: DataFrame, own: str, parts: int, other: str, copies: int):
         placed = side.withColumn(own, F.pmod(F.hash("row"), F.lit(parts)))
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        return copied.groupBy("shard", "block")
+        # A stated number of tasks, or Spark would merge cells for being small in bytes.
+        return copied.repartition(2 * shards * blocks, "shard", "block").groupBy("shard", "block")
 
     shard_side = dealt(rows, "shard", shards, "block", blocks)
-    return shard_side.cogroup(dealt(queries, "block", blocks, "shard", shards)).applyInArrow(work, schema)
+    block_side = dealt(queries, "block", blocks, "shard", shards)
+    return shard_side.cogroup(block_side).applyInArrow(work, schema)
 
 
 def _nearest_codes(count: int, shard: pa.Table, block: pa.Table) -> pa.Table:
