@@ -75,11 +75,20 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return write_and_reread(signed.withColumn("row", F.monotonically_increasing_id()))
 
 
+def _shared_keys(rows: DataFrame, key: str, *others: Column) -> DataFrame:
+    """Give the keys that several rows have, with their ``count`` and other aggregates.
+
+    They are stored, because Spark splits the hot keys of a join only if it shuffles both sides.
+    """
+    counted = rows.groupBy(key).agg(F.count("*").alias("count"), *others)
+    return write_and_reread(counted.where(F.col("count") > 1))
+
+
 def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Pair each ``node`` with the pivot of each of its buckets; ``crowded`` if one held a third."""
     halves = nodes.select("node", F.explode("halves").alias("half"))
     # A half that no other node has cannot be part of a shared key, so it is not multiplied out.
-    repeated = halves.groupBy("half").count().where(F.col("count") > 1)
+    repeated = _shared_keys(halves, "half")
     is_left = F.col("half") % 2 == 0
     sides = write_and_reread(
         halves.join(repeated, "half", "left_semi")
@@ -99,14 +108,12 @@ def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("node", "centrality", "left", F.explode("rights").alias("right"))
         .select("node", "centrality", F.xxhash64("left", "right").alias("bucket"))
     )
-    buckets = members.groupBy("bucket").agg(
-        F.max_by("node", "centrality").alias("other"), F.count("*").alias("size")
-    )
+    buckets = _shared_keys(members, "bucket", F.max_by("node", "centrality").alias("other"))
     return (
-        members.join(buckets.where(F.col("size") > 1), "bucket")
+        members.join(buckets, "bucket")
         .where(F.col("node") != F.col("other"))
         .groupBy("node", "other")
-        .agg(F.bool_or(F.col("size") > 2).alias("crowded"))
+        .agg(F.bool_or(F.col("count") > 2).alias("crowded"))
     )
 
 
@@ -166,9 +173,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shingles = sets.select(
         "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
     )
-    shared = shingles.groupBy("shingle").count().where(F.col("count") > 1)
     by_rarity = (
-        shingles.join(shared, "shingle")
+        shingles.join(_shared_keys(shingles, "shingle"), "shingle")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("rarest"))
     )
@@ -184,12 +190,10 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
 def _pairs_across_groups(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Give every pair of these sets that is in two groups and that no exact bound rules out."""
     prefixes = write_and_reread(_with_group(_prefixes(sets, similarity), groups, "node", "group"))
-    contested = (
-        prefixes.groupBy("shingle", "group")
-        .count()
-        .groupBy("shingle")
-        .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
+    contested = _shared_keys(
+        prefixes.groupBy("shingle", "group").agg(F.count("*").alias("members")),
+        "shingle",
+        F.max_by("group", "members").alias("largest"),
     )
     entries = write_and_reread(
         prefixes.join(contested, "shingle").join(sets.select("node", "parity"), "node")
