@@ -18,9 +18,9 @@ _START_BITS = 30
 def local_alignments(items: Ragged, passages: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give the best score of each item within its passage, and the words from and before which.
 
-    No passage may be empty. Of equally good alignments, the one that ends first counts, and of those
-    the shortest. All passages lie side by side in one row of the table, which is filled for one item
-    word at a time; gaps along the row are a running maximum.
+    No passage may be empty. Of equally good alignments, the one that ends first counts, and of
+    those the shortest. All passages lie side by side in one row of the table, which is filled for
+    one item word at a time; gaps along the row are a running maximum.
     """
     longest_first = np.argsort(-items.lengths, kind="stable")
     items, passages = items.take(longest_first), passages.take(longest_first)

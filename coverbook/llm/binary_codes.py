@@ -52,7 +52,7 @@ def _learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarr
 
 
 def fit_quantizer(sample: np.ndarray, bits: int, k: int, recall: float, seed: int) -> Quantizer:
-    """Learn as many rotations as fill ``bits``, then the margin that gives ``recall`` on the sample."""
+    """Learn rotations to fill ``bits``, then the margin that gives ``recall`` on the sample."""
     random = np.random.default_rng(seed)
     centre = sample.mean(axis=0)
     centred = sample - centre
@@ -67,7 +67,8 @@ def fit_quantizer(sample: np.ndarray, bits: int, k: int, recall: float, seed: in
         nearest = np.argsort(euclidean_distances(sample, vector))[: k + 1]
         apart = hamming_distances(codes, code)
         beyond_kth.append(apart[nearest] - np.sort(apart)[len(nearest) - 1])
-    return Quantizer(centre, projection, max(int(np.quantile(beyond_kth, recall, method="higher")), 0))
+    margin = np.quantile(beyond_kth, recall, method="higher")
+    return Quantizer(centre, projection, max(int(margin), 0))
 
 
 def _grouped(keys: np.ndarray, groups: int) -> Ragged:
@@ -78,8 +79,8 @@ def _grouped(keys: np.ndarray, groups: int) -> Ragged:
 class MultiIndex:
     """One hash table for each substring of some codes: of one byte, or of two if they are many.
 
-    With ``m`` substrings, a code within ``m * r + a`` bits of a query is within ``r`` bits in one of
-    the first ``a + 1`` substrings or within ``r - 1`` in one of the rest. So each further bit of
+    With ``m`` substrings, a code within ``m * r + a`` bits of a query is within ``r`` bits in one
+    of the first ``a + 1`` substrings or within ``r - 1`` in one of the rest. So each further bit of
     radius takes just one more ring of buckets in one table.
     """
 
@@ -89,7 +90,8 @@ class MultiIndex:
         keys = np.arange(np.iinfo(self._key_type).max + 1)
         substrings = codes.view(self._key_type)
         self._first_bucket = np.arange(substrings.shape[1]) * len(keys)
-        entries = _grouped((substrings + self._first_bucket).ravel(), substrings.shape[1] * len(keys))
+        buckets = substrings + self._first_bucket
+        entries = _grouped(buckets.ravel(), substrings.shape[1] * len(keys))
         self._buckets = Ragged(entries.values // substrings.shape[1], entries.offsets)
         self._rings = _grouped(np.bitwise_count(keys), 0)
 

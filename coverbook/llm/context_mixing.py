@@ -100,10 +100,12 @@ def _cells(hashes: np.ndarray, data: np.ndarray, slots: int) -> np.ndarray:
 def add_counts(counts: np.ndarray, texts: Ragged, amount: int = 1) -> None:
     """Count every byte of the texts in a table of ``[slot, value of a half]``."""
     flat, tokens = counts.reshape(-1), _tokens(texts)
-    np.add.at(flat, _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(counts)), flat.dtype.type(amount))
-    times = np.repeat(amount * np.bincount(tokens.which), 2 * tokens.different.lengths)
+    running = _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(counts))
+    np.add.at(flat, running, flat.dtype.type(amount))
+    per_token = (amount * np.bincount(tokens.which)).astype(flat.dtype)
+    per_cell = np.repeat(per_token, 2 * tokens.different.lengths)
     for hashes in _word_contexts(tokens.different):
-        np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), times.astype(flat.dtype))
+        np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), per_cell)
 
 
 def bit_logits(counts: np.ndarray) -> np.ndarray:
@@ -151,7 +153,8 @@ def _recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
     votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * _STEPS_PER_LOGIT)
     until_first_one = -(bits.cumsum(axis=1) == bits).astype(np.int8)
-    return votes.view(np.uint64).take(expected) & until_first_one.view(np.uint64).take(expected ^ actual)
+    still_right = until_first_one.view(np.uint64).take(expected ^ actual)
+    return votes.view(np.uint64).take(expected) & still_right
 
 
 def _predictions(table: np.ndarray, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +200,9 @@ def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.nda
     """
     steps, gates = _predictions(table, texts)
     gates, data = (np.pad(per_byte, (0, BLOCK_BYTES)) for per_byte in (gates, texts.values))
-    steps, gates, data = (sliding_window_view(each, BLOCK_BYTES, -1) for each in (steps, gates, data))
+    steps, gates, data = (
+        sliding_window_view(per_byte, BLOCK_BYTES, axis=-1) for per_byte in (steps, gates, data)
+    )
 
     longest_first = np.argsort(-texts.lengths)
     starts, lengths = texts.starts[longest_first], texts.lengths[longest_first]

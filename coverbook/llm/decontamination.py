@@ -1,7 +1,7 @@
 """Finding the test items of a benchmark, verbatim or edited, inside training documents.
 
 1. Each item offers its rare word n-grams as *seeds*. Rarity is judged from how often the whole
-   corpus uses a seed's words, not the seed itself, so an item that leaked many times keeps its seeds.
+   corpus uses a seed's words, not the seed itself, so an item that leaked often keeps its seeds.
 2. A sieve of fixed size lets each task cut out just the passages around possible seeds.
 3. Seeds join those passages to items, and Smith-Waterman alignment scores each such pair.
 
@@ -41,8 +41,9 @@ class Matching:
     """What counts as a copy of an item. A word that matches earns 2; any edit costs 1.
 
     An alignment counts if it earns ``min_similarity`` of what the whole item would, or as much as
-    ``min_run`` matching words in a row. Its seed is a run of ``seed_words`` unedited words that is in
-    the item's rarer half, or that random words of the corpus form less often than ``rare_below``.
+    ``min_run`` matching words in a row. Its seed is a run of ``seed_words`` unedited words that is
+    in the item's rarer half, or that random words of the corpus form less often than
+    ``rare_below``.
     """
 
     min_similarity: float = 0.5
@@ -53,7 +54,8 @@ class Matching:
 
 def _word_hashes(column: pa.Array) -> Ragged:
     """Give each text's words, ignoring case, punctuation and spacing."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(column.cast(pa.string())), _WIDE_PUNCTUATION, " ")
+    lower_case = pc.utf8_lower(column.cast(pa.string()))
+    plain = pc.replace_substring_regex(lower_case, _WIDE_PUNCTUATION, " ")
     return split_words(Ragged.from_binary(plain), LETTERS_AND_DIGITS).hashes()
 
 
@@ -62,7 +64,7 @@ def _signed(hashes: Ragged) -> pa.Array:
 
 
 def _sieve(rows: DataFrame, key: str, level: Column) -> Broadcast:
-    """Build a Bloom filter of bytes, in which a key finds at least its level and others mostly 0."""
+    """Build a Bloom filter of bytes: a key finds at least its level there, and others mostly 0."""
     slots = F.array(F.shiftrightunsigned(key, 64 - _SIEVE_BITS), F.pmod(key, F.lit(2**_SIEVE_BITS)))
     marks = rows.select(F.explode(slots).alias("slot"), level.cast("byte").alias("level"))
     filled = marks.groupBy(F.col("slot").cast("int")).agg(F.max("level")).toArrow()
@@ -87,7 +89,8 @@ def _items(benchmark: DataFrame, text: str, seed_words: int) -> DataFrame:
         return [_signed(words), _signed(ngram_hashes(words, seed_words))]
 
     different = benchmark.select("item_id", utf8(text).alias("text")).distinct()
-    items = annotate(different, "words array<long>, grams array<long>", lambda: split, F.col("text"))
+    schema = "words array<long>, grams array<long>"
+    items = annotate(different, schema, lambda: split, F.col("text"))
     long_enough = items.where(F.size("words") >= seed_words).drop("text")
     return write_and_reread(long_enough.withColumn("item", F.monotonically_increasing_id()))
 
@@ -98,7 +101,8 @@ def _count_words(sieve: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
     for batch in sliced(batches):
         words = _word_hashes(batch["text"]).values
         at, _ = _sift(sieve, words)
-        wanted = pa.table(pa.array(words[at].view(np.int64)).value_counts().flatten(), counts.column_names)
+        tally = pa.array(words[at].view(np.int64)).value_counts()
+        wanted = pa.table(tally.flatten(), counts.column_names)
         others = pa.table({"word": [None], "count": [len(words) - len(at)]}, schema=counts.schema)
         by_word = pa.concat_tables([counts, wanted, others]).group_by("word", use_threads=False)
         counts = by_word.aggregate([("count", "sum")]).rename_columns(counts.column_names)
@@ -107,11 +111,11 @@ def _count_words(sieve: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterato
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Give ``item``, its ``length`` and each ``seed`` of it."""
-    places = items.select(
-        "item",
-        F.size("words").alias("length"),
-        F.posexplode(F.arrays_zip("words", "grams")).alias("place", "at"),
-    ).select("item", "length", "place", F.col("at.words").alias("word"), F.col("at.grams").alias("seed"))
+    places = (
+        items.withColumn("length", F.size("words"))
+        .select("item", "length", F.posexplode(F.arrays_zip("words", "grams")).alias("place", "at"))
+        .withColumns({"word": F.col("at.words"), "seed": F.col("at.grams")})
+    )
     count = partial(_count_words, _sieve(places, "word", F.lit(1)))
     counts = texts.select("text").mapInArrow(count, "word long, count long")
     counts = write_and_reread(counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -135,7 +139,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
 def _passages(
     sieve: Broadcast, seed_words: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut out the words within ``2**level`` of each possible seed, merging stretches that overlap."""
+    """Cut out the words within ``2**level`` of each possible seed, merging any overlaps."""
     for batch in sliced(batches):
         words = _word_hashes(batch["text"])
         grams = ngram_hashes(words, seed_words)
@@ -161,7 +165,8 @@ def _passages(
 
 
 def _align(passages: pa.Array, items: pa.Array) -> tuple[np.ndarray, ...]:
-    return alignment.local_alignments(Ragged.from_list(items), Ragged.from_binary(passages, np.int64))
+    words = Ragged.from_binary(passages, np.int64)
+    return alignment.local_alignments(Ragged.from_list(items), words)
 
 
 def _copies(
@@ -215,12 +220,13 @@ def find_contamination(
     text: str = "text",
     item_text: str = "text",
 ) -> DataFrame:
-    """Give each ``doc_id`` and ``item_id`` of which the document holds a copy; clean ones have no row.
+    """Give each ``doc_id`` and ``item_id`` of which the document holds a copy.
 
-    The row describes the best alignment, the earliest if several tie: its ``score``, the share of a
-    perfect score as ``similarity``, and the document's words from ``start_word`` to before
-    ``end_word``. Words are runs of letters and digits in any case. A null text matches nothing, nor
-    does an item shorter than a seed. Rows that repeat an id, null included, are reported once.
+    Clean documents have no row. A row describes the best alignment, the earliest if several tie:
+    its ``score``, the share of a perfect score as ``similarity``, and the document's words from
+    ``start_word`` to before ``end_word``. Words are runs of letters and digits in any case. A null
+    text matches nothing, nor does an item shorter than a seed. Rows that repeat an id, null
+    included, are reported once.
     """
     copies = _copies(docs, benchmark, matching, text, item_text)
     found = F.struct("score", "similarity", "start_word", "end_word")

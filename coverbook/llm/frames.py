@@ -89,7 +89,7 @@ def annotate(
 
 
 def salt(rows: DataFrame, *spread_by: str) -> Column:
-    """Deal rows out by a hash, which a task that is run again repeats, to the shuffle partitions."""
+    """Give one of as many salts as there are partitions; a task that is run again repeats it."""
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*spread_by), F.lit(salts))
 
@@ -110,6 +110,6 @@ def salted_lookup(
 def filter_by(
     docs: DataFrame, text: str, measure: Callable[[DataFrame], DataFrame], condition: Column
 ) -> DataFrame:
-    """Keep rows, unchanged, by a condition on the columns that ``measure`` derives from ``text``."""
+    """Keep rows, unchanged, by a condition on what ``measure`` derives from ``text``."""
     wrapped = docs.select(F.col(text).alias("text"), F.struct("*").alias("row"))
     return measure(wrapped).where(condition).select("row.*")

@@ -96,7 +96,7 @@ class PieceVocabulary:
 def _filter_forward(
     runs: Ragged, edges: np.ndarray, log_weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Give each run's log total weight, and per byte the distribution of the last piece's length."""
+    """Give each run's log total weight, and per byte the odds of the last piece's lengths."""
     log_totals = np.zeros(len(runs.values))
     cumulative = np.ones((len(edges), len(runs.values)), np.float32)
     at, ends, place = runs.starts, runs.offsets[1:], 0

@@ -28,7 +28,9 @@ def halves_per_side(similarity: float, miss_rate: float) -> int:
 def least_shared_halves(similarity: float, per_side: int, miss_rate: float) -> int:
     """Give a number of halves that sets so similar fail to share at most that often."""
     same, halves = similarity**MINHASHES_PER_HALF, 2 * per_side
-    exactly = (math.comb(halves, n) * same**n * (1 - same) ** (halves - n) for n in range(halves + 1))
+    exactly = (
+        math.comb(halves, n) * same**n * (1 - same) ** (halves - n) for n in range(halves + 1)
+    )
     return next(n for n, at_most in enumerate(accumulate(exactly)) if at_most > miss_rate)
 
 
@@ -37,7 +39,8 @@ def shingle_sets(texts: Ragged, words: int) -> Ragged:
     shingles = ngram_hashes(split_words(texts).hashes(), words)
     for row in shingles:
         row.sort()
-    return shingles.where((shingles.values != np.roll(shingles.values, 1)) | (shingles.places() == 0))
+    differs = shingles.values != np.roll(shingles.values, 1)
+    return shingles.where(differs | (shingles.places() == 0))
 
 
 def half_keys(sets: Ragged, per_side: int) -> np.ndarray:

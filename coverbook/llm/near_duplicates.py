@@ -54,7 +54,8 @@ class Similarity:
     @property
     def least_shared_halves(self) -> int:
         """The half keys that a document must share with any others, which spend the rest."""
-        return minhash.least_shared_halves(self.percent / 100, self.halves_per_side, self.miss_rate / 2)
+        per_side = self.halves_per_side
+        return minhash.least_shared_halves(self.percent / 100, per_side, self.miss_rate / 2)
 
     def reached(self, shared: Column, one_size: Column, other_size: Column) -> Column:
         """Tell, in whole numbers, whether sets of these sizes that share so much are linked."""
@@ -68,7 +69,8 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(column: pa.Array) -> list:
         sets = minhash.shingle_sets(Ragged.from_binary(column), words)
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        return [sets.lengths, digests, Ragged.from_matrix(minhash.half_keys(sets, per_side)).to_list()]
+        halves = Ragged.from_matrix(minhash.half_keys(sets, per_side))
+        return [sets.lengths, digests, halves.to_list()]
 
     schema = "n_shingles long, digest binary, halves array<long>"
     signed = annotate(texts, schema, lambda: sign, F.col("text")).drop("text")
@@ -104,8 +106,9 @@ def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     # The pivot is the member with the most shared halves, which is the nearest to their original.
     centrality = F.size("lefts") + F.size("rights") + F.xxhash64("node") / 2.0**64
     members = (
-        sides.select("node", centrality.alias("centrality"), "rights", F.explode("lefts").alias("left"))
-        .select("node", "centrality", "left", F.explode("rights").alias("right"))
+        sides.withColumn("centrality", centrality)
+        .withColumn("left", F.explode("lefts"))
+        .withColumn("right", F.explode("rights"))
         .select("node", "centrality", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = _shared_keys(members, "bucket", F.max_by("node", "centrality").alias("other"))
@@ -132,7 +135,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     wanted = broadcast_if_small(write_and_reread(nodes.select("identity", "node")))
     own_texts = texts.join(wanted, "identity").select("node", "text").distinct()
     schema = "shingles array<long>, parity array<long>"
-    return write_and_reread(annotate(own_texts, schema, lambda: shingle, F.col("text")).drop("text"))
+    shingled = annotate(own_texts, schema, lambda: shingle, F.col("text"))
+    return write_and_reread(shingled.drop("text"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,18 +174,16 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that only one set has use up its prefix without a row, which is why neither a passage
     that many documents quote nor an original that many copy loosely gives any candidates.
     """
-    shingles = sets.select(
-        "node", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
-    )
+    sized = sets.withColumn("size", F.size("shingles").cast("long"))
+    shingles = sized.select("node", "size", F.explode("shingles").alias("shingle"))
     by_rarity = (
         shingles.join(_shared_keys(shingles, "shingle"), "shingle")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("rarest"))
     )
-    listed = by_rarity.select(
-        "node", "size", F.size("rarest").alias("shared"), F.posexplode("rarest").alias("at", "shingle")
-    )
-    room = (F.col("shared") - F.col("at")).cast("long")
+    counted = by_rarity.withColumn("shared", F.size("rarest").cast("long"))
+    listed = counted.select("node", "size", "shared", F.posexplode("rarest").alias("at", "shingle"))
+    room = F.col("shared") - F.col("at")
     return listed.where(similarity.reached(room, F.col("size"), room)).select(
         "shingle", "node", "size", room.alias("room")
     )
@@ -260,10 +262,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Give every row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the least id that any chain of links reaches, and ``kept`` says that it is the
-    row's own. A text with fewer words than a shingle is one shingle; a null or wordless one has none
-    and is linked with nothing. Rows that repeat an id are grouped each by its own text. A null id
-    counts as the least.
+    ``component_id`` is the least id that any chain of links reaches, and ``kept`` says that it is
+    the row's own. A text with fewer words than a shingle is one shingle; a null or wordless one has
+    none and is linked with nothing. Rows that repeat an id are grouped each by its own text. A null
+    id counts as the least.
     """
     return _grouped(docs, text, similarity).select(
         "identity.doc_id",
@@ -290,5 +292,8 @@ def drop_near_duplicates(
     exceptions = write_and_reread(exceptions.select(F.col("identity").alias(key), "kept"))
     keyed = docs.withColumn(key, identity(text))
     single = keyed.join(broadcast_if_small(exceptions.select(key)), key, "left_anti")
-    repeated = keyed.join(broadcast_if_small(exceptions.where("kept").select(key)), key, "left_semi")
+    repeats = exceptions.where("kept").select(key)
+    if repeats.isEmpty():
+        return single.drop(key)
+    repeated = keyed.join(broadcast_if_small(repeats), key, "left_semi")
     return single.union(repeated.dropDuplicates([key])).drop(key)

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by multi-index hashing, reranked on the original vectors.
 
 Indexed rows are dealt by a hash into shards of bounded size, so a vector with many copies is spread
-like any other, and queries are dealt into blocks. A task searches one shard for one block. The first
-pass moves only codes and finds each query's radius over the whole index; the second retrieves every
-code within it and measures those rows exactly. The answer does not depend on the sharding.
+like any other, and queries are dealt into blocks. A task searches one shard for one block. The
+first pass moves only codes and finds each query's radius over the whole index; the second retrieves
+every code within it and measures those rows exactly. The answer does not depend on the sharding.
 """
 
 from __future__ import annotations
@@ -78,10 +78,10 @@ def build_index(
 ) -> VectorIndex:
     """Give every row a code of ``bits`` bits, a multiple of 64.
 
-    The rotations, and the search margin that finds ``tuning_recall`` of the ``tuning_k`` nearest, are
-    learnt on at most ``sample_rows`` different vectors that a hash picks. Rows take no part if their
-    ``vec_id`` is null, or their vector is null, zero, not of the commonest length, or holds a null or
-    non-finite component.
+    The rotations, and the search margin that finds ``tuning_recall`` of the ``tuning_k`` nearest,
+    are learnt on at most ``sample_rows`` different vectors that a hash picks. Rows take no part if
+    their ``vec_id`` is null, or their vector is null, zero, not of the commonest length, or holds a
+    null or non-finite component.
     """
     if bits <= 0 or bits % 64:
         raise ValueError("bits must be a positive multiple of 64")
@@ -124,7 +124,8 @@ def _nearest_codes(count: int, shard: pa.Table, block: pa.Table) -> pa.Table:
         codes = MultiIndex(_matrix(shard["code"]).view(np.uint64))
         for row, query in zip(apart, _matrix(block["code"]).view(np.uint64)):
             row[:] = codes.nearest_distances(query, count)
-    return pa.table({"row": np.repeat(block["row"].to_numpy(), apart.shape[1]), "bits": apart.ravel()})
+    queries = np.repeat(block["row"].to_numpy(), apart.shape[1])
+    return pa.table({"row": queries, "bits": apart.ravel()})
 
 
 def _within_radius(shard: pa.Table, block: pa.Table) -> Iterable[np.ndarray]:
@@ -165,22 +166,23 @@ def _ranked(index: VectorIndex, queries: DataFrame, k: int, retrieve: Callable)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int = 10, vector: str = "embedding") -> DataFrame:
+def search(
+    index: VectorIndex, queries: DataFrame, k: int = 10, vector: str = "embedding"
+) -> DataFrame:
     """Give each query's ``k`` nearest rows found, or all rows if there are fewer.
 
-    The columns are ``query_id`` (the query's ``vec_id``), ``rank`` from 1, ``vec_id``, and ``score``,
-    the Euclidean distance in double precision. Ties go to the smaller id. Rows with the query's own
-    id are left out. Queries that the index would not take have no rows, and a repeated query or
-    indexed row counts each time.
+    The columns are ``query_id`` (the query's ``vec_id``), ``rank`` from 1, ``vec_id``, and
+    ``score``, the Euclidean distance in double precision. Ties go to the smaller id. Rows with the
+    query's own id are left out. Queries that the index would not take have no rows, and a repeated
+    query or indexed row counts each time.
     """
     if index.quantizer is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
     coded = _coded(_usable(queries, vector), index.quantizer)
     # One more than k, as the query's own row may be among them.
     nearest_codes = partial(_nearest_codes, k + 1)
-    apart = _in_cells(
-        index, index.rows.select("row", "code"), coded.select("row", "code"), nearest_codes, "row long, bits long"
-    )
+    only_codes = (side.select("row", "code") for side in (index.rows, coded))
+    apart = _in_cells(index, *only_codes, nearest_codes, "row long, bits long")
     nearest = top_per_group(apart, ["row"], [F.col("bits")], k + 1)
     radii = nearest.groupBy("row").agg((F.max("bits") + index.quantizer.margin).alias("radius"))
     return _ranked(index, write_and_reread(coded.join(radii, "row")), k, _within_radius)
@@ -189,7 +191,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10, vector: str = "e
 def exact_search(
     index: VectorIndex, queries: DataFrame, k: int = 10, vector: str = "embedding"
 ) -> DataFrame:
-    """Like :func:`search`, but by brute force over every row, to measure recall on a few queries."""
+    """Like :func:`search`, but by brute force, to measure recall on a few queries."""
     if index.quantizer is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
     return _ranked(index, _coded(_usable(queries, vector), index.quantizer), k, _every_row)
@@ -198,5 +200,5 @@ def exact_search(
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """Give the share of the exact neighbours that were found; 1 if there are none."""
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
-    share = exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit"))).first()[0]
-    return 1.0 if share is None else share
+    marked = exact.join(hits, ["query_id", "vec_id"], "left")
+    return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]

@@ -79,11 +79,14 @@ def sample_pieces(
     return annotate(docs, schema, lambda: sample, utf8(text), row_seed)
 
 
-def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary, ids: str = "piece_ids") -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, vocabulary: PieceVocabulary, ids: str = "piece_ids"
+) -> DataFrame:
     """Add the text that the ids spell as ``decoded``, which undoes :func:`sample_pieces` exactly.
 
-    A null array is empty. Ids that are null, unknown or control pieces spell nothing, and bytes that
-    are not UTF-8 become U+FFFD. All rows and other columns stay; a column of that name is replaced.
+    A null array is empty. Ids that are null, unknown or control pieces spell nothing, and bytes
+    that are not UTF-8 become U+FFFD. All rows and other columns stay; a column of that name is
+    replaced.
     """
 
     def decode(column: pa.Array) -> tuple[pa.Array]:

@@ -43,7 +43,7 @@ def join_fields(docs: DataFrame, fields: Sequence[str], separator: str = "\n") -
 def _allocate(
     token_start: np.ndarray, token_end: np.ndarray, start: np.ndarray, end: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Join sorted token spans to any section spans; count the tokens won, and those sticking out."""
+    """Join sorted token spans to any section spans; count the tokens won and those crossing."""
     first = np.searchsorted(token_end, start, "right")
     touching = np.where(start < end, np.searchsorted(token_start, end) - first, 0)
     token, section = ranges(first, touching), np.repeat(np.arange(len(start)), touching)
@@ -106,8 +106,9 @@ def section_token_counts(
     that overlap, go to the one listed first. ``n_crossing`` counts a section's partly held tokens.
 
     Spans are clipped to the text, and one that is reversed or has a null bound holds nothing.
-    Tokens outside all sections are counted in a row whose ``section_no`` is null; a document without
-    sections, as one with a null or empty text is, has just that row. Repeated rows stay repeated.
+    Tokens outside all sections are counted in a row whose ``section_no`` is null; a document
+    without sections, as one with a null or empty text is, has just that row. Repeated rows stay
+    repeated.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
@@ -116,8 +117,8 @@ def section_token_counts(
     if sections:
         names = F.transform(sections, lambda span: span["name"].cast("string"))
         bounds = [
-            F.transform(sections, lambda span: F.coalesce(span["start"], F.lit(2**62))).alias("lows"),
-            F.transform(sections, lambda span: F.coalesce(span["end"], F.lit(0))).alias("highs"),
+            F.transform(sections, lambda span: F.nvl(span["start"], F.lit(2**62))).alias("starts"),
+            F.transform(sections, lambda span: F.nvl(span["end"], F.lit(0))).alias("ends"),
         ]
     inputs = docs.select(
         "doc_id", F.coalesce(names, F.array()).alias("section"), utf8(text).alias("text"), *bounds

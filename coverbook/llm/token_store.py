@@ -56,7 +56,8 @@ def _write_shards(
     def tokenized() -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, max(shard_tokens // 4, 1)):
             ids = encoder().encode(Ragged.from_binary(batch["text"]))
-            ended = Ragged.from_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+            with_ends = np.insert(ids.values, ids.offsets[1:], end_id)
+            ended = Ragged.from_lengths(with_ends, ids.lengths + 1)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended.to_binary()})
 
     filesystem, location = locate(f"{folder}/shards")
@@ -82,9 +83,9 @@ def write_token_store(
     """Encode every whole text, end it with ``end_id``, and store all in order of ``doc_id``.
 
     ``folder`` must be on storage that all executors share and must not hold a store yet. A file is
-    closed once it has ``shard_tokens`` tokens, at the end of a document. A null text is empty, so it
-    is just the end id. Null ids come first, rows of one id are ordered by text, and repeated rows are
-    all stored. No documents give an empty store.
+    closed once it has ``shard_tokens`` tokens, at the end of a document. A null text is empty, so
+    it is just the end id. Null ids come first, rows of one id are ordered by text, and repeated
+    rows are all stored. No documents give an empty store.
     """
     store = Folder(docs.sparkSession, folder)
     if store.has("manifest"):
@@ -99,7 +100,8 @@ def write_token_store(
     )
     placed = running_totals(write_and_reread(files), [], [F.col("file")], tokens=F.col("n_tokens"))
     start = (F.col("running_tokens") - F.col("n_tokens")).alias("start")
-    placed.select("file", start, "n_tokens", "n_docs", "n_bytes").write.parquet(f"{folder}/manifest")
+    manifest = placed.select("file", start, "n_tokens", "n_docs", "n_bytes")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,10 +159,11 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     files = read_manifest(spark, folder).withColumn("bucket", F.explode(buckets))
     wanted = positions.select(F.col("position").cast("long")).distinct()
     wanted = wanted.withColumn("bucket", F.floor(F.col("position") / _POSITIONS_PER_BUCKET))
+    read = partial(_read_tokens, Folder(spark, folder).uri)
     return (
         salted_lookup(wanted, files, "bucket", "position")
         .where(F.col("position").between(first, last))
         .select("file", "position", (F.col("position") - first).alias("place"))
         .sortWithinPartitions("position")
-        .mapInArrow(partial(_read_tokens, Folder(spark, folder).uri), "position long, token_id long")
+        .mapInArrow(read, "position long, token_id long")
     )

@@ -16,10 +16,10 @@ from coverbook.operators.reuse import write_and_reread
 from coverbook.operators.timeline import as_of_join
 
 ACTIONS = ("block", "allow", "remove")
-"""What an entry can do to its pattern. Of entries made at one instant, the first named here wins."""
+"""What an entry can do to its pattern. Of entries at one instant, the first named here wins."""
 
 # Scheme, user and port are optional. The groups are the host and the path.
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
 
 def _labels(url: Column) -> Column:
@@ -37,11 +37,11 @@ def _pattern(labels: Column, segments: Column) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn entries (``pattern``, ``action``, ``effective_at``) into the times at which they hold.
 
-    A pattern is a domain, which covers its subdomains, and optionally a path, which covers the paths
-    below it. The result has ``pattern`` in a normal form, its numbers of ``labels`` and ``segments``,
-    ``action``, ``valid_from``, and ``valid_to``, which is left out and is null while the entry holds.
-    A ``remove`` only ends an interval. Entries without a host, a time or a known action are ignored,
-    and repeated ones count once.
+    A pattern is a domain, which covers its subdomains, and optionally a path, which covers the
+    paths below it. The result has ``pattern`` in a normal form, its numbers of ``labels`` and
+    ``segments``, ``action``, ``valid_from``, and ``valid_to``, which is left out and is null while
+    the entry holds. A ``remove`` only ends an interval. Entries without a host, a time or a known
+    action are ignored, and repeated ones count once.
     """
     labels, segments = _labels(F.col("pattern")), _segments(F.col("pattern"))
     known = F.array(*map(F.lit, ACTIONS))
@@ -98,7 +98,9 @@ def _active_at_fetch(covered: DataFrame, intervals: DataFrame) -> DataFrame:
     placed = covered.withColumns({"day": F.to_date("fetch.at"), "salt": salt(covered, "fetch")})
     cells = placed.select("pattern", "day", "salt").dropna().distinct()
     entry = F.struct("labels", "segments", "pattern", "valid_from", "valid_to", "action")
-    starting = intervals.select("pattern", F.to_date("valid_from").alias("day"), entry.alias("entry"))
+    starting = intervals.select(
+        "pattern", F.to_date("valid_from").alias("day"), entry.alias("entry")
+    )
     overnight = starting.groupBy("pattern", F.date_add("day", 1).alias("day")).agg(
         F.max("entry").alias("entry")
     )
@@ -123,8 +125,8 @@ def judge_captures(
 
     Of the entries that cover a URL at its fetch time, the one with the longest domain decides, then
     the one with the longest path, so an ``allow`` can exempt part of a blocked site. Hosts match in
-    any case and paths exactly; scheme, user, port, query and fragment play no part. Both tables must
-    use the same kind of timestamp.
+    any case and paths exactly; scheme, user, port, query and fragment play no part. Both tables
+    must use the same kind of timestamp.
 
     A capture that no entry covers, or that lacks a host or a time, is not blocked and has no rule.
     All rows and other columns stay, and columns of these four names are replaced.
