@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit to train on.
 
-The cheap filters come first, so that deduplication sees less, and the copy that it keeps is one that
-has passed them. Each stage is written to the shared folder before the next starts, so a lost
-executor costs no more than its own tasks.
+The filters that need no shuffle come first, so that deduplication sees less, and the copy that it
+keeps is one that has passed them. Each stage is written to the shared folder before the next
+starts, so a lost executor costs no more than its own tasks.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_pieces`` and sampled ``piece_ids``; a null text has none."""
-    sampled = pieces.sample_pieces(docs, pieces.load_vocabulary(tokenizer_file(jobs.SENTENCEPIECE_FILE)))
+    vocabulary = pieces.load_vocabulary(tokenizer_file(jobs.SENTENCEPIECE_FILE))
+    sampled = pieces.sample_pieces(docs, vocabulary)
     return sampled.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
 
 
