@@ -2,10 +2,10 @@
 
 1. Documents with equal shingle sets become one *node*, so exact copies cost nothing further.
 2. Tensored MinHash keys (:mod:`.minhash`) put nodes into buckets.
-3. Each member of a bucket is compared, on the full sets, with one pivot and not with all the
-   others. The confirmed links give a first grouping, which settles most buckets.
-4. Where a bucket's members are still in different groups, two of them may be linked though
-   neither is linked to the pivot. An exact prefix-filter join over just those nodes finds every
+3. Each bucket has a pivot. A node is compared, on the full sets, with the pivot that it meets most
+   often. The confirmed links give a first grouping, which settles most buckets.
+4. Where a bucket's members are still in different groups, two that were not compared may be
+   linked. An exact prefix-filter join over just the nodes of those buckets finds and confirms every
    such link (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 
 No bucket is capped or gathered in one task, and no pair within a settled group is ever formed.
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coverbook.llm import minhash
@@ -87,7 +87,11 @@ def _shared_keys(rows: DataFrame, key: str, *others: Column) -> DataFrame:
 
 
 def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each ``node`` with the pivot of each of its buckets; ``crowded`` if one held a third."""
+    """Pair each ``node`` with the pivot, or ``other``, of each of its buckets.
+
+    A pair is ``crowded`` if one of its buckets held a third node, and the node's ``likeliest`` if
+    it met in the most buckets. A node has no more pairs than there are tables.
+    """
     halves = nodes.select("node", F.explode("halves").alias("half"))
     # A half that no other node has cannot be part of a shared key, so it is not multiplied out.
     repeated = _shared_keys(halves, "half")
@@ -112,11 +116,13 @@ def _pivot_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("node", "centrality", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = _shared_keys(members, "bucket", F.max_by("node", "centrality").alias("other"))
+    by_tables = Window.partitionBy("node").orderBy(F.desc("tables"), "other")
     return (
         members.join(buckets, "bucket")
         .where(F.col("node") != F.col("other"))
         .groupBy("node", "other")
-        .agg(F.bool_or(F.col("count") > 2).alias("crowded"))
+        .agg(F.bool_or(F.col("count") > 2).alias("crowded"), F.count("*").alias("tables"))
+        .withColumn("likeliest", F.row_number().over(by_tables) == 1)
     )
 
 
@@ -160,11 +166,11 @@ def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> Dat
 
 
 def _unsettled_nodes(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give all nodes of the crowded buckets of each pivot whose members are not in one group."""
-    crowded = pairs.where("crowded")
-    labelled = _with_group(_with_group(crowded, groups, "node", "own"), groups, "other", "pivots")
+    """Give all nodes around each pivot whose buckets span groups and hold pairs not yet tried."""
+    untried = pairs.where(F.col("crowded") | ~F.col("likeliest"))
+    labelled = _with_group(_with_group(untried, groups, "node", "own"), groups, "other", "pivots")
     pivots = labelled.where(F.col("own") != F.col("pivots")).select("other").distinct()
-    return _both_ends(crowded.join(pivots, "other", "left_semi"))
+    return _both_ends(untried.join(write_and_reread(pivots), "other", "left_semi"))
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,7 +232,8 @@ def _node_groups(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     pairs = write_and_reread(_pivot_pairs(nodes, similarity))
     paired = nodes.join(_both_ends(pairs), "node", "left_semi")
     sets = _full_sets(texts, paired, similarity.shingle_words)
-    groups = connected_components(_confirmed(pairs, sets, similarity), "node", "other")
+    links = _confirmed(pairs.where("likeliest"), sets, similarity)
+    groups = connected_components(links, "node", "other")
 
     unsettled = broadcast_if_small(write_and_reread(_unsettled_nodes(pairs, groups)))
     doubtful = _pairs_across_groups(sets.join(unsettled, "node", "left_semi"), groups, similarity)
