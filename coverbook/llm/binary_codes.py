@@ -54,7 +54,7 @@ def _learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarr
 def fit_quantizer(sample: np.ndarray, bits: int, k: int, recall: float, seed: int) -> Quantizer:
     """Learn rotations to fill ``bits``, then the margin that gives ``recall`` on the sample."""
     random = np.random.default_rng(seed)
-    centre = sample.mean(axis=0)
+    centre = np.median(sample, axis=0)
     centred = sample - centre
     principal = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -bits:]
     points = centred @ principal

@@ -10,7 +10,6 @@ The corpus is read twice and never shuffled, and the benchmark may be of any siz
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -26,7 +25,7 @@ from coverbook.llm import alignment
 from coverbook.llm.arrays import Ragged, ranges
 from coverbook.llm.frames import annotate, identity, sliced, unused_name, utf8
 from coverbook.llm.words import LETTERS_AND_DIGITS, ngram_hashes, split_words
-from coverbook.operators.joins import broadcast_if_small
+from coverbook.operators.joins import broadcast_if_small, with_group_aggregates
 from coverbook.operators.reuse import write_and_reread
 
 _SIEVE_BITS = 24
@@ -41,16 +40,24 @@ class Matching:
     """What counts as a copy of an item. A word that matches earns 2; any edit costs 1.
 
     An alignment counts if it earns ``min_similarity`` of what the whole item would, or as much as
-    ``min_run`` matching words in a row. Its seed is a run of ``seed_words`` unedited words that is
-    in the item's rarer half, or that random words of the corpus form less often than
-    ``rare_below``.
+    ``min_run`` matching words. It must be worth ``short_item`` words, or all of a shorter item.
+
+    It is found through a seed: ``seed_words`` unedited words in a row that are rare. A seed's cost
+    is the chance that random words of the corpus form it, times the items that have it. It is rare
+    if that is under ``rare_below``, or if it is among the cheaper half of its item's seeds.
     """
 
     min_similarity: float = 0.5
     min_run: int = 13
+    short_item: int = 6
     seed_words: int = 3
     rare_below: float = 1e-6
 
+    def least_score(self, item_words: Column) -> Column:
+        """Give what an alignment with an item of this length must earn."""
+        share = F.greatest(item_words * self.min_similarity, F.lit(self.short_item))
+        return alignment.MATCH * F.least(item_words, share, F.lit(self.min_run))
+
 
 def _word_hashes(column: pa.Array) -> Ragged:
     """Give each text's words, ignoring case, punctuation and spacing."""
@@ -123,17 +130,20 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
 
     log_frequency = F.log((F.zeroifnull("count") + 1) / (corpus_words + 1))
     in_seed = Window.partitionBy("item").orderBy("place").rowsBetween(0, matching.seed_words - 1)
-    by_rarity = Window.partitionBy("item").orderBy("log_chance")
-    return (
+    grams = write_and_reread(
         places.join(counts, "word", "left")
         .withColumn("log_chance", F.sum(log_frequency).over(in_seed))
         .withColumn("can_occur", F.bool_and(F.col("count").isNotNull()).over(in_seed))
         .where(F.col("seed").isNotNull() & F.col("can_occur"))
-        .withColumn("rank", F.percent_rank().over(by_rarity))
-        .where((F.col("log_chance") < math.log(matching.rare_below)) | (F.col("rank") <= 0.5))
-        .select("seed", "item", "length")
+        .select("seed", "item", "length", "log_chance")
         .distinct()
     )
+    shared = with_group_aggregates(grams, ["seed"], ["item"], F.sum, items=F.lit(1))
+    cost = F.exp("log_chance") * F.col("items")
+    by_cost = Window.partitionBy("item").orderBy(cost)
+    ranked = shared.withColumn("rank", F.percent_rank().over(by_cost))
+    is_rare = (cost < matching.rare_below) | (F.col("rank") <= 0.5)
+    return ranked.where(is_rare).select("seed", "item", "length")
 
 
 def _passages(
@@ -200,8 +210,7 @@ def _copies(
         F.col("words"),
     )
     similarity = F.col("score") / (alignment.MATCH * F.size("words"))
-    long_run = F.col("score") >= alignment.MATCH * matching.min_run
-    return aligned.where((similarity >= matching.min_similarity) | long_run).select(
+    return aligned.where(F.col("score") >= matching.least_score(F.size("words"))).select(
         "doc_id",
         "text_hash",
         "item_id",

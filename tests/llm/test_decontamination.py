@@ -65,6 +65,15 @@ def test_an_item_that_leaked_everywhere_keeps_its_seeds(spark):
     assert find_contamination(docs, benchmark(spark, [(1, " ".join(item))])).count() == 3000
 
 
+def test_a_template_of_many_items_or_half_a_short_item_is_no_leak(spark):
+    template = prose(0, 14)
+    items = [(n, f"{template} {prose(n, 30)}") for n in range(1, 200)] + [(0, prose(500, 6))]
+    scattered = " ".join(reversed(" ".join(text for _, text in items).split()))
+    docs = [(1, template), (2, prose(500, 4)), (3, scattered), (4, items[6][1])]
+    found = find_contamination(frame(spark, docs), benchmark(spark, items))
+    assert rows(found.select("doc_id", "item_id")) == [(4, 7)]
+
+
 def test_the_sample_s_leaks_are_exactly_its_verbatim_copies(spark, sample_dir, sample_texts):
     def plain(text):
         return f" {' '.join(re.findall(r'\w+', text.lower()))} "
