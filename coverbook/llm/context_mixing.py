@@ -23,12 +23,17 @@ from coverbook.llm.words import Words
 
 BLOCK_BYTES = 128
 
+# Once a mixer has settled on a text, it is updated after longer blocks.
+_SETTLED_AFTER = 4096
+_LONG_BLOCK = 1024
+
 # The bytes of context within the word, and across words.
 _WORD_ORDER = 3
 _RUNNING_ORDER = 4
 _PREDICTORS = 4
 _GATE_BY_DEPTH = np.array([0, 1, 1, 1, 1, 2], np.uint8)
 _GATES = 3
+_IN_EVERY_BYTE = np.uint64(0x0101010101010101)
 _RECALL_LOGIT = 4
 _PRIOR = 0.04
 _STEPS_PER_LOGIT = 12
@@ -161,7 +166,7 @@ def _predictions(table: np.ndarray, texts: Ragged) -> tuple[np.ndarray, np.ndarr
     """Give eight logits per predictor and byte, packed in a word, and each byte's gate."""
     tokens, size = _tokens(texts), len(texts.values)
     spelling_at = ranges(tokens.different.starts[tokens.which], tokens.in_order.lengths)
-    steps = np.zeros((_PREDICTORS, size + BLOCK_BYTES), np.uint64)
+    steps = np.zeros((_PREDICTORS, size + _LONG_BLOCK), np.uint64)
     *of_words, running, recalled = steps[:, :size]
     for row, hashes in zip(of_words, _word_contexts(tokens.different)):
         logits = table.take(_cells(hashes, tokens.different.values, len(table)))
@@ -186,22 +191,29 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     surprise = 1 + np.exp(-signs * refined) * is_open.sum(axis=0)
 
     errors = signs - signs / surprise
+    pace = 8 * BLOCK_BYTES / bits.shape[1]
     is_open *= errors
     slopes = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
-    mixer.weights[:] += _MIXER_RATE / _STEPS_PER_LOGIT * slopes
-    np.add.at(mixer.corrections.reshape(-1), buckets.ravel(), _MAP_RATE * errors.ravel())
+    mixer.weights[:] += pace * _MIXER_RATE / _STEPS_PER_LOGIT * slopes
+    by_bucket = np.bincount(buckets.ravel(), errors.ravel(), mixer.corrections.size)
+    mixer.corrections[:] += pace * _MAP_RATE * by_bucket.reshape(-1, _MAP_BUCKETS)
     return np.log(surprise).sum(axis=1)
 
 
+def _blocks(length: int) -> Iterator[tuple[int, int]]:
+    yield from ((at, BLOCK_BYTES) for at in range(0, min(length, _SETTLED_AFTER), BLOCK_BYTES))
+    yield from ((at, _LONG_BLOCK) for at in range(_SETTLED_AFTER, length, _LONG_BLOCK))
+
+
 def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
     """Give the bits that each text costs, and each text's mixer at its end.
 
     Every text starts from the same mixer, so its cost does not depend on the texts around it.
     """
     steps, gates = _predictions(table, texts)
-    gates, data = (np.pad(per_byte, (0, BLOCK_BYTES)) for per_byte in (gates, texts.values))
+    gates, data = (np.pad(per_byte, (0, _LONG_BLOCK)) for per_byte in (gates, texts.values))
     steps, gates, data = (
-        sliding_window_view(per_byte, BLOCK_BYTES, axis=-1) for per_byte in (steps, gates, data)
+        sliding_window_view(per_byte, _LONG_BLOCK, axis=-1) for per_byte in (steps, gates, data)
     )
 
     longest_first = np.argsort(-texts.lengths)
@@ -209,17 +221,17 @@ def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.nda
     mixers = Mixer(*(np.repeat(part[None], len(texts), axis=0) for part in start))
     nats = np.zeros(len(texts))
     for first in range(0, len(texts), _TEXTS_AT_ONCE):
-        for done in range(0, lengths[first], BLOCK_BYTES):
+        for done, size in _blocks(lengths[first]):
             unfinished = np.count_nonzero(lengths[first : first + _TEXTS_AT_ONCE] > done)
             rows = slice(first, first + unfinished)
             at = starts[rows] + done
-            inside = np.arange(done, done + BLOCK_BYTES) < lengths[rows, None]
-            gate_per_bit = np.where(inside, gates[at], _GATES) * np.uint64(0x0101010101010101)
+            inside = np.arange(done, done + size) < lengths[rows, None]
+            gate_per_bit = np.where(inside, gates[at, :size], _GATES) * _IN_EVERY_BYTE
             nats[rows] += _read_block(
                 Mixer(mixers.weights[rows], mixers.corrections[rows]),
-                steps[:, at].view(np.int8),
+                steps[:, at, :size].view(np.int8),
                 gate_per_bit.view(np.uint8),
-                np.unpackbits(data[at], axis=1),
+                np.unpackbits(data[at, :size], axis=1),
             )
     back = np.argsort(longest_first)
     return nats[back] / np.log(2), Mixer(*(part[back] for part in mixers))
