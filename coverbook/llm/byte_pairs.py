@@ -69,24 +69,35 @@ class BytePairEncoder:
         return offsets_of(self._token_bytes[ids])
 
     def _learn(self, words: list[bytes]) -> None:
-        encoding = self._tokenizer.encode(
-            [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
+        """Encode words in one call. Those that start at a sure split are quicker as one text."""
+        spaced, others = [], []
+        for word in words:
+            (spaced if word[0] == 0x20 and word[1:2].isalnum() else others).append(word)
+        parts = [part.decode() for part in (b"".join(spaced), *others)]
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [parts], is_pretokenized=True, add_special_tokens=False
         )
-        ids = np.array(encoding.ids, np.uint32)
+        words, ids = spaced + others, np.array(encoding.ids, np.uint32)
         offsets = np.searchsorted(self.byte_offsets(ids), offsets_of(list(map(len, words))))
         self._known.update(zip(words, Ragged(ids, offsets).to_bytes(), strict=True))
 
+    def _look_up(self, words: list[bytes]) -> Ragged:
+        packed = list(map(self._known.get, words))
+        if new := [at for at, ids in enumerate(packed) if ids is None]:
+            self._learn([words[at] for at in new])
+            for at in new:
+                packed[at] = self._known[words[at]]
+        if len(self._known) > _REMEMBERED_WORDS:
+            # The words that turned up last are the rarest.
+            for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
+                self._known.popitem()
+        return Ragged.from_binary(pa.array(packed, pa.large_binary()), np.uint32)
+
     def encode(self, texts: Ragged) -> Ragged:
         """Give the ids of each whole UTF-8 text."""
         words, word_offsets = texts.cut(_sure_splits(texts))
         different, which = words.distinct()
-        spellings = different.to_bytes()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in spellings if word not in self._known]:
-            self._learn(new)
-        packed = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        ids = Ragged.from_binary(packed, np.uint32).take(which)
+        ids = self._look_up(different.to_bytes()).take(which)
         return Ragged(ids.values, ids.offsets[word_offsets])
 
 
