@@ -32,6 +32,19 @@ def excerpt(text: str, size: int) -> Column:
     return F.substring(utf8(text), (F.pmod(F.xxhash64(text), places) + 1).cast("int"), size)
 
 
+def unit_hash(*columns: Column | str) -> Column:
+    """Give a number from 0 to 1 that stands in for a random one, the same on every attempt."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5
+
+
+def may_be_drawn(wanted: int, among: Column | int) -> Column:
+    """Tell whether a row's ``draw``, a :func:`unit_hash`, may be one of the ``wanted`` least.
+
+    About twice that many pass. Without this, every task would send its own least to one place.
+    """
+    return F.col("draw") * among <= 2 * wanted + 50
+
+
 def identity(text: str) -> Column:
     """Give a key, never null, that tells documents apart even where ids repeat or are null."""
     return F.struct(F.col("doc_id"), F.xxhash64(text).alias("text_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coverbook.llm import recurrent
 from coverbook.llm.arrays import Ragged
-from coverbook.llm.frames import annotate, excerpt, filter_by, utf8
+from coverbook.llm.frames import annotate, excerpt, filter_by, may_be_drawn, unit_hash, utf8
 from coverbook.llm.optimizer import Weights, minimize
 from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.ranking import top_per_group
@@ -49,14 +49,10 @@ class LanguageIdentifier:
 
 
 def _least_draws(rows: DataFrame, count: int) -> DataFrame:
-    """Keep the ``count`` different texts of each label with the least ``draw``, from 0 to 1.
-
-    An estimate of each label's texts lets the scan drop all but about twice that many, so that a
-    dominant language is not gathered in one task.
-    """
+    """Keep the ``count`` different texts of each label that have the least ``draw``."""
     sizes = materialize(rows.groupBy("label").agg(F.approx_count_distinct("draw").alias("texts")))
     sized = rows.join(broadcast_if_small(sizes), "label")
-    low = sized.where(F.col("draw") * F.col("texts") <= 2 * count).distinct()
+    low = sized.where(may_be_drawn(count, F.col("texts"))).distinct()
     return top_per_group(low, ["label"], [F.col("draw")], count)
 
 
@@ -83,7 +79,7 @@ def fit_language_identifier(
     usable = labelled.where(F.col(label).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(label).cast("string").alias("label"),
         excerpt(text, excerpt_bytes).alias("excerpt"),
-        (F.xxhash64(text, F.lit(seed)) / 2.0**64 + 0.5).alias("draw"),
+        unit_hash(text, F.lit(seed)).alias("draw"),
     )
     sample = _least_draws(usable, rows_per_language).orderBy("place", "label").take(sample_rows)
     if not sample:

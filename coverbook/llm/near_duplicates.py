@@ -33,9 +33,9 @@ from coverbook.operators.reuse import write_and_reread
 class Similarity:
     """When two documents are linked: their Jaccard similarity is at least ``percent`` in 100.
 
-    Words are runs between white space, lower-cased from A to Z, and a set holds the different runs
-    of ``shingle_words`` words. ``miss_rate`` bounds the chance that a pair right at the threshold
-    shares no bucket; for more similar pairs it falls steeply.
+    That may be from 50 to 100. Words are runs between white space, lower-cased from A to Z, and a
+    set holds the different runs of ``shingle_words`` words. ``miss_rate`` bounds the chance that a
+    pair right at the threshold shares no bucket; for more similar pairs it falls steeply.
     """
 
     percent: int = 80
@@ -43,7 +43,7 @@ class Similarity:
     miss_rate: float = 1e-5
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and self.shingle_words > 0 and 0 < self.miss_rate < 1):
+        if not (50 <= self.percent <= 100 and self.shingle_words > 0 and 0 < self.miss_rate < 1):
             raise ValueError(f"out of range: {self}")
 
     @property

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from coverbook.llm.arrays import Ragged
 from coverbook.llm.binary_codes import MultiIndex, Quantizer, euclidean_distances, fit_quantizer
-from coverbook.llm.frames import annotate
+from coverbook.llm.frames import annotate, may_be_drawn, unit_hash
 from coverbook.operators.ranking import top_per_group
 from coverbook.operators.reuse import write_and_reread
 
+_COMPONENTS_PER_CELL = 2**22
 _FOUND = "query long, query_id long, vec_id long, score double"
 _RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -31,12 +32,12 @@ _RESULT = "query_id long, rank int, vec_id long, score double"
 class VectorIndex:
     """All usable rows with their codes; ``quantizer`` is None if there is no such row.
 
-    ``cell_values`` is about the most vector components that a shard, or a block of queries, holds.
+    ``cell_rows`` is about the most rows that a shard, or a block of queries, holds.
     """
 
     rows: DataFrame
     quantizer: Quantizer | None
-    cell_values: int
+    cell_rows: int
 
 
 def _usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -73,7 +74,7 @@ def build_index(
     sample_rows: int = 10_000,
     tuning_k: int = 10,
     tuning_recall: float = 0.99,
-    cell_values: int = 2**22,
+    cell_rows: int = 2**16,
     seed: int = 0,
 ) -> VectorIndex:
     """Give every row a code of ``bits`` bits, a multiple of 64.
@@ -86,24 +87,27 @@ def build_index(
     if bits <= 0 or bits % 64:
         raise ValueError("bits must be a positive multiple of 64")
     rows = _usable(vectors, vector)
-    dimension = rows.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    if dimension is None:
-        return VectorIndex(rows, None, cell_values)
-    fitting = rows.where(F.size("vector") == dimension)
-    sample = _matrix(
-        fitting.orderBy(F.xxhash64("vec_id", "vector", F.lit(seed))).limit(sample_rows).toArrow()[1]
+    drawn = rows.withColumn("draw", unit_hash("vec_id", "vector", F.lit(seed)))
+    by_length = drawn.groupBy(F.size("vector").alias("dimension")).agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("draw").alias("draws")
     )
+    usual = by_length.orderBy(F.desc("rows"), "dimension").first()
+    if usual is None:
+        return VectorIndex(rows, None, cell_rows)
+    fitting = drawn.where(F.size("vector") == usual.dimension)
+    few = fitting.where(may_be_drawn(sample_rows, usual.draws))
+    sample = _matrix(few.distinct().orderBy("draw").limit(sample_rows).toArrow()["vector"])
     different = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     quantizer = fit_quantizer(different, bits, tuning_k, tuning_recall, seed)
-    return VectorIndex(_coded(rows, quantizer), quantizer, cell_values)
+    cell_rows = min(cell_rows, -(-_COMPONENTS_PER_CELL // usual.dimension))
+    return VectorIndex(_coded(rows, quantizer), quantizer, cell_rows)
 
 
 def _in_cells(
     index: VectorIndex, rows: DataFrame, queries: DataFrame, work: Callable, schema: str
 ) -> DataFrame:
     """Apply ``work`` to every shard of the rows together with every block of the queries."""
-    per_cell = max(index.cell_values // len(index.quantizer.centre), 1)
-    shards, blocks = (max(-(-side.count() // per_cell), 1) for side in (rows, queries))
+    shards, blocks = (max(-(-side.count() // index.cell_rows), 1) for side in (rows, queries))
     # With few cells, smaller shards keep all cores busy.
     shards = max(shards, rows.sparkSession.sparkContext.defaultParallelism // blocks)
 

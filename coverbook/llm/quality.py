@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from coverbook.llm import convolution
 from coverbook.llm.arrays import Ragged
-from coverbook.llm.frames import annotate, filter_by, utf8
+from coverbook.llm.frames import annotate, filter_by, may_be_drawn, unit_hash, utf8
 from coverbook.llm.optimizer import Weights, minimize
+from coverbook.operators.reuse import write_and_reread
 
 CHUNK_BYTES = 128
 CHUNK_STRIDE = 112
@@ -46,12 +47,13 @@ def _labelled_sample(
         kept = chunks.where(chunks.places() % spacing[chunks.owners()] == 0)
         return (Ragged(kept.values.ravel(), kept.offsets * CHUNK_BYTES).to_binary(),)
 
-    draw = F.xxhash64("doc_id", F.lit(seed))
     targets = labels.groupBy("doc_id").agg(F.avg("target").alias("target"))
     present = targets.join(docs.select("doc_id").distinct(), "doc_id")
-    drawn = docs.join(F.broadcast(present.orderBy(draw).limit(sample_rows)), "doc_id")
+    present = write_and_reread(present.withColumn("draw", unit_hash("doc_id", F.lit(seed))))
+    few = present.where(may_be_drawn(sample_rows, present.count()))
+    drawn = docs.join(F.broadcast(few.orderBy("draw").limit(sample_rows)), "doc_id")
     chunked = annotate(drawn, "chunks binary", lambda: spaced_chunks, utf8("text")).drop("text")
-    sample = chunked.distinct().orderBy(draw, "chunks").limit(sample_rows).collect()
+    sample = chunked.distinct().orderBy("draw", "chunks").take(sample_rows)
     packed = Ragged.from_binary(pa.array([row.chunks for row in sample], pa.binary()), np.int16)
     chunks = Ragged(packed.values.reshape(-1, CHUNK_BYTES), packed.offsets // CHUNK_BYTES)
     return chunks, np.array([row.target for row in sample])

@@ -50,7 +50,7 @@ def test_uneven_norms_and_a_hot_vector_in_many_cells(spark):
     vectors = dict(enumerate(matrix.tolist()))
     table = spark.createDataFrame(vectors.items(), SCHEMA)
     queries = table.where("vec_id % 10 = 0")
-    index = neighbours.build_index(table, sample_rows=400, cell_values=16 * 50)
+    index = neighbours.build_index(table, sample_rows=400, cell_rows=50)
     found, exact = neighbours.search(index, queries), neighbours.exact_search(index, queries)
     assert_rows(exact, brute_force(vectors, range(0, 900, 10)))
     assert neighbours.recall(found, exact) >= 0.95
