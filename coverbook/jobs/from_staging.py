@@ -73,7 +73,8 @@ def staged_reports(
     """
     month_argument(month)
     staged = Workspace(spark, out_dir).root
-    jobs = staging.registry_refresh, staging.insurer_sizes_refresh, staging.ledger_refresh
+    staging.registry_refresh(spark, data_dir, staged, layout=layout)
+    jobs = staging.insurer_sizes_refresh, staging.ledger_refresh
     run_together(spark, *(partial(job, spark, data_dir, staged, layout=layout) for job in jobs))
     totals, lives, _ = run_together(
         spark,

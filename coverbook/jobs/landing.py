@@ -42,12 +42,16 @@ def _land(
     def loaded() -> DataFrame:
         return table.notes().where(~deliveries.is_line() & F.col("error").isNull()).select(known_by)
 
-    new = materialize(files.select("url", "received_at").join(loaded(), known_by, "left_anti"))
-    count = new.count()
+    unloaded = files.select("url", "received_at").join(loaded(), known_by, "left_anti")
+    first_receipt = F.min("received_at").alias("received_at")
+    new = materialize(unloaded.groupBy("url").agg(first_receipt, F.count("*").alias("copies")))
+    count, copies = new.agg(F.count("*"), F.sum("copies")).first()
     log.info("%s: %d files are new", name, count)
     if count or not table.exists():
         new = broadcast_if_small(new)
-        lines = read(files.join(new, "url", "left_semi"), *deliveries.LANDED_FORMATS[name])
+        wanted = files.join(new, ["url", "received_at"], "left_semi")
+        once_each = wanted if copies == count else wanted.dropDuplicates(["url"])
+        lines = read(once_each, *deliveries.LANDED_FORMATS[name])
         marks = {"source_file": F.col("member_name"), "is_note": ~deliveries.is_landable(name)}
         table.add(lines.join(new, "url").withColumns(marks))
     notes = table.notes()

@@ -62,7 +62,7 @@ def test_archives_load_once_over_stopped_and_repeated_deliveries(
     spark, odd_dir, data_dir, out_dir, monkeypatch
 ):
     files, pages = (read_records(odd_dir, name) for name in ("source_files", "listing_pages"))
-    write_tables(data_dir, source_files=files[1:8], listing_pages=pages)
+    write_tables(data_dir, source_files=files[1:8] * 2, listing_pages=pages)
     first = rows(landing.raw_tables_load(spark, data_dir, out_dir))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr("coverbook.filesystem.Folder.make", lambda *_: 1 / 0)
