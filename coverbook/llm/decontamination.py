@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coverbook.llm import alignment
 from coverbook.llm.arrays import Ragged, ranges
-from coverbook.llm.frames import annotate, identity, sliced, unused_name, utf8
+from coverbook.llm.frames import annotate, identity, map_batches, sliced, unused_name, utf8
 from coverbook.llm.words import LETTERS_AND_DIGITS, ngram_hashes, split_words
 from coverbook.operators.joins import broadcast_if_small, with_group_aggregates
 from coverbook.operators.reuse import write_and_reread
@@ -124,7 +124,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
         .withColumns({"word": F.col("at.words"), "seed": F.col("at.grams")})
     )
     count = partial(_count_words, _sieve(places, "word", F.lit(1)))
-    counts = texts.select("text").mapInArrow(count, "word long, count long")
+    counts = map_batches(texts.select("text"), count, "word long, count long")
     counts = write_and_reread(counts.groupBy("word").agg(F.sum("count").alias("count")))
     corpus_words = counts.agg(F.sum("count")).first()[0] or 0
 
@@ -188,7 +188,8 @@ def _copies(
     seeds = write_and_reread(_rare_seeds(texts, items, matching))
 
     sieve = _sieve(seeds, "seed", F.ceil(F.log2(_STRETCH * F.col("length"))))
-    passages = texts.mapInArrow(
+    passages = map_batches(
+        texts,
         partial(_passages, sieve, matching.seed_words),
         f"doc_id {dict(texts.dtypes)['doc_id']}, text_hash long, first_word long,"
         " passage_words binary, seeds array<long>",

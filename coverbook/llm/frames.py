@@ -19,6 +19,7 @@ SLICE_BYTES = 2**20
 """About how much text NumPy gets at a time. With the longest text, it bounds a task's memory."""
 
 _BYTES_PER_ROW = 64
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def utf8(text: str) -> Column:
@@ -70,6 +71,18 @@ def texts_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Ragged]:
     return (Ragged.from_binary(batch.column(0)) for batch in sliced(batches))
 
 
+def _prefer_small_batches(rows: DataFrame) -> None:
+    """Unless the session sets a size, hand Python a few slices at a time instead of 64 MB."""
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(4 * SLICE_BYTES)))
+
+
+def map_batches(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Turn each task's batches of texts into any number of other rows."""
+    _prefer_small_batches(rows)
+    return rows.mapInArrow(work, schema)
+
+
 def annotate(
     rows: DataFrame,
     schema: str,
@@ -82,6 +95,7 @@ def annotate(
     ``start_task`` runs once per task and gives a function from slices of the ``inputs`` to the new
     columns. Slices are sized by the first input. No other column travels to Python.
     """
+    _prefer_small_batches(rows)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 

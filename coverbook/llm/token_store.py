@@ -24,7 +24,7 @@ from coverbook.filesystem import Folder
 from coverbook.llm.addressable_codes import Shard, encode_shard
 from coverbook.llm.arrays import Ragged
 from coverbook.llm.byte_pairs import BytePairEncoder, worker_encoder
-from coverbook.llm.frames import salted_lookup, sliced, utf8
+from coverbook.llm.frames import map_batches, salted_lookup, sliced, utf8
 from coverbook.operators.ranking import running_totals
 from coverbook.operators.reuse import write_and_reread
 from coverbook.task_files import locate
@@ -95,9 +95,8 @@ def write_token_store(
     ranged = rows.repartitionByRange("doc_id", F.substring("text", 1, 64))
     encoder = worker_encoder(docs.sparkSession, tokenizer_path)
     write = partial(_write_shards, store.uri, encoder, end_id, shard_tokens)
-    files = ranged.sortWithinPartitions("doc_id", "text").mapInArrow(
-        write, "file string, n_tokens long, n_docs long, n_bytes long"
-    )
+    in_order = ranged.sortWithinPartitions("doc_id", "text")
+    files = map_batches(in_order, write, "file string, n_tokens long, n_docs long, n_bytes long")
     placed = running_totals(write_and_reread(files), [], [F.col("file")], tokens=F.col("n_tokens"))
     start = (F.col("running_tokens") - F.col("n_tokens")).alias("start")
     manifest = placed.select("file", start, "n_tokens", "n_docs", "n_bytes")
