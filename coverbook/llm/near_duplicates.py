@@ -13,6 +13,7 @@ No bucket is capped or gathered in one task, and no pair within a settled group
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 
 from coverbook.llm import minhash
 from coverbook.llm.arrays import Ragged
-from coverbook.llm.frames import annotate, identity, salted_lookup, unused_name, utf8
+from coverbook.llm.frames import annotate, identity, salted_lookup, unit_hash, unused_name, utf8
 from coverbook.operators.components import connected_components
 from coverbook.operators.joins import broadcast_if_small
 from coverbook.operators.reuse import write_and_reread
 
+_FEW_OUTSIDERS = 50
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -152,8 +155,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         return [minhash.intersection_sizes(Ragged.from_list(ones), Ragged.from_list(others))]
 
     own = sets.select("node", "shingles")
-    with_own = salted_lookup(pairs.select("node", "other"), own, "node", "other")
-    with_both = salted_lookup(with_own, own.toDF("other", "other_shingles"), "other", "node")
+    with_other = salted_lookup(pairs, own.toDF("other", "other_shingles"), "other", "node")
+    with_both = with_other.join(own, "node")
     both = [F.col("shingles"), F.col("other_shingles")]
     compared = annotate(with_both, "shared long", lambda: intersect, *both)
     linked = similarity.reached(F.col("shared"), *(F.size(each).cast("long") for each in both))
@@ -195,39 +198,79 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _pairs_across_groups(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give every pair of these sets that is in two groups and that no exact bound rules out."""
-    prefixes = write_and_reread(_with_group(_prefixes(sets, similarity), groups, "node", "group"))
-    contested = _shared_keys(
-        prefixes.groupBy("shingle", "group").agg(F.count("*").alias("members")),
+def _contested_shingles(entries: DataFrame) -> DataFrame:
+    """Describe each shingle that is in the prefixes of several groups."""
+    slack = F.col("room") / F.col("size") + unit_hash("node") / 2**30
+    per_group = entries.groupBy("shingle", "group").agg(
+        F.count("*").alias("members"),
+        F.max_by("node", slack).alias("node"),
+        F.max(slack).alias("slack"),
+    )
+    return _shared_keys(
+        per_group,
         "shingle",
+        F.max_by("node", "slack").alias("roomiest"),
         F.max_by("group", "members").alias("largest"),
+        F.sum("members").alias("entries"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
     )
-    entries = write_and_reread(
-        prefixes.join(contested, "shingle").join(sets.select("node", "parity"), "node")
-    )
-    # Of two entries in different groups, at least one is outside the shingle's largest group.
-    outsiders = entries.where(F.col("group") != F.col("largest")).select(
-        "shingle", F.struct("node", "group", "size", "room", "parity").alias("outsider")
+
+
+def _open_pairs(entries: DataFrame, is_probe: Column, similarity: Similarity) -> DataFrame:
+    """Pair some entries with those of other groups on their shingle, unless a bound rules it out.
+
+    The bound on room is tried once per size and room, so entries that fail it never meet.
+    """
+    shape = F.struct("shingle", "size", "room").alias("shape")
+    probe = F.struct("node", "group", "size", "room", "parity").alias("probe")
+    sizes = F.col("size"), F.col("probe.size")
+    fitting = (
+        write_and_reread(entries.select("shingle", "size", "room").distinct())
+        .join(entries.where(is_probe).select("shingle", probe), "shingle")
+        .where(similarity.reached(F.least("room", "probe.room"), *sizes))
     )
-    sizes = F.col("size"), F.col("outsider.size")
     differing = sum(
-        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("outsider.parity")[word]))
+        F.bit_count(F.col("parity")[word].bitwiseXOR(F.col("probe.parity")[word]))
         for word in range(minhash.PARITY_WORDS)
     )
     return (
-        salted_lookup(entries, outsiders, "shingle", "node")
-        .where((F.col("group") == F.col("largest")) | (F.col("group") < F.col("outsider.group")))
-        .where(similarity.reached(F.least("room", "outsider.room"), *sizes))
+        salted_lookup(entries.select("*", shape), fitting.select(shape, "probe"), "shape", "node")
+        .where(F.col("group") != F.col("probe.group"))
         .where(similarity.reached(F.shiftright(sum(sizes) - differing, 1), *sizes))
-        .select(
-            F.greatest("node", "outsider.node").alias("node"),
-            F.least("node", "outsider.node").alias("other"),
-        )
+        .select("node", F.col("probe.node").alias("other"))
         .distinct()
     )
 
 
+def _settled(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge all groups between which any two of these sets are linked.
+
+    Of two entries in different groups, one is outside their shingle's largest group, so probing
+    with all outsiders finds every link. While outsiders are many, only each shingle's roomiest
+    entry probes. That is the one nearest to the original of a crowd of copies, and gathers it in
+    one step.
+    """
+    prefixes = write_and_reread(_prefixes(sets, similarity))
+    earlier_meetings = math.inf
+    while True:
+        entries = _with_group(prefixes, groups, "node", "group")
+        contested = _contested_shingles(entries)
+        per_shingle = F.col("entries").cast("double") * F.col("outsiders")
+        count, meetings = contested.agg(F.sum("entries"), F.sum(per_shingle)).first()
+        if not count:
+            return groups
+        is_last = meetings <= _FEW_OUTSIDERS * count or meetings > earlier_meetings / 2
+        is_probe = F.expr("group != largest" if is_last else "node = roomiest")
+        entries = entries.join(contested, "shingle").join(sets.select("node", "parity"), "node")
+        pairs = write_and_reread(_open_pairs(write_and_reread(entries), is_probe, similarity))
+        bridges = write_and_reread(_confirmed(pairs, sets, similarity))
+        if not bridges.isEmpty():
+            groups = connected_components(bridges.union(groups), "node", "other")
+        if is_last:
+            return groups
+        earlier_meetings = meetings
+
+
 def _node_groups(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = write_and_reread(_pivot_pairs(nodes, similarity))
     paired = nodes.join(_both_ends(pairs), "node", "left_semi")
@@ -236,11 +279,7 @@ def _node_groups(texts: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     groups = connected_components(links, "node", "other")
 
     unsettled = broadcast_if_small(write_and_reread(_unsettled_nodes(pairs, groups)))
-    doubtful = _pairs_across_groups(sets.join(unsettled, "node", "left_semi"), groups, similarity)
-    bridges = write_and_reread(_confirmed(write_and_reread(doubtful), sets, similarity))
-    if bridges.isEmpty():
-        return groups
-    return connected_components(bridges.union(groups), "node", "other")
+    return _settled(sets.join(unsettled, "node", "left_semi"), groups, similarity)
 
 
 def _grouped(docs: DataFrame, text: str, similarity: Similarity) -> DataFrame:

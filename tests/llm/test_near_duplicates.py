@@ -57,19 +57,34 @@ def test_crowds_chains_and_ties_at_the_threshold(spark, monkeypatch):
     assert_rows(near_duplicate_groups(frame(spark, enumerate(texts))), brute_force(texts, 80))
 
 
-def test_a_large_group_of_copies_is_verified_in_linear_work(spark, monkeypatch):
-    draw, compared, confirm = random.Random(0), [], near_duplicates._confirmed
+@pytest.fixture
+def compared(monkeypatch):
+    """Collect how many pairs each step compares on their full sets."""
+    counts, confirm = [], near_duplicates._confirmed
 
     def counting(pairs, *others):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    return counts
+
+
+def test_a_large_group_of_copies_is_verified_in_linear_work(spark, compared):
+    draw = random.Random(0)
     texts = [edited(draw, prose(1, 150), edits) for edits in (0, 1, 12) for _ in range(1000)]
     groups = near_duplicate_groups(frame(spark, enumerate(texts)))
     assert groups.where("kept").count() == 1001 and sum(compared) < 3 * len(texts)
 
 
+def test_copies_that_only_their_original_links_take_linear_work_too(spark, compared):
+    draw = random.Random(0)
+    texts = [prose(1, 85), *(edited(draw, prose(1, 85), 1) for _ in range(20_000))]
+    # So few half keys that hundreds of copies have the same ones as the original.
+    groups = near_duplicate_groups(frame(spark, enumerate(texts)), Similarity(miss_rate=0.02))
+    assert groups.where("kept").count() == 1 and sum(compared) < 5 * len(texts)
+
+
 def test_pairs_at_the_threshold_share_a_table_as_often_as_promised():
     per_side = minhash.halves_per_side(0.8, 0.01)
     sides = (as_bytes([prose(n, words) for n in range(4000)]) for words in (24, 20))
