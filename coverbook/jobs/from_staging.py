@@ -17,6 +17,7 @@ from coverbook.jobs import history, market, staging
 from coverbook.jobs.staging import LEDGER, REGISTRY, SIZES, read_staged
 from coverbook.operators.latest import stack
 from coverbook.plans.history import COUNT, HISTORY_KEY, snapshot
+from coverbook.plans.ledger import quarter_totals
 from coverbook.plans.market import dashboard, insurer_labels
 from coverbook.rules import LAYOUT, Layout
 from coverbook.sinks.workspace import Workspace
@@ -25,7 +26,7 @@ from coverbook.sinks.workspace import Workspace
 def staged_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the dashboard from the staged ledger, registry and sizes."""
     ledger, registry, sizes = read_staged(Workspace(spark, data_dir), LEDGER, REGISTRY, SIZES)
-    totals = dashboard(ledger, insurer_labels(registry, sizes))
+    totals = dashboard(quarter_totals(ledger), insurer_labels(registry, sizes))
     return market.publish_dashboard(Workspace(spark, out_dir or data_dir), totals)
 
 
@@ -38,7 +39,7 @@ def staged_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def staged_financials(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report each insurer's revenue and claims from the staged ledger."""
     (ledger,) = read_staged(Workspace(spark, data_dir), LEDGER)
-    return market.publish_financials(Workspace(spark, out_dir or data_dir), ledger)
+    return market.publish_financials(Workspace(spark, out_dir or data_dir), quarter_totals(ledger))
 
 
 def staged_history(

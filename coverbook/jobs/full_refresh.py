@@ -12,6 +12,7 @@ from coverbook.functions.periods import month_argument
 from coverbook.jobs import history, market, staging, year_end
 from coverbook.plans import deliveries, discovery
 from coverbook.plans.history import snapshot
+from coverbook.plans.ledger import quarter_totals
 from coverbook.plans.market import dashboard, insurer_labels
 from coverbook.rules import LAYOUT, Layout
 from coverbook.sinks.workspace import Workspace
@@ -63,11 +64,11 @@ def market_full_refresh(
         registry, sizes, ledger = staging.read_staged(
             run, staging.REGISTRY, staging.SIZES, staging.LEDGER
         )
-        totals = dashboard(ledger, insurer_labels(registry, sizes))
+        totals = dashboard(quarter_totals(ledger), insurer_labels(registry, sizes))
         lives = snapshot(sizes, registry, month)
         _run_stages(
             run,
-            financials=lambda out: market.publish_financials(out, ledger),
+            financials=lambda out: market.publish_financials(out, quarter_totals(ledger)),
             audit=lambda out: market.publish_audit(out, ledger, registry),
             dashboard=lambda out: market.publish_dashboard(out, totals),
             history=lambda out: history.publish_history(out, data_dir, lives),

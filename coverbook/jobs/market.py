@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coverbook.concurrency import alongside
 from coverbook.operators.reuse import materialize
 from coverbook.plans import ledger, market, registry
 from coverbook.rules import QUARTERLY_ACCOUNTS, SIZE_BOUNDS, SizeBounds
@@ -33,9 +35,9 @@ _HEADINGS = {
 }
 
 
-def publish_financials(out: Workspace, movements: DataFrame) -> DataFrame:
+def publish_financials(out: Workspace, totals: DataFrame) -> DataFrame:
     """Store the per-insurer report and export it as text, by insurer and then quarter."""
-    report = out.table(FINANCIALS).replace(market.insurer_financials(movements))
+    report = out.table(FINANCIALS).replace(market.insurer_financials(totals))
     headed = report.withColumnsRenamed(_HEADINGS)
     out.publish(FINANCIALS, write_csv, headed, order_by=["REG_ANS", "DATA"])
     return report
@@ -65,9 +67,14 @@ def _reported_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.movements(read_table(spark, data_dir, "ledger_raw"), QUARTERLY_ACCOUNTS.codes)
 
 
-def _screening_amounts(out: Workspace, data_dir: str, strict: bool) -> AbstractContextManager:
-    unreadable = ledger.unreadable_rows(read_table(out.spark, data_dir, "ledger_raw"))
-    return out.quarantining("ledger_amounts", unreadable, strict)
+@contextmanager
+def _screened_totals(out: Workspace, data_dir: str, strict: bool) -> Iterator[DataFrame]:
+    """Give a block the ledger's totals, and quarantine what the same scan found unreadable."""
+    both = materialize(ledger.screened_totals(read_table(out.spark, data_dir, "ledger_raw")))
+    is_total = F.col("rejected").isNull()
+    unreadable = both.where(~is_total).select(F.inline(F.array_repeat("rejected", "copies")))
+    with out.quarantining("ledger_amounts", unreadable, strict):
+        yield both.where(is_total)
 
 
 def insurer_financials(
@@ -79,8 +86,8 @@ def insurer_financials(
     quarantined or, if ``strict``, stop the job.
     """
     out = Workspace(spark, out_dir)
-    with _screening_amounts(out, data_dir, strict):
-        return publish_financials(out, _reported_movements(spark, data_dir))
+    with _screened_totals(out, data_dir, strict) as totals:
+        return publish_financials(out, totals)
 
 
 def ledger_audit(
@@ -115,10 +122,11 @@ def market_dashboard(
     quarantined or, if ``strict``, stop the job before anything is published.
     """
     out = Workspace(spark, out_dir)
-    labels = _labels(spark, data_dir, bounds)
-    totals = market.dashboard(_reported_movements(spark, data_dir), labels)
-    with _screening_amounts(out, data_dir, strict):
-        return publish_dashboard(out, totals)
+    with (
+        alongside(spark, lambda: materialize(_labels(spark, data_dir, bounds))) as (labels,),
+        _screened_totals(out, data_dir, strict) as totals,
+    ):
+        return publish_dashboard(out, market.dashboard(totals, labels.result()))
 
 
 def dashboard_subtotals(

@@ -102,6 +102,14 @@ def quarter_totals(ledger: DataFrame, accounts: Accounts = QUARTERLY_ACCOUNTS) -
     return reported.groupBy("reg_ans", "data_trimestre").agg(*revenue_and_claims(accounts))
 
 
+def screened_totals(ledger_raw: DataFrame, accounts: Accounts = QUARTERLY_ACCOUNTS) -> DataFrame:
+    """Give :func:`quarter_totals` and, from the same scan, each ``rejected`` row's ``copies``."""
+    rows = screened_movements(ledger_raw, accounts.codes)
+    return rows.groupBy("reg_ans", "data_trimestre", "rejected").agg(
+        *revenue_and_claims(accounts), F.count("*").cast("int").alias("copies")
+    )
+
+
 def filings(ledger_raw: DataFrame, accounts: Accounts = QUARTERLY_ACCOUNTS) -> DataFrame:
     """Give each insurer's ``revenue`` and ``claims`` per proper quarter, numbered ``quarter``."""
     totals = quarter_totals(usable_rows(ledger_raw, accounts.codes), accounts)

@@ -1,7 +1,7 @@
 """The quarterly market reports: revenue and claims per insurer, and by segment and size.
 
-``ledger`` is a table of typed movements, ``registry`` the active registry and ``sizes`` the
-size table, whether freshly computed or read from staging.
+``ledger`` is a table of typed movements and ``totals`` their sums per insurer and quarter.
+``registry`` is the active registry and ``sizes`` the size table, whether fresh or from staging.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ def _on_reported_accounts(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("cd_conta_contabil").isin(*rules.QUARTERLY_ACCOUNTS.codes))
 
 
-def insurer_financials(ledger: DataFrame) -> DataFrame:
-    """Sum each insurer's quarter, leaving out those in which nothing moved."""
-    moved = quarter_totals(ledger).where((F.col("revenue") != 0) | (F.col("claims") != 0))
+def insurer_financials(totals: DataFrame) -> DataFrame:
+    """Report each insurer's quarter, leaving out those in which nothing moved."""
+    moved = totals.where((F.col("revenue") != 0) | (F.col("claims") != 0))
     return moved.select(
         "data_trimestre",
         "reg_ans",
@@ -83,10 +83,9 @@ def _dashboard_money() -> list[Column]:
     ]
 
 
-def dashboard(ledger: DataFrame, labels: DataFrame) -> DataFrame:
+def dashboard(totals: DataFrame, labels: DataFrame) -> DataFrame:
     """Sum revenue and claims per quarter and :func:`insurer_labels`; other insurers drop out."""
-    labelled = quarter_totals(ledger).join(labels, "reg_ans")
-    return labelled.groupBy(*DASHBOARD_KEY).agg(*_dashboard_money())
+    return totals.join(labels, "reg_ans").groupBy(*DASHBOARD_KEY).agg(*_dashboard_money())
 
 
 def dashboard_subtotals(ledger: DataFrame, labels: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ _PROGRESS_SCHEMA = """
 
 def _add_to_dashboard(labels: DataFrame, out: Workspace, batch: DataFrame) -> None:
     out.quarantine_table(DASHBOARD).append(ledger.unreadable_rows(batch))
-    arrived = market.dashboard(ledger.movements(batch, QUARTERLY_ACCOUNTS.codes), labels)
+    totals = ledger.quarter_totals(ledger.movements(batch, QUARTERLY_ACCOUNTS.codes))
+    arrived = market.dashboard(totals, labels)
     stored = out.table(DASHBOARD).read(or_empty=_DASHBOARD_SCHEMA)
     cells = stored.unionByName(arrived).groupBy(*market.DASHBOARD_KEY)
     publish_dashboard(out, cells.agg(*(money_sum(name).alias(name) for name in _MONEY)), DASHBOARD)
