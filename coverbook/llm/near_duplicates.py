@@ -13,7 +13,6 @@ No bucket is capped or gathered in one task, and no pair within a settled group
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -160,7 +159,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     both = [F.col("shingles"), F.col("other_shingles")]
     compared = annotate(with_both, "shared long", lambda: intersect, *both)
     linked = similarity.reached(F.col("shared"), *(F.size(each).cast("long") for each in both))
-    return compared.where(linked).select("node", "other")
+    return compared.where(linked).select(pairs.columns)
 
 
 def _with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
@@ -211,7 +210,6 @@ def _contested_shingles(entries: DataFrame) -> DataFrame:
         "shingle",
         F.max_by("node", "slack").alias("roomiest"),
         F.max_by("group", "members").alias("largest"),
-        F.sum("members").alias("entries"),
         (F.sum("members") - F.max("members")).alias("outsiders"),
     )
 
@@ -237,38 +235,38 @@ def _open_pairs(entries: DataFrame, is_probe: Column, similarity: Similarity) ->
         salted_lookup(entries.select("*", shape), fitting.select(shape, "probe"), "shape", "node")
         .where(F.col("group") != F.col("probe.group"))
         .where(similarity.reached(F.shiftright(sum(sizes) - differing, 1), *sizes))
-        .select("node", F.col("probe.node").alias("other"))
+        .selectExpr("node", "group", "probe.node AS other", "probe.group AS other_group")
         .distinct()
     )
 
 
+def _merged(groups: DataFrame, bridges: DataFrame) -> DataFrame:
+    """Join up the groups that bridges connect, working on the groups and not on their nodes."""
+    renamed = connected_components(bridges, "group", "other_group")
+    members = _with_group(groups, renamed, "group_id", "merged").select("node", "merged")
+    return write_and_reread(renamed.union(members))
+
+
 def _settled(sets: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge all groups between which any two of these sets are linked.
 
     Of two entries in different groups, one is outside their shingle's largest group, so probing
-    with all outsiders finds every link. While outsiders are many, only each shingle's roomiest
-    entry probes. That is the one nearest to the original of a crowd of copies, and gathers it in
-    one step.
+    with all outsiders finds every link. If outsiders are many, each shingle's roomiest entry probes
+    first. That is the one nearest to the original of a crowd of copies, and gathers it in one step.
     """
     prefixes = write_and_reread(_prefixes(sets, similarity))
-    earlier_meetings = math.inf
-    while True:
+    for is_first in (True, False):
         entries = _with_group(prefixes, groups, "node", "group")
         contested = _contested_shingles(entries)
-        per_shingle = F.col("entries").cast("double") * F.col("outsiders")
-        count, meetings = contested.agg(F.sum("entries"), F.sum(per_shingle)).first()
-        if not count:
-            return groups
-        is_last = meetings <= _FEW_OUTSIDERS * count or meetings > earlier_meetings / 2
-        is_probe = F.expr("group != largest" if is_last else "node = roomiest")
+        gathers = is_first and not contested.where(F.col("outsiders") > _FEW_OUTSIDERS).isEmpty()
+        is_probe = F.expr("node = roomiest" if gathers else "group != largest")
         entries = entries.join(contested, "shingle").join(sets.select("node", "parity"), "node")
         pairs = write_and_reread(_open_pairs(write_and_reread(entries), is_probe, similarity))
-        bridges = write_and_reread(_confirmed(pairs, sets, similarity))
-        if not bridges.isEmpty():
-            groups = connected_components(bridges.union(groups), "node", "other")
-        if is_last:
-            return groups
-        earlier_meetings = meetings
+        if not pairs.isEmpty():
+            groups = _merged(groups, _confirmed(pairs, sets, similarity))
+        if not gathers:
+            break
+    return groups
 
 
 def _node_groups(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
