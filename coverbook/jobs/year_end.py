@@ -8,13 +8,14 @@ They read all years, unless ``years`` names some.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from coverbook import rules
-from coverbook.concurrency import run_together
+from coverbook.concurrency import alongside, run_together
 from coverbook.errors import RejectedInputError
 from coverbook.functions.amounts import BILLION
 from coverbook.operators.reuse import materialize
@@ -39,15 +40,18 @@ def _damage_in_words(year: Row) -> str:
     return ", ".join(counts).replace("_", " ")
 
 
-def _report_omitted(out: Workspace, name: str, years: DataFrame, strict: bool) -> list[str]:
+@contextmanager
+def _omitting(out: Workspace, name: str, years: DataFrame, strict: bool) -> Iterator[list[str]]:
+    """Name the damaged years to a block that publishes the others, and record them meanwhile."""
     damaged = years.where(~year_end.is_whole_year()).select("ano", *year_end.DAMAGE_COUNTS)
-    omitted = sorted(out.quarantine_table(name).replace(damaged).collect())
-    for year in omitted:
-        finding = f"{name}: {year.ano} omitted, {_damage_in_words(year)}"
-        if strict:
-            raise RejectedInputError(finding)
-        log.warning(finding)
-    return [row.ano for row in omitted]
+    with alongside(out.spark, lambda: out.quarantine_table(name).replace(damaged)):
+        omitted = sorted(damaged.collect())
+        for year in omitted:
+            finding = f"{name}: {year.ano} omitted, {_damage_in_words(year)}"
+            if strict:
+                raise RejectedInputError(finding)
+            log.warning(finding)
+        yield [year.ano for year in omitted]
 
 
 def _downloads(spark: SparkSession, data_dir: str, years: Sequence[str]) -> DataFrame:
@@ -64,9 +68,8 @@ def _dental_books(files: DataFrame, accounts: rules.Accounts, layout: rules.Layo
     return year_end.dental_books(balances, dental, accounts)
 
 
-def publish_dental_audit(out: Workspace, books: DataFrame, strict: bool = False) -> DataFrame:
+def _publish_dental_audit(out: Workspace, books: DataFrame, omitted: Sequence[str]) -> DataFrame:
     """Export the dental insurers' years as Latin-1 text, in one folder per year."""
-    omitted = _report_omitted(out, "dental_years", year_end.dental_years(books), strict)
     audit = year_end.dental_audit(books, omitted)
     headed = audit.withColumnsRenamed(_AUDIT_HEADINGS)
     out.publish("dental_audit", write_csv, headed, folder_per="ano", encoding=LATIN_1)
@@ -75,18 +78,14 @@ def publish_dental_audit(out: Workspace, books: DataFrame, strict: bool = False)
     return audit
 
 
-def publish_dental_years(
-    out: Workspace, books: DataFrame, strict: bool = False, unit: int = BILLION
-) -> DataFrame:
+def _publish_dental_years(out: Workspace, years: DataFrame, unit: int = BILLION) -> DataFrame:
     """Publish the dental totals as an indented JSON array."""
-    years = materialize(year_end.dental_years(books))
-    _report_omitted(out, "dental_years", years, strict)
     report = year_end.dental_report(years, unit)
     out.publish("dental_yearly", write_yearly_json, report.drop(*_UNSCALED))
     return report
 
 
-def publish_medical_years(
+def _publish_medical_years(
     out: Workspace,
     balances: DataFrame,
     strict: bool = False,
@@ -95,10 +94,10 @@ def publish_medical_years(
 ) -> DataFrame:
     """Publish the medical totals as an indented JSON document."""
     years = materialize(year_end.medical_years(balances, accounts))
-    _report_omitted(out, "medical_years", years, strict)
     report = year_end.medical_report(years, unit)
     records = report.drop(*_UNSCALED).withColumnsRenamed(_MEDICAL_KEYS)
-    out.publish("medical_yearly", write_yearly_json, records, under=_SERIES_KEY)
+    with _omitting(out, "medical_years", years, strict):
+        out.publish("medical_yearly", write_yearly_json, records, under=_SERIES_KEY)
     return report
 
 
@@ -115,10 +114,14 @@ def publish_yearly_reports(
 
     def publish_dental() -> None:
         books = materialize(year_end.dental_books(balances, dental))
-        publish_dental_audit(out, books, strict)
-        publish_dental_years(out, books, strict)
+        years = materialize(year_end.dental_years(books))
+        with (
+            _omitting(out, "dental_years", years, strict) as omitted,
+            alongside(out.spark, lambda: _publish_dental_years(out, years)),
+        ):
+            _publish_dental_audit(out, books, omitted)
 
-    run_together(out.spark, publish_dental, lambda: publish_medical_years(out, balances, strict))
+    run_together(out.spark, publish_dental, lambda: _publish_medical_years(out, balances, strict))
 
 
 def dental_insurers(
@@ -139,8 +142,10 @@ def dental_audit(
     layout: rules.Layout = rules.LAYOUT,
 ) -> DataFrame:
     """Export each dental insurer's revenue and expense per year, to check the dental totals."""
-    books = _dental_books(_downloads(spark, data_dir, years), accounts, layout)
-    return publish_dental_audit(Workspace(spark, out_dir), materialize(books), strict)
+    out = Workspace(spark, out_dir)
+    books = materialize(_dental_books(_downloads(spark, data_dir, years), accounts, layout))
+    with _omitting(out, "dental_years", year_end.yearly_damage(books), strict) as omitted:
+        return _publish_dental_audit(out, books, omitted)
 
 
 def dental_yearly(
@@ -155,8 +160,11 @@ def dental_yearly(
     unit: int = BILLION,
 ) -> DataFrame:
     """Publish what all dental insurers together earned and spent in each year, in billions."""
+    out = Workspace(spark, out_dir)
     books = _dental_books(_downloads(spark, data_dir, years), accounts, layout)
-    return publish_dental_years(Workspace(spark, out_dir), books, strict, unit)
+    totals = materialize(year_end.dental_years(books))
+    with _omitting(out, "dental_years", totals, strict):
+        return _publish_dental_years(out, totals, unit)
 
 
 def medical_yearly(
@@ -172,7 +180,7 @@ def medical_yearly(
     """Publish each year's medical revenue and expense in billions, and their loss ratio."""
     files = _downloads(spark, data_dir, years)
     balances = year_end.closing_balances(files, accounts.codes, per_insurer=False)
-    return publish_medical_years(Workspace(spark, out_dir), balances, strict, unit, accounts)
+    return _publish_medical_years(Workspace(spark, out_dir), balances, strict, unit, accounts)
 
 
 def year_end_archive_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,14 +140,18 @@ def ledger_archives(files: DataFrame, layout: Layout = LAYOUT) -> DataFrame:
     return files_named(in_folder, layout.ledger_files)
 
 
-def ledger_lines(
-    archives: DataFrame, encoding: str = WINDOWS_1252, first_member_only: bool = False
-) -> DataFrame:
+def ledger_lines(archives: DataFrame) -> DataFrame:
     """Read ledger archives of any layout as text, under the landed table's column names.
 
     ``closing_text`` is the closing balance under whichever heading the layout has.
     """
-    return read_archives(archives, encoding, _LEDGER_COLUMNS, first_member_only)
+    return read_archives(archives, WINDOWS_1252, _LEDGER_COLUMNS)
+
+
+def closing_lines(archives: DataFrame) -> DataFrame:
+    """Read the keys and ``closing_text`` of each archive's first CSV member, as Latin-1."""
+    columns = {**same_named("reg_ans", "cd_conta_contabil"), "closing_text": CLOSING_HEADINGS}
+    return read_archives(archives, LATIN_1, columns, first_member_only=True)
 
 
 def typed_balances(layout: Layout = LAYOUT) -> list[Column]:

@@ -25,10 +25,9 @@ from coverbook.functions.amounts import (
 from coverbook.functions.periods import is_fourth_quarter, year_text
 from coverbook.functions.text import clean_text, file_name
 from coverbook.operators.reuse import with_columns_once
-from coverbook.plans.deliveries import ledger_lines
+from coverbook.plans.deliveries import closing_lines
 from coverbook.plans.ledger import with_clean_keys
 from coverbook.plans.registry import with_modality
-from coverbook.sources.delimited import LATIN_1
 from coverbook.sources.downloads import files_named
 
 DAMAGE_COUNTS = ("unreadable_archives", "overlong_lines", "archives_without_csv")
@@ -63,8 +62,7 @@ def archive_lines(files: DataFrame) -> DataFrame:
     """Read the first CSV member of each fourth-quarter archive, with the ``ano`` in its name."""
     names_a_year = file_name("url").rlike(_ARCHIVE_NAME)
     archives = files_named(files, f"{_ARCHIVE_PREFIX}*.zip").where(names_a_year)
-    lines = ledger_lines(archives, LATIN_1, first_member_only=True)
-    return lines.withColumn("ano", _archive_year())
+    return closing_lines(archives).withColumn("ano", _archive_year())
 
 
 def closing_balances(
