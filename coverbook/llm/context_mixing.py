@@ -186,9 +186,12 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     middles = np.arange(_MAP_BUCKETS / 2, mixer.corrections.size, _MAP_BUCKETS, np.float32)
     reach = _MAP_BUCKETS / 2 - 0.5
     buckets = (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
-    refined = mixed + mixer.corrections.take(buckets)
+    mixed += mixer.corrections.take(buckets)
     signs = (2 * bits.view(np.int8) - 1).astype(np.float32)
-    surprise = 1 + np.exp(-signs * refined) * is_open.sum(axis=0)
+    mixed *= signs
+    surprise = np.exp(np.negative(mixed, out=mixed), out=mixed)
+    surprise[gates == _GATES] = 0
+    surprise += 1
 
     errors = signs - signs / surprise
     pace = 8 * BLOCK_BYTES / bits.shape[1]
