@@ -109,15 +109,16 @@ class MultiIndex:
         rows = np.flatnonzero(reached)
         return rows[hamming_distances(self._codes[rows], query) <= radius]
 
-    def nearest_distances(self, query: np.ndarray, count: int) -> np.ndarray:
-        """Give the ``count`` least Hamming distances, probing further until they are certain."""
-        tables, unknown = len(self._first_bucket), np.iinfo(np.int64).max
-        apart = np.full(len(self._codes), unknown)
+    def nearest_distances(self, query: np.ndarray, count: int, allowed: np.ndarray) -> np.ndarray:
+        """Give the ``count`` least distances to ``allowed`` rows, probing until they are sure."""
+        tables, waiting = len(self._first_bucket), allowed.copy()
+        count, apart = min(count, np.count_nonzero(allowed)), np.zeros(0, np.int64)
         for ring in range(len(self._rings)):
             reached = np.zeros(len(self._codes), bool)
             reached[self._probe(query, ring, tables)] = True
-            rows = np.flatnonzero(reached & (apart == unknown))
-            apart[rows] = hamming_distances(self._codes[rows], query)
-            if np.count_nonzero(apart < tables * (ring + 1)) >= min(count, len(apart)):
+            rows = np.flatnonzero(reached & waiting)
+            waiting[rows] = False
+            apart = np.sort(np.append(apart, hamming_distances(self._codes[rows], query)))[:count]
+            if np.count_nonzero(apart < tables * (ring + 1)) == count:
                 break
-        return np.sort(apart)[:count]
+        return apart

@@ -122,14 +122,17 @@ def _in_cells(
     return shard_side.cogroup(block_side).applyInArrow(work, schema)
 
 
-def _nearest_codes(count: int, shard: pa.Table, block: pa.Table) -> pa.Table:
-    apart = np.zeros((len(block), min(count, len(shard))), np.int64)
-    if apart.size:
-        codes = MultiIndex(_matrix(shard["code"]).view(np.uint64))
-        for row, query in zip(apart, _matrix(block["code"]).view(np.uint64)):
-            row[:] = codes.nearest_distances(query, count)
-    queries = np.repeat(block["row"].to_numpy(), apart.shape[1])
-    return pa.table({"row": queries, "bits": apart.ravel()})
+def _nearest_codes(k: int, shard: pa.Table, block: pa.Table) -> pa.Table:
+    """Give each query's ``k`` least Hamming distances to the shard's rows of other ids."""
+    apart = np.full((len(block), k), -1)
+    if len(shard) and len(block):
+        codes, ids = MultiIndex(_matrix(shard["code"]).view(np.uint64)), shard["vec_id"].to_numpy()
+        queries = zip(_matrix(block["code"]).view(np.uint64), block["vec_id"].to_numpy())
+        for row, (query, own_id) in zip(apart, queries):
+            least = codes.nearest_distances(query, k, ids != own_id)
+            row[: len(least)] = least
+    found = np.nonzero(apart >= 0)
+    return pa.table({"row": block["row"].to_numpy()[found[0]], "bits": apart[found]})
 
 
 def _within_radius(shard: pa.Table, block: pa.Table) -> Iterable[np.ndarray]:
@@ -183,11 +186,9 @@ def search(
     if index.quantizer is None:
         return queries.sparkSession.createDataFrame([], _RESULT)
     coded = _coded(_usable(queries, vector), index.quantizer)
-    # One more than k, as the query's own row may be among them.
-    nearest_codes = partial(_nearest_codes, k + 1)
-    only_codes = (side.select("row", "code") for side in (index.rows, coded))
-    apart = _in_cells(index, *only_codes, nearest_codes, "row long, bits long")
-    nearest = top_per_group(apart, ["row"], [F.col("bits")], k + 1)
+    only_codes = (side.drop("vector") for side in (index.rows, coded))
+    apart = _in_cells(index, *only_codes, partial(_nearest_codes, k), "row long, bits long")
+    nearest = top_per_group(apart, ["row"], [F.col("bits")], k)
     radii = nearest.groupBy("row").agg((F.max("bits") + index.quantizer.margin).alias("radius"))
     return _ranked(index, write_and_reread(coded.join(radii, "row")), k, _within_radius)
 

@@ -29,7 +29,9 @@ def test_probing_finds_every_code_within_a_radius(size):
         for radius in (0, 7, 8, 17, 40, 500):
             found = index.within(codes[query], radius)
             assert np.array_equal(found, np.flatnonzero(apart <= radius))
-        assert np.array_equal(index.nearest_distances(codes[query], 11), np.sort(apart)[:11])
+        others = np.arange(size) % 3 != query
+        least = index.nearest_distances(codes[query], 10, others)
+        assert np.array_equal(least, np.sort(apart[others])[:10])
 
 
 def test_recall_on_the_sample(spark, large_sample_dir):
@@ -67,6 +69,13 @@ def test_unusable_vectors_ties_and_repeats(spark):
     assert_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, 5.0), (1, 4, 4, 5.0)])
 
 
+def test_copies_of_a_query_s_own_row_do_not_crowd_out_its_neighbours(spark):
+    vectors = dict(enumerate(np.random.default_rng(0).standard_normal((9, 16)).tolist()))
+    table = spark.createDataFrame([*vectors.items(), *[(0, vectors[0])] * 15], SCHEMA)
+    found = neighbours.search(neighbours.build_index(table), table.where("vec_id = 0").distinct())
+    assert_rows(found, brute_force(vectors, [0]))
+
+
 def test_nothing_to_find(spark):
     alone = spark.createDataFrame([(0, [1.0, 2.0])], SCHEMA)
     for table, queries in [(alone, alone), (alone.limit(0), alone), (alone, alone.limit(0))]:
