@@ -139,6 +139,18 @@ class Ragged:
         offsets = np.flatnonzero(marks)
         return Ragged(self.values, offsets), np.searchsorted(offsets, self.offsets)
 
+    def chopped(self, size: int) -> Ragged:
+        """Cut every row after each ``size`` values; an empty row gives no part."""
+        counts = -(-self.lengths // size)
+        starts = np.repeat(self.starts, counts) + size * ranges(np.zeros_like(counts), counts)
+        return Ragged(self.values, np.append(starts, self.offsets[-1]))
+
+    def portions(self, limit: int) -> Iterator[tuple[slice, Ragged]]:
+        """View consecutive rows, about ``limit`` values at a time, and say which rows they are."""
+        for rows in even_runs(self.lengths, limit):
+            offsets = self.offsets[rows.start : rows.stop + 1]
+            yield rows, Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def windows(self, width: int, stride: int) -> Ragged:
         """Cover each row of bytes with padded windows, one at least; each value is a window."""
         counts = np.maximum(-((width - self.lengths) // stride), 0) + 1

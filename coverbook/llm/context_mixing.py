@@ -18,11 +18,14 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from coverbook.llm.arrays import Ragged, ranges, scramble
+from coverbook.llm.arrays import Ragged, even_runs, ranges, scramble
 from coverbook.llm.words import Words
 
 BLOCK_BYTES = 128
 
+STRETCH_BYTES = 2**19
+"""Contexts and recall start afresh after so many bytes of a text, while its mixer carries on."""
+
 # Once a mixer has settled on a text, it is updated after longer blocks.
 _SETTLED_AFTER = 4096
 _LONG_BLOCK = 1024
@@ -40,6 +43,7 @@ _STEPS_PER_LOGIT = 12
 _MAP_BUCKETS = 24
 _TEXTS_AT_ONCE = 32
 _SLOTS_AT_ONCE = 2**14
+_COUNTED_AT_ONCE = 2**20
 _MIXER_RATE = 0.002
 _MAP_RATE = 0.01
 
@@ -50,6 +54,10 @@ class Mixer(NamedTuple):
     weights: np.ndarray
     corrections: np.ndarray
 
+    def of(self, texts: int | slice | np.ndarray) -> Mixer:
+        """Pick from the stacked mixers of several texts; a slice shares their memory."""
+        return Mixer(self.weights[texts], self.corrections[texts])
+
 
 def spell_out(words: Words) -> Ragged:
     """Give the bytes that are modelled: each word and a space, then a line feed for the end."""
@@ -104,13 +112,15 @@ def _cells(hashes: np.ndarray, data: np.ndarray, slots: int) -> np.ndarray:
 
 def add_counts(counts: np.ndarray, texts: Ragged, amount: int = 1) -> None:
     """Count every byte of the texts in a table of ``[slot, value of a half]``."""
-    flat, tokens = counts.reshape(-1), _tokens(texts)
-    running = _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(counts))
-    np.add.at(flat, running, flat.dtype.type(amount))
-    per_token = (amount * np.bincount(tokens.which)).astype(flat.dtype)
-    per_cell = np.repeat(per_token, 2 * tokens.different.lengths)
-    for hashes in _word_contexts(tokens.different):
-        np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), per_cell)
+    flat = counts.reshape(-1)
+    for _, stretches in texts.chopped(STRETCH_BYTES).portions(_COUNTED_AT_ONCE):
+        tokens = _tokens(stretches)
+        running = _cells(_last_bytes(stretches, _RUNNING_ORDER), stretches.values, len(counts))
+        np.add.at(flat, running, flat.dtype.type(amount))
+        per_token = (amount * np.bincount(tokens.which)).astype(flat.dtype)
+        per_cell = np.repeat(per_token, 2 * tokens.different.lengths)
+        for hashes in _word_contexts(tokens.different):
+            np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), per_cell)
 
 
 def bit_logits(counts: np.ndarray) -> np.ndarray:
@@ -208,22 +218,17 @@ def _blocks(length: int) -> Iterator[tuple[int, int]]:
     yield from ((at, _LONG_BLOCK) for at in range(_SETTLED_AFTER, length, _LONG_BLOCK))
 
 
-def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
-    """Give the bits that each text costs, and each text's mixer at its end.
-
-    Every text starts from the same mixer, so its cost does not depend on the texts around it.
-    """
-    steps, gates = _predictions(table, texts)
-    gates, data = (np.pad(per_byte, (0, _LONG_BLOCK)) for per_byte in (gates, texts.values))
+def _read_stretches(table: np.ndarray, mixers: Mixer, stretches: Ragged) -> np.ndarray:
+    """Give the nats that each stretch costs, and update its mixer. The longest must come first."""
+    steps, gates = _predictions(table, stretches)
+    gates, data = (np.pad(per_byte, (0, _LONG_BLOCK)) for per_byte in (gates, stretches.values))
     steps, gates, data = (
         sliding_window_view(per_byte, _LONG_BLOCK, axis=-1) for per_byte in (steps, gates, data)
     )
 
-    longest_first = np.argsort(-texts.lengths)
-    starts, lengths = texts.starts[longest_first], texts.lengths[longest_first]
-    mixers = Mixer(*(np.repeat(part[None], len(texts), axis=0) for part in start))
-    nats = np.zeros(len(texts))
-    for first in range(0, len(texts), _TEXTS_AT_ONCE):
+    starts, lengths = stretches.starts, stretches.lengths
+    nats = np.zeros(len(stretches))
+    for first in range(0, len(stretches), _TEXTS_AT_ONCE):
         for done, size in _blocks(lengths[first]):
             unfinished = np.count_nonzero(lengths[first : first + _TEXTS_AT_ONCE] > done)
             rows = slice(first, first + unfinished)
@@ -231,13 +236,32 @@ def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.nda
             inside = np.arange(done, done + size) < lengths[rows, None]
             gate_per_bit = np.where(inside, gates[at, :size], _GATES) * _IN_EVERY_BYTE
             nats[rows] += _read_block(
-                Mixer(mixers.weights[rows], mixers.corrections[rows]),
+                mixers.of(rows),
                 steps[:, at, :size].view(np.int8),
                 gate_per_bit.view(np.uint8),
                 np.unpackbits(data[at, :size], axis=1),
             )
+    return nats
+
+
+def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
+    """Give the bits that each text costs, and each text's mixer at its end.
+
+    Every text starts from the same mixer, so its cost does not depend on the texts around it.
+    Predictions are held for at most two stretches' worth of bytes, however long a text is.
+    """
+    longest_first = np.argsort(-texts.lengths)
+    starts, lengths = texts.starts[longest_first], texts.lengths[longest_first]
+    mixers = Mixer(*(np.repeat(part[None], len(texts), axis=0) for part in start))
+    nats = np.zeros(len(texts))
+    for done in range(0, lengths.max(initial=0), STRETCH_BYTES):
+        sizes = np.minimum(lengths[lengths > done] - done, STRETCH_BYTES)
+        for rows in even_runs(sizes, STRETCH_BYTES):
+            data = texts.values[ranges(starts[rows] + done, sizes[rows])]
+            stretches = Ragged.from_lengths(data, sizes[rows])
+            nats[rows] += _read_stretches(table, mixers.of(rows), stretches)
     back = np.argsort(longest_first)
-    return nats[back] / np.log(2), Mixer(*(part[back] for part in mixers))
+    return nats[back] / np.log(2), mixers.of(back)
 
 
 def fit_mixer(table: np.ndarray, texts: Ragged, passes: int = 40) -> Mixer:

@@ -3,6 +3,7 @@
 import random
 import re
 import string
+import tracemalloc
 
 import pyarrow as pa
 
@@ -50,6 +51,19 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
 
+def memory_per_byte(work):
+    """Give the peak memory in NumPy and Python that each further byte of one long text costs."""
+    half, peaks = prose(0, 20_000) * 20, []
+    for text in (half, half * 2):
+        tracemalloc.start()
+        try:
+            work([text])
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+    return (peaks[1] - peaks[0]) / len(half)
+
+
 def assert_gradients(loss, weights, gradients):
     """Compare each weight's steepest gradient with a finite difference of the loss."""
     for name, gradient in gradients.items():
