@@ -18,6 +18,7 @@ LONGEST_RUN = 1024
 """A run of this many bytes that pieces could bridge everywhere is given a boundary."""
 
 _NO_PIECE = -1
+_BYTES_AT_ONCE = 5 * 2**18
 
 
 class PieceVocabulary:
@@ -53,9 +54,10 @@ class PieceVocabulary:
         runs, offsets = texts.cut(before)
         if runs.lengths.max(initial=0) <= LONGEST_RUN:
             return runs, offsets
-        characters = np.flatnonzero(starts_character)
-        stretch = runs.places()[characters] // LONGEST_RUN
-        before[characters[np.diff(stretch, prepend=0) > 0]] = True
+        cuts, inside = runs.chopped(LONGEST_RUN).starts, np.append(~starts_character, False)
+        while inside[cuts].any():
+            cuts += inside[cuts]
+        before[cuts[cuts < len(data)]] = True
         return texts.cut(before)
 
     def edges(self, runs: Ragged) -> np.ndarray:
@@ -83,7 +85,7 @@ class PieceVocabulary:
 
     def decode(self, ids: Ragged) -> Ragged:
         """Give the bytes that each row of ids spells. Control pieces spell nothing."""
-        spelt = self.spellings.take(ids.values)
+        spelt = Ragged.from_binary(self.spellings.to_binary().take(ids.values))
         texts = Ragged(spelt.values, spelt.offsets[ids.offsets])
         if not self.leading_space:
             return texts
@@ -124,13 +126,35 @@ def _draw_lengths(cumulative: np.ndarray, at: np.ndarray, draws: np.ndarray) ->
     return lengths
 
 
+def _sample_runs(
+    vocabulary: PieceVocabulary, runs: Ragged, counters: np.ndarray, log_weights: np.ndarray
+) -> tuple[Ragged, np.ndarray]:
+    """Draw each run's ids, and give its log total weight. A counter seeds a run's first byte."""
+    different, which = runs.distinct()
+    edges = vocabulary.edges(different)
+    log_totals, cumulative = _filter_forward(different, edges, log_weights)
+
+    to_lattice, to_counter = different.starts[which] - runs.starts, counters - runs.starts
+    chosen = np.full(len(runs.values), _NO_PIECE, np.int32)
+    run, last = np.arange(len(runs)), runs.offsets[1:] - 1
+    while len(run):
+        at = last + to_lattice[run]
+        draws = (scramble(last + to_counter[run]) >> np.uint64(40)).astype(np.float32) / 2**24
+        lengths = _draw_lengths(cumulative, at, draws)
+        chosen[last] = edges[lengths - 1, at]
+        goes_on = last - lengths >= runs.starts[run]
+        run, last = run[goes_on], (last - lengths)[goes_on]
+    return Ragged(chosen, runs.offsets).where(chosen != _NO_PIECE), log_totals[which]
+
+
 def sample_segmentations(
     vocabulary: PieceVocabulary, texts: Ragged, seeds: np.ndarray, alpha: float
 ) -> tuple[Ragged, np.ndarray]:
     """Draw each text's ids with probability proportional to their likelihood to the ``alpha``.
 
     Also gives the log probability of each draw. Equal runs share one forward pass. A random number
-    is a hash of a text's seed and a position, so a draw does not depend on the other texts.
+    is a hash of a text's seed and a position, so a draw does not depend on the other texts. The
+    lattice is built for about a megabyte at a time, however long a text is.
     """
     if not len(texts.values):
         return Ragged(np.zeros(0, np.int32), texts.offsets), np.zeros(len(texts))
@@ -139,24 +163,17 @@ def sample_segmentations(
         spaced = np.insert(texts.values, texts.starts[filled], ord(" "))
         texts = Ragged(spaced, texts.offsets + offsets_of(filled))
     runs, run_offsets = vocabulary.independent_runs(texts)
-    different, which = runs.distinct()
-    edges = vocabulary.edges(different)
     log_weights = np.append(alpha * vocabulary.log_probabilities, -np.inf)
-    log_totals, cumulative = _filter_forward(different, edges, log_weights)
-
-    text = np.repeat(np.arange(len(texts)), np.diff(run_offsets))
-    to_lattice = different.starts[which] - runs.starts
-    to_counter = (seeds - texts.starts)[text]
-    chosen = np.full(len(texts.values), _NO_PIECE, np.int32)
-    run, last = np.arange(len(runs)), runs.offsets[1:] - 1
-    while len(run):
-        at = last + to_lattice[run]
-        draws = (scramble(last + to_counter[run]) >> np.uint64(40)).astype(np.float32) / 2**24
-        lengths = _draw_lengths(cumulative, at, draws)
-        chosen[last] = edges[lengths - 1, at]
-        goes_on = last - lengths >= runs.starts[run]
-        run, last = run[goes_on], (last - lengths)[goes_on]
 
-    ids = Ragged(chosen, texts.offsets).where(chosen != _NO_PIECE)
-    drawn = np.bincount(ids.owners(), log_weights[ids.values], len(texts))
-    return ids, np.minimum(drawn - np.bincount(text, log_totals[which], len(texts)), 0)
+    drawn, counts, log_probability = [], np.zeros(len(texts), np.int64), np.zeros(len(texts))
+    for rows, portion in runs.portions(_BYTES_AT_ONCE):
+        own_offsets = run_offsets.clip(rows.start, rows.stop) - rows.start
+        text = np.repeat(np.arange(len(texts)), np.diff(own_offsets))
+        counters = runs.starts[rows] + (seeds - texts.starts)[text]
+        by_run, log_totals = _sample_runs(vocabulary, portion, counters, log_weights)
+        ids = Ragged(by_run.values, by_run.offsets[own_offsets])
+        drawn.append(ids.values)
+        counts += ids.lengths
+        log_probability += np.bincount(ids.owners(), log_weights[ids.values], len(texts))
+        log_probability -= np.bincount(text, log_totals, len(texts))
+    return Ragged.from_lengths(np.concatenate(drawn), counts), np.minimum(log_probability, 0)

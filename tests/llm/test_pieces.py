@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from coverbook.llm import jobs
+from coverbook.llm import jobs, lattice
 from coverbook.llm.arrays import scramble
 from coverbook.llm.lattice import sample_segmentations
 from coverbook.llm.pieces import decode_pieces, load_vocabulary, sample_pieces
 from coverbook.llm.tables import tokenizer_file
-from tests.llm.support import ODD_ROWS, as_bytes, frame, prose
+from tests.llm.support import ODD_ROWS, as_bytes, frame, memory_per_byte, prose
 from tests.support import assert_rows, rows
 
 
@@ -82,6 +82,24 @@ def test_a_draw_depends_only_on_text_key_and_seed(spark, vocabulary):
     assert first[0] != first[1] and drawn(docs, seed=1)[0] != first[0]
 
 
+def test_a_draw_does_not_depend_on_how_much_lattice_is_held(vocabulary, monkeypatch):
+    texts = as_bytes(["", prose(1, 2000), "", "ée" * 1500, "e" * 1022 + "é", "short"])
+    seeds = np.arange(len(texts))
+    at_once, log_probability = sample_segmentations(vocabulary, texts, seeds, 0.3)
+    monkeypatch.setattr(lattice, "_BYTES_AT_ONCE", 700)
+    in_portions, summed = sample_segmentations(vocabulary, texts, seeds, 0.3)
+    assert in_portions.to_bytes() == at_once.to_bytes()
+    assert summed == pytest.approx(log_probability)
+    assert vocabulary.decode(in_portions).to_bytes() == texts.to_bytes()
+
+
+def test_a_long_text_never_has_a_whole_lattice(vocabulary):
+    def there_and_back(texts):
+        vocabulary.decode(sample_segmentations(vocabulary, as_bytes(texts), np.arange(1), 0.3)[0])
+
+    assert memory_per_byte(there_and_back) < 12
+
+
 def test_ids_that_spell_nothing_or_no_valid_text(spark, vocabulary, model):
     word, lead_byte = model.piece_to_id("▁word"), model.piece_to_id("<0xE2>")
     given = [(None,), ([1, word, None, -1, 10**6, 2],), ([lead_byte],)]
