@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from coverbook.llm.arrays import Ragged, offsets_of
 
 _REMEMBERED_WORDS = 2**19
+_BYTES_AT_ONCE = 2**19
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -81,7 +82,7 @@ class BytePairEncoder:
         offsets = np.searchsorted(self.byte_offsets(ids), offsets_of(list(map(len, words))))
         self._known.update(zip(words, Ragged(ids, offsets).to_bytes(), strict=True))
 
-    def _look_up(self, words: list[bytes]) -> Ragged:
+    def _look_up(self, words: list[bytes]) -> pa.Array:
         packed = list(map(self._known.get, words))
         if new := [at for at, ids in enumerate(packed) if ids is None]:
             self._learn([words[at] for at in new])
@@ -91,13 +92,15 @@ class BytePairEncoder:
             # The words that turned up last are the rarest.
             for _ in range(len(self._known) - _REMEMBERED_WORDS * 3 // 4):
                 self._known.popitem()
-        return Ragged.from_binary(pa.array(packed, pa.large_binary()), np.uint32)
+        return pa.array(packed, pa.large_binary())
 
     def encode(self, texts: Ragged) -> Ragged:
         """Give the ids of each whole UTF-8 text."""
         words, word_offsets = texts.cut(_sure_splits(texts))
         different, which = words.distinct()
-        ids = self._look_up(different.to_bytes()).take(which)
+        packed = [self._look_up(some.to_bytes()) for _, some in different.portions(_BYTES_AT_ONCE)]
+        by_word = pa.chunked_array(packed, pa.large_binary()).combine_chunks()
+        ids = Ragged.from_binary(by_word.take(which), np.uint32)
         return Ragged(ids.values, ids.offsets[word_offsets])
 
 

@@ -7,7 +7,7 @@ inside the task that holds the document, so nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ from coverbook.llm.frames import annotate, utf8
 
 RULES = ("majority", "first", "last")
 
+_TOKENS_AT_ONCE = 2**17
 _COUNTS = """
     doc_tokens long, unassigned long, start array<long>, end array<long>,
     n_tokens array<long>, n_crossing array<long>"""
@@ -60,6 +61,20 @@ def _allocate(
     return touching - lost, np.bincount(crossing, minlength=len(start))
 
 
+def _token_spans(
+    encoder: BytePairEncoder, ids: np.ndarray, characters: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give the character spans of consecutive tokens, a bounded number at a time.
+
+    A token that holds only some bytes of a character spans that whole character.
+    """
+    done = 0
+    for first in range(0, len(ids), _TOKENS_AT_ONCE):
+        token_bytes = done + encoder.byte_offsets(ids[first : first + _TOKENS_AT_ONCE])
+        yield characters[token_bytes[:-1] + 1] - 1, characters[token_bytes[1:]]
+        done = token_bytes[-1]
+
+
 def _counter(encoder: BytePairEncoder, rule: str) -> Callable[..., list]:
     """Prepare a task. Positions count characters from the start of a slice's first text."""
 
@@ -78,10 +93,9 @@ def _counter(encoder: BytePairEncoder, rule: str) -> Callable[..., list]:
             origin = np.repeat(text_offsets[:-1], np.diff(offsets))
             start, end = characters[lines.starts], characters[lines.offsets[1:]]
 
-        # A token that holds only some bytes of a character spans that whole character.
-        token_bytes = encoder.byte_offsets(ids.values)
-        token_start, token_end = characters[token_bytes[:-1] + 1] - 1, characters[token_bytes[1:]]
-        won, crossing = _allocate(token_start, token_end, start, end, rule)
+        won, crossing = totals = np.zeros((2, len(start)), np.int64)
+        for token_start, token_end in _token_spans(encoder, ids.values, characters):
+            totals += _allocate(token_start, token_end, start, end, rule)
         unassigned = ids.lengths - np.diff(offsets_of(won)[offsets])
         per_section = (start - origin, end - origin, won, crossing)
         return [ids.lengths, unassigned, *(Ragged(each, offsets).to_list() for each in per_section)]
