@@ -1,18 +1,28 @@
 """From raw documents to token ids that are fit to train on.
 
 The filters that need no shuffle come first, so that deduplication sees less, and the copy that it
-keeps is one that has passed them. Each stage is written to the shared folder before the next
-starts, so a lost executor costs no more than its own tasks.
+keeps is one that has passed them. Each stage is written to shared storage before the next starts,
+so a lost executor costs no more than its own tasks, and a stopped run no more than one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coverbook.llm import decontamination, jobs, language, near_duplicates, pieces, quality
 from coverbook.llm.tables import read_table, tokenizer_file
-from coverbook.operators.reuse import write_and_reread
+from coverbook.session import build_session
+from coverbook.sinks.workspace import Workspace
+from coverbook.sources.tables import fingerprint
+
+log = logging.getLogger(__name__)
+
+_INPUTS = ("documents", "labels", "benchmark")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +61,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _stored(out: Workspace, name: str, stage: Callable, docs: DataFrame, sf_dir: str) -> DataFrame:
+    out.run_once(name, lambda own: own.table(name).replace(stage(out.spark, docs, sf_dir)))
+    return out.table(name).read()
+
+
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages in order to the folder's ``documents``.
 
-    All but the last only drop rows, and pass on whatever columns they are given.
+    All but the last only drop rows, and pass on whatever columns they are given. Each is stored in
+    ``out_dir`` as a Parquet table of its name. Started again on the same input files, a run skips
+    the stages that it has finished; if any of those files has changed, it does them all.
     """
+    out = Workspace(spark, out_dir, tag=f"corpus input={fingerprint(spark, sf_dir, *_INPUTS)}")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_and_reread(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = _stored(out, name, stage, docs, sf_dir)
+        log.info("%s leaves %d documents", name, docs.count())
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, reporting what each stage leaves."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help=f"folder with the Parquet tables {', '.join(_INPUTS)}")
+    parser.add_argument("out_dir", help="shared folder for the stages' tables")
+    options = parser.parse_args()
+    logging.basicConfig(format="%(message)s", level=logging.INFO)
+    run(build_session("corpus-pipeline"), options.data_dir, options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

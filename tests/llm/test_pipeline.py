@@ -44,3 +44,27 @@ def test_a_whole_run(spark, sample_dir, data_dir, keep):
         rows.write.parquet(f"{data_dir}/{table}.parquet")
     given = read_table(spark, data_dir, "documents").count()
     assert 0.6 * given <= corpus_pipeline.run(spark, data_dir).count() <= 0.95 * given
+
+
+def test_a_stopped_run_resumes_until_its_input_changes(spark, data_dir, out_dir, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            if started == [1, 2]:
+                raise InterruptedError
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def ids_left():
+        return sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir, out_dir).collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    frame(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{data_dir}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        ids_left()
+    assert ids_left() == ids_left() == [3] and started == [1, 2, 2]
+    frame(spark, [(4, "d")]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    assert ids_left() == [3, 4] and started == [1, 2, 2, 1, 2]
