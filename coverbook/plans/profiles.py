@@ -38,8 +38,8 @@ def control_totals(enrolment_raw: DataFrame, ledger_raw: DataFrame) -> DataFrame
 def ledger_files(ledger_raw: DataFrame) -> DataFrame:
     """Count each ledger file's faulty and repeated rows.
 
-    Each kind of repeat needs its own grouping. They are separate, narrow branches, because
-    several distinct counts in one aggregation would copy every wide row once for each.
+    Each kind of repeat needs its own grouping. Grouping sets give them all from one scan, and
+    shuffle nothing but the keys of each with one count.
     """
     key = clean_text("reg_ans")
     faults = {
@@ -49,29 +49,30 @@ def ledger_files(ledger_raw: DataFrame) -> DataFrame:
         "bad_quarter": ~is_quarter_start("data_trimestre").eqNullSafe(True),
         "bad_amount": ~has_readable_amounts(),
     }
-    rows = ledger_raw.groupBy("source_file").agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(fault).alias(name) for name, fault in faults.items()),
+    marks = F.struct(*(fault.alias(name) for name, fault in faults.items()))
+    sets = [["source_file", *keys] for keys in (["faults"], ["row_id"], BALANCE_KEY)]
+    groups = (
+        with_clean_keys(ledger_raw.withColumn("faults", marks))
+        .groupingSets(sets, "source_file", "faults", "row_id", *BALANCE_KEY)
+        .agg(F.count("*").alias("rows"), (F.grouping("reg_ans") == 0).alias("is_balance"))
     )
-    lines = ledger_raw.groupBy("source_file").agg(F.count_distinct("row_id").alias("lines"))
-    balances = (
-        with_clean_keys(ledger_raw)
-        .select("source_file", *BALANCE_KEY)
-        .distinct()
-        .groupBy("source_file")
-        .agg(F.count("*").alias("balances"), F.count_distinct("reg_ans").alias("insurers"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
+    row_count, lines = rows_where(F.col("faults").isNotNull()), F.count("row_id")
+    counts = {
+        **{name: rows_where(F.col("faults")[name]) for name in faults},
+        "redelivered": row_count - lines,
+        "repeated_keys": lines - F.count_if("is_balance"),
+    }
+    per_insurer = groups.groupBy("source_file", "reg_ans").agg(
+        row_count.alias("row_count"), *(count.alias(name) for name, count in counts.items())
     )
-    return (
-        rows.join(lines, "source_file")
-        .join(balances, "source_file")
-        .select(
-            "source_file",
-            "row_count",
-            "insurers",
-            *faults,
-            (F.col("row_count") - F.col("lines")).alias("redelivered"),
-            (F.col("lines") - F.col("balances")).alias("repeated_keys"),
-        )
+    return per_insurer.groupBy("source_file").agg(
+        F.sum("row_count").alias("row_count"),
+        F.count("reg_ans").alias("insurers"),
+        *(F.sum(name).alias(name) for name in counts),
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coverbook.catalog import all_jobs
-from coverbook.jobs import downloads
+from coverbook.jobs import downloads, quality
 from coverbook.operators import joins
 from coverbook.plans import deliveries, discovery, enrolment, ledger, market, revenue, year_end
 from coverbook.sources.tables import read_table, read_tables
@@ -38,6 +38,11 @@ def test_filings_take_one_shuffle_and_skip_the_labels(spark, odd_dir):
     assert plan.count("hashpartitioning") == 1 and "descricao" not in plan
 
 
+def test_the_ledger_profile_takes_one_scan_and_no_join(spark, odd_dir):
+    plan = plan_of(quality.ledger_quality_profile(spark, odd_dir))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan and "descricao" not in plan
+
+
 def test_quarter_and_file_filters_reach_the_parquet_reader(spark, odd_dir):
     ledger_raw, files = read_tables(spark, odd_dir, "ledger_raw", "source_files")
     documents = year_end.insurer_documents(ledger_raw)
