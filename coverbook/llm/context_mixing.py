@@ -1,9 +1,8 @@
 """Predicting a text bit by bit with logistic context mixing (Mahoney, 2005).
 
-Each context of a byte (its word so far, the end of that, or its last few bytes) is hashed to a slot
-for either half of the byte. A slot counts the 16 values of that half over the corpus, which gives a
-prediction for each of its four bits. One more predictor recalls what followed the last two words
-earlier in the same text.
+Each context of a byte (its word so far, the end of that, or its last few bytes) has counts of its
+own of the bytes that followed it in the corpus, which give a prediction for each of the eight bits.
+One more predictor recalls what followed the last two words earlier in the same text.
 
 A mixer adds the predictions as logits, with weights that a gate picks by how far the word has come,
 and an adaptive map refines the sum. Both go on learning while a text is read, after every block of
@@ -12,15 +11,19 @@ bytes, so each bit is predicted from earlier bits alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from coverbook.llm.arrays import Ragged, even_runs, ranges, scramble
+from coverbook.llm.context_counts import STEPS_PER_LOGIT, keys_of
 from coverbook.llm.words import Words
 
+Table = Callable[[np.ndarray], np.ndarray]
+"""Gives the packed logits of keys, as :meth:`.context_counts.Counts.logits` does."""
+
 BLOCK_BYTES = 128
 
 STRETCH_BYTES = 2**19
@@ -38,11 +41,8 @@ _GATE_BY_DEPTH = np.array([0, 1, 1, 1, 1, 2], np.uint8)
 _GATES = 3
 _IN_EVERY_BYTE = np.uint64(0x0101010101010101)
 _RECALL_LOGIT = 4
-_PRIOR = 0.04
-_STEPS_PER_LOGIT = 12
 _MAP_BUCKETS = 24
 _TEXTS_AT_ONCE = 32
-_SLOTS_AT_ONCE = 2**14
 _COUNTED_AT_ONCE = 2**20
 _MIXER_RATE = 0.002
 _MAP_RATE = 0.01
@@ -99,43 +99,15 @@ def _word_contexts(tokens: Ragged) -> Iterator[np.ndarray]:
     yield so_far - np.repeat(so_far[tokens.starts], tokens.lengths)
 
 
-def _cells(hashes: np.ndarray, data: np.ndarray, slots: int) -> np.ndarray:
-    """Turn context hashes, in place, into the table cells of both halves of every byte."""
-    to_slot = np.uint64(65 - slots.bit_length())
-    high, low = np.divmod(np.arange(256, dtype=np.uint64), np.uint64(16))
-    both_halves = high | ((scramble(high) >> to_slot) * 16 + low) << np.uint64(32)
-    hashes >>= to_slot
-    hashes *= np.uint64(16 << 32 | 16)
-    hashes ^= both_halves.take(data)
-    return hashes.view(np.uint32)
-
-
-def add_counts(counts: np.ndarray, texts: Ragged, amount: int = 1) -> None:
-    """Count every byte of the texts in a table of ``[slot, value of a half]``."""
-    flat = counts.reshape(-1)
+def occurrences(texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Give, in parts that are yet to be added up, the keys of all bytes and their times seen."""
     for _, stretches in texts.chopped(STRETCH_BYTES).portions(_COUNTED_AT_ONCE):
+        running = keys_of(_last_bytes(stretches, _RUNNING_ORDER), stretches.values)
+        yield np.unique(running, return_counts=True)
         tokens = _tokens(stretches)
-        running = _cells(_last_bytes(stretches, _RUNNING_ORDER), stretches.values, len(counts))
-        np.add.at(flat, running, flat.dtype.type(amount))
-        per_token = (amount * np.bincount(tokens.which)).astype(flat.dtype)
-        per_cell = np.repeat(per_token, 2 * tokens.different.lengths)
+        times = np.repeat(np.bincount(tokens.which), tokens.different.lengths)
         for hashes in _word_contexts(tokens.different):
-            np.add.at(flat, _cells(hashes, tokens.different.values, len(counts)), per_cell)
-
-
-def bit_logits(counts: np.ndarray) -> np.ndarray:
-    """Turn each cell into the logits, a byte each, that its slot gives on the way to its value."""
-    logits = np.zeros((len(counts), 16, 4), np.int8)
-    used = np.flatnonzero(counts.any(axis=1))
-    for start in range(0, len(used), _SLOTS_AT_ONCE):
-        slots = used[start : start + _SLOTS_AT_ONCE]
-        below = counts[slots].clip(0).astype(np.float32)
-        for bit in reversed(range(4)):
-            zeros, ones = below[:, 0::2], below[:, 1::2]
-            steps = np.rint(np.log((ones + _PRIOR) / (zeros + _PRIOR)) * _STEPS_PER_LOGIT)
-            logits[slots, :, bit] = np.repeat(steps.clip(-127, 127).astype(np.int8), 16 >> bit, 1)
-            below = zeros + ones
-    return logits.view(np.uint32)[..., 0]
+            yield keys_of(hashes, tokens.different.values), times
 
 
 def _recalled_bytes(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
@@ -166,23 +138,21 @@ def _recalled_bytes(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
 def _recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
     """Vote for each bit of an expected byte, for as long as the bits before it were right."""
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
-    votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * _STEPS_PER_LOGIT)
+    votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * STEPS_PER_LOGIT)
     until_first_one = -(bits.cumsum(axis=1) == bits).astype(np.int8)
     still_right = until_first_one.view(np.uint64).take(expected ^ actual)
     return votes.view(np.uint64).take(expected) & still_right
 
 
-def _predictions(table: np.ndarray, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
+def _predictions(table: Table, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Give eight logits per predictor and byte, packed in a word, and each byte's gate."""
     tokens, size = _tokens(texts), len(texts.values)
     spelling_at = ranges(tokens.different.starts[tokens.which], tokens.in_order.lengths)
     steps = np.zeros((_PREDICTORS, size + _LONG_BLOCK), np.uint64)
     *of_words, running, recalled = steps[:, :size]
     for row, hashes in zip(of_words, _word_contexts(tokens.different)):
-        logits = table.take(_cells(hashes, tokens.different.values, len(table)))
-        logits.view(np.uint64).take(spelling_at, out=row, mode="wrap")
-    cells = _cells(_last_bytes(texts, _RUNNING_ORDER), texts.values, len(table))
-    table.take(cells, out=running.view(np.uint32), mode="wrap")
+        table(keys_of(hashes, tokens.different.values)).take(spelling_at, out=row, mode="wrap")
+    running[:] = table(keys_of(_last_bytes(texts, _RUNNING_ORDER), texts.values))
     positions, expected = _recalled_bytes(tokens)
     recalled[positions] = _recall_logits(expected, texts.values[positions])
     return steps, _GATE_BY_DEPTH.take(tokens.different.places(), mode="clip").take(spelling_at)
@@ -192,7 +162,7 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     """Give the nats that a block of each text costs, then update that text's mixer in place."""
     inputs = steps.astype(np.float32).swapaxes(0, 1)
     is_open = (gates == np.arange(_GATES, dtype=np.uint8)[:, None, None]).astype(np.float32)
-    mixed = np.einsum("tgb,gtb->tb", mixer.weights / _STEPS_PER_LOGIT @ inputs, is_open)
+    mixed = np.einsum("tgb,gtb->tb", mixer.weights / STEPS_PER_LOGIT @ inputs, is_open)
     middles = np.arange(_MAP_BUCKETS / 2, mixer.corrections.size, _MAP_BUCKETS, np.float32)
     reach = _MAP_BUCKETS / 2 - 0.5
     buckets = (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
@@ -207,7 +177,7 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     pace = 8 * BLOCK_BYTES / bits.shape[1]
     is_open *= errors
     slopes = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
-    mixer.weights[:] += pace * _MIXER_RATE / _STEPS_PER_LOGIT * slopes
+    mixer.weights[:] += pace * _MIXER_RATE / STEPS_PER_LOGIT * slopes
     by_bucket = np.bincount(buckets.ravel(), errors.ravel(), mixer.corrections.size)
     mixer.corrections[:] += pace * _MAP_RATE * by_bucket.reshape(-1, _MAP_BUCKETS)
     return np.log(surprise).sum(axis=1)
@@ -218,7 +188,7 @@ def _blocks(length: int) -> Iterator[tuple[int, int]]:
     yield from ((at, _LONG_BLOCK) for at in range(_SETTLED_AFTER, length, _LONG_BLOCK))
 
 
-def _read_stretches(table: np.ndarray, mixers: Mixer, stretches: Ragged) -> np.ndarray:
+def _read_stretches(table: Table, mixers: Mixer, stretches: Ragged) -> np.ndarray:
     """Give the nats that each stretch costs, and update its mixer. The longest must come first."""
     steps, gates = _predictions(table, stretches)
     gates, data = (np.pad(per_byte, (0, _LONG_BLOCK)) for per_byte in (gates, stretches.values))
@@ -244,7 +214,7 @@ def _read_stretches(table: np.ndarray, mixers: Mixer, stretches: Ragged) -> np.n
     return nats
 
 
-def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
+def code_lengths(table: Table, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:
     """Give the bits that each text costs, and each text's mixer at its end.
 
     Every text starts from the same mixer, so its cost does not depend on the texts around it.
@@ -264,7 +234,7 @@ def code_lengths(table: np.ndarray, start: Mixer, texts: Ragged) -> tuple[np.nda
     return nats[back] / np.log(2), mixers.of(back)
 
 
-def fit_mixer(table: np.ndarray, texts: Ragged, passes: int = 40) -> Mixer:
+def fit_mixer(table: Table, texts: Ragged, passes: int = 40) -> Mixer:
     """Find a mixer to start from, on texts that the table has not counted."""
     weights = np.full((_GATES, _PREDICTORS), 1 / _PREDICTORS, np.float32)
     mixer = Mixer(weights, np.zeros(_MAP_BUCKETS, np.float32))
