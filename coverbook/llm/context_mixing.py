@@ -29,10 +29,6 @@ BLOCK_BYTES = 128
 STRETCH_BYTES = 2**19
 """Contexts and recall start afresh after so many bytes of a text, while its mixer carries on."""
 
-# Once a mixer has settled on a text, it is updated after longer blocks.
-_SETTLED_AFTER = 4096
-_LONG_BLOCK = 1024
-
 # The bytes of context within the word, and across words.
 _WORD_ORDER = 3
 _RUNNING_ORDER = 4
@@ -148,7 +144,7 @@ def _predictions(table: Table, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Give eight logits per predictor and byte, packed in a word, and each byte's gate."""
     tokens, size = _tokens(texts), len(texts.values)
     spelling_at = ranges(tokens.different.starts[tokens.which], tokens.in_order.lengths)
-    steps = np.zeros((_PREDICTORS, size + _LONG_BLOCK), np.uint64)
+    steps = np.zeros((_PREDICTORS, size + BLOCK_BYTES), np.uint64)
     *of_words, running, recalled = steps[:, :size]
     for row, hashes in zip(of_words, _word_contexts(tokens.different)):
         table(keys_of(hashes, tokens.different.values)).take(spelling_at, out=row, mode="wrap")
@@ -174,42 +170,36 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     surprise += 1
 
     errors = signs - signs / surprise
-    pace = 8 * BLOCK_BYTES / bits.shape[1]
     is_open *= errors
     slopes = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
-    mixer.weights[:] += pace * _MIXER_RATE / STEPS_PER_LOGIT * slopes
+    mixer.weights[:] += _MIXER_RATE / STEPS_PER_LOGIT * slopes
     by_bucket = np.bincount(buckets.ravel(), errors.ravel(), mixer.corrections.size)
-    mixer.corrections[:] += pace * _MAP_RATE * by_bucket.reshape(-1, _MAP_BUCKETS)
+    mixer.corrections[:] += _MAP_RATE * by_bucket.reshape(-1, _MAP_BUCKETS)
     return np.log(surprise).sum(axis=1)
 
 
-def _blocks(length: int) -> Iterator[tuple[int, int]]:
-    yield from ((at, BLOCK_BYTES) for at in range(0, min(length, _SETTLED_AFTER), BLOCK_BYTES))
-    yield from ((at, _LONG_BLOCK) for at in range(_SETTLED_AFTER, length, _LONG_BLOCK))
-
-
 def _read_stretches(table: Table, mixers: Mixer, stretches: Ragged) -> np.ndarray:
     """Give the nats that each stretch costs, and update its mixer. The longest must come first."""
     steps, gates = _predictions(table, stretches)
-    gates, data = (np.pad(per_byte, (0, _LONG_BLOCK)) for per_byte in (gates, stretches.values))
+    gates, data = (np.pad(per_byte, (0, BLOCK_BYTES)) for per_byte in (gates, stretches.values))
     steps, gates, data = (
-        sliding_window_view(per_byte, _LONG_BLOCK, axis=-1) for per_byte in (steps, gates, data)
+        sliding_window_view(per_byte, BLOCK_BYTES, axis=-1) for per_byte in (steps, gates, data)
     )
 
     starts, lengths = stretches.starts, stretches.lengths
     nats = np.zeros(len(stretches))
     for first in range(0, len(stretches), _TEXTS_AT_ONCE):
-        for done, size in _blocks(lengths[first]):
+        for done in range(0, lengths[first], BLOCK_BYTES):
             unfinished = np.count_nonzero(lengths[first : first + _TEXTS_AT_ONCE] > done)
             rows = slice(first, first + unfinished)
             at = starts[rows] + done
-            inside = np.arange(done, done + size) < lengths[rows, None]
-            gate_per_bit = np.where(inside, gates[at, :size], _GATES) * _IN_EVERY_BYTE
+            inside = np.arange(done, done + BLOCK_BYTES) < lengths[rows, None]
+            gate_per_bit = np.where(inside, gates[at], _GATES) * _IN_EVERY_BYTE
             nats[rows] += _read_block(
                 mixers.of(rows),
-                steps[:, at, :size].view(np.int8),
+                steps[:, at].view(np.int8),
                 gate_per_bit.view(np.uint8),
-                np.unpackbits(data[at, :size], axis=1),
+                np.unpackbits(data[at], axis=1),
             )
     return nats
 
