@@ -31,8 +31,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are likelier junk than not; without any labels, all stay."""
-    return quality.keep_good(docs, jobs.quality_classifier(spark, sf_dir))
+    """Drop documents that score below the quality threshold; without any labels, all stay."""
+    model = jobs.quality_classifier(spark, sf_dir)
+    if not model.is_trained:
+        return docs
+    return quality.keep_good(docs, model, min_score=jobs.QUALITY_THRESHOLD)
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ class QualityClassifier:
 
     weights: Weights
 
+    @property
+    def is_trained(self) -> bool:
+        """Whether it has learnt from any label. If not, it scores every text 0.5."""
+        return bool(self.weights["output"].any() or self.weights["output_bias"].any())
+
     def probabilities(self, texts: Ragged) -> np.ndarray:
         """Give each whole text's probability of the label 1."""
         return convolution.probabilities(self.weights, texts.windows(CHUNK_BYTES, CHUNK_STRIDE))

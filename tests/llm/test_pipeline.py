@@ -1,10 +1,11 @@
 """The stages one after another, on the sample with made-up cases planted in it."""
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from coverbook.llm import jobs
+from coverbook.llm import convolution, jobs, quality
 from coverbook.llm.tables import read_table, tokenizer_file
 from coverbook.operators.reuse import write_and_reread
 from tests.llm.support import ODD_ROWS, frame
@@ -37,6 +38,15 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, sample_dir, sampl
     assert sorted((row.doc_id, model.decode(row.piece_ids)) for row in encoded) == sorted(left)
 
 
+@pytest.mark.parametrize("score, kept", [(0.51, 0), (0.69, 0), (0.71, 1), (None, 1)])
+def test_quality_is_cut_at_the_threshold_unless_nothing_was_learnt(spark, monkeypatch, score, kept):
+    weights = convolution.initial_weights(np.random.default_rng(0), filters=6, width=3)
+    if score:
+        weights["output_bias"] += np.log(score / (1 - score))
+    monkeypatch.setattr(jobs, "quality_classifier", lambda *_: quality.QualityClassifier(weights))
+    assert corpus_pipeline.keep_good_quality(spark, frame(spark, [(1, "a b")]), "").count() == kept
+
+
 @pytest.mark.parametrize("keep", ["false", "doc_id < 200"])
 def test_a_whole_run(spark, sample_dir, data_dir, keep):
     for table, condition in [("documents", keep), ("labels", keep), ("benchmark", "true")]:
