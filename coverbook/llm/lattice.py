@@ -8,18 +8,21 @@ gives an exact draw from the whole distribution (Kudo, "Subword Regularization",
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import exp, log1p
 
 import numpy as np
 import pyarrow as pa
 
 from coverbook.llm.arrays import Ragged, offsets_of, scramble
 
-LONGEST_RUN = 1024
-"""A run of this many bytes that pieces could bridge everywhere is given a boundary."""
-
 _NO_PIECE = -1
 _BYTES_AT_ONCE = 5 * 2**18
 
+# Short runs advance side by side, a byte per step. A longer one is read alone, a window at a time.
+_SHORT_RUN = 1024
+_WINDOW_BYTES = 2**15
+_LONGEST_CHARACTER = 4
+
 
 class PieceVocabulary:
     """Pieces as bytes, with a trie to find them and a byte piece to fall back on for any byte."""
@@ -34,6 +37,7 @@ class PieceVocabulary:
         self.spellings = Ragged.from_binary(pa.array(spellings, pa.binary()))
         self.log_probabilities = log_probabilities
         self.leading_space = leading_space
+        self.longest_piece = max(map(len, spellings))
         self._byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
 
         fallbacks = set(byte_ids.values())
@@ -51,13 +55,6 @@ class PieceVocabulary:
         data = texts.values
         starts_character = data & 0xC0 != 0x80
         before = starts_character & ~self._bridged[np.roll(data, 1).astype(np.uint16) << 8 | data]
-        runs, offsets = texts.cut(before)
-        if runs.lengths.max(initial=0) <= LONGEST_RUN:
-            return runs, offsets
-        cuts, inside = runs.chopped(LONGEST_RUN).starts, np.append(~starts_character, False)
-        while inside[cuts].any():
-            cuts += inside[cuts]
-        before[cuts[cuts < len(data)]] = True
         return texts.cut(before)
 
     def edges(self, runs: Ragged) -> np.ndarray:
@@ -83,6 +80,12 @@ class PieceVocabulary:
         edges[0, unknown] = self._byte_ids[data[unknown]]
         return edges
 
+    def edges_in_window(self, run: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Give one run's edges that end from ``start`` to before ``end``, wherever they begin."""
+        first = max(start - self.longest_piece - _LONGEST_CHARACTER, 0)
+        around = Ragged.from_matrix(run[None, first : end + _LONGEST_CHARACTER])
+        return self.edges(around)[:, start - first : end - first]
+
     def decode(self, ids: Ragged) -> Ragged:
         """Give the bytes that each row of ids spells. Control pieces spell nothing."""
         spelt = Ragged.from_binary(self.spellings.to_binary().take(ids.values))
@@ -126,10 +129,14 @@ def _draw_lengths(cumulative: np.ndarray, at: np.ndarray, draws: np.ndarray) ->
     return lengths
 
 
-def _sample_runs(
+def _draws(counters: np.ndarray) -> np.ndarray:
+    return (scramble(counters) >> np.uint64(40)).astype(np.float32) / 2**24
+
+
+def _sample_short_runs(
     vocabulary: PieceVocabulary, runs: Ragged, counters: np.ndarray, log_weights: np.ndarray
-) -> tuple[Ragged, np.ndarray]:
-    """Draw each run's ids, and give its log total weight. A counter seeds a run's first byte."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """Give the id of the drawn piece, if any, that ends at each byte, and each run's log total."""
     different, which = runs.distinct()
     edges = vocabulary.edges(different)
     log_totals, cumulative = _filter_forward(different, edges, log_weights)
@@ -139,12 +146,66 @@ def _sample_runs(
     run, last = np.arange(len(runs)), runs.offsets[1:] - 1
     while len(run):
         at = last + to_lattice[run]
-        draws = (scramble(last + to_counter[run]) >> np.uint64(40)).astype(np.float32) / 2**24
-        lengths = _draw_lengths(cumulative, at, draws)
+        lengths = _draw_lengths(cumulative, at, _draws(last + to_counter[run]))
         chosen[last] = edges[lengths - 1, at]
         goes_on = last - lengths >= runs.starts[run]
         run, last = run[goes_on], (last - lengths)[goes_on]
-    return Ragged(chosen, runs.offsets).where(chosen != _NO_PIECE), log_totals[which]
+    return chosen, log_totals[which]
+
+
+def _filter_long_run(
+    vocabulary: PieceVocabulary, run: np.ndarray, log_weights: np.ndarray
+) -> np.ndarray:
+    """Give the log total weight of every prefix of a run, from the empty one to the whole."""
+    log_totals = np.full(len(run) + 1, -1e300)
+    log_totals[0] = 0
+    totals = memoryview(log_totals)
+    for start in range(0, len(run), _WINDOW_BYTES):
+        edges = vocabulary.edges_in_window(run, start, start + _WINDOW_BYTES)
+        at, row = np.nonzero(edges.T != _NO_PIECE)
+        ends, weights = start + at + 1, log_weights[edges[row, at]]
+        for begin, end, weight in zip((ends - row - 1).tolist(), ends.tolist(), weights.tolist()):
+            so_far, closed = totals[end], totals[begin] + weight
+            totals[end] = max(so_far, closed) + log1p(exp(-abs(so_far - closed)))
+    return log_totals
+
+
+def _sample_long_run(
+    vocabulary: PieceVocabulary, run: np.ndarray, counter: int, log_weights: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Draw as :func:`_sample_short_runs` would, while holding the edges of one window only."""
+    log_totals = _filter_long_run(vocabulary, run, log_weights)
+    chosen, end = np.full(len(run), _NO_PIECE, np.int32), len(run)
+    while end > 0:
+        start = max(end - _WINDOW_BYTES, 0)
+        edges, at = vocabulary.edges_in_window(run, start, end), np.arange(start, end)
+        before = log_totals.take(at - np.arange(len(edges))[:, None], mode="clip")
+        closed = before + log_weights[edges]
+        weight = np.exp(closed - closed.max(axis=0).clip(-1e300)).cumsum(axis=0)
+        cumulative = (weight / weight[-1].clip(1)).astype(np.float32)
+        lengths = _draw_lengths(cumulative, at - start, _draws(at + counter)).tolist()
+        while end > start:
+            length = lengths[end - 1 - start]
+            chosen[end - 1] = edges[length - 1, end - 1 - start]
+            end -= length
+    return chosen, log_totals[-1]
+
+
+def _sample_runs(
+    vocabulary: PieceVocabulary, runs: Ragged, counters: np.ndarray, log_weights: np.ndarray
+) -> tuple[Ragged, np.ndarray]:
+    """Draw each run's ids, and give its log total weight. A counter seeds a run's first byte."""
+    chosen = Ragged(np.empty(len(runs.values), np.int32), runs.offsets)
+    log_totals, short = np.empty(len(runs)), runs.lengths <= _SHORT_RUN
+    if short.any():
+        in_short = np.repeat(short, runs.lengths)
+        together = Ragged.from_lengths(runs.values[in_short], runs.lengths[short])
+        drawn = _sample_short_runs(vocabulary, together, counters[short], log_weights)
+        chosen.values[in_short], log_totals[short] = drawn
+    for run in np.flatnonzero(~short):
+        drawn = _sample_long_run(vocabulary, runs[run], counters[run], log_weights)
+        chosen[run][:], log_totals[run] = drawn
+    return chosen.where(chosen.values != _NO_PIECE), log_totals
 
 
 def sample_segmentations(

@@ -54,6 +54,32 @@ def test_draws_follow_the_exact_distribution(vocabulary, model, text, alpha):
         assert abs(times[each] - expected) <= 5 * math.sqrt(expected) + 2
 
 
+def test_a_long_unbroken_run_is_drawn_from_all_of_its_segmentations(vocabulary, model):
+    text, ways = "e" * 2500, [1]
+    marked = f"▁{text}"
+    for end in range(1, len(marked) + 1):
+        starts = range(max(end - 32, 0), end)
+        known = [at for at in starts if model.piece_to_id(marked[at:end]) != model.unk_id()]
+        ways.append(sum(ways[at] for at in known))
+    seeds = scramble(np.arange(60)).view(np.int64)
+    ids, log_probability = sample_segmentations(vocabulary, as_bytes([text] * 60), seeds, 0.0)
+    assert log_probability == pytest.approx(-math.log(ways[-1]), abs=1e-6)
+    boundaries = [set(vocabulary.spellings.lengths[row].cumsum()) for row in ids]
+    assert set.intersection(*boundaries) == {len(marked)}
+
+
+@pytest.mark.parametrize("window", [1, 7, 1000])
+def test_a_run_is_drawn_alike_in_windows_and_whole(vocabulary, monkeypatch, window):
+    texts = as_bytes(["ée" * 40, "", "-" * 90, "да𠜎 日本語" * 5, prose(1, 10)])
+    seeds = scramble(np.arange(len(texts))).view(np.int64)
+    whole, log_probability = sample_segmentations(vocabulary, texts, seeds, 0.3)
+    monkeypatch.setattr(lattice, "_SHORT_RUN", 0)
+    monkeypatch.setattr(lattice, "_WINDOW_BYTES", window)
+    in_windows, carried = sample_segmentations(vocabulary, texts, seeds, 0.3)
+    assert in_windows.to_bytes() == whole.to_bytes()
+    assert carried == pytest.approx(log_probability)
+
+
 def test_the_sample_decodes_to_its_texts(spark, sample_dir, sample_texts, model):
     sampled = jobs.sampled_pieces(spark, sample_dir).toArrow().to_pylist()
     assert {row["doc_id"]: model.decode(row["piece_ids"]) for row in sampled} == sample_texts
