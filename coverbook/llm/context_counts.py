@@ -45,15 +45,11 @@ class Counts(NamedTuple):
         firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         return cls(keys.take(firsts), np.add.reduceat(times.take(order), firsts))
 
-    def without(self, other: Counts) -> Counts:
-        """Take other counts out of these, down to zero."""
-        keys, times = Counts.total([self, (other.keys, -other.times)])
-        return Counts(keys[times > 0], times[times > 0])
-
-    def logits(self, keys: np.ndarray) -> np.ndarray:
+    def logits(self, keys: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
         """Give the eight logits, packed in a word, that a key's context gives for its byte's bits.
 
-        Each rests on the bits before it alone. A context that was never seen gives zeros.
+        Each rests on the bits before it alone. A context that was never seen gives zeros. With
+        ``leave_one_out``, every key must be one of these, and is taken as seen once less.
         """
         keys, which = np.unique(keys, return_inverse=True)
         before = offsets_of(self.times)
@@ -63,9 +59,11 @@ class Counts(NamedTuple):
         for place in range(8):
             bit = np.uint64(128 >> place)
             middle = before[np.searchsorted(self.keys, keys & ~(bit - 1) | bit)]
-            odds = (high - middle + _PRIOR) / (middle - low + _PRIOR)
+            is_one, ones, zeros = keys & bit != 0, high - middle, middle - low
+            if leave_one_out:
+                ones, zeros = ones - is_one, zeros - ~is_one
+            odds = (ones + _PRIOR) / (zeros + _PRIOR)
             steps[:, place] = np.rint(np.log(odds) * STEPS_PER_LOGIT).clip(-127, 127)
-            is_one = keys & bit != 0
             low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
         return steps.view(np.uint64).take(which)
 

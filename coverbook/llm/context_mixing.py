@@ -31,7 +31,7 @@ STRETCH_BYTES = 2**19
 
 # The bytes of context within the word, and across words.
 _WORD_ORDER = 3
-_RUNNING_ORDER = 4
+RUNNING_ORDER = 4
 _PREDICTORS = 4
 _GATE_BY_DEPTH = np.array([0, 1, 1, 1, 1, 2], np.uint8)
 _GATES = 3
@@ -55,6 +55,11 @@ class Mixer(NamedTuple):
         return Mixer(self.weights[texts], self.corrections[texts])
 
 
+UNTUNED = Mixer(
+    np.full((_GATES, _PREDICTORS), 1 / _PREDICTORS, np.float32), np.zeros(_MAP_BUCKETS, np.float32)
+)
+
+
 def spell_out(words: Words) -> Ragged:
     """Give the bytes that are modelled: each word and a space, then a line feed for the end."""
     spaced = np.insert(words.spellings.values, words.spellings.offsets[1:], ord(" "))
@@ -62,7 +67,7 @@ def spell_out(words: Words) -> Ragged:
     return Ragged(np.insert(spaced, offsets[1:], ord("\n")), offsets + np.arange(len(offsets)))
 
 
-class _Tokens(NamedTuple):
+class Tokens(NamedTuple):
     """Texts cut after each space. What depends only on a token is worked out once per spelling."""
 
     in_order: Ragged
@@ -71,12 +76,13 @@ class _Tokens(NamedTuple):
     which: np.ndarray
 
 
-def _tokens(texts: Ragged) -> _Tokens:
+def tokens_of(texts: Ragged) -> Tokens:
+    """Cut texts that are spelt out into their tokens."""
     tokens, offsets = texts.cut(np.roll(texts.values == ord(" "), 1))
-    return _Tokens(tokens, offsets, *tokens.distinct())
+    return Tokens(tokens, offsets, *tokens.distinct())
 
 
-def _last_bytes(rows: Ragged, order: int) -> np.ndarray:
+def last_bytes(rows: Ragged, order: int) -> np.ndarray:
     """Give a hash per byte of the up to seven bytes before it in its row."""
     padded = np.pad(rows.values, (8, 0))
     keys = np.ndarray(len(rows.values), "<u8", padded, strides=1) >> np.uint64(64 - 8 * order)
@@ -87,26 +93,31 @@ def _last_bytes(rows: Ragged, order: int) -> np.ndarray:
     return keys
 
 
-def _word_contexts(tokens: Ragged) -> Iterator[np.ndarray]:
+def word_contexts(tokens: Ragged) -> Iterator[np.ndarray]:
     """Hash, for every byte, the end of its token so far, and then all of that."""
-    yield _last_bytes(tokens, _WORD_ORDER)
+    yield last_bytes(tokens, _WORD_ORDER)
     letters = scramble(np.arange(64 * 256)).take((tokens.places() & 63) << 8 | tokens.values)
     so_far = letters.cumsum() - letters
     yield so_far - np.repeat(so_far[tokens.starts], tokens.lengths)
 
 
+def gates_of(tokens: Ragged) -> np.ndarray:
+    """Give the gate of every byte, by how far its token has come."""
+    return _GATE_BY_DEPTH.take(tokens.places(), mode="clip")
+
+
 def occurrences(texts: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Give, in parts that are yet to be added up, the keys of all bytes and their times seen."""
     for _, stretches in texts.chopped(STRETCH_BYTES).portions(_COUNTED_AT_ONCE):
-        running = keys_of(_last_bytes(stretches, _RUNNING_ORDER), stretches.values)
+        running = keys_of(last_bytes(stretches, RUNNING_ORDER), stretches.values)
         yield np.unique(running, return_counts=True)
-        tokens = _tokens(stretches)
+        tokens = tokens_of(stretches)
         times = np.repeat(np.bincount(tokens.which), tokens.different.lengths)
-        for hashes in _word_contexts(tokens.different):
+        for hashes in word_contexts(tokens.different):
             yield keys_of(hashes, tokens.different.values), times
 
 
-def _recalled_bytes(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+def recalled_bytes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Give the positions at which a byte is expected from earlier in the text, and that byte.
 
     A token is expected to repeat the last one that followed the same two, until it departs from it.
@@ -131,7 +142,7 @@ def _recalled_bytes(tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
     return positions[on_track], expected[on_track]
 
 
-def _recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
+def recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
     """Vote for each bit of an expected byte, for as long as the bits before it were right."""
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
     votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * STEPS_PER_LOGIT)
@@ -142,16 +153,23 @@ def _recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
 
 def _predictions(table: Table, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Give eight logits per predictor and byte, packed in a word, and each byte's gate."""
-    tokens, size = _tokens(texts), len(texts.values)
+    tokens, size = tokens_of(texts), len(texts.values)
     spelling_at = ranges(tokens.different.starts[tokens.which], tokens.in_order.lengths)
     steps = np.zeros((_PREDICTORS, size + BLOCK_BYTES), np.uint64)
     *of_words, running, recalled = steps[:, :size]
-    for row, hashes in zip(of_words, _word_contexts(tokens.different)):
+    for row, hashes in zip(of_words, word_contexts(tokens.different)):
         table(keys_of(hashes, tokens.different.values)).take(spelling_at, out=row, mode="wrap")
-    running[:] = table(keys_of(_last_bytes(texts, _RUNNING_ORDER), texts.values))
-    positions, expected = _recalled_bytes(tokens)
-    recalled[positions] = _recall_logits(expected, texts.values[positions])
-    return steps, _GATE_BY_DEPTH.take(tokens.different.places(), mode="clip").take(spelling_at)
+    running[:] = table(keys_of(last_bytes(texts, RUNNING_ORDER), texts.values))
+    positions, expected = recalled_bytes(tokens)
+    recalled[positions] = recall_logits(expected, texts.values[positions])
+    return steps, gates_of(tokens.different).take(spelling_at)
+
+
+def clip_to_buckets(mixed: np.ndarray) -> np.ndarray:
+    """Clip a row of logits per text in place, and give their buckets in the texts' stacked maps."""
+    middles = np.arange(_MAP_BUCKETS / 2, len(mixed) * _MAP_BUCKETS, _MAP_BUCKETS, np.float32)
+    reach = _MAP_BUCKETS / 2 - 0.5
+    return (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
 
 
 def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -159,9 +177,7 @@ def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.nda
     inputs = steps.astype(np.float32).swapaxes(0, 1)
     is_open = (gates == np.arange(_GATES, dtype=np.uint8)[:, None, None]).astype(np.float32)
     mixed = np.einsum("tgb,gtb->tb", mixer.weights / STEPS_PER_LOGIT @ inputs, is_open)
-    middles = np.arange(_MAP_BUCKETS / 2, mixer.corrections.size, _MAP_BUCKETS, np.float32)
-    reach = _MAP_BUCKETS / 2 - 0.5
-    buckets = (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
+    buckets = clip_to_buckets(mixed)
     mixed += mixer.corrections.take(buckets)
     signs = (2 * bits.view(np.int8) - 1).astype(np.float32)
     mixed *= signs
@@ -225,9 +241,8 @@ def code_lengths(table: Table, start: Mixer, texts: Ragged) -> tuple[np.ndarray,
 
 
 def fit_mixer(table: Table, texts: Ragged, passes: int = 40) -> Mixer:
-    """Find a mixer to start from, on texts that the table has not counted."""
-    weights = np.full((_GATES, _PREDICTORS), 1 / _PREDICTORS, np.float32)
-    mixer = Mixer(weights, np.zeros(_MAP_BUCKETS, np.float32))
+    """Find a mixer to start from, on texts in memory that the table has not counted."""
+    mixer = UNTUNED
     for _ in range(passes if len(texts) else 0):
         mixer = Mixer(*(part.mean(axis=0) for part in code_lengths(table, mixer, texts)[1]))
     return mixer

@@ -12,20 +12,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from coverbook.llm import context_mixing
+from coverbook.llm import snippets
 from coverbook.llm.arrays import Ragged
 from coverbook.llm.context_counts import Counts, Predictions
-from coverbook.llm.frames import map_batches, texts_of
-from coverbook.llm.words import split_words
+from coverbook.llm.frames import map_batches
 from coverbook.operators.reuse import write_and_reread
 
+COUNTS = "shard int, keys binary, small_counts binary, large_counts binary"
+
 _TEXT_PER_SHARD = 2**22
 _KEYS_PER_SUM = 2**21
 _LARGE_COUNT = 255
-_COUNTS = "shard int, keys binary, small_counts binary, large_counts binary"
 _REQUESTS = "shard int, keys binary, asked_by long"
 _LOGITS = "keys binary, logits binary"
 _ANSWERS = f"answer_to long, {_LOGITS}"
@@ -51,7 +50,7 @@ def _dealt(keys: np.ndarray, shards: int) -> tuple[np.ndarray, Ragged]:
     return shard[firsts], Ragged(keys, np.append(firsts, len(keys)))
 
 
-def _count_rows(counts: Counts, shards: int) -> pa.RecordBatch:
+def count_rows(counts: Counts, shards: int) -> pa.RecordBatch:
     """Pack a row per shard. A count takes one byte, unless it is one of the few large ones."""
     shard, keys = _dealt(counts.keys, shards)
     small = Ragged(counts.times.clip(max=_LARGE_COUNT).astype(np.uint8), keys.offsets)
@@ -60,17 +59,13 @@ def _count_rows(counts: Counts, shards: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["shard", "keys", "small_counts", "large_counts"])
 
 
-def _counts_in(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def counts_in(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Unpack the keys and times of some rows of counts."""
     times = _unpacked(rows["small_counts"], np.uint8).values.astype(np.int64)
     times[times == _LARGE_COUNT] = _unpacked(rows["large_counts"], np.int64).values
     return _unpacked(rows["keys"]).values, times
 
 
-def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for texts in texts_of(batches):
-        yield from context_mixing.occurrences(context_mixing.spell_out(split_words(texts)))
-
-
 def _sums(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Counts]:
     """Add up as many consecutive parts at a time as are cheap to hold."""
     held, size = [], 0
@@ -84,14 +79,24 @@ def _sums(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[Counts]:
         yield Counts.total(held)
 
 
+def total_of(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> Counts:
+    """Add up pairs of keys and times, holding about twice as many keys as are different."""
+    held = []
+    for counts in _sums(parts):
+        held.append(counts)
+        if sum(len(each.keys) for each in held) >= 2 * len(held[0].keys):
+            held = [Counts.total(held)]
+    return held[0] if len(held) == 1 else Counts.total(held)
+
+
 def _count(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_count_rows(counts, shards) for counts in _sums(_sums(_occurrences(batches))))
+    return (count_rows(counts, shards) for counts in _sums(_sums(snippets.occurrences(batches))))
 
 
-def _answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+def _answer(requests: pa.Table, shard: pa.Table, leave_one_out: bool) -> pa.Table:
     """Give each request's logits, leaving out keys whose context says nothing."""
     keys = _unpacked(requests["keys"])
-    logits = Counts.total(map(_counts_in, shard.to_batches())).logits(keys.values)
+    logits = Counts.total(map(counts_in, shard.to_batches())).logits(keys.values, leave_one_out)
     telling = keys.where(logits != 0)
     packed = map(_packed, (telling, Ragged(logits[logits != 0], telling.offsets)))
     return pa.table([requests["asked_by"], *packed], names=["answer_to", "keys", "logits"])
@@ -109,63 +114,55 @@ class ContextTable:
     rows: DataFrame
     shards: int
 
-    def _fetch(self, pick: Callable[[int, Counts], tuple[np.ndarray, np.ndarray]]) -> Predictions:
-        def picked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                parts = pick(row["shard"][0].as_py(), Counts(*_counts_in(row)))
-                columns = [pa.array([part.tobytes()]) for part in parts]
-                yield pa.record_batch(columns, names=["keys", "logits"])
-
-        return predictions_in(map_batches(self.rows, picked, _LOGITS).toArrow())
-
     def commonest(self, most: int) -> Predictions:
         """Fetch the predictions of up to ``most`` keys, the most frequent of each shard."""
         per_shard = most // self.shards
 
-        def pick(shard: int, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-            keys = counts.keys[np.argsort(-counts.times, kind="stable")[:per_shard]]
-            return keys, counts.logits(keys)
-
-        return self._fetch(pick)
-
-    def as_if_unseen(self, texts: Ragged) -> Predictions:
-        """Fetch the predictions for a few texts, with their own counts taken out."""
-        own = Counts.total(context_mixing.occurrences(texts))
-        shards = self.shards
-
-        def pick(shard: int, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-            here = _shard_of(own.keys, shards) == shard
-            keys = own.keys[here]
-            return keys, counts.without(Counts(keys, own.times[here])).logits(keys)
+        def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                counts = Counts(*counts_in(row))
+                keys = counts.keys[np.argsort(-counts.times, kind="stable")[:per_shard]]
+                columns = [pa.array([part.tobytes()]) for part in (keys, counts.logits(keys))]
+                yield pa.record_batch(columns, names=["keys", "logits"])
 
-        return self._fetch(pick)
+        return predictions_in(map_batches(self.rows, pick, _LOGITS).toArrow())
 
-    def look_up(self, texts: DataFrame, common: Broadcast) -> DataFrame:
-        """Join each ``bundle`` of texts to the predictions that it needs beyond the ``common``.
+    def look_up(
+        self,
+        bundles: DataFrame,
+        needed: Callable[[pa.Table], Iterable[np.ndarray]],
+        leave_one_out: bool = False,
+    ) -> DataFrame:
+        """Join each ``bundle`` of rows to the predictions for the keys that it has ``needed``.
 
         A bundle asks once for each key. Its rows name it in ``answer_to``, and are read with
-        :func:`predictions_in`.
+        :func:`predictions_in`. For ``leave_one_out``, see :meth:`.context_counts.Counts.logits`.
         """
         shards = self.shards
 
         def ask(bundle: pa.Table) -> pa.Table:
-            needed = _occurrences(bundle.select(["text"]).to_batches())
-            lacking = np.concatenate([common.value.lacking(keys) for keys, _ in needed])
-            shard, keys = _dealt(np.sort(pa.array(lacking).unique().to_numpy()), shards)
+            wanted = np.concatenate(list(needed(bundle)))
+            shard, keys = _dealt(np.sort(pa.array(wanted).unique().to_numpy()), shards)
             asked_by = pa.repeat(bundle["bundle"][0], len(keys))
             return pa.table({"shard": shard, "keys": _packed(keys), "asked_by": asked_by})
 
-        requests = texts.groupBy("bundle").applyInArrow(ask, _REQUESTS).groupBy("shard")
-        return requests.cogroup(self.rows.groupBy("shard")).applyInArrow(_answer, _ANSWERS)
+        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
+            return _answer(requests, shard, leave_one_out)
 
+        requests = bundles.groupBy("bundle").applyInArrow(ask, _REQUESTS).groupBy("shard")
+        return requests.cogroup(self.rows.groupBy("shard")).applyInArrow(answer, _ANSWERS)
 
-def count_contexts(texts: DataFrame, size: int) -> ContextTable:
-    """Count every byte of a column of texts, ``size`` bytes in all, after each of its contexts."""
-    shards = size // _TEXT_PER_SHARD + 1
+
+def add_up(partial_counts: DataFrame, shards: int) -> DataFrame:
+    """Add rows of counts up to one stored row for each shard."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _count_rows(Counts.total(_sums(map(_counts_in, batches))), shards)
+        yield count_rows(total_of(map(counts_in, batches)), shards)
+
+    return write_and_reread(partial_counts.groupBy("shard").applyInArrow(add, COUNTS))
 
-    partial_counts = map_batches(texts, partial(_count, shards), _COUNTS)
-    totals = partial_counts.groupBy("shard").applyInArrow(add, _COUNTS)
-    return ContextTable(write_and_reread(totals), shards)
+
+def count_contexts(tally: DataFrame, size: int) -> ContextTable:
+    """Count every byte of a tally of snippets, ``size`` in all, after each of its contexts."""
+    shards = size // _TEXT_PER_SHARD + 1
+    return ContextTable(add_up(map_batches(tally, partial(_count, shards), COUNTS), shards), shards)

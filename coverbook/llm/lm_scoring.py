@@ -7,7 +7,7 @@ word unigram model, also with exact and unbounded counts, is scored beside it as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,24 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coverbook.llm import context_mixing
+from coverbook.llm import context_mixing, mixer_fit, snippets
 from coverbook.llm.arrays import Ragged
 from coverbook.llm.context_table import ContextTable, count_contexts, predictions_in
-from coverbook.llm.frames import (
-    excerpt,
-    map_batches,
-    may_be_drawn,
-    sliced,
-    texts_of,
-    unit_hash,
-    utf8,
-)
+from coverbook.llm.frames import sliced, texts_of, utf8
 from coverbook.llm.words import split_words
 from coverbook.operators.reuse import write_and_reread
 
-_WORDS_PER_FLUSH = 2**19
 _LONGEST_COMMON_WORD = 64
-_TUNING_BYTES = 1024
 _BUNDLE_BYTES = 5 * 2**19
 _BYTES_PER_ROW = 64
 _SCORED_AT_ONCE = 2**22
@@ -59,47 +49,27 @@ class LanguageModel:
     word_counts: DataFrame
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def merged(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        by_word = pa.Table.from_batches(parts).group_by("word", use_threads=False)
-        return by_word.aggregate([("count", "sum")]).rename_columns(["word", "count"]).to_batches()
-
-    parts = []
-    for texts in texts_of(batches):
-        words, counts = split_words(texts).spellings.to_binary().value_counts().flatten()
-        parts.append(pa.record_batch({"word": words.cast(pa.binary()), "count": counts}))
-        parts.append(pa.record_batch({"word": [b""], "count": [len(texts)]}))
-        if sum(map(len, parts)) >= _WORDS_PER_FLUSH:
-            yield from merged(parts)
-            parts = []
-    if parts:
-        yield from merged(parts)
-
-
 def fit_language_model(
-    docs: DataFrame, *, text: str = "text", tuning_rows: int = 200
+    docs: DataFrame, *, text: str = "text", tuning_rows: int = 2**18
 ) -> LanguageModel:
-    """Count the contexts and the words of all whole texts, lower-cased from A to Z.
+    """Learn the counts and the starting mixer from all whole texts, lower-cased from A to Z.
 
-    Every context keeps its own counts, however many there are. Only the mixer's starting weights
-    rest on a sample: a kilobyte each of at most ``tuning_rows`` texts, and of no more than an
-    eighth of all, whose own counts are taken out meanwhile so that the weights suit unseen text.
-    A null text is empty, and a repeated row counts each time.
+    Every context keeps its own counts, however many there are. The mixer is fitted on every byte,
+    each predicted without its own count so that the weights suit unseen text. A task takes about
+    ``tuning_rows`` rows of the tally of :mod:`.snippets` at a time, which changes no weight; 0
+    leaves the mixer untuned. A null text is empty, and a repeated row counts each time.
     """
-    texts = docs.select(utf8(text).alias("text"))
-    words = map_batches(texts, _count_words, "word binary, count long")
-    word_counts = write_and_reread(words.groupBy("word").agg(F.sum("count").alias("count")))
+    tally, word_counts = snippets.tally(docs.select(utf8(text).alias("text")))
+    size = F.octet_length("snippet")
+    totals = F.lit(1), size, F.col("times") * (size - context_mixing.RUNNING_ORDER)
+    rows, tally_bytes, spelt_bytes = tally.agg(*(F.zeroifnull(F.sum(n)) for n in totals)).first()
+    contexts = count_contexts(tally, spelt_bytes)
+    if not (rows and tuning_rows):
+        return LanguageModel(contexts, context_mixing.UNTUNED, word_counts)
 
-    drawn = docs.select(unit_hash(text).alias("draw"), excerpt(text, _TUNING_BYTES).alias("text"))
-    few = drawn.where((F.col("draw") < 1 / 8) & may_be_drawn(tuning_rows, docs.count()))
-    sample = few.distinct().orderBy("draw").take(tuning_rows)
-    excerpts = Ragged.from_binary(pa.array([row.text for row in sample], pa.binary()))
-    tuning = context_mixing.spell_out(split_words(excerpts))
-
-    spelt_bytes = F.sum(F.col("count") * (F.octet_length("word") + 1))
-    contexts = count_contexts(texts, word_counts.agg(spelt_bytes).first()[0] or 0)
-    mixer = context_mixing.fit_mixer(contexts.as_if_unseen(tuning).logits, tuning)
-    return LanguageModel(contexts, mixer, word_counts)
+    bundles = max(rows // tuning_rows, tally_bytes // _BUNDLE_BYTES) + 1
+    bundled = tally.withColumn("bundle", F.pmod(F.xxhash64("snippet"), F.lit(bundles)))
+    return LanguageModel(contexts, mixer_fit.fit_on_corpus(bundled, contexts), word_counts)
 
 
 def _common_words(counts: DataFrame, most: int) -> pa.Table:
@@ -118,6 +88,12 @@ def _bundled(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(utf8(text).alias("text"), "doc_id").withColumn("bundle", bundle)
 
 
+def _uncommon_keys(common: Broadcast, bundle: pa.Table) -> Iterator[np.ndarray]:
+    for texts in texts_of(bundle.select(["text"]).to_batches()):
+        for keys, _ in context_mixing.occurrences(context_mixing.spell_out(split_words(texts))):
+            yield common.value.lacking(keys)
+
+
 def _scorer(contexts: Broadcast, mixer: context_mixing.Mixer, common: pa.Table) -> Callable:
     """Prepare to score bundles. Words that are not ``common`` are scored as unseen and listed."""
     known, known_counts = common["word"].cast(pa.large_binary()), common["count"].to_numpy()
@@ -181,7 +157,7 @@ def score_documents(
     contexts = docs.sparkSession.sparkContext.broadcast(model.contexts.commonest(common_contexts))
 
     texts = _bundled(docs, text)
-    answers = model.contexts.look_up(texts, contexts)
+    answers = model.contexts.look_up(texts, partial(_uncommon_keys, contexts))
     bundles = texts.groupBy("bundle").cogroup(answers.groupBy("answer_to"))
     schema = StructType.fromDDL(_SCORES).add("doc_id", texts.schema["doc_id"].dataType)
     scored = bundles.applyInArrow(_scorer(contexts, model.mixer, common), schema)

@@ -3,12 +3,13 @@
 import math
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from coverbook.llm import context_mixing, context_table, jobs, lm_scoring
+from coverbook.llm import context_mixing, context_table, jobs, lm_scoring, mixer_fit, snippets
 from coverbook.llm.arrays import Ragged, scramble
 from coverbook.llm.context_counts import Counts, keys_of
 from coverbook.llm.lm_scoring import fit_language_model, score_documents
@@ -108,6 +109,41 @@ def test_odd_rows_score_alike_by_broadcast_and_by_join(odd_docs):
         assert np.isfinite(scores["score"]).all()
 
 
+def test_the_end_of_every_text_moves_the_starting_mixer(spark):
+    def weights(texts):
+        return fit_language_model(frame(spark, list(enumerate(texts)))).mixer.weights
+
+    texts = [prose(1, 400), prose(2, 400)]
+    plain = weights(texts)
+    for changed in range(len(texts)):
+        longer = [text + " xy yz zx" * 30 * (at == changed) for at, text in enumerate(texts)]
+        assert np.abs(weights(longer) - plain).max() > 1e-3
+
+
+def test_the_starting_mixer_is_the_best_for_all_bits_of_all_texts(spark):
+    # Made up, so that recall follows some words to their end and loses others on the way.
+    echoes = "so it repeats so it repeated so it repeated so it rests " * 3
+    texts = [*(text for doc_id, text in ODD_ROWS if doc_id != 8), echoes, prose(4, 100_000)]
+    read, docs = spelt(texts).chopped(context_mixing.STRETCH_BYTES), frame(spark, enumerate(texts))
+    assert len(read) > len(texts)
+    table = partial(table_of(texts), leave_one_out=True)
+    steps, gates = context_mixing._predictions(table, read)
+    steps, gates = steps[:, : len(gates)].view(np.int8), gates.repeat(8)
+    signs = 2.0 * np.unpackbits(read.values) - 1
+
+    model = fit_language_model(docs, tuning_rows=50_000)
+    tally, _ = snippets.tally(docs.selectExpr("binary(text)"))
+    counted = mixer_fit.count_cases(tally.selectExpr("*", "times % 3 AS bundle"), model.contexts)
+    _, times = context_table.counts_in(counted.toArrow())
+    assert times.sum() == 8 * len(read.values)
+
+    mixed = (model.mixer.weights[gates].T * steps / 12).sum(axis=0)
+    errors = signs / (1 + np.exp(mixed * signs))
+    for gate, weights in enumerate(model.mixer.weights):
+        slopes = steps[:, gates == gate] / 12 @ errors[gates == gate]
+        assert slopes == pytest.approx(10 * (weights - 0.25), abs=1e-4 * (gates == gate).sum())
+
+
 def test_unseen_contexts_borrow_no_counts_from_others(spark):
     model = fit_language_model(frame(spark, [(1, prose(1, 100_000))]), tuning_rows=0)
     digits = "".join(map(str, range(10, 60)))
