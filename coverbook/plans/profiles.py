@@ -16,6 +16,8 @@ from coverbook.plans.ledger import BALANCE_KEY, RAW_BALANCES, has_readable_amoun
 from coverbook.plans.registry import keyed_entries, with_insurer_key
 from coverbook.sources.tables import MEMBER_COLUMNS
 
+_LEDGER_ROWS_PER_TASK = 2**18
+
 
 def control_totals(enrolment_raw: DataFrame, ledger_raw: DataFrame) -> DataFrame:
     """Count the rows and filled fields, and sum the balances, per landed file and insurer."""
@@ -38,8 +40,9 @@ def control_totals(enrolment_raw: DataFrame, ledger_raw: DataFrame) -> DataFrame
 def ledger_files(ledger_raw: DataFrame) -> DataFrame:
     """Count each ledger file's faulty and repeated rows.
 
-    Each kind of repeat needs its own grouping. Grouping sets give them all from one scan, and
-    shuffle nothing but the keys of each with one count.
+    Each kind of repeat needs its own grouping, so one scan gives every row as a line and as a
+    balance. Nearly all of these differ, and a task that grouped them as it read would hold its
+    whole input. They are first dealt, by their full keys, to as many tasks as the rows call for.
     """
     key = clean_text("reg_ans")
     faults = {
@@ -49,22 +52,30 @@ def ledger_files(ledger_raw: DataFrame) -> DataFrame:
         "bad_quarter": ~is_quarter_start("data_trimestre").eqNullSafe(True),
         "bad_amount": ~has_readable_amounts(),
     }
-    marks = F.struct(*(fault.alias(name) for name, fault in faults.items()))
-    sets = [["source_file", *keys] for keys in (["faults"], ["row_id"], BALANCE_KEY)]
-    groups = (
-        with_clean_keys(ledger_raw.withColumn("faults", marks))
-        .groupingSets(sets, "source_file", "faults", "row_id", *BALANCE_KEY)
-        .agg(F.count("*").alias("rows"), (F.grouping("reg_ans") == 0).alias("is_balance"))
+    marks = sum(F.when(fault, 2**at).otherwise(0) for at, fault in enumerate(faults.values()))
+    is_line = F.col("is_line")
+    entries = (
+        with_clean_keys(ledger_raw.withColumn("marks", marks))
+        .select("*", F.explode(F.lit([True, False])).alias("is_line"))
+        .select(
+            "source_file",
+            *(F.when(is_line, F.col(name)).alias(name) for name in ("marks", "row_id")),
+            *(F.when(~is_line, F.col(name)).alias(name) for name in BALANCE_KEY),
+        )
     )
+    cores = ledger_raw.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ledger_raw.count() // _LEDGER_ROWS_PER_TASK + 1)
+    groups = entries.repartition(tasks, *entries.columns).groupBy(entries.columns).count()
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    row_count, lines = rows_where(F.col("faults").isNotNull()), F.count("row_id")
+    marks = F.col("marks")
+    row_count, lines = rows_where(marks.isNotNull()), F.count("row_id")
     counts = {
-        **{name: rows_where(F.col("faults")[name]) for name in faults},
+        **{name: rows_where(marks.bitwiseAND(2**at) > 0) for at, name in enumerate(faults)},
         "redelivered": row_count - lines,
-        "repeated_keys": lines - F.count_if("is_balance"),
+        "repeated_keys": lines - F.count_if(marks.isNull()),
     }
     per_insurer = groups.groupBy("source_file", "reg_ans").agg(
         row_count.alias("row_count"), *(count.alias(name) for name, count in counts.items())

@@ -10,6 +10,7 @@ from coverbook.catalog import all_jobs
 from coverbook.jobs import downloads, quality
 from coverbook.operators import joins
 from coverbook.plans import deliveries, discovery, enrolment, ledger, market, revenue, year_end
+from coverbook.plans.profiles import ledger_files
 from coverbook.sources.tables import read_table, read_tables
 from tests.support import plan_of, run_job, session_settings
 
@@ -43,6 +44,16 @@ def test_the_ledger_profile_takes_one_scan_and_no_join(spark, odd_dir):
     assert plan.count("ReadSchema") == 1 and "Join" not in plan and "descricao" not in plan
 
 
+@pytest.mark.parametrize("millions", [100, 600])
+def test_the_ledger_profile_groups_a_bounded_share_in_each_task(spark, millions):
+    texts = ("source_file", *ledger.BALANCE_KEY, *ledger.RAW_BALANCES)
+    columns = ["id AS row_id", *(f"string(id + {at}) AS {name}" for at, name in enumerate(texts))]
+    plan = plan_of(ledger_files(spark.range(millions * 10**6).selectExpr(*columns)))
+    dealt = re.search(r"hashpartitioning\(.*row_id.*reg_ans.*, (\d+)\)", plan)
+    assert dealt.start() < plan.index("partial_count")
+    assert millions * 10**6 / int(dealt[1]) < 300_000
+
+
 def test_quarter_and_file_filters_reach_the_parquet_reader(spark, odd_dir):
     ledger_raw, files = read_tables(spark, odd_dir, "ledger_raw", "source_files")
     documents = year_end.insurer_documents(ledger_raw)
