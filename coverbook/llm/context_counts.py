@@ -6,7 +6,8 @@ context together, and within it the bytes that start with the same bits.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ STEPS_PER_LOGIT = 12
 _PRIOR = 0.04
 _BYTE = np.uint64(255)
 _SPREAD = np.uint64(0xBF58476D1CE4E5B9)
+_KEYS_AT_ONCE = 2**14
+_MOST_FRONT_BITS = 19
 
 
 def keys_of(hashes: np.ndarray, data: np.ndarray) -> np.ndarray:
@@ -27,6 +30,46 @@ def keys_of(hashes: np.ndarray, data: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def _rough_order(keys: np.ndarray) -> np.ndarray:
+    """Order keys by their leading bits, then by their last byte.
+
+    Sorting numbers that end in their own position is several times faster than ``argsort``. Hashes
+    seldom share their leading bits, which leaves a stable sort next to nothing to put right.
+    """
+    low_bits = np.uint64(len(keys).bit_length())
+    packed = keys >> low_bits & ~_BYTE
+    packed |= keys & _BYTE
+    packed <<= low_bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << low_bits) - 1
+    return packed.view(np.int64)
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give keys in rising order, and the position that each came from."""
+    order = _rough_order(keys)
+    keys = keys.take(order)
+    if (keys[1:] >= keys[:-1]).all():
+        return keys, order
+    exact = np.argsort(keys, kind="stable")
+    return keys.take(exact), order.take(exact)
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[len(keys) > 0, keys[1:] != keys[:-1]])
+
+
+def different_keys(keys: np.ndarray) -> np.ndarray:
+    """Give each of some keys once, in rising order."""
+    keys = np.sort(keys)
+    return keys.take(_run_starts(keys))
+
+
+def _in_cache_sized_parts(work: Callable, keys: np.ndarray) -> Iterator:
+    return (work(keys[at : at + _KEYS_AT_ONCE]) for at in range(0, len(keys) or 1, _KEYS_AT_ONCE))
+
+
 class Counts(NamedTuple):
     """Different keys in rising order, and how many times each was seen."""
 
@@ -38,12 +81,10 @@ class Counts(NamedTuple):
         """Add up pairs of keys and times. Keys may repeat, and come in any order."""
         nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         keys, times = map(np.concatenate, zip(nothing, *parts))
-        if not len(keys):
-            return cls(keys, times)
-        order = np.argsort(keys)
-        keys = keys.take(order)
-        firsts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        return cls(keys.take(firsts), np.add.reduceat(times.take(order), firsts))
+        keys, order = _sorted(keys)
+        firsts = _run_starts(keys)
+        before = offsets_of(times.take(order))
+        return cls(keys.take(firsts), np.diff(before.take(firsts), append=before[-1]))
 
     def logits(self, keys: np.ndarray, leave_one_out: bool = False) -> np.ndarray:
         """Give the eight logits, packed in a word, that a key's context gives for its byte's bits.
@@ -51,57 +92,104 @@ class Counts(NamedTuple):
         Each rests on the bits before it alone. A context that was never seen gives zeros. With
         ``leave_one_out``, every key must be one of these, and is taken as seen once less.
         """
-        keys, which = np.unique(keys, return_inverse=True)
-        before = offsets_of(self.times)
-        low = before[np.searchsorted(self.keys, keys & ~_BYTE)]
-        high = before[np.searchsorted(self.keys, keys | _BYTE, "right")]
+        keys, order = _sorted(keys)
+        firsts, logits = _run_starts(keys), np.empty_like(keys)
+        work = partial(self._logits_in_order, offsets_of(self.times), leave_one_out)
+        different = np.concatenate(list(_in_cache_sized_parts(work, keys.take(firsts))))
+        logits[order] = different.repeat(np.diff(firsts, append=len(keys)))
+        return logits
+
+    def _logits_in_order(
+        self, before: np.ndarray, leave_one_out: bool, keys: np.ndarray
+    ) -> np.ndarray:
+        """Narrow each key's range of entries down bit by bit, searching only where it splits."""
+        logits = np.zeros_like(keys)
+        low = np.searchsorted(self.keys, keys & ~_BYTE)
+        high = np.searchsorted(self.keys, keys | _BYTE, "right")
+        seen = np.flatnonzero(before.take(high) - before.take(low) > leave_one_out)
+        keys, low, high = keys.take(seen), low.take(seen), high.take(seen)
         steps = np.zeros((len(keys), 8), np.int8)
         for place in range(8):
             bit = np.uint64(128 >> place)
-            middle = before[np.searchsorted(self.keys, keys & ~(bit - 1) | bit)]
-            is_one, ones, zeros = keys & bit != 0, high - middle, middle - low
+            least_one = keys & ~(bit - 1) | bit
+            has_zeros = self.keys.take(low, mode="clip") < least_one
+            middle = low + (high - low) * has_zeros
+            split = np.flatnonzero(has_zeros & (self.keys.take(high - 1, mode="clip") >= least_one))
+            middle[split] = np.searchsorted(self.keys, least_one.take(split))
+            is_one, below = keys & bit != 0, before.take(middle)
+            ones, zeros = before.take(high) - below, below - before.take(low)
             if leave_one_out:
                 ones, zeros = ones - is_one, zeros - ~is_one
             odds = (ones + _PRIOR) / (zeros + _PRIOR)
             steps[:, place] = np.rint(np.log(odds) * STEPS_PER_LOGIT).clip(-127, 127)
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-        return steps.view(np.uint64).take(which)
+            low, high = low + (middle - low) * is_one, middle + (high - middle) * is_one
+        logits[seen] = steps.view(np.uint64).ravel()
+        return logits
 
 
 class Predictions:
-    """The logits of some keys, worked out beforehand and indexed by a one-to-one hash."""
+    """The logits of some keys, worked out beforehand and indexed by a one-to-one hash.
 
-    def __init__(self, keys: np.ndarray, logits: np.ndarray):
-        hashes = keys * _SPREAD
-        order, bits = np.argsort(hashes), max(len(keys).bit_length(), 1)
+    A small front table answers most look-ups with a single read. Where keys compete for one of its
+    slots, the least of their ``ranks`` wins; the full index behind it holds them all.
+    """
+
+    def __init__(self, keys: np.ndarray, logits: np.ndarray, ranks: np.ndarray | None = None):
+        (hashes, order), bits = _sorted(keys * _SPREAD), max(len(keys).bit_length(), 1)
         self._shift = np.uint64(64 - bits)
         sizes = np.bincount((hashes >> self._shift).view(np.int64), minlength=2**bits)
         self._firsts = offsets_of(sizes).astype(np.min_scalar_type(len(keys)))
+        self._entries = np.empty((len(keys) + 1, 2), np.uint64)
+        self._entries[:-1, 0], self._entries[:-1, 1] = hashes, logits.take(order)
         # The last entry ends every search.
-        self._hashes = np.append(hashes[order], ~np.uint64(0))
-        self._logits = np.append(logits[order], np.uint64(0))
+        self._entries[-1] = ~np.uint64(0), np.uint64(0)
+        self._front = None if ranks is None else self._front_table(bits, ranks.take(order))
+
+    def _front_table(self, bits: int, ranks: np.ndarray) -> np.ndarray:
+        bits = min(bits, _MOST_FRONT_BITS)
+        slots = (self._entries[:-1, 0] >> np.uint64(64 - bits)).view(np.int64)
+        winners = np.full(2**bits, 2**62 + len(self))
+        np.minimum.at(winners, slots, ranks << 32 | np.arange(len(self)))
+        return self._entries.take(winners % 2**32, axis=0)
 
     def __len__(self) -> int:
-        return len(self._hashes) - 1
+        return len(self._entries) - 1
 
-    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hashes = keys * _SPREAD
         at = self._firsts.take((hashes >> self._shift).view(np.int64)).astype(np.intp)
-        found = self._hashes.take(at)
-        further = np.flatnonzero(found < hashes)
+        further = np.flatnonzero(self._entries.take(at, axis=0)[:, 0] < hashes)
         while len(further):
             at[further] = onward = at.take(further) + 1
-            found[further] = there = self._hashes.take(onward)
-            further = further[there < hashes.take(further)]
-        return at, (found != hashes) | (at == len(self))
+            there = self._entries.take(onward, axis=0)[:, 0]
+            further = further.compress(there < hashes.take(further))
+        found, logits = self._entries.take(at, axis=0).T
+        return logits, (found != hashes) | (at == len(self))
+
+    def _glance(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        hashes, shift = keys * _SPREAD, np.uint64(65 - len(self._front).bit_length())
+        found, logits = self._front.take((hashes >> shift).view(np.int64), axis=0).T
+        return logits.copy(), (found != hashes) | (hashes == self._entries[-1, 0])
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give logits for all keys, and the positions of those whose logits are not their own."""
+
+        def by(look: Callable, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            logits, lacking = map(np.concatenate, zip(*_in_cache_sized_parts(look, keys)))
+            return logits, np.flatnonzero(lacking)
+
+        if self._front is None:
+            return by(self._search, keys)
+        logits, missed = by(self._glance, keys)
+        logits[missed], lacking = by(self._search, keys.take(missed))
+        return logits, missed.take(lacking)
 
     def lacking(self, keys: np.ndarray) -> np.ndarray:
         """Give those of the keys that are not here."""
-        return keys[self._find(keys)[1]]
+        return keys.take(self._find(keys)[1])
 
     def logits(self, keys: np.ndarray, rest: Predictions | None = None) -> np.ndarray:
         """Give each key's logits from here, or else from ``rest``, or else zeros."""
-        at, lacking = self._find(keys)
-        logits = self._logits.take(at)
-        logits[lacking] = 0 if rest is None else rest.logits(keys[lacking])
+        logits, lacking = self._find(keys)
+        logits[lacking] = 0 if rest is None else rest.logits(keys.take(lacking))
         return logits

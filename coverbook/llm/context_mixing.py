@@ -12,14 +12,14 @@ bytes, so each bit is predicted from earlier bits alone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from coverbook.llm.arrays import Ragged, even_runs, ranges, scramble
+from coverbook.llm.arrays import PADDING, Ragged, even_runs, ranges, scramble
 from coverbook.llm.context_counts import STEPS_PER_LOGIT, keys_of
-from coverbook.llm.words import Words
+from coverbook.llm.words import NOT_WHITE_SPACE, Words
 
 Table = Callable[[np.ndarray], np.ndarray]
 """Gives the packed logits of keys, as :meth:`.context_counts.Counts.logits` does."""
@@ -35,7 +35,10 @@ RUNNING_ORDER = 4
 _PREDICTORS = 4
 _GATE_BY_DEPTH = np.array([0, 1, 1, 1, 1, 2], np.uint8)
 _GATES = 3
-_IN_EVERY_BYTE = np.uint64(0x0101010101010101)
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
+# For each bit of a byte, the sign of a logit that speaks against it; zeros for the padding.
+_AGAINST = np.pad(1 - 2 * _BITS, ((0, 1), (0, 0))).astype(np.float32)
+_FOLDED = bytes(np.where(NOT_WHITE_SPACE, range(256), ord(" ")).tolist()).lower()
 _RECALL_LOGIT = 4
 _MAP_BUCKETS = 24
 _TEXTS_AT_ONCE = 32
@@ -67,6 +70,15 @@ def spell_out(words: Words) -> Ragged:
     return Ragged(np.insert(spaced, offsets[1:], ord("\n")), offsets + np.arange(len(offsets)))
 
 
+def spell_texts(texts: Ragged) -> Ragged:
+    """Give :func:`spell_out` of the words of some texts, without the cost of finding the words."""
+    lines = b"".join([text.translate(_FOLDED) + b" \n" for text in texts.to_bytes()])
+    data = np.frombuffer(b"\n" + lines, np.uint8)
+    is_space = data == ord(" ")
+    data = data[1:][~(is_space[1:] & (is_space[:-1] | (data[:-1] == ord("\n"))))]
+    return Ragged(data, np.r_[0, np.flatnonzero(data == ord("\n")) + 1])
+
+
 class Tokens(NamedTuple):
     """Texts cut after each space. What depends only on a token is worked out once per spelling."""
 
@@ -144,9 +156,8 @@ def recalled_bytes(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 
 def recall_logits(expected: np.ndarray, actual: np.ndarray) -> np.ndarray:
     """Vote for each bit of an expected byte, for as long as the bits before it were right."""
-    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.int8)
-    votes = (2 * bits - 1) * np.int8(_RECALL_LOGIT * STEPS_PER_LOGIT)
-    until_first_one = -(bits.cumsum(axis=1) == bits).astype(np.int8)
+    votes = (2 * _BITS - 1) * np.int8(_RECALL_LOGIT * STEPS_PER_LOGIT)
+    until_first_one = -(_BITS.cumsum(axis=1) == _BITS).astype(np.int8)
     still_right = until_first_one.view(np.uint64).take(expected ^ actual)
     return votes.view(np.uint64).take(expected) & still_right
 
@@ -169,55 +180,68 @@ def clip_to_buckets(mixed: np.ndarray) -> np.ndarray:
     """Clip a row of logits per text in place, and give their buckets in the texts' stacked maps."""
     middles = np.arange(_MAP_BUCKETS / 2, len(mixed) * _MAP_BUCKETS, _MAP_BUCKETS, np.float32)
     reach = _MAP_BUCKETS / 2 - 0.5
-    return (np.floor(mixed.clip(-reach, reach, out=mixed)) + middles[:, None]).astype(np.intp)
+    buckets = np.floor(mixed.clip(-reach, reach, out=mixed))
+    buckets += middles[:, None]
+    return buckets.astype(np.int32).astype(np.intp)
 
 
-def _read_block(mixer: Mixer, steps: np.ndarray, gates: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Give the nats that a block of each text costs, then update that text's mixer in place."""
-    inputs = steps.astype(np.float32).swapaxes(0, 1)
-    is_open = (gates == np.arange(_GATES, dtype=np.uint8)[:, None, None]).astype(np.float32)
-    mixed = np.einsum("tgb,gtb->tb", mixer.weights / STEPS_PER_LOGIT @ inputs, is_open)
+def _read_block(mixer: Mixer, steps: np.ndarray, picks: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Give the nats that a block of each text costs, then update that text's mixer in place.
+
+    Every gate's weights are applied; ``picks`` finds each byte's own in ``[text, gate, byte]``.
+    """
+    texts, inputs = len(steps), steps.astype(np.float32)
+    by_gate = mixer.weights / STEPS_PER_LOGIT @ inputs
+    by_byte = by_gate.view("V32").ravel()
+    mixed = by_byte.take(picks, mode="wrap").view(np.float32)
     buckets = clip_to_buckets(mixed)
-    mixed += mixer.corrections.take(buckets)
-    signs = (2 * bits.view(np.int8) - 1).astype(np.float32)
-    mixed *= signs
-    surprise = np.exp(np.negative(mixed, out=mixed), out=mixed)
-    surprise[gates == _GATES] = 0
+    mixed += mixer.corrections.take(buckets, mode="wrap")
+    against = _AGAINST.take(data, axis=0, mode="wrap").reshape(texts, -1)
+    mixed *= against
+    surprise = np.exp(mixed, out=mixed)
+    errors = surprise * against
+    np.abs(errors, out=surprise)
     surprise += 1
+    errors /= surprise
 
-    errors = signs - signs / surprise
-    is_open *= errors
-    slopes = is_open.swapaxes(0, 1) @ inputs.swapaxes(1, 2)
-    mixer.weights[:] += _MIXER_RATE / STEPS_PER_LOGIT * slopes
+    by_gate.fill(0)
+    by_byte.put(picks, errors.view("V32"), mode="wrap")
+    mixer.weights[:] -= _MIXER_RATE / STEPS_PER_LOGIT * (by_gate @ inputs.swapaxes(1, 2))
     by_bucket = np.bincount(buckets.ravel(), errors.ravel(), mixer.corrections.size)
-    mixer.corrections[:] += _MAP_RATE * by_bucket.reshape(-1, _MAP_BUCKETS)
-    return np.log(surprise).sum(axis=1)
+    mixer.corrections[:] -= _MAP_RATE * by_bucket.reshape(texts, -1)
+    return np.log(surprise, out=surprise).sum(axis=1)
+
+
+def _block_at_every_place(values: np.ndarray) -> np.ndarray:
+    """View overlapping blocks as single items, which NumPy copies whole."""
+    block = f"V{BLOCK_BYTES * values.itemsize}"
+    return np.ndarray(values.size - BLOCK_BYTES + 1, block, values, strides=values.itemsize)
 
 
 def _read_stretches(table: Table, mixers: Mixer, stretches: Ragged) -> np.ndarray:
     """Give the nats that each stretch costs, and update its mixer. The longest must come first."""
     steps, gates = _predictions(table, stretches)
+    predictor_starts = np.arange(0, steps.size, steps.shape[1])
     gates, data = (np.pad(per_byte, (0, BLOCK_BYTES)) for per_byte in (gates, stretches.values))
-    steps, gates, data = (
-        sliding_window_view(per_byte, BLOCK_BYTES, axis=-1) for per_byte in (steps, gates, data)
-    )
-
-    starts, lengths = stretches.starts, stretches.lengths
-    nats = np.zeros(len(stretches))
-    for first in range(0, len(stretches), _TEXTS_AT_ONCE):
-        for done in range(0, lengths[first], BLOCK_BYTES):
-            unfinished = np.count_nonzero(lengths[first : first + _TEXTS_AT_ONCE] > done)
-            rows = slice(first, first + unfinished)
-            at = starts[rows] + done
-            inside = np.arange(done, done + BLOCK_BYTES) < lengths[rows, None]
-            gate_per_bit = np.where(inside, gates[at], _GATES) * _IN_EVERY_BYTE
-            nats[rows] += _read_block(
-                mixers.of(rows),
-                steps[:, at].view(np.int8),
-                gate_per_bit.view(np.uint8),
-                np.unpackbits(data[at], axis=1),
-            )
-    return nats
+    steps, gates, data = map(_block_at_every_place, (steps, gates, data))
+
+    # A turn holds the next block of every unfinished stretch.
+    done = np.arange(0, stretches.lengths[0], BLOCK_BYTES)
+    unfinished = np.searchsorted(-stretches.lengths, -done)
+    text, done = ranges(np.zeros_like(done), unfinished), done.repeat(unfinished)
+    at, places = (stretches.starts[text] + done)[:, None], np.arange(BLOCK_BYTES, dtype=np.int16)
+    data = data[at].view(np.uint8).astype(np.int16)
+    left = np.minimum(stretches.lengths[text] - done, BLOCK_BYTES).astype(np.int16)
+    data[places >= left[:, None]] = PADDING
+    seats = (text % _TEXTS_AT_ONCE).astype(np.int16)
+    picks = (seats[:, None] * _GATES + gates[at].view(np.uint8)) * BLOCK_BYTES + places
+    at = (at + predictor_starts)[..., None]
+
+    nats = np.zeros(len(text))
+    for start, end in pairwise([*np.flatnonzero(seats == 0).tolist(), len(text)]):
+        mixer, some = mixers.of(slice(text[start], text[end - 1] + 1)), slice(start, end)
+        nats[some] = _read_block(mixer, steps[at[some]].view(np.int8), picks[some], data[some])
+    return np.bincount(text, nats, len(stretches))
 
 
 def code_lengths(table: Table, start: Mixer, texts: Ragged) -> tuple[np.ndarray, Mixer]:

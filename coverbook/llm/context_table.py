@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from coverbook.llm import snippets
 from coverbook.llm.arrays import Ragged
-from coverbook.llm.context_counts import Counts, Predictions
+from coverbook.llm.context_counts import Counts, Predictions, different_keys
 from coverbook.llm.frames import map_batches
 from coverbook.operators.reuse import write_and_reread
 
@@ -125,7 +125,8 @@ class ContextTable:
                 columns = [pa.array([part.tobytes()]) for part in (keys, counts.logits(keys))]
                 yield pa.record_batch(columns, names=["keys", "logits"])
 
-        return predictions_in(map_batches(self.rows, pick, _LOGITS).toArrow())
+        keys, logits = map(_unpacked, map_batches(self.rows, pick, _LOGITS).toArrow().columns)
+        return Predictions(keys.values, logits.values, ranks=keys.places())
 
     def look_up(
         self,
@@ -141,8 +142,7 @@ class ContextTable:
         shards = self.shards
 
         def ask(bundle: pa.Table) -> pa.Table:
-            wanted = np.concatenate(list(needed(bundle)))
-            shard, keys = _dealt(np.sort(pa.array(wanted).unique().to_numpy()), shards)
+            shard, keys = _dealt(different_keys(np.concatenate(list(needed(bundle)))), shards)
             asked_by = pa.repeat(bundle["bundle"][0], len(keys))
             return pa.table({"shard": shard, "keys": _packed(keys), "asked_by": asked_by})
 

@@ -25,7 +25,7 @@ from coverbook.llm import context_mixing, mixer_fit, snippets
 from coverbook.llm.arrays import Ragged
 from coverbook.llm.context_table import ContextTable, count_contexts, predictions_in
 from coverbook.llm.frames import sliced, texts_of, utf8
-from coverbook.llm.words import split_words
+from coverbook.llm.words import NOT_WHITE_SPACE
 from coverbook.operators.reuse import write_and_reread
 
 _LONGEST_COMMON_WORD = 64
@@ -90,7 +90,7 @@ def _bundled(docs: DataFrame, text: str) -> DataFrame:
 
 def _uncommon_keys(common: Broadcast, bundle: pa.Table) -> Iterator[np.ndarray]:
     for texts in texts_of(bundle.select(["text"]).to_batches()):
-        for keys, _ in context_mixing.occurrences(context_mixing.spell_out(split_words(texts))):
+        for keys, _ in context_mixing.occurrences(context_mixing.spell_texts(texts)):
             yield common.value.lacking(keys)
 
 
@@ -100,14 +100,11 @@ def _scorer(contexts: Broadcast, mixer: context_mixing.Mixer, common: pa.Table)
     schema = to_arrow_schema(StructType.fromDDL(_SCORES))
 
     def score(column: pa.Array, table: context_mixing.Table) -> list:
-        words = split_words(Ragged.from_binary(column))
-        spelt = context_mixing.spell_out(words)
+        spelt = context_mixing.spell_texts(Ragged.from_binary(column))
         bits, _ = context_mixing.code_lengths(table, mixer, spelt)
 
-        bounds, ends = words.spellings.offsets, words.offsets[1:]
-        with_ends = Ragged(words.spellings.values, np.insert(bounds, ends, bounds[ends]))
-        different, which = with_ends.distinct()
-        tokens = Ragged(which, words.offsets + np.arange(len(words.offsets)))
+        _, offsets, closed, which = context_mixing.tokens_of(spelt)
+        different, tokens = closed.where(NOT_WHITE_SPACE[closed.values]), Ragged(which, offsets)
         among_different = pc.index_in(known, different.to_binary()).fill_null(-1).to_numpy()
         counts = np.zeros(len(different) + 1, np.int64)
         counts[among_different] = known_counts

@@ -23,7 +23,6 @@ from coverbook.llm.arrays import Ragged, offsets_of, ranges
 from coverbook.llm.context_counts import keys_of
 from coverbook.llm.context_mixing import RUNNING_ORDER, Tokens
 from coverbook.llm.frames import map_batches, sliced
-from coverbook.llm.words import split_words
 from coverbook.operators.reuse import write_and_reread
 
 _TALLY = "snippet binary, setting long, times long, as_word long"
@@ -91,8 +90,7 @@ def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     parts = []
     for batch in sliced(batches, _TALLIED_AT_ONCE):
-        texts = context_mixing.spell_out(split_words(Ragged.from_binary(batch.column(0))))
-        for part in _tally_texts(texts):
+        for part in _tally_texts(context_mixing.spell_texts(Ragged.from_binary(batch.column(0)))):
             parts.append(part)
             if sum(map(len, parts)) >= _ROWS_PER_FLUSH:
                 yield from merged(parts)

@@ -11,7 +11,7 @@ import pytest
 
 from coverbook.llm import context_mixing, context_table, jobs, lm_scoring, mixer_fit, snippets
 from coverbook.llm.arrays import Ragged, scramble
-from coverbook.llm.context_counts import Counts, keys_of
+from coverbook.llm.context_counts import Counts, Predictions, keys_of
 from coverbook.llm.lm_scoring import fit_language_model, score_documents
 from coverbook.llm.words import split_words
 from tests.llm.support import ODD_ROWS, as_bytes, frame, memory_per_byte, prose, words_of
@@ -166,6 +166,45 @@ def test_logits_are_those_of_the_bytes_that_start_alike():
     assert logits.view(np.int8).tolist() == [round(12 * math.log(each)) for each in odds]
 
 
+def test_texts_are_spelt_as_their_words_are():
+    texts = [text for _, text in ODD_ROWS] + ["\n", " A\vB\fC\x1c ", ""]
+    assert context_mixing.spell_texts(as_bytes(texts)).to_bytes() == spelt(texts).to_bytes()
+
+
+def test_keys_that_share_their_leading_bits_keep_their_own_counts():
+    keys = np.random.default_rng(0).integers(3000, size=9000, dtype=np.uint64)
+    total = Counts.total([(keys, np.full(len(keys), 2))])
+    assert list(zip(*total)) == sorted(Counter([*keys, *keys]).items())
+
+
+@pytest.mark.parametrize("held", [0, 1, 20_000, 40_002])
+def test_the_front_table_changes_no_prediction(held):
+    keys = np.append(scramble(np.arange(40_000)), np.array([0, 2**64 - 1], np.uint64))
+    logits = np.arange(1, len(keys) + 1, dtype=np.uint64)
+    predictions = Predictions(keys[:held], logits[:held], ranks=np.arange(held))
+    assert np.array_equal(predictions.logits(keys), logits * (logits <= held))
+    assert np.array_equal(predictions.lacking(keys), keys[held:])
+
+
+def test_texts_read_side_by_side_cost_what_a_plain_loop_gives():
+    def plainly(text):
+        steps, gates = context_mixing._predictions(table, as_bytes([text]))
+        weights, corrections = (part.astype(float) for part in context_mixing.UNTUNED)
+        bits = np.unpackbits(np.frombuffer(text.encode(), np.uint8))
+        for at, (bit, logits) in enumerate(zip(bits, steps.view(np.int8).T / 12)):
+            if at % (8 * context_mixing.BLOCK_BYTES) == 0:
+                in_use = context_mixing.Mixer(weights.copy(), corrections.copy())
+            mixed = min(max(in_use.weights[gates[at // 8]] @ logits, -11.5), 11.5)
+            bucket = math.floor(mixed) + 12
+            chance = 1 / (1 + math.exp(-mixed - in_use.corrections[bucket]))
+            weights[gates[at // 8]] += 0.002 * (bit - chance) * logits
+            corrections[bucket] += 0.01 * (bit - chance)
+            yield -math.log2(chance if bit else 1 - chance)
+
+    texts, table = [prose(seed, 1 + 2 * seed) for seed in range(40)], table_of([prose(99, 2000)])
+    assert bits_of(table, texts) == pytest.approx([sum(plainly(text)) for text in texts], rel=1e-3)
+
+
 def test_contexts_score_alike_by_broadcast_and_by_join(spark, monkeypatch):
     monkeypatch.setattr(context_table, "_TEXT_PER_SHARD", 5000)
     monkeypatch.setattr(lm_scoring, "_BUNDLE_BYTES", 10_000)
