@@ -38,16 +38,18 @@ def _rows(snippets: Ragged, *numbers: np.ndarray | int) -> pa.RecordBatch:
     return pa.record_batch([snippets.to_binary().cast(pa.binary()), *columns], names=_NAMES)
 
 
-def _openings(tokens: Ragged, recall: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _openings(texts: Ragged, tokens: Ragged, recall: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Tally the bytes whose running context reaches back before their token."""
     width = RUNNING_ORDER + 1
-    padded = np.pad(tokens.values, (RUNNING_ORDER, 8))
-    windows = np.ndarray(len(tokens.values), "<i8", padded, strides=1)
+    padded = np.pad(texts.values, (RUNNING_ORDER, 8))
+    windows = np.ndarray(len(texts.values), "<i8", padded, strides=1) & 256**width - 1
+    for place in range(RUNNING_ORDER):
+        windows[texts.starts[texts.lengths > place] + place] &= -(256 ** (RUNNING_ORDER - place))
     starts, lengths = tokens.starts, tokens.lengths
     for depth in range(RUNNING_ORDER):
         at = starts[lengths > depth] + depth
         settings = (recall.take(at) << _LEAD_BITS | RUNNING_ORDER - depth).astype(np.int64)
-        codes = settings << 8 * width | windows[at] & 256**width - 1
+        codes = settings << 8 * width | windows.take(at)
         codes, times = np.unique(codes, return_counts=True)
         snippets = Ragged.from_matrix(codes.view(np.uint8).reshape(-1, 8)[:, :width])
         yield _rows(snippets, codes >> 8 * width, times, 0)
@@ -78,7 +80,7 @@ def _tally_texts(texts: Ragged) -> Iterator[pa.RecordBatch]:
         tokens, recall = context_mixing.tokens_of(portion), np.zeros(len(portion.values), np.uint16)
         positions, expected = context_mixing.recalled_bytes(tokens)
         recall[positions] = np.uint16(1 << 8) | expected
-        yield from _openings(tokens.in_order, recall)
+        yield from _openings(portion, tokens.in_order, recall)
         yield from _spellings(tokens, recall, are_whole)
 
 
